@@ -1,0 +1,57 @@
+"""Boosted trees for one small series, inside one task.
+
+MLlib fits one model at a time across the whole cluster, which cannot serve millions of series of a
+thousand rows each.
+"""
+
+import numpy as np
+import pandas as pd
+
+_BINS = 32
+
+# Added to every node's row count, which pulls the value of a small leaf towards zero.
+_SHRINKAGE_ROWS = 5
+
+
+def predict_held_out(
+    series: pd.DataFrame, inputs: list[str], trees: int, max_depth: int, learning_rate: float
+) -> pd.DataFrame:
+    """Fit on the rows marked `is_train`, and return the others with a `prediction`."""
+    series = series.sort_values("row_id")
+    is_train = series["is_train"].to_numpy()
+    labels = series["label"].to_numpy()[is_train]
+    values = series[inputs].fillna(0).to_numpy()
+    edges = np.quantile(values[is_train], np.arange(1, _BINS) / _BINS, axis=0)
+    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, values.T, strict=True)])
+
+    prediction = np.full(len(series), labels.mean())
+    for _ in range(trees):
+        residuals = labels - prediction[is_train]
+        prediction += learning_rate * _one_tree(bins, is_train, residuals, max_depth)
+    return series.loc[~is_train, ["series_id", "label"]].assign(prediction=prediction[~is_train])
+
+
+def _one_tree(
+    bins: np.ndarray, is_train: np.ndarray, residuals: np.ndarray, depth: int
+) -> np.ndarray:
+    """Grow a tree level by level from histograms of the residuals; return every row's leaf value."""
+    n_rows, n_inputs = bins.shape
+    cells_per_node = n_inputs * _BINS
+    cells = bins[is_train] + np.arange(n_inputs) * _BINS
+    weights = np.repeat(residuals, n_inputs)
+
+    node = np.zeros(n_rows, dtype=np.intp)
+    for level in range(depth):
+        index = (cells + node[is_train, None] * cells_per_node).ravel()
+        size, shape = cells_per_node << level, (-1, n_inputs, _BINS)
+        left_rows = np.bincount(index, minlength=size).reshape(shape).cumsum(axis=2)
+        left_sum = np.bincount(index, weights, size).reshape(shape).cumsum(axis=2)
+        right_rows, right_sum = left_rows[..., -1:] - left_rows, left_sum[..., -1:] - left_sum
+        gain = left_sum**2 / (left_rows + _SHRINKAGE_ROWS)
+        gain += right_sum**2 / (right_rows + _SHRINKAGE_ROWS)
+        column, cut = np.divmod(gain.reshape(-1, cells_per_node).argmax(axis=1), _BINS)
+        node = 2 * node + (bins[np.arange(n_rows), column[node]] > cut[node])
+
+    leaf_sum = np.bincount(node[is_train], residuals, 1 << depth)
+    leaf_rows = np.bincount(node[is_train], minlength=1 << depth)
+    return (leaf_sum / (leaf_rows + _SHRINKAGE_ROWS))[node]
