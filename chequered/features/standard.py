@@ -34,11 +34,12 @@ def build_features(history: DataFrame, keywords: DataFrame, leak_free: bool = Fa
     streak, team_form = (
         (add_streak_before, add_team_form_before) if leak_free else (add_streak, add_team_form)
     )
-    # Steps that sort alike follow each other, which saves Spark those sorts.
-    steps = [add_driver_form, streak, add_season_to_date, add_venue_record, team_form]
-    rows = apply_steps(
-        add_circuit_types(history, keywords), *steps, add_qualifying, add_championship_position
-    )
+    # Standings multiply rows, so they come while the rows are narrow. The driver's three steps
+    # follow each other because they share a sort.
+    by_race = add_championship_position, add_qualifying
+    by_driver = add_driver_form, streak, add_season_to_date
+    rows = apply_steps(history, *by_race, *by_driver, add_venue_record, team_form)
+    rows = add_circuit_types(rows, keywords)
     if leak_free:
         rows = rows.withColumnsRenamed({honest: name for name, honest in LEAK_FREE.items()})
     return rows.select(*history.columns, *FEATURES)
@@ -64,7 +65,7 @@ def add_streak(timeline: Timeline) -> Timeline:
     """The driver's run of entries without a retirement, this one included."""
     streak = F.expr("IF(dnf = 1 OR driver IS NULL, 0, _run + 1)")
     counted = timeline.run_length(DRIVER, "dnf = 1", "_run")
-    return counted.with_columns({"races_since_dnf": streak}, drop=["_run"])
+    return counted.with_columns({"races_since_dnf": streak}).drop("_run")
 
 
 def add_streak_before(timeline: Timeline) -> Timeline:
@@ -72,7 +73,7 @@ def add_streak_before(timeline: Timeline) -> Timeline:
     return (
         timeline.run_length(DRIVER, "dnf = 1", "_run")
         .overall([*DRIVER_SEASON, "round_no"], {"streak_before": F.min_by("_run", "row_id")})
-        .with_columns({}, drop=["_run"])
+        .drop("_run")
     )
 
 
@@ -103,14 +104,14 @@ def add_qualifying(timeline: Timeline) -> Timeline:
         "grid_penalty": or_zero(F.expr("grid_position - quali_position")),
     }
     with_pole = timeline.overall(RACE, {"_pole": F.min("quali_position")})
-    return with_pole.with_columns(columns, drop=["_pole"])
+    return with_pole.with_columns(columns).drop("_pole")
 
 
 def add_championship_position(timeline: Timeline) -> Timeline:
     """The driver's place in the standings going into the race."""
     position = F.coalesce("standing", F.lit(UNRANKED_POSITION))
     ranked = with_standing(timeline, "driver")
-    return ranked.with_columns({"championship_position": position}, drop=["standing"])
+    return ranked.with_columns({"championship_position": position}).drop("standing")
 
 
 def add_circuit_types(rows: DataFrame, keywords: DataFrame) -> DataFrame:

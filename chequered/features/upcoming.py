@@ -9,7 +9,7 @@ from chequered.features.definitions import DRIVER_FORM, FORM_LENGTH, SEASON_TO_D
 from chequered.functions.times import race_ordinal
 from chequered.keys import DRIVER, DRIVER_SEASON, DRIVER_VENUE, SERIES
 from chequered.operators.joins import attach
-from chequered.operators.measures import Measure, names_of, parts_of
+from chequered.operators.measures import Measure, names_of
 from chequered.operators.ranking import top_rows
 
 _MEASURES = [*DRIVER_FORM, *VENUE_RECORD, *SEASON_TO_DATE]
@@ -71,5 +71,4 @@ def _latest_entries(history: DataFrame) -> DataFrame:
 
 def _summarise(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """Each group's measures over all its rows, without defaults."""
-    groups = rows.withColumns(parts_of(measures)).groupBy(*keys)
-    return groups.agg(*[measure.value().alias(measure.name) for measure in measures])
+    return rows.groupBy(*keys).agg(*[measure.value().alias(measure.name) for measure in measures])

@@ -65,7 +65,7 @@ def clean_results(feed: Feed, rules: CleaningRules = DEFAULT_RULES) -> DataFrame
 
 def clean_with_ordinal(feed: Feed, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """`clean_results`, with the `src_ordinal` of the race row that each result came from."""
-    # Repeats go first: both sides leave their aggregate partitioned for the join, and the text
+    # Repeats go first: that leaves both sides partitioned and sorted for the join, and text
     # is parsed only for rows that stay.
     races = keep_first(with_driver(feed.races), ENTRY, "src_ordinal")
     qualifying = keep_first(named_rows(feed.qualifying), ENTRY, "src_ordinal")

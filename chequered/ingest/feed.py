@@ -1,5 +1,6 @@
 """The raw results feed and its lookups, as one value."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.keys import SEASON
-from chequered.sources.schemas import QUALI_RESULTS, RACE_RESULTS
+from chequered.sources.schemas import TABLES
 from chequered.sources.sessions import QUALI_SESSION, RACE_SESSION, read_sessions, within_seasons
 from chequered.sources.tables import read_table
 
@@ -23,10 +24,18 @@ class Feed:
     expected: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Self:
+    def read(cls, spark: SparkSession, folder: str, landing: str | None = None) -> Self:
+        """The tables in `folder`. With `landing`, results come from landed session files."""
+
+        def results(table: str, session: str) -> DataFrame:
+            if landing is None:
+                return read_table(spark, folder, table)
+            landed = read_sessions(spark, landing).where(F.col("session") == session)
+            return landed.select(*TABLES[table])
+
         return cls(
-            races=read_table(spark, folder, "race_results"),
-            qualifying=read_table(spark, folder, "quali_results"),
+            races=results("race_results", RACE_SESSION),
+            qualifying=results("quali_results", QUALI_SESSION),
             schedule=read_table(spark, folder, "event_schedule"),
             aliases=read_table(spark, folder, "team_aliases"),
             expected=read_table(spark, folder, "expected_races"),
@@ -36,15 +45,6 @@ class Feed:
     def spark(self) -> SparkSession:
         return self.races.sparkSession
 
-    def from_landing(self, folder: str) -> Self:
-        """The same feed, with its race and qualifying rows taken from landed session files."""
-        sessions = read_sessions(self.spark, folder)
-        return replace(
-            self,
-            races=sessions.where(F.col("session") == RACE_SESSION).select(*RACE_RESULTS),
-            qualifying=sessions.where(F.col("session") == QUALI_SESSION).select(*QUALI_RESULTS),
-        )
-
     def within(self, first: int | None, last: int | None) -> Self:
         """Only the seasons from `first` to `last`."""
         return self._map(lambda rows: within_seasons(rows, first, last))
@@ -59,6 +59,10 @@ class Feed:
             self, races=self.races.where(condition), qualifying=self.qualifying.where(condition)
         )
 
+    def without_qualifying(self) -> Self:
+        """For work that looks only at race results: the qualifying table is then never read."""
+        return replace(self, qualifying=self.qualifying.limit(0))
+
     def scheduled_seasons(self) -> DataFrame:
         """Every series and season of the schedule, with the number of races `expected` of it."""
         listed = F.col("expected").cast("bigint")
@@ -69,7 +73,7 @@ class Feed:
             .withColumn("expected", F.when(listed > 0, listed).otherwise(DEFAULT_EXPECTED_RACES))
         )
 
-    def _map(self, narrow) -> Self:
+    def _map(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(
             self,
             races=narrow(self.races),

@@ -12,7 +12,7 @@ from chequered.ingest.feed import Feed
 from chequered.ingest.season_store import SeasonStore
 from chequered.keys import SEASON
 from chequered.operators.dedup import keep_last
-from chequered.quality.seasons import DEFAULT_LIMITS, SeasonLimits, season_scorecard
+from chequered.quality.seasons import DEFAULT_LIMITS, SeasonLimits, season_verdicts
 from chequered.sources.scratch import pin
 
 # When each attempt is made, in months after the end of the season's year. None sees every row.
@@ -33,7 +33,7 @@ def collect_with_retries(
     for number, months in enumerate(attempts, start=1):
         landed = feed if months is None else feed.results_where(landed_within(months))
         results = pin(clean_results(landed))
-        scorecard = pin(season_scorecard(results, feed.scheduled_seasons(), limits))
+        scorecard = pin(season_verdicts(results, feed.scheduled_seasons(), limits))
         store.save(results, scorecard)
         scorecards.append(scorecard.withColumn("attempts", F.lit(number)))
 

@@ -7,7 +7,7 @@ from chequered.ingest.cleaning_sql import (
     real_number,
     whole_number,
 )
-from chequered.quality.sql import SEASON_SCORECARD, scorecard_of
+from chequered.quality.sql import scorecard_of
 
 LANDED_SESSIONS = """
 SELECT series_id, season, session, count(*) AS n_rows, count(DISTINCT round_no) AS races,
@@ -154,9 +154,11 @@ FROM merged
 """
 
 SEASON_FOLDERS = f"""
+WITH stored AS MATERIALIZED ({CLEAN_RESULTS}),
+    verdicts AS MATERIALIZED ({scorecard_of("FROM stored")})
 SELECT series_id, season, passed AS verified, count(*) AS records,
     count(DISTINCT round_no) AS races, coalesce(sum(points), 0) AS total_points
-FROM ({CLEAN_RESULTS}) JOIN ({SEASON_SCORECARD}) USING (series_id, season)
+FROM stored JOIN verdicts USING (series_id, season)
 GROUP BY ALL
 """
 

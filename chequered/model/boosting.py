@@ -13,6 +13,7 @@ from chequered.functions.splits import TRAIN
 from chequered.model.encoding import Encoding, TrainingMatrix
 from chequered.session import run_together
 from chequered.sources import folders
+from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
 
 SEED = 42
@@ -47,8 +48,13 @@ def assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) -> GBTRegressionModel:
-    """Fit `label` with squared error. Executors keep the rows and exchange split statistics."""
-    if labelled.isEmpty():
+    """Fit `label` with squared error. Executors keep the rows and exchange split statistics.
+
+    The examples are pinned, so that the hundreds of passes neither ship the plan behind them nor
+    have to run it again for a lost executor.
+    """
+    examples = pin(assemble(labelled, inputs).select(_VECTOR, "label"))
+    if examples.isEmpty():
         raise InputError("there are no labelled rows to learn from")
     regressor = GBTRegressor(
         featuresCol=_VECTOR,
@@ -60,7 +66,7 @@ def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) ->
         subsamplingRate=settings.row_share,
         featureSubsetStrategy="all" if settings.input_share == 1 else str(settings.input_share),
     )
-    return regressor.fit(assemble(labelled, inputs).select(_VECTOR, "label"))
+    return regressor.fit(examples)
 
 
 def predict(trees: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:

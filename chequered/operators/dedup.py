@@ -1,8 +1,6 @@
-"""One row per key, chosen by an ordinal.
+"""One row per key, chosen by an ordinal. Rows that share key and ordinal must be copies.
 
-These are aggregates rather than windows, so a flood of copies shrinks to one row per task before
-the shuffle. Each column is picked on its own, which lets Catalyst drop the unused ones; rows that
-share an ordinal must therefore be copies.
+Each task passes on only its own best row of a key, so a flood of copies is gone before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,18 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chequered.operators.ranking import top_rows
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], ordinal: str) -> DataFrame:
     """Per key, the row with the lowest `ordinal`."""
-    return _keep(rows, keys, "min_by", ordinal)
+    return top_rows(rows, keys, [F.asc(ordinal)], 1, "_choice").drop("_choice")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], ordinal: str) -> DataFrame:
     """Per key, the row with the highest `ordinal`."""
-    return _keep(rows, keys, "max_by", ordinal)
-
-
-def _keep(rows: DataFrame, keys: Sequence[str], pick: str, ordinal: str) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = [F.expr(f"{pick}(`{name}`, `{ordinal}`) AS `{name}`") for name in others]
-    return rows.groupBy(*keys).agg(*picked)
+    return top_rows(rows, keys, [F.desc(ordinal)], 1, "_choice").drop("_choice")

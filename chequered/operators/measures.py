@@ -1,11 +1,12 @@
-"""Means, sums and counts in an additive form.
+"""Means, sums and counts that can be put together from partial totals.
 
-A measure is stated once and can then be taken over a window frame, over a group, or over partial
-totals that were added up elsewhere.
+A measure is stated once and can then be taken over a window frame, over a group, or over totals
+that were added up elsewhere.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -13,48 +14,55 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Measure:
-    """The total of `amount`, divided by the total of `weight` if there is one.
+    """The sum or the mean of the SQL expression `amount`, or `default` if it has no values.
 
-    Both are SQL expressions. `default` stands in where there is nothing to add up.
+    A mean has a `weight` where each row is itself a total of that many values.
     """
 
     name: str
     amount: str
+    is_mean: bool = False
     weight: str | None = None
     default: float | None = 0
     dtype: str = "double"
 
-    @property
-    def parts(self) -> dict[str, str]:
-        """The working columns that get added up, as name to expression."""
-        parts = {f"_{self.name}_amount": self.amount, f"_{self.name}_weight": self.weight}
-        return {name: expression for name, expression in parts.items() if expression}
-
     def value(self, frame: WindowSpec | None = None) -> Column:
-        """The measure over a frame of its `parts`, or else as an aggregate; null if empty."""
-        totals = [F.expr(f"sum({part})") for part in self.parts]
-        if frame is not None:
-            totals = [total.over(frame) for total in totals]
-        return F.try_divide(*totals) if self.weight else totals[0]
+        """The measure over a frame, or else as an aggregate; null without values."""
+
+        def take(aggregate: str) -> Column:
+            return F.expr(aggregate) if frame is None else F.expr(aggregate).over(frame)
+
+        if self.weight:
+            return F.try_divide(take(f"sum({self.amount})"), take(f"sum({self.weight})"))
+        return take(f"avg({self.amount})" if self.is_mean else f"sum({self.amount})")
 
     def or_default(self, value: Column | str) -> Column:
         return F.coalesce(value, F.lit(self.default)).cast(self.dtype)
 
-    def named(self, name: str) -> "Measure":
+    def named(self, name: str) -> Self:
         return replace(self, name=name)
 
-    def from_totals(self) -> "Measure":
-        """The same measure, for rows that hold partial totals of its `parts`."""
-        return Measure(self.name, *self.parts, default=self.default, dtype=self.dtype)
+    @property
+    def parts(self) -> dict[str, str]:
+        """The working columns to add up for partial totals, as name to expression."""
+        parts = {f"_{self.name}_amount": self.amount}
+        if self.is_mean:
+            parts[f"_{self.name}_weight"] = self.weight or f"bigint({self.amount} IS NOT NULL)"
+        return parts
+
+    def from_totals(self) -> Self:
+        """The same measure, for rows that hold its `parts` or totals of them."""
+        amount, *weight = self.parts
+        return replace(self, amount=amount, weight=weight[0] if weight else None)
 
 
 def mean_of(name: str, column: str, default: float | None = None) -> Measure:
     """The mean of a column's non-null values."""
-    return Measure(name, f"CAST({column} AS DOUBLE)", f"IF({column} IS NULL, 0L, 1L)", default)
+    return Measure(name, column, is_mean=True, default=default)
 
 
 def sum_of(name: str, column: str) -> Measure:
-    return Measure(name, f"CAST({column} AS DOUBLE)")
+    return Measure(name, column)
 
 
 def count_of(name: str, condition: str = "true") -> Measure:

@@ -45,7 +45,7 @@ def league_table(
     def build(table: Timeline) -> DataFrame:
         counted = table.to_date(keys, [count_of("_ahead")]).overall(keys, {"_best": F.max(points)})
         columns = {name: F.col("_ahead") + 1, "gap_to_leader": F.col("_best") - F.col(points)}
-        return counted.with_columns(columns, drop=["_ahead", "_best"]).rows
+        return counted.with_columns(columns).drop("_ahead", "_best").rows
 
     return along_series(rows, build, order, sized_by)
 

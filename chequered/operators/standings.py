@@ -11,7 +11,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chequered.functions.numbers import or_zero
 from chequered.keys import RACE, SEASON
 from chequered.operators.joins import attach
 from chequered.operators.slicing import SLICE
@@ -37,7 +36,7 @@ def tables_before_races(timeline: Timeline, entrant: str) -> DataFrame:
     else:
         tables, scope = _tables(timeline.rows, entrant, SEASON), SEASON
     # Rows carried forward still show the earlier round that they came from.
-    own_round = F.max("round_no").over(Window.partitionBy(*scope, "_table"))
+    own_round = F.max("round_no").over(Window.partitionBy("_table", *scope))
     return (
         tables.withColumn("round_no", own_round)
         .where(F.isnotnull("standing"))
@@ -47,32 +46,28 @@ def tables_before_races(timeline: Timeline, entrant: str) -> DataFrame:
 
 def _tables(rows: DataFrame, entrant: str, scope: Sequence[str]) -> DataFrame:
     """Rank the rows within `scope`, which holds whole races, together with the absentees."""
-    calendar = Window.partitionBy(*scope)
-    numbered = rows.withColumn("_race", F.dense_rank().over(calendar.orderBy("round_no")))
-    numbered = numbered.withColumn("_races", F.max("_race").over(calendar))
-
-    own = Window.partitionBy(*scope, entrant).orderBy("_race")
-    total = F.sum(F.when(F.isnotnull(entrant), or_zero("points")))
-    last_missed = F.coalesce(F.lead("_race").over(own) - 1, "_races")
-    running = numbered.withColumns(
+    # Races are counted from the end, so that every scope's last race is known to be number 1.
+    countdown = F.dense_rank().over(Window.partitionBy(*scope).orderBy(F.desc("round_no")))
+    own = Window.partitionBy(entrant, *scope).orderBy(F.desc("_race"))
+    total = F.expr(f"sum(IF({entrant} IS NULL, NULL, coalesce(points, 0)))")
+    running = rows.withColumn("_race", countdown).withColumns(
         {
             "_before": total.over(own.rangeBetween(Window.unboundedPreceding, -1)),
             "_after": total.over(own),
-            "_until": F.greatest("_race", F.when(F.isnotnull(entrant), last_missed)),
+            "_back_in": F.lead("_race", default=0).over(own),
         }
     )
-
-    table = Window.partitionBy(*scope, "_table").orderBy(F.desc("points_before"), entrant)
-    return (
-        running.withColumn("_table", F.explode(F.sequence("_race", "_until")))
-        .withColumns(
-            {
-                "entered": F.expr("_table = _race"),
-                "points_before": F.expr("IF(_table = _race, _before, _after)"),
-            }
-        )
-        .withColumn("standing", F.when(F.isnotnull("points_before"), F.dense_rank().over(table)))
+    last_missed = f"IF({entrant} IS NULL, _race, least(_race, _back_in + 1))"
+    carried = running.selectExpr("*", f"explode(sequence({last_missed}, _race)) AS _table")
+    listed = carried.selectExpr(
+        *[f"`{name}`" for name in rows.columns],
+        "_table",
+        "_table = _race AS entered",
+        "IF(_table = _race, _before, _after) AS points_before",
     )
+    table = Window.partitionBy("_table", *scope).orderBy(F.desc("points_before"), entrant)
+    place = F.when(F.isnotnull("points_before"), F.dense_rank().over(table))
+    return listed.withColumn("standing", place)
 
 
 def _sliced_tables(slices: DataFrame, entrant: str) -> DataFrame:

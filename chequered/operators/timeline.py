@@ -48,8 +48,11 @@ class Timeline:
     rows: DataFrame
     order: Order
 
-    def with_columns(self, columns: Mapping[str, Column], drop: Sequence[str] = ()) -> Self:
-        return replace(self, rows=self.rows.withColumns(dict(columns)).drop(*drop))
+    def with_columns(self, columns: Mapping[str, Column]) -> Self:
+        return replace(self, rows=self.rows.withColumns(dict(columns)))
+
+    def drop(self, *names: str) -> Self:
+        return replace(self, rows=self.rows.drop(*names))
 
     def trailing(self, keys: Sequence[str], n: int, measures: Sequence[Measure]) -> Self:
         """Measures over the up to `n` rows just before each row."""
@@ -64,12 +67,11 @@ class Timeline:
         group = Window.partitionBy(*keys)
         numbered = self.with_columns({"_race": F.dense_rank().over(group.orderBy(race_ordinal()))})
         frame = group.orderBy("_race").rangeBetween(-n, -1)
-        return numbered._measure(keys, frame, measures).with_columns({}, drop=["_race"])
+        return numbered._measure(keys, frame, measures).drop("_race")
 
     def run_length(self, keys: Sequence[str], breaks: str, name: str) -> Self:
         """Count the rows before each row since the last one where `breaks` holds."""
-        rows = self.rows.withColumns(_run_parts(breaks))
-        return replace(self, rows=_count_run(rows, keys, self._window(keys), name))
+        return self.with_columns(_run_parts(breaks))._count_run(keys, name)
 
     def overall(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
         """Aggregates over each row's whole group. These may also use columns added since."""
@@ -80,8 +82,20 @@ class Timeline:
         return Window.partitionBy(*keys).orderBy(*sort_columns(self.order, without=keys))
 
     def _measure(self, keys: Sequence[str], frame: WindowSpec, measures: Sequence[Measure]) -> Self:
-        rows = self.rows.withColumns(parts_of(measures))
-        return replace(self, rows=_take_measures(rows, keys, frame, measures))
+        known = _is_known(keys)
+        values = {m.name: m.or_default(F.when(known, m.value(frame))) for m in measures}
+        return self.with_columns(values)
+
+    def _count_run(self, keys: Sequence[str], name: str) -> Self:
+        """A row stands for `_length` rows of a run, so that one can carry in a whole run."""
+        earlier = self._window(keys).rowsBetween(*_ALL_EARLIER)
+        broken_at = F.expr("max(IF(_breaks, _offset + 1, 0))").over(earlier)
+        run = F.when(_is_known(keys), F.col("_offset") - broken_at)
+        return (
+            self.with_columns({"_offset": or_zero(F.sum("_length").over(earlier))})
+            .with_columns({name: or_zero(run).cast("int")})
+            .drop("_offset", "_length", "_breaks")
+        )
 
 
 @dataclass(frozen=True)
@@ -111,7 +125,7 @@ class SlicedTimeline(Timeline):
             .select(*keys, SLICE, _OPENING, *[f"_row.{part}" for part in parts])
         )
         frame = self._window(keys).rowsBetween(-n, -1)
-        return self._close(_take_measures(self._open(parts, opening), keys, frame, measures))
+        return self._measure_after(opening, keys, frame, measures)
 
     def to_date(self, keys: Sequence[str], measures: Sequence[Measure]) -> Self:
         parts = parts_of(measures)
@@ -123,7 +137,7 @@ class SlicedTimeline(Timeline):
             .withColumn(_OPENING, F.lit(0))
         )
         frame = self._window(keys).rowsBetween(*_ALL_EARLIER)
-        return self._close(_take_measures(self._open(parts, opening), keys, frame, measures))
+        return self._measure_after(opening, keys, frame, measures)
 
     def trailing_races(self, keys: Sequence[str], n: int, measures: Sequence[Measure]) -> Self:
         race_keys = list(dict.fromkeys([*keys, "season", "round_no"]))
@@ -148,7 +162,7 @@ class SlicedTimeline(Timeline):
             F.lit(0).alias(_OPENING),
             (F.col("_offset") - or_zero(broken_at)).alias("_length"),
         )
-        return self._close(_count_run(self._open(parts, opening), keys, self._window(keys), name))
+        return self._open(parts, opening)._count_run(keys, name)._close()
 
     def overall(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
         named = [value.alias(name) for name, value in aggregates.items()]
@@ -162,11 +176,22 @@ class SlicedTimeline(Timeline):
         position = F.row_number().over(super()._window([*keys, SLICE]))
         return self.source.withColumns({**parts, "_position": position})
 
-    def _open(self, parts: Mapping[str, Column], opening: DataFrame) -> DataFrame:
-        return self.rows.withColumns(dict(parts)).unionByName(opening, allowMissingColumns=True)
+    def _measure_after(
+        self,
+        opening: DataFrame,
+        keys: Sequence[str],
+        frame: WindowSpec,
+        measures: Sequence[Measure],
+    ) -> Self:
+        parts, from_totals = parts_of(measures), [m.from_totals() for m in measures]
+        return self._open(parts, opening)._measure(keys, frame, from_totals)._close().drop(*parts)
+
+    def _open(self, parts: Mapping[str, Column], opening: DataFrame) -> Self:
+        rows = self.with_columns(parts).rows
+        return replace(self, rows=rows.unionByName(opening, allowMissingColumns=True))
 
-    def _close(self, rows: DataFrame) -> Self:
-        return replace(self, rows=rows.where(F.isnull(_OPENING)).drop(_OPENING))
+    def _close(self) -> Self:
+        return replace(self, rows=self.rows.where(F.isnull(_OPENING)).drop(_OPENING))
 
 
 def along_series(
@@ -200,25 +225,5 @@ def _is_known(keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
 
-def _take_measures(
-    rows: DataFrame, keys: Sequence[str], frame: WindowSpec, measures: Sequence[Measure]
-) -> DataFrame:
-    known = _is_known(keys)
-    values = {m.name: m.or_default(F.when(known, m.value(frame))) for m in measures}
-    return rows.withColumns(values).drop(*[part for m in measures for part in m.parts])
-
-
 def _run_parts(breaks: str) -> dict[str, Column]:
     return {"_length": F.expr("1L"), "_breaks": F.expr(breaks)}
-
-
-def _count_run(rows: DataFrame, keys: Sequence[str], window: WindowSpec, name: str) -> DataFrame:
-    """An opening row stands for the whole run before its slice, by way of its `_length`."""
-    earlier = window.rowsBetween(*_ALL_EARLIER)
-    broken_at = F.max(F.expr("IF(_breaks, _offset + 1, NULL)")).over(earlier)
-    run = F.when(_is_known(keys), F.col("_offset") - or_zero(broken_at))
-    return (
-        rows.withColumn("_offset", or_zero(F.sum("_length").over(earlier)))
-        .withColumn(name, or_zero(run).cast("int"))
-        .drop("_offset", "_length", "_breaks")
-    )

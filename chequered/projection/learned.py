@@ -9,7 +9,6 @@ from chequered.features.upcoming import PRE_WEEKEND_FEATURES, upcoming_features
 from chequered.keys import RACE
 from chequered.model.boosting import QUICK, Settings, fit_trees, predict
 from chequered.projection.championship import Championship
-from chequered.sources.scratch import pin
 
 # Nothing here depends on the race weekend itself: no grid and no qualifying.
 INPUTS = [*PRE_WEEKEND_FEATURES, *CIRCUIT_TYPES]
@@ -26,7 +25,7 @@ def predicted_scores(
         .where(F.isnotnull("finish_position"))
         .select(*INPUTS, F.col("finish_position").cast("double").alias("label"))
     )
-    trees = fit_trees(pin(examples), INPUTS, settings)
+    trees = fit_trees(examples, INPUTS, settings)
 
     entries = upcoming_features(past, championship.drivers, championship.events)
     predicted = predict(trees, standard.add_circuit_types(entries, keywords), INPUTS)

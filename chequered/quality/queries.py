@@ -11,13 +11,13 @@ from chequered.sources.tables import read_checked, read_table, table_path
 
 def season_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues and warnings of every collected season."""
-    feed = Feed.read(spark, data_dir)
+    feed = Feed.read(spark, data_dir).without_qualifying()
     return seasons.season_findings(clean_results(feed), feed.scheduled_seasons())
 
 
 def season_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile, quality score and verdict of every collected season."""
-    feed = Feed.read(spark, data_dir)
+    feed = Feed.read(spark, data_dir).without_qualifying()
     return seasons.season_scorecard(clean_results(feed), feed.scheduled_seasons())
 
 
@@ -28,7 +28,7 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers and teams that a season's findings are about."""
-    feed = Feed.read(spark, data_dir)
+    feed = Feed.read(spark, data_dir).without_qualifying()
     return seasons.suspect_entries(clean_results(feed), feed.scheduled_seasons())
 
 

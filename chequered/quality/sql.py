@@ -7,7 +7,7 @@ def _checked(results: str) -> str:
     """Common table expressions that end in `suspects` and `findings`."""
     return f"""
 WITH results AS MATERIALIZED ({results}), seasons AS (
-    SELECT DISTINCT series_id, season, CASE WHEN expected > 0 THEN expected ELSE 20 END AS due
+    SELECT DISTINCT series_id, season, IF(expected > 0, expected, 20)::BIGINT AS due
     FROM event_schedule LEFT JOIN expected_races USING (series_id, season)
 ), rounds AS (
     SELECT series_id, season, due, round_no, count(*) AS field, avg(dnf) AS dnf_rate

@@ -46,7 +46,7 @@ class RaceHealth(StreamJob):
 
     def __init__(self, feed: Feed, output: str) -> None:
         super().__init__(feed.spark, output)
-        self._feed = feed
+        self._feed = feed.without_qualifying()
         self._finishes = self.table("finishes", ENTRY, keep=keep_first, ordinal="src_ordinal")
         self._flags = self.table("flags", RACE)
 

@@ -3,25 +3,32 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from chequered.sources.schemas import TABLES
 from chequered.sources.tables import table_path
+from tests.plans import assert_scalable
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name, schema in TABLES.items():
-            columns = ", ".join(
-                f"nullif({column}, 'NaN'::DOUBLE) AS {column}" if kind == "DOUBLE" else column
-                for column, kind in schema.items()
-            )
-            path = table_path(data_dir, name)
-            database.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM '{path}'")
+        for name in TABLES:
+            database.register("loaded", _without_nan(pq.read_table(table_path(data_dir, name))))
+            database.sql(f"CREATE TABLE {name} AS FROM loaded")
         return pa.table(database.sql(sql))
 
 
+def cases(sql_by_query: dict):
+    """Run a test once for each query and its SQL."""
+    ids = [query.__name__ for query in sql_by_query]
+    return pytest.mark.parametrize(("query", "statement"), list(sql_by_query.items()), ids=ids)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    assert_scalable(result)
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
 
 
@@ -45,5 +52,13 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
             raise AssertionError(f"{field.name} differs: got {got}, expected {wanted}")
 
 
+def _without_nan(table: pa.Table) -> pa.Table:
+    columns = [
+        pc.if_else(pc.is_nan(column), None, column) if pa.types.is_floating(column.type) else column
+        for column in table.columns
+    ]
+    return pa.table(columns, names=table.column_names)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
