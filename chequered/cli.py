@@ -25,10 +25,11 @@ from chequered.plans.reports import read_report, write_reports
 from chequered.plans.training import REQUIRED_COLUMNS, run_training
 from chequered.projection.championship import Championship
 from chequered.projection.scenarios import DEFAULT_SCENARIOS, Scenarios
-from chequered.projection.updates import ChampionshipStore
+from chequered.projection.updates import update_stored
 from chequered.session import build_session
 from chequered.sources.schemas import TABLES
 from chequered.sources.tables import read_checked, read_table
+from chequered.sources.versions import current
 from chequered.streaming import feed_jobs, result_jobs
 from chequered.streaming.job import StreamJob
 
@@ -79,7 +80,7 @@ def features(spark: SparkSession, args: Args) -> None:
     history = load_history(spark, args.history, args.format)
     keywords = read_checked(spark, args.keywords, TABLES["circuit_keywords"])
     if args.append:
-        FeatureStore(spark, args.output).add_races(history, keywords)
+        FeatureStore(spark, args.output).add_races(history, keywords, args.leak_free)
     else:
         run_features(history, keywords, args.output, args.leak_free)
         read_report(spark, args.output, "stage_summary").where("issues + warnings > 0").show()
@@ -87,7 +88,7 @@ def features(spark: SparkSession, args: Args) -> None:
 
 def train(spark: SparkSession, args: Args) -> None:
     """Tune, fit, evaluate and save the finishing-position model."""
-    table = read_checked(spark, args.features, REQUIRED_COLUMNS)
+    table = read_checked(spark, current(spark, args.features), REQUIRED_COLUMNS)
     run_training(table, args.output, args.split, args.grid, args.baseline).show()
 
 
@@ -95,7 +96,7 @@ def score(spark: SparkSession, args: Args) -> None:
     """Predict finishing positions for a feature table with a saved model."""
     model = FinishModel.load(spark, args.model)
     needed = ["row_id", *ENTRY, "team", *model.encoding.fill_values]
-    scored = model.score(read_checked(spark, args.features, needed))
+    scored = model.score(read_checked(spark, current(spark, args.features), needed))
     scored.select("row_id", *ENTRY, "prediction").write.parquet(f"{args.output}/predictions")
 
 
@@ -113,9 +114,8 @@ def odds(spark: SparkSession, args: Args) -> None:
 
 def update(spark: SparkSession, args: Args) -> None:
     """Count hand-entered races into the stored standings and calendar."""
-    store = ChampionshipStore(spark, args.output)
-    store.update(Championship.read(spark, args.data), read_table(spark, args.data, "manual_results"))
-    log.info("project from %s", store.current_folder())
+    manual = read_table(spark, args.data, "manual_results")
+    update_stored(Championship.read(spark, args.data), manual, args.output)
 
 
 def refresh(spark: SparkSession, args: Args) -> None:

@@ -29,7 +29,7 @@ def upcoming_features(history: DataFrame, drivers: DataFrame, events: DataFrame)
     so plain aggregates do what windows do for past results.
     """
     cutoffs = events.groupBy(*SERIES).agg(F.min(race_ordinal()).alias("_cutoff"))
-    listed = drivers.select(*DRIVER).join(cutoffs, SERIES)
+    listed = attach(drivers.select(*DRIVER), cutoffs, SERIES, "inner")
     past = history.join(listed, DRIVER).where(race_ordinal() < F.col("_cutoff"))
     return (
         drivers.join(events, SERIES)
@@ -46,14 +46,13 @@ def current_form(history: DataFrame) -> DataFrame:
     careers = history.groupBy(*DRIVER).agg(
         F.max(F.when(F.col("dnf") == 1, place)).alias("_last_dnf")
     )
-    latest = race_ordinal()
     streaks = (
         attach(history, careers, DRIVER)
         .groupBy(*DRIVER)
         .agg(
             F.count("*").alias("entries"),
             F.max("season").alias("last_season"),
-            F.max_by("round_no", latest).alias("last_round"),
+            F.max_by("round_no", race_ordinal()).alias("last_round"),
             F.count_if(F.isnull("_last_dnf") | (place > F.col("_last_dnf"))).alias("streak"),
         )
     )

@@ -1,6 +1,7 @@
 """A season-by-season ingest that can be stopped at any point and started again."""
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from chequered.ingest.cleaning import clean_results
 from chequered.ingest.feed import Feed
 from chequered.keys import SEASON
+from chequered.operators.seasons import seasons_in
 from chequered.sources import folders
-from chequered.sources.schemas import MASTER, ddl
-from chequered.sources.tables import small_table
+from chequered.sources.schemas import MASTER
+from chequered.sources.tables import read_folders
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +32,7 @@ class SeasonArchive:
 
     def ingest(self, feed: Feed) -> list[int]:
         """Save the scheduled seasons that are not yet complete, oldest first; return those."""
-        scheduled = {row.season for row in feed.schedule.select("season").distinct().collect()}
-        pending = sorted(scheduled - self.complete_seasons().keys())
+        pending = sorted(seasons_in(feed.schedule) - self.complete_seasons().keys())
         for folder in self.incomplete_folders():
             log.warning("setting aside the incomplete folder %s", folder)
 
@@ -55,11 +56,8 @@ class SeasonArchive:
         return [path for _, path, complete in self._begun() if not complete]
 
     def read(self) -> DataFrame:
-        paths = self.complete_seasons().values()
-        if not paths:
-            return small_table(self._spark, [], self._SCHEMA)
-        reader = self._spark.read.schema(ddl(self._SCHEMA)).option("basePath", self._folder)
-        return reader.parquet(*paths).select(*self._SCHEMA)
+        paths = list(self.complete_seasons().values())
+        return read_folders(self._spark, self._folder, paths, self._SCHEMA)
 
     def contents(self) -> DataFrame:
         """One row per stored series and season: its size and the run that saved it."""
@@ -80,7 +78,7 @@ class SeasonArchive:
     def _season_folder(self, run: int, season: int) -> str:
         return f"{self._folder}/saved_by_run={run}/season={season}"
 
-    def _begun(self):
+    def _begun(self) -> Iterator[tuple[int, str, bool]]:
         for run in self._runs():
             parent = f"{self._folder}/saved_by_run={run}"
             for season in folders.numbered_folders(self._spark, parent, "season"):

@@ -10,6 +10,7 @@ from chequered.functions.times import micros_to_seconds
 from chequered.ingest.feed import Feed
 from chequered.keys import ENTRY, RACE
 from chequered.operators.dedup import keep_first
+from chequered.operators.joins import attach
 from chequered.sources.schemas import MASTER
 
 UNKNOWN_DRIVER = "UNK"
@@ -71,7 +72,7 @@ def clean_with_ordinal(feed: Feed, rules: CleaningRules = DEFAULT_RULES) -> Data
     qualifying = keep_first(named_rows(feed.qualifying), ENTRY, "src_ordinal")
     joined = (
         races.join(qualifying.drop("src_ordinal", "fetched_at"), ENTRY, "left")
-        .join(race_calendar(feed.schedule).drop("src_ordinal"), RACE)
+        .transform(attach, race_calendar(feed.schedule).drop("src_ordinal"), RACE, "inner")
         .fillna(TEXT_DEFAULTS)
         .withColumnsRenamed({"event_name": "circuit", "event_location": "circuit_id"})
     )

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.keys import SEASON
+from chequered.operators.seasons import within_seasons
 from chequered.sources.schemas import TABLES
-from chequered.sources.sessions import QUALI_SESSION, RACE_SESSION, read_sessions, within_seasons
+from chequered.sources.sessions import QUALI_SESSION, RACE_SESSION, read_sessions
 from chequered.sources.tables import read_table
 
 DEFAULT_EXPECTED_RACES = 20

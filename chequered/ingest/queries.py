@@ -87,7 +87,7 @@ def ingest_season_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed.read(spark, data_dir)
     results = pin(cleaning.clean_results(feed))
     store = SeasonStore(spark, new_folder(spark, "seasons"))
-    store.save(results, season_verdicts(results, feed.scheduled_seasons()))
+    store.save(results, pin(season_verdicts(results, feed.scheduled_seasons())))
     return store.contents()
 
 

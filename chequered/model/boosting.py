@@ -15,12 +15,13 @@ from chequered.session import run_together
 from chequered.sources import folders
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
+from chequered.sources.versions import current, new_version
 
 SEED = 42
 TOP_INPUTS = 15
 
 _VECTOR = "_inputs"
-_SAVED_PARTS = ["trees/metadata", "trees/data", "inputs", "driver_codes", "team_codes"]
+_SAVED_PARTS = ["trees/metadata", "trees/data", *Encoding.SAVED_FILES]
 
 
 @dataclass(frozen=True)
@@ -108,17 +109,19 @@ class FinishModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save trees, codes, fill values and input list, in place of an older save."""
-        run_together(
-            spark,
-            lambda: self.trees.write().overwrite().save(f"{folder}/trees"),
-            lambda: self.encoding.save(folder),
-        )
-        _require_saved_parts(spark, folder)
+        with new_version(spark, folder) as path:
+            run_together(
+                spark,
+                lambda: self.trees.save(f"{path}/trees"),
+                lambda: self.encoding.save(spark, path),
+            )
+            _require_saved_parts(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        _require_saved_parts(spark, folder)
-        return cls(GBTRegressionModel.load(f"{folder}/trees"), Encoding.load(spark, folder))
+        path = current(spark, folder)
+        _require_saved_parts(spark, path)
+        return cls(GBTRegressionModel.load(f"{path}/trees"), Encoding.load(spark, path))
 
 
 def _require_saved_parts(spark: SparkSession, folder: str) -> None:

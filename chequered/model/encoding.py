@@ -13,8 +13,8 @@ from chequered.functions.splits import DEFAULT_SPLIT, TRAIN, SplitSeasons, in_sp
 from chequered.operators.joins import attach
 from chequered.operators.ranking import number_rows
 from chequered.session import run_together
-from chequered.sources.schemas import ddl
-from chequered.sources.tables import small_table
+from chequered.sources.schemas import Schema, ddl
+from chequered.sources.tables import small_table, table_path, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,8 @@ def absent_inputs(features: DataFrame) -> list[str]:
 class Encoding:
     """Codes for drivers and teams, and each numeric input with the mean that fills its gaps."""
 
+    SAVED_FILES = ("inputs.parquet", "driver_codes.parquet", "team_codes.parquet")
+
     codes: Mapping[str, DataFrame]
     fill_values: Mapping[str, float | None]
 
@@ -83,23 +85,19 @@ class Encoding:
         as_doubles = {name: F.expr(f"double({name})") for name in self.inputs}
         return features.withColumns(as_doubles).fillna(fills)
 
-    def save(self, folder: str) -> None:
-        spark = self.codes["driver"].sparkSession
+    def save(self, spark: SparkSession, folder: str) -> None:
         listed = [(i, name, self.fill_values.get(name)) for i, name in enumerate(self.inputs)]
-        tables = {
-            "inputs": small_table(spark, listed, _INPUT_LIST).coalesce(1),
-            **{f"{kind}_codes": codes for kind, codes in self.codes.items()},
-        }
-        for name, table in tables.items():
-            table.write.mode("overwrite").parquet(f"{folder}/{name}")
+        tables = {f"{kind}_codes": codes for kind, codes in self.codes.items()}
+        tables["inputs"] = small_table(spark, listed, _INPUT_LIST)
+        write_tables(spark, folder, tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        listed = sorted(spark.read.schema(ddl(_INPUT_LIST)).parquet(f"{folder}/inputs").collect())
-        codes = {
-            kind: spark.read.schema(ddl(_CODES)).parquet(f"{folder}/{kind}_codes")
-            for kind in CODED_INPUTS
-        }
+        def read(name: str, schema: Schema) -> DataFrame:
+            return spark.read.schema(ddl(schema)).parquet(table_path(folder, name))
+
+        listed = sorted(read("inputs", _INPUT_LIST).collect())
+        codes = {kind: read(f"{kind}_codes", _CODES) for kind in CODED_INPUTS}
         coded = CODED_INPUTS.values()
         return cls(codes, {row.input: row.fill_value for row in listed if row.input not in coded})
 

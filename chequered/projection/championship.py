@@ -1,7 +1,6 @@
 """The state of all running championships, as one value."""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from chequered.functions.points import RACE_POINTS, SPRINT_POINTS
 from chequered.keys import SERIES
 from chequered.operators.joins import attach
-from chequered.session import run_together
 from chequered.sources.schemas import Schema
-from chequered.sources.tables import read_table, table_path
+from chequered.sources.tables import read_table, write_tables
+from chequered.sources.versions import current
 
 
 @dataclass(frozen=True)
@@ -27,6 +26,7 @@ class Championship:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, extra: Schema | None = None) -> Self:
         """Read the four tables in `folder`; `extra` names further columns of both standings."""
+        folder = current(spark, folder)
         return cls(
             drivers=read_table(spark, folder, "driver_standings", extra),
             teams=read_table(spark, folder, "team_standings", extra),
@@ -41,8 +41,7 @@ class Championship:
             "remaining_events": self.events,
             "team_offsets": self.offsets,
         }
-        writes = [partial(t.write.parquet, table_path(folder, name)) for name, t in tables.items()]
-        run_together(self.spark, *writes)
+        write_tables(self.spark, folder, tables)
 
     @property
     def spark(self) -> SparkSession:

@@ -9,7 +9,7 @@ from chequered.projection.backtest import backtest
 from chequered.projection.championship import Championship
 from chequered.projection.learned import predicted_scores
 from chequered.projection.tables import OUTCOME
-from chequered.projection.updates import ChampionshipStore
+from chequered.projection.updates import update_stored
 from chequered.sources.scratch import new_folder
 from chequered.sources.tables import read_table
 
@@ -93,9 +93,9 @@ def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_after_new_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the standings and calendar with the hand-entered races counted; show the drivers."""
-    store = ChampionshipStore(spark, new_folder(spark, "championship"))
+    opening = Championship.read(spark, data_dir)
     manual = read_table(spark, data_dir, "manual_results")
-    stored = store.update(Championship.read(spark, data_dir), manual)
+    stored = update_stored(opening, manual, new_folder(spark, "championship"))
     return stored.with_races_left(stored.drivers).select(
         *DRIVER, "points_added", "points", "inserted", "list_rank", "races_left"
     )

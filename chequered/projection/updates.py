@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chequered.functions.numbers import or_zero
@@ -10,7 +10,7 @@ from chequered.keys import ENTRY, RACE, SERIES
 from chequered.operators.dedup import keep_last
 from chequered.operators.ranking import league_table
 from chequered.projection.championship import Championship
-from chequered.sources import folders
+from chequered.sources.versions import complete_versions, new_version
 
 _UPDATE = {"points_added": "DOUBLE", "inserted": "BOOLEAN"}
 
@@ -49,38 +49,21 @@ def _add_points(
             "points": or_zero("points") + or_zero("points_added"),
         }
     )
-    ranked = league_table(totals, SERIES, "points", ["list_rank", entrant], "new_rank", standings)
+    everyone = standings.select(*SERIES).union(entries.select(*SERIES))
+    ranked = league_table(totals, SERIES, "points", ["list_rank", entrant], "new_rank", everyone)
     return ranked.selectExpr(*key, *details, "points", "new_rank AS list_rank", *_UPDATE)
 
 
-class ChampionshipStore:
-    """Numbered snapshots `version=<n>` of the standings and calendar; the last complete one counts.
+def update_stored(opening: Championship, manual: DataFrame, folder: str) -> Championship:
+    """Apply `manual` to the state stored in `folder`, or at first to `opening`; read it back.
 
-    Points and calendar must change together, or a race would be counted twice or not at all. A
-    snapshot is therefore written beside the old one and marked complete at the end. Each can serve
-    as the input folder of a projection.
+    Points and calendar must change together, or a race would be counted twice or not at all, so
+    all tables go into one new version. `folder` can serve as the input of a projection.
     """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-
-    def current_folder(self) -> str | None:
-        newest_first = (self._version_folder(n) for n in reversed(self._versions()))
-        return next((path for path in newest_first if folders.is_complete(self._spark, path)), None)
-
-    def update(self, opening: Championship, manual: DataFrame) -> Championship:
-        """Apply `manual` to the stored state, or to `opening` at first; return what is stored."""
-        stored = self.current_folder()
-        current = Championship.read(self._spark, stored) if stored else opening
-        if not stored or not current.events.join(manual, RACE, "left_semi").isEmpty():
-            stored = self._version_folder(max(self._versions(), default=0) + 1)
-            after_new_races(current, manual).write(stored)
-            folders.mark_complete(self._spark, stored)
-        return Championship.read(self._spark, stored, _UPDATE)
-
-    def _versions(self) -> list[int]:
-        return folders.numbered_folders(self._spark, self._folder, "version")
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self._folder}/version={version}"
+    spark = opening.spark
+    is_stored = any(complete_versions(spark, folder))
+    state = Championship.read(spark, folder) if is_stored else opening
+    if not is_stored or not state.events.join(manual, RACE, "left_semi").isEmpty():
+        with new_version(spark, folder) as path:
+            after_new_races(state, manual).write(path)
+    return Championship.read(spark, folder, _UPDATE)

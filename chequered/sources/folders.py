@@ -1,4 +1,4 @@
-"""Looking at folders and leaving markers in them, on any file system that Spark can reach."""
+"""Folders and the markers in them, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,17 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     return sorted(map(int, folder_values(spark, parent, name)))
 
 
+def create(spark: SparkSession, folder: str) -> None:
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that the caller has itself written in this run."""
+    files, location = _resolve(spark, folder)
+    files.delete(location, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything that belongs in `folder` has been written."""
     files, location = _resolve(spark, f"{folder}/{_COMPLETE}")

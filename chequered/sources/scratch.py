@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chequered.session import run_together
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -32,6 +34,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_all(*tables: DataFrame) -> list[DataFrame]:
+    """Pin several tables side by side."""
+    return run_together(tables[0].sparkSession, *[partial(pin, rows) for rows in tables])
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as a Parquet table: dearer to write, but later plans know its true size.
 

@@ -6,6 +6,7 @@ JSON keeps null apart from empty text and escapes line breaks, so files can be s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chequered.operators.seasons import within_seasons
 from chequered.sources.schemas import QUALI_RESULTS, RACE_RESULTS, ddl
 
 RACE_SESSION = "R"
@@ -33,12 +34,3 @@ def read_sessions(
     """
     rows = spark.read.json(folder, ddl(_SCHEMA), mode="FAILFAST", timestampFormat=_TIMESTAMP_FORMAT)
     return within_seasons(rows, first, last)
-
-
-def within_seasons(rows: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    """The rows of seasons `first` to `last`, ends included; None leaves an end open."""
-    if first is not None:
-        rows = rows.where(F.col("season") >= first)
-    if last is not None:
-        rows = rows.where(F.col("season") <= last)
-    return rows

@@ -1,6 +1,7 @@
 """Parquet tables: the named inputs, and outputs that are divided into folders."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.errors import InputError, require_columns
+from chequered.session import run_together
 from chequered.sources.schemas import TABLES, Schema, ddl
 
 
@@ -47,18 +49,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.createDataFrame(table, ddl(schema))
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists"
-) -> None:
-    """Write Parquet folders by `by`; with mode `overwrite` the whole table is replaced.
+def read_folders(spark: SparkSession, base: str, paths: Sequence[str], schema: Schema) -> DataFrame:
+    """Some of the `name=value` folders below `base`, possibly none, as one table."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(ddl(schema)).option("basePath", base).parquet(*paths).select(*schema)
+
 
-    Rebalancing merges small folders' rows into few files and spreads large ones over many tasks.
-    """
-    writer = rows.hint("rebalance", *by).write.option("partitionOverwriteMode", "static")
-    writer.mode(mode).partitionBy(*by).parquet(path)
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write several named tables side by side."""
+    writes = [partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()]
+    run_together(spark, *writes)
 
 
-def replace_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace only the folders that `rows` has rows for; they are swapped in when all is written."""
-    writer = rows.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy(*by).parquet(path)
+def write_partitioned(
+    rows: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists"
+) -> None:
+    """Write folders by `by`. Rebalancing gives small ones few files and large ones many tasks."""
+    rows.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)

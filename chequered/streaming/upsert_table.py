@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.operators.dedup import keep_last
+from chequered.operators.joins import attach
+from chequered.operators.seasons import seasons_in
 from chequered.sources import folders
 
 
@@ -14,8 +16,8 @@ from chequered.sources import folders
 class UpsertTable:
     """Each batch writes only its own rows, to `batch=<id>`; reading picks one row per key.
 
-    A batch therefore costs its own size and not the table's, and a replayed batch just writes its
-    folder again. By default the later batch wins; `keep` and `ordinal` choose otherwise. Every
+    A batch therefore costs its own size and not the table's, and a replayed batch only adds copies.
+    By default the later batch wins; `keep` and `ordinal` choose otherwise. Every
     `fold_every` batches the table is folded into a `snapshot=<id>`, after which older folders are
     no longer read and may be expired.
     """
@@ -30,7 +32,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, and return it as read from its files."""
         path = f"{self.folder}/batch={batch_id}"
-        rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(path, "overwrite")
+        rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(path, "append")
         if (batch_id + 1) % self.fold_every == 0:
             self._fold(f"{self.folder}/snapshot={batch_id}")
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -42,10 +44,9 @@ class UpsertTable:
         """The current rows of the groups that `touched` has rows in."""
         stored = self._stored()
         if "season" in group:
-            seasons = [row.season for row in touched.select("season").distinct().collect()]
-            stored = stored.where(F.col("season").isin(seasons))
+            stored = stored.where(F.col("season").isin(seasons_in(touched)))
         groups = touched.select(*group).distinct()
-        return self._current(stored.join(groups, list(group), "left_semi")).drop("_batch")
+        return self._current(attach(stored, groups, group, "left_semi")).drop("_batch")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return self.keep(rows, self.keys, self.ordinal)
@@ -67,5 +68,5 @@ class UpsertTable:
         """Sorting by season lets a later read skip the files of seasons that it does not need."""
         if not folders.is_complete(self.spark, path):
             order = sorted(self.keys, key=lambda key: key != "season")
-            self._current(self._stored()).orderBy(*order).write.parquet(path, "overwrite")
+            self._current(self._stored()).orderBy(*order).write.parquet(path, "append")
             folders.mark_complete(self.spark, path)

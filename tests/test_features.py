@@ -138,13 +138,13 @@ def test_new_races_are_added_once_and_older_ones_refused(spark, keywords, tmp_pa
     history = table(spark, "results_history", WORKED_HISTORY)
     store = FeatureStore(spark, str(tmp_path))
     store.replace(build_features(history.where("season = 2023"), keywords))
-    earlier_files = snapshot(tmp_path / "table/season=2023")
+    earlier_files = snapshot(tmp_path / "table/version=1/season=2023")
 
     for _ in range(2):
         store.add_races(history.where("season = 2024"), keywords)
     rebuilt = build_features(history, keywords)
     assert_same_rows(store.read().select(*rebuilt.columns), rebuilt)
-    assert snapshot(tmp_path / "table/season=2023") == earlier_files
+    assert snapshot(tmp_path / "table/version=1/season=2023") == earlier_files
 
     late = table(spark, "results_history", [{"row_id": 99, "round_no": 2, "driver": "E"}])
     with pytest.raises(InputError, match="older than stored races"):

@@ -100,11 +100,11 @@ def test_saving_a_season_again_replaces_it_under_either_label(spark, tmp_path):
         return values(store.contents(), "series_id season records verified")
 
     save((1, 2022, 2, True), (1, 2023, 3, False), (2, 2023, 4, False))
-    untouched = snapshot(tmp_path / "seasons/season=2022")
+    untouched = snapshot(tmp_path / "seasons/version=1/season=2022")
     assert save((1, 2023, 5, True)) == [(1, 2022, 2, True), (1, 2023, 5, True), (2, 2023, 4, False)]
     assert save((2, 2023, 6, True)) == [(1, 2022, 2, True), (1, 2023, 5, True), (2, 2023, 6, True)]
     assert save((1, 2023, 0, False)) == [(1, 2022, 2, True), (2, 2023, 6, True)]
-    assert snapshot(tmp_path / "seasons/season=2022") == untouched
+    assert snapshot(tmp_path / "seasons/version=1/season=2022") == untouched
 
 
 def test_a_season_is_retried_until_it_passes_and_then_left_alone(spark, tmp_path):
@@ -122,6 +122,8 @@ def test_a_season_is_retried_until_it_passes_and_then_left_alone(spark, tmp_path
     assert values(final, "series_id attempts") == [(1, 1), (2, 2), (3, 3)]
     stored = values(store.contents(), "series_id verified records")
     assert stored == [(1, True, 19), (2, True, 19), (3, False, 5)]
+    on_disk = spark.read.parquet(str(tmp_path / "seasons"))
+    assert values(on_disk.where("NOT verified"), "series_id") == [3] * 5
 
 
 def test_a_stopped_archive_run_is_finished_by_the_next(spark, tmp_path):
@@ -153,7 +155,7 @@ def test_merging_corrections_touches_only_their_seasons_and_can_be_repeated(spar
     batch = table(spark, "manual_results", records("driver", ("AAA",), ("AAA",), ("NEW",)))
     store = MasterStore(spark, str(tmp_path / "master"))
     store.create(table(spark, "results_history", stored))
-    untouched = snapshot(tmp_path / "master/season=2022")
+    untouched = snapshot(tmp_path / "master/version=1/season=2022")
 
     for _ in range(2):
         store.merge(batch)
@@ -163,4 +165,4 @@ def test_merging_corrections_touches_only_their_seasons_and_can_be_repeated(spar
             ("kept", 4, None),
             ("updated", 2, "AAA"),
         ]
-    assert snapshot(tmp_path / "master/season=2022") == untouched
+    assert snapshot(tmp_path / "master/version=1/season=2022") == untouched

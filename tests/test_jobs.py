@@ -38,7 +38,7 @@ def test_each_ingest_replaces_the_master_file(spark, sample_dir, tmp_path):
     (manual_rows,) = run_sql("SELECT count(*) FROM manual_results", sample_dir)[0].to_pylist()
 
     assert main(["ingest", sample_dir, output, "--first-season=2024", "--last-season=2024"]) == 0
-    assert [path.name for path in tmp_path.glob("seasons/season=*")] == ["season=2024"]
+    assert [path.name for path in tmp_path.glob("seasons/*/season=*")] == ["season=2024"]
     collected = sum(values(read_report(spark, output, "collection_summary"), "total_records"))
     assert read_master(spark, master_path(output)).count() == collected + manual_rows > manual_rows
 

@@ -7,7 +7,7 @@ import pytest
 from chequered.plans import queries as job_queries
 from chequered.projection import outlook, queries, scenarios, sql, tables
 from chequered.projection.scenarios import Scenarios
-from chequered.projection.updates import ChampionshipStore
+from chequered.projection.updates import update_stored
 from chequered.session import MAX_GROUP_ROWS
 from tests.builders import championship, records, table, values
 from tests.compare import assert_matches_sql, assert_same_rows, cases, run_sql
@@ -215,13 +215,13 @@ def test_a_new_race_is_counted_once_for_drivers_and_teams(spark, worked, tmp_pat
         (5, "NEW", "T1", 10.0),
         (4, "A", "T1", 25.0),
     )
-    manual, store = table(spark, "manual_results", entered), ChampionshipStore(spark, str(tmp_path))
+    manual = table(spark, "manual_results", entered)
     # Made up for the test: the remains of an update that never finished.
     (tmp_path / "version=1/driver_standings.parquet").mkdir(parents=True)
-    store.update(worked, manual)
+    update_stored(worked, manual, str(tmp_path))
     files = snapshot(tmp_path)
 
-    stored = store.update(worked, manual)
+    stored = update_stored(worked, manual, str(tmp_path))
     assert snapshot(tmp_path) == files
     assert values(stored.drivers, "list_rank driver points inserted") == [
         (1, "C", 70, False),

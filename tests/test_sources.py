@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +12,10 @@ from chequered.sources.csv_files import read_csv, read_csv_batches, write_csv
 from chequered.sources.scratch import shared_folder
 from chequered.sources.sessions import land_sessions, read_sessions
 from chequered.sources.tables import read_checked, small_table
+from chequered.sources.versions import SeasonFolders, current, new_version
 from tests.builders import table, values
 from tests.compare import assert_same_rows
+from tests.files import snapshot
 from tests.odd_tables import AWKWARD_TEXT
 
 NOTES = {"note": "STRING", "id": "INT", "last": "STRING"}
@@ -77,6 +80,36 @@ def test_a_range_of_seasons_opens_no_other_files(spark, tmp_path):
     assert values(later, "season session src_ordinal") == [(2021, "R", 2)]
 
 
+def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
+    def fail_while_writing():
+        with pytest.raises(InterruptedError), new_version(spark, str(tmp_path)) as path:
+            Path(path).mkdir()
+            raise InterruptedError
+
+    assert current(spark, str(tmp_path)) == str(tmp_path)
+    fail_while_writing()
+    with pytest.raises(InputError, match="no complete version"):
+        current(spark, str(tmp_path))
+    with new_version(spark, str(tmp_path)) as finished:
+        pass
+    fail_while_writing()
+    assert current(spark, str(tmp_path)) == finished
+
+
+def test_replacing_seasons_leaves_the_files_of_earlier_runs(spark, tmp_path):
+    schema = {"season": "INT", "note": "STRING"}
+
+    def run(seasons, rows):
+        stored = SeasonFolders(spark, str(tmp_path), schema)
+        stored.replace(seasons, small_table(spark, rows, schema))
+        return values(stored.read(), "season note")
+
+    run([2021, 2022, 2023], [(2021, "old"), (2022, "old"), (2023, "old")])
+    first_run = snapshot(tmp_path)
+    assert run([2022, 2023], [(2022, "new")]) == [(2021, "old"), (2022, "new")]
+    assert first_run.items() < snapshot(tmp_path).items()
+
+
 def session_stub(master, **conf):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
