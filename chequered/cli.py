@@ -17,7 +17,7 @@ from chequered.ingest.season_store import SeasonStore
 from chequered.keys import ENTRY
 from chequered.model.boosting import BASELINE, FinishModel, Settings
 from chequered.model.tuning import FULL_GRID, SHORT_GRID, grid
-from chequered.plans.features import load_history, run_features
+from chequered.plans.features import CSV_READERS, load_history, run_features
 from chequered.plans.ingest import run_ingest, seasons_path
 from chequered.plans.projection import run_projection, run_title_odds
 from chequered.plans.refresh import Refresh
@@ -79,11 +79,14 @@ def features(spark: SparkSession, args: Args) -> None:
     """Build, audit and store the feature table, or add newly run races to it."""
     history = load_history(spark, args.history, args.format)
     keywords = read_checked(spark, args.keywords, TABLES["circuit_keywords"])
+    store = FeatureStore(spark, args.output)
     if args.append:
-        FeatureStore(spark, args.output).add_races(history, keywords, args.leak_free)
+        store.add_races(history, keywords, args.leak_free)
     else:
         run_features(history, keywords, args.output, args.leak_free)
         read_report(spark, args.output, "stage_summary").where("issues + warnings > 0").show()
+    if args.csv:
+        store.export_csv()
 
 
 def train(spark: SparkSession, args: Args) -> None:
@@ -103,7 +106,7 @@ def score(spark: SparkSession, args: Args) -> None:
 def project(spark: SparkSession, args: Args) -> None:
     """Play the remaining races once and save the projected standings."""
     projection = run_projection(Championship.read(spark, args.data), args.output, args.seed)
-    projection.drivers.orderBy("series_id", "final_position").show()
+    projection.drivers.where("final_position <= 15").orderBy("series_id", "final_position").show()
 
 
 def odds(spark: SparkSession, args: Args) -> None:
@@ -153,9 +156,10 @@ def build_parser() -> argparse.ArgumentParser:
             option("--manual-only", action="store_true", help="skip the feed")
 
     option = command(features, history="results history", keywords="circuit keywords table")
-    option("--format", choices=["parquet", "csv"], default="parquet")
+    option("--format", choices=["parquet", *CSV_READERS], default="parquet")
     option("--leak-free", action="store_true", help="let no feature see the current race")
     option("--append", action="store_true", help="the history holds only newly run races")
+    option("--csv", action="store_true", help="also write the table as CSV")
 
     _model_options(command(train, features="feature table"), default_grid="full")
     command(score, model="saved model", features="feature table")

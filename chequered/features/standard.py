@@ -36,7 +36,7 @@ def build_features(history: DataFrame, keywords: DataFrame, leak_free: bool = Fa
     )
     # Standings multiply rows, so they come while the rows are narrow. The driver's three steps
     # follow each other because they share a sort.
-    by_race = add_championship_position, add_qualifying
+    by_race = add_qualifying, add_championship_position
     by_driver = add_driver_form, streak, add_season_to_date
     rows = apply_steps(history, *by_race, *by_driver, add_venue_record, team_form)
     rows = add_circuit_types(rows, keywords)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chequered.sources.scratch import pin
+from chequered.sources.scratch import stage
 
 
 def team_lineage(races: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def follow_renames(aliases: DataFrame) -> DataFrame:
     """
     steps = aliases.where("team_alias != team")
     renamed = steps.selectExpr("team_alias AS team", "true AS goes_on")
-    paths = pin(
+    paths = stage(
         steps.join(renamed, "team", "left").selectExpr(
             "team_alias AS team_name",
             "team AS mapped_once",
@@ -42,7 +42,7 @@ def follow_renames(aliases: DataFrame) -> DataFrame:
     unsettled = None
     while (left := paths.where("goes_on").count()) not in (0, unsettled):
         unsettled = left
-        paths = pin(_jump(paths))
+        paths = stage(_jump(paths))
     return paths.selectExpr(
         "team_name",
         "mapped_once",

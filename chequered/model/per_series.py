@@ -38,7 +38,8 @@ def fit_per_series(
         .join(series.where("fitted"), SERIES, "left_semi")
         .select(*SERIES, "row_id", "label", in_split(TRAIN).alias("is_train"), *inputs)
     )
-    predicted = _predict_validation(rows, inputs, settings).join(series, SERIES)
+    large = list(large_series(series.where("fitted"), "sum(train_rows + validation_rows)"))
+    predicted = _predict_validation(rows, inputs, large, settings).join(series, SERIES)
     scores = errors(predicted, SERIES, mean_mae=F.col("train_mean"))
     return series.join(scores, SERIES, "left").select(
         *SERIES,
@@ -47,13 +48,13 @@ def fit_per_series(
     )
 
 
-def _predict_validation(rows: DataFrame, inputs: list[str], settings: Settings) -> DataFrame:
+def _predict_validation(
+    rows: DataFrame, inputs: list[str], large: list[int], settings: Settings
+) -> DataFrame:
     """Ordinary series are fitted within tasks; the few large ones by MLlib, across the cluster."""
     if (settings.row_share, settings.input_share) != (1, 1):
         raise ValueError("models per series use all their rows and inputs")
     spark = rows.sparkSession
-    large = list(large_series(rows))
-
     fit = by_value(predict_held_out)
     arguments = inputs, settings.trees, settings.max_depth, settings.learning_rate
     ordinary = (

@@ -15,16 +15,16 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 4
 
 
-def large_series(rows: DataFrame) -> dict[int, int]:
-    """The row counts of the series that exceed `spark.chequered.maxGroupRows`.
+def large_series(rows: DataFrame, size: str = "count(*)") -> dict[int, int]:
+    """The series whose `size` exceeds `spark.chequered.maxGroupRows`, each with that size.
 
     At most four per shuffle partition are named, the largest first. Any other series then holds
     under a quarter of an average partition and cannot hold up its stage.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy("series_id").count().where(F.col("count") > max_group_rows(spark))
-    largest = sizes.orderBy(F.desc("count")).limit(_SLICES_PER_TASK * shuffle_partitions(spark))
-    return dict(largest.collect())
+    sizes = rows.groupBy("series_id").agg(F.expr(f"{size} AS size"))
+    large = sizes.where(f"size > {max_group_rows(spark)}").orderBy(F.desc("size"))
+    return dict(large.limit(_SLICES_PER_TASK * shuffle_partitions(spark)).collect())
 
 
 def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], n_rows: int) -> DataFrame:

@@ -15,6 +15,7 @@ from chequered.keys import RACE, SEASON
 from chequered.operators.joins import attach
 from chequered.operators.slicing import SLICE
 from chequered.operators.timeline import SlicedTimeline, Timeline
+from chequered.session import shuffle_partitions
 
 
 def with_standing(timeline: Timeline, entrant: str) -> Timeline:
@@ -93,5 +94,7 @@ def _sliced_tables(slices: DataFrame, entrant: str) -> DataFrame:
         .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_until")))
         .drop("_until")
     )
-    opened = entries.unionByName(opening, allowMissingColumns=True)
-    return _tables(opened, entrant, [*SEASON, SLICE])
+    # A fixed number of tasks, since adaptive execution would size them before the rows multiply.
+    scope, tasks = [*SEASON, SLICE], shuffle_partitions(slices.sparkSession)
+    opened = entries.unionByName(opening, allowMissingColumns=True).repartition(tasks, *scope)
+    return _tables(opened, entrant, scope)

@@ -10,10 +10,11 @@ from chequered.functions.numbers import is_true, text_to_int
 from chequered.functions.times import utc_date
 from chequered.ingest.cleaning import DEFAULT_RULES, clean_with_ordinal, named_rows, with_driver
 from chequered.ingest.feed import Feed
-from chequered.keys import ENTRY, RACE
+from chequered.keys import ENTRY, RACE, SEASON
 from chequered.operators.dedup import keep_first
 from chequered.quality.seasons import race_health
 from chequered.sources.schemas import MASTER, QUALI_RESULTS, RACE_RESULTS
+from chequered.sources.scratch import pin
 from chequered.streaming.job import StreamJob, columns_of
 
 LATE_AFTER_DAYS = 7
@@ -148,6 +149,7 @@ class DailyArrivals(StreamJob):
 
 
 def _clean_batch(feed: Feed, races: DataFrame) -> DataFrame:
-    """Clean a batch of race rows, reading only its own seasons from the tables at rest."""
-    first, last = races.agg(F.min("season"), F.max("season")).first()
-    return clean_with_ordinal(replace(feed.within(first, last), races=races))
+    """Clean a batch of race rows, taking only its own seasons from the tables at rest."""
+    seasons = pin(races.select(*SEASON).distinct())
+    first, last = seasons.agg(F.min("season"), F.max("season")).first()
+    return clean_with_ordinal(replace(feed.within(first, last).only(seasons), races=races))

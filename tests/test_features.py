@@ -151,6 +151,13 @@ def test_new_races_are_added_once_and_older_ones_refused(spark, keywords, tmp_pa
         store.add_races(late, keywords)
 
 
+def test_an_empty_table_can_be_stored_and_audited(spark, keywords, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.replace(build_features(table(spark, "results_history"), keywords))
+    assert values(audit.health(store.read()), "null_rows mean") == [(0, None)] * 21
+    assert values(audit.correlations(store.read()), "n_rows r") == [(0, None)] * 210
+
+
 def test_a_first_row_that_already_has_form_is_reported(spark):
     history = table(spark, "results_history", WORKED_HISTORY)
     form = F.when(F.col("row_id").isin(2, 4), 2.0).otherwise(10.0)

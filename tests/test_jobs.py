@@ -53,6 +53,25 @@ def test_the_feature_job_stops_before_writing_if_its_input_is_unfit(spark, sampl
     assert not (tmp_path / "out").exists()
 
 
+def test_the_feature_job_takes_a_single_series_file_and_gives_csv(spark, sample_dir, tmp_path):
+    (tmp_path / "master.csv").write_text(
+        "Year,Round,Circuit,CircuitID,Driver,Team,"
+        "GridPosition,QualiPosition,FinishPosition,Points,DNF\n"
+        "2023,1,Harbour Prix,Harbour,AAA,Acme,1.0,1.0,2.0,18.0,0\n"
+        "2023,2,Park Prix,Park,AAA,Acme,4.0,,,0.0,0\n"
+    )
+    paths = [f"{tmp_path}/master.csv", f"{sample_dir}/circuit_keywords.parquet", str(tmp_path)]
+    assert main(["features", *paths, "--format=single-series-csv", "--csv"]) == 0
+    saved = read_saved(tmp_path / "csv/version=1").sort_values("round_no")
+    assert list(saved.driver_avg_position_last5) == [10, 2]
+    assert list(saved.championship_position) == [20, 1]
+
+    # Half of one feature is missing: two stages fail, and the table is written all the same.
+    failed = read_report(spark, str(tmp_path), "stage_summary").where("NOT passed")
+    assert values(failed, "stage") == ["final", "qualifying"]
+    assert "too_many_nulls" in values(read_report(spark, str(tmp_path), "findings"), "rule")
+
+
 def test_the_model_job_stops_on_absent_columns_or_too_few_rows(spark, sample_dir, tmp_path):
     features = feature_rows(spark, sample_dir)
     with pytest.raises(InputError, match="championship_position"):
@@ -91,7 +110,7 @@ def test_a_refresh_resumes_at_the_stage_that_failed_and_can_retrain(spark, sampl
     model = f"{tmp_path}/model"
     assert set(values(read_report(spark, model, "errors"), "passed")) == {False}
     raised = values(read_report(spark, model, "findings"), "rule")
-    assert {"high_baseline_error", "high_error", "low_r2"} <= set(raised)
+    assert {"high_baseline_error", "high_error", "low_r2", "gate_failed"} <= set(raised)
     assert main(["score", f"{model}/model", f"{tmp_path}/features/table", str(tmp_path)]) == 0
 
 
