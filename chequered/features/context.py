@@ -32,7 +32,7 @@ def add_recent_venue_form(history: DataFrame, seasons: int = RECENT_SEASONS) ->
 
 
 def add_start_context(history: DataFrame, season_rounds: int = FULL_SEASON_ROUNDS) -> DataFrame:
-    """Grid group, season progress, time behind the fastest qualifier, and last season's win here."""
+    """Grid group, season progress, time behind the fastest qualifier, and a win here last year."""
     best_time = F.least("q1_time", "q2_time", "q3_time")
     poles = history.groupBy(*RACE).agg(F.min(best_time).alias("_pole_time"))
     defending = (

@@ -21,9 +21,12 @@ from chequered.keys import DRIVER, DRIVER_SEASON, DRIVER_VENUE, RACE, TEAM_SEASO
 from chequered.operators.keywords import flag_keywords
 from chequered.operators.standings import with_standing
 from chequered.operators.timeline import Timeline, along_series
+from chequered.sources.schemas import RESULT_ESSENTIALS
 
 Step = Callable[[Timeline], Timeline]
 
+STEP_COLUMNS = [name for name in RESULT_ESSENTIALS if name != "circuit"]
+
 
 def build_features(history: DataFrame, keywords: DataFrame, leak_free: bool = False) -> DataFrame:
     """Add all 21 features to a results history.
@@ -46,14 +49,19 @@ def build_features(history: DataFrame, keywords: DataFrame, leak_free: bool = Fa
 
 
 def apply_steps(history: DataFrame, *steps: Step) -> DataFrame:
-    """Run feature steps over a results history. Ordinary series are shuffled once for all."""
+    """Run feature steps over a results history. Ordinary series are shuffled once for all.
+
+    Steps see the `STEP_COLUMNS`. The others travel as one value, which each sort copies whole.
+    """
 
     def build(timeline: Timeline) -> DataFrame:
         for step in steps:
             timeline = step(timeline)
         return timeline.rows
 
-    return along_series(history, build)
+    others = [name for name in history.columns if name not in STEP_COLUMNS]
+    packed = history.withColumn("_others", F.struct(*others)).drop(*others)
+    return along_series(packed, build).select("_others.*", "*").drop("_others")
 
 
 def add_driver_form(timeline: Timeline, length: int = FORM_LENGTH) -> Timeline:

@@ -4,7 +4,7 @@
 def real_number(text: str) -> str:
     pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"IF(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def whole_number(text: str) -> str:

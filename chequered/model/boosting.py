@@ -39,7 +39,7 @@ BASELINE = Settings()
 
 # Each tree level is one pass over the cluster. Few trees with long steps suit the reports that
 # refit a model just to study it.
-QUICK = Settings(trees=10, learning_rate=0.25)
+QUICK = Settings(trees=10, max_depth=4, learning_rate=0.15)
 
 
 def assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:

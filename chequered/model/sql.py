@@ -1,4 +1,4 @@
-"""What the exact model queries return, stated in DuckDB SQL over the input tables, for the tests."""
+"""What the exact model queries return, stated in DuckDB SQL, for the tests."""
 
 from chequered.features.sql import FEATURE_TABLE
 from chequered.model.encoding import NUMERIC_INPUTS

@@ -25,16 +25,17 @@ def predict_held_out(
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, values.T, strict=True)])
 
     prediction = np.full(len(series), labels.mean())
-    for _ in range(trees):
+    # Steps as in MLlib: the first tree counts in full, and the gradient is twice the residual.
+    for step in [1] + [2 * learning_rate] * (trees - 1):
         residuals = labels - prediction[is_train]
-        prediction += learning_rate * _one_tree(bins, is_train, residuals, max_depth)
+        prediction += step * _one_tree(bins, is_train, residuals, max_depth)
     return series.loc[~is_train, ["series_id", "label"]].assign(prediction=prediction[~is_train])
 
 
 def _one_tree(
     bins: np.ndarray, is_train: np.ndarray, residuals: np.ndarray, depth: int
 ) -> np.ndarray:
-    """Grow a tree level by level from histograms of the residuals; return every row's leaf value."""
+    """Grow a tree level by level from residual histograms; return every row's leaf value."""
     n_rows, n_inputs = bins.shape
     cells_per_node = n_inputs * _BINS
     cells = bins[is_train] + np.arange(n_inputs) * _BINS

@@ -1,12 +1,10 @@
 """Flagging rows whose text contains a keyword, without pairing every row with every keyword."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chequered.functions.numbers import is_true
 from chequered.operators.joins import attach
 
 MAX_INLINE_KEYWORDS = 1000
@@ -22,7 +20,7 @@ def flag_keywords(
     """Add a boolean per entry of `flags`: whether `text` contains a keyword with that tag.
 
     `keywords` has the columns `keyword` and `tag`, and `flags` maps new column names to tags.
-    A short list becomes one pattern and needs no shuffle; a long one is joined.
+    A short list goes into the generated code and needs no shuffle; a long one is joined.
     """
     keywords = keywords.where(F.col("tag").isin(*flags.values()))
     listed = keywords.limit(max_inline + 1).collect()
@@ -40,7 +38,9 @@ def flag_keywords(
 def _contains_any(text: str, keywords: set[str]) -> Column:
     if not keywords:
         return F.lit(False)
-    return is_true(F.col(text).rlike("|".join(map(re.escape, sorted(keywords)))))
+    # `greatest` keeps the expression flat, where a chain of ORs would nest once per keyword.
+    found = map(F.col(text).contains, sorted(keywords))
+    return F.greatest(*found, F.lit(False))
 
 
 def _flag_by_join(

@@ -46,7 +46,8 @@ def project_championship(spark: SparkSession, data_dir: str) -> DataFrame:
     projection = run_projection(Championship.read(spark, data_dir), new_folder(spark, "projection"))
 
     def entrants(table: DataFrame, kind: str) -> DataFrame:
-        return table.selectExpr(*SERIES, f"'{kind}' AS kind", f"{kind} AS entrant", "team", *OUTCOME)
+        who = f"'{kind}' AS kind", f"{kind} AS entrant"
+        return table.selectExpr(*SERIES, *who, "team", *OUTCOME)
 
     return entrants(projection.drivers, "driver").unionByName(entrants(projection.teams, "team"))
 

@@ -12,7 +12,8 @@ from chequered.quality.master import RUNNING_SEASON
 
 def backtest(history: DataFrame, races_to_go: int = 4, before: int = RUNNING_SEASON) -> DataFrame:
     """Stop each season `races_to_go` early, let everyone keep their place, and compare."""
-    results = history.where(F.isnotnull("driver") & (F.col("season") < before)).fillna({"points": 0})
+    finished = history.where(F.col("season") < before)
+    results = finished.where(F.isnotnull("driver")).fillna({"points": 0})
     races = results.select(*RACE).distinct()
     cuts = (
         top_rows(races, SEASON, [F.desc("round_no")], races_to_go + 1, "from_end")

@@ -97,7 +97,8 @@ WITH results AS (
         sum(points) FILTER (round_no <= cut_round) AS at_cut
     FROM results JOIN cuts USING (series_id, season) GROUP BY series_id, season, cut_round, driver
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY series_id, season ORDER BY at_cut DESC, driver) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY series_id, season ORDER BY at_cut DESC, driver) AS place
     FROM totals
 )
 SELECT series_id, season, cut_round, first(driver ORDER BY place) AS leader,

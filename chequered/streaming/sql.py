@@ -54,7 +54,8 @@ WITH counted AS (
     FROM counted GROUP BY ALL
 )
 SELECT *,
-    row_number() OVER (PARTITION BY series_id, season ORDER BY points DESC, driver)::INT AS standing,
+    row_number() OVER (PARTITION BY series_id, season ORDER BY points DESC, driver)::INT
+        AS standing,
     max(points) OVER (PARTITION BY series_id, season) - points AS gap_to_leader
 FROM totals
 """

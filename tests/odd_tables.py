@@ -16,15 +16,15 @@ from chequered.sources.tables import table_path
 NAN = float("nan")
 
 AWKWARD_TEXT = [
-    *["", " ", " padded ", "NA", "null", "007", "#note", "a,b", "tab\there", "é", "é", "🏁"],
+    *["", " ", " padded ", "NA", "null", "007", "#note", "a,b", "tab\there", "é", "e\u0301", "🏁"],
     *['"', '""', '"quoted"', 'say "hi", ok', "back\\slash", "ends\\", '\\"', "\\N"],
-    *["two\nlines", "two\r\nlines", "return\r", "\n", "﻿mark", "line break"],
+    *["two\nlines", "two\r\nlines", "return\r", "\n", "\ufeffmark", "line\u2028break"],
 ]
 NUMBER_TEXT = ["1", "2", "3.0", " 7 ", "+4", "1e1", "9.9", ".5", "5.", "-1", "19", "20", "22", "0"]
 JUNK = ["", "NaN", "inf", "pit", "12,5", "1d", "0x1F", "1_0", "3\n", "\t3", "٣", "1e999", "3e9"]
 
 # The last two codes sort one way by code point and the other way in UTF-16.
-_CODES = ["AAA", "aaa", "AAA ", "BBB", "", "UNK", "Ａ", "\U0001d49c"]
+_CODES = ["AAA", "aaa", "AAA ", "BBB", "", "UNK", "\uff21", "\U0001d49c"]
 _TEAMS = ["Acme", "acme", "Old Name", "Older Name", "Loop A", "Into Loop", "Unknown", ""]
 _VENUES = ["Quay St. North", "Quay StX", "Fastring", "fastring", "Unknown", "", None]
 _PLACES = [0, 1, 1, 2, 3, 4, 10, 11, 20, 22, None]

@@ -63,7 +63,10 @@ def test_cleaning_a_race_worked_by_hand(spark):
 
 def test_the_first_qualifying_row_counts_and_a_null_code_matches_nobody(spark):
     qualifying = records(
-        "abbreviation quali_position q1_us", ("AAA", "4", 81_500_000), ("AAA", "1", 1), (None, "2", 1)
+        "abbreviation quali_position q1_us",
+        ("AAA", "4", 81_500_000),
+        ("AAA", "1", 1),
+        (None, "2", 1),
     )
     cleaned = clean_results(feed(spark, [{"abbreviation": "AAA"}, {}], qualifying))
     assert values(cleaned, "driver quali_position q1_time") == [("AAA", 4, 81.5), ("UNK", 20, None)]

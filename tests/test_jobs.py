@@ -127,7 +127,8 @@ def test_a_projection_hands_out_all_points_and_teams_get_their_drivers(spark, da
     assert sorted(drivers.points_gain) != sorted(expected.points_gain)
 
     by_team = drivers.groupby(["series_id", "team"]).points_gain.sum()
-    assert list(teams.points_gain) == [by_team.get((t.series_id, t.team), 0) for t in teams.itertuples()]
+    for team in teams.itertuples():
+        assert team.points_gain == by_team.get((team.series_id, team.team), 0)
     for _, standings in projected.sort_values("final_position").groupby(["series_id", "kind"]):
         assert list(standings.final_position) == list(range(1, len(standings) + 1))
         assert standings.predicted_final_points.is_monotonic_decreasing
@@ -159,7 +160,8 @@ def test_the_odds_job_saves_odds_and_favourites(spark, sample_dir, tmp_path):
 
 def test_model_options_are_parsed():
     grid = '{"trees": [5], "max_depth": [2, 3], "learning_rate": [0.1]}'
-    args = build_parser().parse_args(["train", "in", "out", "--grid", grid, "--split=2020,2021,2022"])
+    options = ["--grid", grid, "--split=2020,2021,2022"]
+    args = build_parser().parse_args(["train", "in", "out", *options])
     assert args.grid == (Settings(5, 2), Settings(5, 3))
     assert args.split == SplitSeasons(2020, 2021, 2022)
     assert len(build_parser().parse_args(["train", "in", "out"]).grid) == 243

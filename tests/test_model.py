@@ -153,7 +153,8 @@ def test_errors_by_position_group(spark, sample_dir, known):
     found = queries.model_error_by_position_group(spark, sample_dir).toPandas()
     found = found.set_index("position_group")
     validation = known[known.split == "validation"]
-    group = pd.cut(validation.label, [0, 3, 10, 20, 99], labels=["podium", "points", "lower", "beyond"])
+    names = ["podium", "points", "lower", "beyond"]
+    group = pd.cut(validation.label, [0, 3, 10, 20, 99], labels=names)
     grid_error = (validation.label - validation.grid_position).abs().groupby(group, observed=True)
     assert found.n_rows.to_dict() == grid_error.size().to_dict()
     assert found.grid_mae.to_dict() == pytest.approx(grid_error.mean().to_dict())

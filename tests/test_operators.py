@@ -68,8 +68,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, with_conf, n):
 
 @pytest.mark.parametrize("max_inline", [1, 100])
 def test_keywords_are_literal_whether_inlined_or_joined(spark, max_inline):
-    tagged = [("a.c", "x"), ("(", "x"), ("\\E", "x"), ("é ", "x"), ("🏁", "x"), ("", "y"), ("b", "z")]
-    texts = ["a.c", "abc", "f(x)", "\\E", "café au", "café ", "go🏁go", "A.C", "", None]
+    tagged = [*((word, "x") for word in ("a.c", "(", "\\E", "é ", "🏁")), ("", "y"), ("b", "z")]
+    texts = ["a.c", "abc", "f(x)", "\\E", "café au", "cafe\u0301 ", "go🏁go", "A.C", "", None]
     rows = small_table(spark, enumerate(texts), {"id": "INT", "text": "STRING"})
     keywords = small_table(spark, tagged, {"keyword": "STRING", "tag": "STRING"})
     flagged = flag_keywords(rows, "text", keywords, {tag: tag for tag in "xyw"}, max_inline)

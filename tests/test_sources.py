@@ -24,7 +24,7 @@ NO_SHRINKING = [Phase.explicit, Phase.generate]
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=NO_SHRINKING)
 @example(AWKWARD_TEXT)
-@given(st.lists(st.text('ab ,"\\\n\r\t#\x00﻿é🏁', max_size=6), min_size=100, max_size=200))
+@given(st.lists(st.text('ab ,"\\\n\r\t#\x00\ufeffé🏁', max_size=6), min_size=100, max_size=200))
 def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path_factory, texts):
     path = str(tmp_path_factory.mktemp("csv") / "notes")
     write_csv(small_table(spark, [(text, i, text) for i, text in enumerate(texts)], NOTES), path)
