@@ -1,51 +1,64 @@
-"""The names of the 21 standard features, and the measures behind those that look back.
+"""The names of the 21 standard features, and the windows behind those that look back.
 
 The last argument of each mean is its value where there is no history yet.
 """
 
 from chequered.functions.points import PODIUM_PLACES
-from chequered.operators.measures import count_of, mean_of, names_of, sum_of
+from chequered.keys import DRIVER, DRIVER_SEASON, DRIVER_VENUE, TEAM_SEASON
+from chequered.operators.measures import count_of, mean_of, sum_of
+from chequered.operators.windows import RunLength, ToDate, Trailing
 
-FORM_LENGTH = 5
-UNRANKED_POSITION = 20
+DRIVER_FORM = Trailing(
+    DRIVER,
+    [
+        mean_of("driver_avg_position_last5", "finish_position", 10),
+        mean_of("driver_avg_points_last5", "points", 2),
+        mean_of("driver_dnf_rate_last5", "dnf", 0.1),
+    ],
+    length=5,
+)
 
-DRIVER_FORM = [
-    mean_of("driver_avg_position_last5", "finish_position", 10),
-    mean_of("driver_avg_points_last5", "points", 2),
-    mean_of("driver_dnf_rate_last5", "dnf", 0.1),
-]
+TEAM_FORM = Trailing(
+    TEAM_SEASON,
+    [
+        mean_of("team_avg_position_last5", "finish_position", 10),
+        mean_of("team_avg_points_last5", "points", 3),
+        mean_of("team_dnf_rate_last5", "dnf", 0.1),
+    ],
+    length=5,
+)
 
-TEAM_FORM = [
-    mean_of("team_avg_position_last5", "finish_position", 10),
-    mean_of("team_avg_points_last5", "points", 3),
-    mean_of("team_dnf_rate_last5", "dnf", 0.1),
-]
+FINISHING_RUN = RunLength(DRIVER, breaks="dnf = 1", name="finishing_run")
 
-TEAM_FORM_BEFORE = [m.named(m.name.replace("_last5", "_before")) for m in TEAM_FORM]
+VENUE_RECORD = ToDate(
+    DRIVER_VENUE,
+    [
+        mean_of("driver_circuit_avg_position", "finish_position", 10),
+        mean_of("driver_circuit_avg_points", "points", 0),
+        count_of("driver_circuit_appearances"),
+    ],
+)
 
-VENUE_RECORD = [
-    mean_of("driver_circuit_avg_position", "finish_position", 10),
-    mean_of("driver_circuit_avg_points", "points", 0),
-    count_of("driver_circuit_appearances"),
-]
-
-SEASON_TO_DATE = [
-    sum_of("season_points_total", "points"),
-    mean_of("season_avg_position", "finish_position", 10),
-    count_of("season_races_completed"),
-    count_of("season_podiums", f"finish_position <= {PODIUM_PLACES}"),
-    count_of("season_wins", "finish_position = 1"),
-]
+SEASON_TO_DATE = ToDate(
+    DRIVER_SEASON,
+    [
+        sum_of("season_points_total", "points"),
+        mean_of("season_avg_position", "finish_position", 10),
+        count_of("season_races_completed"),
+        count_of("season_podiums", f"finish_position <= {PODIUM_PLACES}"),
+        count_of("season_wins", "finish_position = 1"),
+    ],
+)
 
 CIRCUIT_TYPES = ["circuit_type_street", "circuit_type_high_speed", "circuit_type_traditional"]
 QUALIFYING = ["quali_delta_from_pole", "grid_penalty"]
 
 # The stages of the feature job, each with the features that it adds.
 STAGES = {
-    "momentum": [*names_of(DRIVER_FORM), "races_since_dnf"],
-    "team": names_of(TEAM_FORM),
-    "circuit": [*names_of(VENUE_RECORD), *CIRCUIT_TYPES],
-    "season": names_of(SEASON_TO_DATE),
+    "momentum": [*DRIVER_FORM.names, "races_since_dnf"],
+    "team": TEAM_FORM.names,
+    "circuit": [*VENUE_RECORD.names, *CIRCUIT_TYPES],
+    "season": SEASON_TO_DATE.names,
     "qualifying": QUALIFYING,
     "championship": ["championship_position"],
 }
@@ -54,11 +67,14 @@ FEATURES = [name for names in STAGES.values() for name in names]
 
 # Whatever is not a measure is a flag, a count or a place.
 FEATURE_TYPES = dict.fromkeys(FEATURES, "int") | {
-    m.name: m.dtype for m in (*DRIVER_FORM, *TEAM_FORM, *VENUE_RECORD, *SEASON_TO_DATE)
+    measure.name: measure.dtype
+    for window in (DRIVER_FORM, TEAM_FORM, VENUE_RECORD, SEASON_TO_DATE)
+    for measure in window.measures
 }
 
-# The standard features that can see a result of the current race, and what replaces each.
-LEAK_FREE = {
+# The standard features that can see a result of the current race, and the name of each one's
+# counterpart that cannot.
+LEAK_FREE_NAMES = {
     "races_since_dnf": "streak_before",
-    **dict(zip(names_of(TEAM_FORM), names_of(TEAM_FORM_BEFORE), strict=True)),
+    **{name: name.replace("_last5", "_before") for name in TEAM_FORM.names},
 }

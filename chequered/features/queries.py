@@ -1,5 +1,7 @@
 """Feature queries over a folder of input tables. Most return one row per result, by `row_id`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chequered.features import audit, context, standard, tables, upcoming
@@ -7,7 +9,8 @@ from chequered.features.definitions import (
     CIRCUIT_TYPES,
     DRIVER_FORM,
     FEATURES,
-    LEAK_FREE,
+    FINISHING_RUN,
+    LEAK_FREE_NAMES,
     QUALIFYING,
     SEASON_TO_DATE,
     TEAM_FORM,
@@ -15,7 +18,8 @@ from chequered.features.definitions import (
 )
 from chequered.features.store import FeatureStore, split_off_newest_races
 from chequered.keys import DRIVER, ENTRY, RACE
-from chequered.operators.measures import names_of
+from chequered.operators.timeline import Timeline
+from chequered.operators.windows import Measured
 from chequered.sources.schemas import RESULT_ESSENTIALS
 from chequered.sources.scratch import new_folder, pin
 from chequered.sources.tables import read_table
@@ -34,32 +38,34 @@ def feature_rows(spark: SparkSession, data_dir: str, leak_free: bool = False) ->
 
 def form_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's recent form, season points and championship position going into every race."""
-    steps = standard.add_driver_form, standard.add_season_to_date
-    rows = _with(spark, data_dir, *steps, standard.add_championship_position)
-    return rows.select(
-        "row_id", *ENTRY, *names_of(DRIVER_FORM), "season_points_total", "championship_position"
+
+    def build(timeline: Timeline) -> Timeline:
+        return standard.add_championship_position(timeline).look_back(DRIVER_FORM, SEASON_TO_DATE)
+
+    return _along(spark, data_dir, build).select(
+        "row_id", *ENTRY, *DRIVER_FORM.names, "season_points_total", "championship_position"
     )
 
 
 def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean finish, points and retirement rate over the driver's previous five entries."""
-    return _with(spark, data_dir, standard.add_driver_form).select("row_id", *names_of(DRIVER_FORM))
+    return _window(spark, data_dir, DRIVER_FORM)
 
 
 def races_since_dnf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver's running streak of races without a retirement."""
-    return _with(spark, data_dir, standard.add_streak).select("row_id", "races_since_dnf")
+    rows = _along(spark, data_dir, lambda t: standard.add_streak(t.look_back(FINISHING_RUN)))
+    return rows.select("row_id", "races_since_dnf")
 
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean finish, points and retirement rate over the team's previous five rows of the season."""
-    return _with(spark, data_dir, standard.add_team_form).select("row_id", *names_of(TEAM_FORM))
+    return _window(spark, data_dir, TEAM_FORM)
 
 
 def circuit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver's record at the venue before this visit."""
-    rows = _with(spark, data_dir, standard.add_venue_record)
-    return rows.select("row_id", *names_of(VENUE_RECORD))
+    return _window(spark, data_dir, VENUE_RECORD)
 
 
 def circuit_type_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,25 +77,24 @@ def circuit_type_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver's season so far, before the race."""
-    rows = _with(spark, data_dir, standard.add_season_to_date)
-    return rows.select("row_id", *names_of(SEASON_TO_DATE))
+    return _window(spark, data_dir, SEASON_TO_DATE)
 
 
 def qualifying_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places behind the best qualifier, and places lost between qualifying and the grid."""
-    return _with(spark, data_dir, standard.add_qualifying).select("row_id", *QUALIFYING)
+    return _along(spark, data_dir, standard.add_qualifying).select("row_id", *QUALIFYING)
 
 
 def championship_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver's championship position going into the race."""
-    rows = _with(spark, data_dir, standard.add_championship_position)
+    rows = _along(spark, data_dir, standard.add_championship_position)
     return rows.select("row_id", "championship_position")
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streak and team form from earlier races only."""
-    rows = _with(spark, data_dir, standard.add_streak_before, standard.add_team_form_before)
-    return rows.select("row_id", *LEAK_FREE.values())
+    rows = _along(spark, data_dir, lambda t: standard.add_leak_free(t.look_back(FINISHING_RUN)))
+    return rows.select("row_id", *LEAK_FREE_NAMES).withColumnsRenamed(LEAK_FREE_NAMES)
 
 
 def standings_before_each_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +167,10 @@ def feature_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.leak_audit(read_results(spark, data_dir))
 
 
-def _with(spark: SparkSession, data_dir: str, *steps: standard.Step) -> DataFrame:
-    return standard.apply_steps(read_results(spark, data_dir), *steps)
+def _along(spark: SparkSession, data_dir: str, build: Callable[[Timeline], Timeline]) -> DataFrame:
+    return standard.along_results(read_results(spark, data_dir), build)
+
+
+def _window(spark: SparkSession, data_dir: str, window: Measured) -> DataFrame:
+    rows = standard.with_windows(read_results(spark, data_dir), window)
+    return rows.select("row_id", *window.names)

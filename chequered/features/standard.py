@@ -1,4 +1,4 @@
-"""Building the standard features. Each family is a step from one timeline to the next."""
+"""Building the standard features."""
 
 from collections.abc import Callable
 
@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from chequered.features.definitions import (
     DRIVER_FORM,
     FEATURES,
-    FORM_LENGTH,
-    LEAK_FREE,
+    FINISHING_RUN,
     SEASON_TO_DATE,
     TEAM_FORM,
-    TEAM_FORM_BEFORE,
-    UNRANKED_POSITION,
     VENUE_RECORD,
 )
 from chequered.functions.numbers import or_zero
-from chequered.keys import DRIVER, DRIVER_SEASON, DRIVER_VENUE, RACE, TEAM_SEASON
+from chequered.keys import DRIVER_SEASON, RACE
 from chequered.operators.keywords import flag_keywords
 from chequered.operators.standings import with_standing
 from chequered.operators.timeline import Timeline, along_series
+from chequered.operators.windows import LookBack
 from chequered.sources.schemas import RESULT_ESSENTIALS
 
-Step = Callable[[Timeline], Timeline]
+UNRANKED_POSITION = 20
 
-STEP_COLUMNS = [name for name in RESULT_ESSENTIALS if name != "circuit"]
+# What features are computed from.
+_SOURCE_COLUMNS = [name for name in RESULT_ESSENTIALS if name != "circuit"]
 
 
 def build_features(history: DataFrame, keywords: DataFrame, leak_free: bool = False) -> DataFrame:
@@ -34,75 +33,51 @@ def build_features(history: DataFrame, keywords: DataFrame, leak_free: bool = Fa
     The streak includes the current race, and team form includes a teammate's result in it. With
     `leak_free`, those four columns keep their names but are taken from earlier races only.
     """
-    streak, team_form = (
-        (add_streak_before, add_team_form_before) if leak_free else (add_streak, add_team_form)
-    )
-    # Standings multiply rows, so they come while the rows are narrow. The driver's three steps
-    # follow each other because they share a sort.
-    by_race = add_qualifying, add_championship_position
-    by_driver = add_driver_form, streak, add_season_to_date
-    rows = apply_steps(history, *by_race, *by_driver, add_venue_record, team_form)
-    rows = add_circuit_types(rows, keywords)
-    if leak_free:
-        rows = rows.withColumnsRenamed({honest: name for name, honest in LEAK_FREE.items()})
-    return rows.select(*history.columns, *FEATURES)
 
+    def build(timeline: Timeline) -> Timeline:
+        # Standings multiply rows, so they come while the rows are narrow. The driver's first
+        # three windows follow each other because they share a sort.
+        timeline = add_championship_position(add_qualifying(timeline))
+        own = DRIVER_FORM, FINISHING_RUN, SEASON_TO_DATE, VENUE_RECORD
+        if leak_free:
+            return add_leak_free(timeline.look_back(*own))
+        return add_streak(timeline.look_back(*own, TEAM_FORM))
 
-def apply_steps(history: DataFrame, *steps: Step) -> DataFrame:
-    """Run feature steps over a results history. Ordinary series are shuffled once for all.
+    rows = add_circuit_types(along_results(history, build), keywords)
+    return rows.select(*history.columns, *FEATURES)
 
-    Steps see the `STEP_COLUMNS`. The others travel as one value, which each sort copies whole.
-    """
 
-    def build(timeline: Timeline) -> DataFrame:
-        for step in steps:
-            timeline = step(timeline)
-        return timeline.rows
+def along_results(history: DataFrame, build: Callable[[Timeline], Timeline]) -> DataFrame:
+    """Add the columns of `build` to a results history.
 
-    others = [name for name in history.columns if name not in STEP_COLUMNS]
+    Columns that no feature reads travel as one value, which each sort can copy whole.
+    """
+    others = [name for name in history.columns if name not in _SOURCE_COLUMNS]
     packed = history.withColumn("_others", F.struct(*others)).drop(*others)
-    return along_series(packed, build).select("_others.*", "*").drop("_others")
+    built = along_series(packed, lambda timeline: build(timeline).rows)
+    return built.select("_others.*", "*").drop("_others")
 
 
-def add_driver_form(timeline: Timeline, length: int = FORM_LENGTH) -> Timeline:
-    """Means over the driver's previous entries, across seasons and teams."""
-    return timeline.trailing(DRIVER, length, DRIVER_FORM)
+def with_windows(history: DataFrame, *windows: LookBack) -> DataFrame:
+    """Add the columns of some windows, standard or your own, to a results history."""
+    return along_results(history, lambda timeline: timeline.look_back(*windows))
 
 
 def add_streak(timeline: Timeline) -> Timeline:
-    """The driver's run of entries without a retirement, this one included."""
-    streak = F.expr("IF(dnf = 1 OR driver IS NULL, 0, _run + 1)")
-    counted = timeline.run_length(DRIVER, "dnf = 1", "_run")
-    return counted.with_columns({"races_since_dnf": streak}).drop("_run")
-
-
-def add_streak_before(timeline: Timeline) -> Timeline:
-    """The driver's run of entries without a retirement as it stood before the race."""
-    return (
-        timeline.run_length(DRIVER, "dnf = 1", "_run")
-        .overall([*DRIVER_SEASON, "round_no"], {"streak_before": F.min_by("_run", "row_id")})
-        .drop("_run")
-    )
-
-
-def add_team_form(timeline: Timeline, length: int = FORM_LENGTH) -> Timeline:
-    """Means over the team's previous result rows of the season."""
-    return timeline.trailing(TEAM_SEASON, length, TEAM_FORM)
-
-
-def add_team_form_before(timeline: Timeline, length: int = FORM_LENGTH) -> Timeline:
-    """Means over the team's previous races of the season; equal for teammates."""
-    return timeline.trailing_races(TEAM_SEASON, length, TEAM_FORM_BEFORE)
+    """The `FINISHING_RUN`, which the timeline must have, with the row's own result counted."""
+    streak = F.expr(f"IF(dnf = 1 OR driver IS NULL, 0, {FINISHING_RUN.name} + 1)")
+    return timeline.with_columns({"races_since_dnf": streak})
 
 
-def add_venue_record(timeline: Timeline) -> Timeline:
-    """The driver's record over all earlier visits to the venue."""
-    return timeline.to_date(DRIVER_VENUE, VENUE_RECORD)
+def add_streak_before(timeline: Timeline, name: str) -> Timeline:
+    """The `FINISHING_RUN`, which the timeline must have, as it stood before the row's race."""
+    at_first_entry = F.min_by(FINISHING_RUN.name, "row_id")
+    return timeline.overall([*DRIVER_SEASON, "round_no"], {name: at_first_entry})
 
 
-def add_season_to_date(timeline: Timeline) -> Timeline:
-    """The driver's points, mean finish, starts, podiums and wins of the season so far."""
-    return timeline.to_date(DRIVER_SEASON, SEASON_TO_DATE)
+def add_leak_free(timeline: Timeline) -> Timeline:
+    """Streak and team form from earlier races only, under the names of the standard features."""
+    return add_streak_before(timeline, "races_since_dnf").look_back_by_race(TEAM_FORM)
 
 
 def add_qualifying(timeline: Timeline) -> Timeline:

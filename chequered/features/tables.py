@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chequered.keys import RACE, TEAM_SEASON
-from chequered.operators.measures import mean_of, names_of, sum_of, totals_of
+from chequered.operators.measures import mean_of, sum_of, totals_of
+from chequered.operators.slicing import Order
 from chequered.operators.standings import tables_before_races, with_standing
-from chequered.operators.timeline import Order, Timeline, along_series
+from chequered.operators.timeline import Timeline, along_series
+from chequered.operators.windows import ToDate
 
-TEAM_SEASON_TO_DATE = [
-    sum_of("points_before", "points"),
-    mean_of("avg_position_before", "finish_position"),
-    mean_of("dnf_rate_before", "dnf"),
-]
+TEAM_SEASON_TO_DATE = ToDate(
+    TEAM_SEASON,
+    [
+        sum_of("points_before", "points"),
+        mean_of("avg_position_before", "finish_position"),
+        mean_of("dnf_rate_before", "dnf"),
+    ],
+)
 
 
 def driver_tables(history: DataFrame) -> DataFrame:
@@ -21,7 +26,7 @@ def driver_tables(history: DataFrame) -> DataFrame:
     return along_series(
         entries,
         lambda timeline: tables_before_races(timeline, "driver"),
-        _entry_order("driver"),
+        Order(["season", "round_no", "driver"]),
         sized_by=history,
     )
 
@@ -31,16 +36,11 @@ def team_seasons(history: DataFrame) -> DataFrame:
     entries = (
         history.where(F.isnotnull("team"))
         .groupBy(*RACE, "team")
-        .agg(F.sum("points").alias("points"), *totals_of(TEAM_SEASON_TO_DATE))
+        .agg(F.sum("points").alias("points"), *totals_of(TEAM_SEASON_TO_DATE.measures))
     )
 
     def build(timeline: Timeline) -> DataFrame:
-        measures = [measure.from_totals() for measure in TEAM_SEASON_TO_DATE]
-        rows = with_standing(timeline, "team").to_date(TEAM_SEASON, measures).rows
-        return rows.select(*RACE, "team", *names_of(measures), "standing")
+        rows = with_standing(timeline, "team").look_back(TEAM_SEASON_TO_DATE.on_totals()).rows
+        return rows.select(*RACE, "team", *TEAM_SEASON_TO_DATE.names, "standing")
 
-    return along_series(entries, build, _entry_order("team"), sized_by=history)
-
-
-def _entry_order(entrant: str) -> Order:
-    return {"season": F.asc, "round_no": F.asc, entrant: F.asc}
+    return along_series(entries, build, Order(["season", "round_no", "team"]), sized_by=history)

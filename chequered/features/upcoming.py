@@ -1,20 +1,17 @@
-"""Where drivers stand now: their current form, and their features for races not yet run."""
-
-from collections.abc import Sequence
+"""Features of listed drivers for races that have not been run."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chequered.features.definitions import DRIVER_FORM, FORM_LENGTH, SEASON_TO_DATE, VENUE_RECORD
+from chequered.features.definitions import DRIVER_FORM, SEASON_TO_DATE, VENUE_RECORD
 from chequered.functions.times import race_ordinal
-from chequered.keys import DRIVER, DRIVER_SEASON, DRIVER_VENUE, SERIES
+from chequered.keys import DRIVER, SERIES
 from chequered.operators.joins import attach
-from chequered.operators.measures import Measure, names_of
 from chequered.operators.ranking import top_rows
+from chequered.operators.timeline import RESULT_ORDER
 
-_MEASURES = [*DRIVER_FORM, *VENUE_RECORD, *SEASON_TO_DATE]
-
-PRE_WEEKEND_FEATURES = names_of(_MEASURES)
+PRE_WEEKEND_WINDOWS = [DRIVER_FORM, VENUE_RECORD, SEASON_TO_DATE]
+PRE_WEEKEND_FEATURES = [name for window in PRE_WEEKEND_WINDOWS for name in window.names]
 
 
 def next_races(events: DataFrame) -> DataFrame:
@@ -26,48 +23,19 @@ def upcoming_features(history: DataFrame, drivers: DataFrame, events: DataFrame)
     """Form, venue record and season totals of every listed driver for each of the `events`.
 
     Only results from before a series' first event count. There is one point in time per series,
-    so plain aggregates do what windows do for past results.
+    so plain aggregates do what the windows do for past results.
     """
     cutoffs = events.groupBy(*SERIES).agg(F.min(race_ordinal()).alias("_cutoff"))
     listed = attach(drivers.select(*DRIVER), cutoffs, SERIES, "inner")
     past = history.join(listed, DRIVER).where(race_ordinal() < F.col("_cutoff"))
-    return (
-        drivers.join(events, SERIES)
-        .join(_summarise(_latest_entries(past), DRIVER, DRIVER_FORM), DRIVER, "left")
-        .join(_summarise(past, DRIVER_VENUE, VENUE_RECORD), DRIVER_VENUE, "left")
-        .join(_summarise(past, DRIVER_SEASON, SEASON_TO_DATE), DRIVER_SEASON, "left")
-        .withColumns({measure.name: measure.or_default(measure.name) for measure in _MEASURES})
-    )
-
-
-def current_form(history: DataFrame) -> DataFrame:
-    """Each driver's form over their last five entries, the last included, and their streak."""
-    place = F.struct("season", "round_no", "row_id")
-    careers = history.groupBy(*DRIVER).agg(
-        F.max(F.when(F.col("dnf") == 1, place)).alias("_last_dnf")
-    )
-    streaks = (
-        attach(history, careers, DRIVER)
-        .groupBy(*DRIVER)
-        .agg(
-            F.count("*").alias("entries"),
-            F.max("season").alias("last_season"),
-            F.max_by("round_no", race_ordinal()).alias("last_round"),
-            F.count_if(F.isnull("_last_dnf") | (place > F.col("_last_dnf"))).alias("streak"),
-        )
-    )
-    names = ["avg_position", "avg_points", "dnf_rate"]
-    form = [m.or_default(m.name).alias(name) for m, name in zip(DRIVER_FORM, names, strict=True)]
-    return streaks.join(_summarise(_latest_entries(history), DRIVER, DRIVER_FORM), DRIVER).select(
-        *DRIVER, "entries", "last_season", "last_round", *form, "streak"
-    )
-
-
-def _latest_entries(history: DataFrame) -> DataFrame:
-    newest_first = [F.desc("season"), F.desc("round_no"), F.desc("row_id")]
-    return top_rows(history, DRIVER, newest_first, FORM_LENGTH, "_age")
-
-
-def _summarise(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
-    """Each group's measures over all its rows, without defaults."""
-    return rows.groupBy(*keys).agg(*[measure.value().alias(measure.name) for measure in measures])
+    newest_first = RESULT_ORDER.columns(without=DRIVER, backwards=True)
+    recent = top_rows(past, DRIVER, newest_first, DRIVER_FORM.length, "_age")
+
+    entries = drivers.join(events, SERIES)
+    for window in PRE_WEEKEND_WINDOWS:
+        seen = recent if window is DRIVER_FORM else past
+        values = [m.value().alias(m.name) for m in window.measures]
+        defaults = {m.name: m.or_default(m.name) for m in window.measures}
+        measured = seen.groupBy(*window.keys).agg(*values)
+        entries = entries.join(measured, window.keys, "left").withColumns(defaults)
+    return entries

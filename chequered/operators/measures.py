@@ -39,9 +39,6 @@ class Measure:
     def or_default(self, value: Column | str) -> Column:
         return F.coalesce(value, F.lit(self.default)).cast(self.dtype)
 
-    def named(self, name: str) -> Self:
-        return replace(self, name=name)
-
     @property
     def parts(self) -> dict[str, str]:
         """The working columns to add up for partial totals, as name to expression."""
@@ -69,10 +66,6 @@ def count_of(name: str, condition: str = "true") -> Measure:
     return Measure(name, f"IF({condition}, 1L, 0L)", dtype="int")
 
 
-def names_of(measures: Iterable[Measure]) -> list[str]:
-    return [measure.name for measure in measures]
-
-
 def parts_of(measures: Iterable[Measure]) -> dict[str, Column]:
     """The working columns of several measures, ready for `withColumns`."""
     return {name: F.expr(sql) for measure in measures for name, sql in measure.parts.items()}

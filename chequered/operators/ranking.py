@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.measures import count_of
-from chequered.operators.timeline import Order, Timeline, along_series
+from chequered.operators.slicing import Order
+from chequered.operators.timeline import Timeline, along_series
+from chequered.operators.windows import ToDate
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
 
@@ -36,15 +38,13 @@ def league_table(
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group from 1 by `points` descending, then `ties`, and add `gap_to_leader`."""
-    order: Order = {
-        **{key: F.asc for key in keys if key != "series_id"},
-        points: F.desc,
-        **dict.fromkeys(ties, F.asc_nulls_last),
-    }
+    groups = [key for key in keys if key != "series_id"]
+    order = Order([*groups, points, *ties], descending=[points], nulls_last=ties)
 
     def build(table: Timeline) -> DataFrame:
-        counted = table.to_date(keys, [count_of("_ahead")]).overall(keys, {"_best": F.max(points)})
         columns = {name: F.col("_ahead") + 1, "gap_to_leader": F.col("_best") - F.col(points)}
+        counted = table.overall(keys, {"_best": F.max(points)})
+        counted = counted.look_back(ToDate(keys, [count_of("_ahead")]))
         return counted.with_columns(columns).drop("_ahead", "_best").rows
 
     return along_series(rows, build, order, sized_by)

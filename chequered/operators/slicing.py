@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chequered.session import max_group_rows, shuffle_partitions
@@ -15,6 +16,28 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 4
 
 
+@dataclass(frozen=True)
+class Order:
+    """An order of a series' rows by `names`: ascending with nulls first, except as listed."""
+
+    names: Sequence[str]
+    descending: Sequence[str] = ()
+    nulls_last: Sequence[str] = ()
+
+    def columns(self, without: Sequence[str] = (), backwards: bool = False) -> list[Column]:
+        def sort(name: str) -> Column:
+            nulls_last = (name in self.nulls_last) != backwards
+            if (name in self.descending) != backwards:
+                return F.desc_nulls_last(name) if nulls_last else F.desc_nulls_first(name)
+            return F.asc_nulls_last(name) if nulls_last else F.asc_nulls_first(name)
+
+        return [sort(name) for name in self.names if name not in without]
+
+    def window(self, keys: Sequence[str], backwards: bool = False) -> WindowSpec:
+        """Leaving `keys` out of the order lets windows over nested groups share one sort."""
+        return Window.partitionBy(*keys).orderBy(*self.columns(keys, backwards))
+
+
 def large_series(rows: DataFrame, size: str = "count(*)") -> dict[int, int]:
     """The series whose `size` exceeds `spark.chequered.maxGroupRows`, each with that size.
 
@@ -27,7 +50,7 @@ def large_series(rows: DataFrame, size: str = "count(*)") -> dict[int, int]:
     return dict(large.limit(_SLICES_PER_TASK * shuffle_partitions(spark)).collect())
 
 
-def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], n_rows: int) -> DataFrame:
+def cut_into_slices(rows: DataFrame, order: Order, n_rows: int) -> DataFrame:
     """Number consecutive stretches of `order`, of about equal size, in column `SLICE`.
 
     The cuts fall anywhere, also inside a run of equal leading keys, so no shape of skew can make
@@ -35,5 +58,5 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], n_rows: int)
     """
     spark = rows.sparkSession
     tasks = min(math.ceil(n_rows / max_group_rows(spark)), shuffle_partitions(spark))
-    ranges = rows.repartitionByRange(_SLICES_PER_TASK * max(tasks, 1), *order)
+    ranges = rows.repartitionByRange(_SLICES_PER_TASK * tasks, "series_id", *order.columns())
     return pin(ranges.withColumn(SLICE, F.spark_partition_id()))

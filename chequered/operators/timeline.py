@@ -1,49 +1,29 @@
 """Ordered windows over the rows of each series, whatever the size of a series.
 
 An ordinary series is shuffled once, and all windows then share that partitioning (`Timeline`).
-A series that is too large for one task is cut into consecutive slices (`SlicedTimeline`). Each
-slice runs the same windows after a few *opening rows* per key, which sum up what earlier slices
-hold. The results are equal, and no task sees more than a slice.
+A series that is too large for one task is cut into consecutive slices, which are worked on
+independently (`SlicedTimeline`). The results are equal, and no task sees more than its slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chequered.functions.numbers import or_zero
-from chequered.functions.times import race_ordinal
 from chequered.operators.joins import attach
-from chequered.operators.measures import Measure, parts_of, totals_of
-from chequered.operators.slicing import SLICE, cut_into_slices, large_series
+from chequered.operators.measures import totals_of
+from chequered.operators.slicing import SLICE, Order, cut_into_slices, large_series
+from chequered.operators.windows import OPENING, LookBack, Trailing
 
-Order = Mapping[str, Callable[[str], Column]]
-"""Column names, each with its direction. Together they tell all rows of a series apart."""
-
-RESULT_ORDER: Order = {
-    "season": F.asc,
-    "round_no": F.asc,
-    "driver": F.asc_nulls_last,
-    "row_id": F.asc,
-}
-
-_OPENING = "_opening"
-_ALL_EARLIER = (Window.unboundedPreceding, -1)
-
-
-def sort_columns(order: Order, without: Sequence[str] = ()) -> list[Column]:
-    return [direction(name) for name, direction in order.items() if name not in without]
+RACE_ORDER = Order(["season", "round_no"])
+RESULT_ORDER = Order(["season", "round_no", "driver", "row_id"], nulls_last=["driver"])
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in `order`, with each series whole in one partition. Every operator adds columns.
-
-    `keys` name the group that a row looks back in. Rows with a null key get the defaults.
-    Measures and conditions may use the columns that the timeline started with.
-    """
+    """Rows in `order`, with each series whole in one partition. Every operator adds columns."""
 
     rows: DataFrame
     order: Order
@@ -54,145 +34,69 @@ class Timeline:
     def drop(self, *names: str) -> Self:
         return replace(self, rows=self.rows.drop(*names))
 
-    def trailing(self, keys: Sequence[str], n: int, measures: Sequence[Measure]) -> Self:
-        """Measures over the up to `n` rows just before each row."""
-        return self._measure(keys, self._window(keys).rowsBetween(-n, -1), measures)
+    def look_back(self, *windows: LookBack) -> Self:
+        """Run windows over the columns that the timeline started with."""
+        rows = self.rows
+        for window in windows:
+            rows = window.over(rows, self.order.window(window.keys))
+        return replace(self, rows=rows)
 
-    def to_date(self, keys: Sequence[str], measures: Sequence[Measure]) -> Self:
-        """Measures over all rows before each row."""
-        return self._measure(keys, self._window(keys).rowsBetween(*_ALL_EARLIER), measures)
-
-    def trailing_races(self, keys: Sequence[str], n: int, measures: Sequence[Measure]) -> Self:
-        """Measures over all rows of the group's `n` latest races before each row's own race."""
-        group = Window.partitionBy(*keys)
-        numbered = self.with_columns({"_race": F.dense_rank().over(group.orderBy(race_ordinal()))})
-        frame = group.orderBy("_race").rangeBetween(-n, -1)
-        return numbered._measure(keys, frame, measures).drop("_race")
-
-    def run_length(self, keys: Sequence[str], breaks: str, name: str) -> Self:
-        """Count the rows before each row since the last one where `breaks` holds."""
-        return self.with_columns(_run_parts(breaks))._count_run(keys, name)
+    def look_back_by_race(self, window: Trailing) -> Self:
+        """Run a trailing window over the group's whole earlier races, instead of single rows."""
+        race_number = F.dense_rank().over(RACE_ORDER.window(window.keys))
+        numbered = self.rows.withColumn("_race", race_number)
+        frame = Window.partitionBy(*window.keys).orderBy("_race").rangeBetween(-window.length, -1)
+        return replace(self, rows=window.in_frame(numbered, frame).drop("_race"))
 
     def overall(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
         """Aggregates over each row's whole group. These may also use columns added since."""
         group = Window.partitionBy(*keys)
         return self.with_columns({name: value.over(group) for name, value in aggregates.items()})
 
-    def _window(self, keys: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(*sort_columns(self.order, without=keys))
-
-    def _measure(self, keys: Sequence[str], frame: WindowSpec, measures: Sequence[Measure]) -> Self:
-        known = _is_known(keys)
-        values = {m.name: m.or_default(F.when(known, m.value(frame))) for m in measures}
-        return self.with_columns(values)
-
-    def _count_run(self, keys: Sequence[str], name: str) -> Self:
-        """A row stands for `_length` rows of a run, so that one can carry in a whole run."""
-        earlier = self._window(keys).rowsBetween(*_ALL_EARLIER)
-        broken_at = F.expr("max(IF(_breaks, _offset + 1, 0))").over(earlier)
-        run = F.when(_is_known(keys), F.col("_offset") - broken_at)
-        return (
-            self.with_columns({"_offset": or_zero(F.sum("_length").over(earlier))})
-            .with_columns({name: or_zero(run).cast("int")})
-            .drop("_offset", "_length", "_breaks")
-        )
-
 
 @dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """A timeline whose rows carry a slice number.
+    """A timeline whose rows carry a slice number; `source` is the pinned slices as they began.
 
-    Opening rows are worked out from `source`, the pinned slices, by way of one summary per key and
-    slice. A window over those summaries is never longer than the number of slices.
+    A cut may fall inside a race, so whatever concerns whole races is aggregated and joined back.
     """
 
     source: DataFrame
 
-    def trailing(self, keys: Sequence[str], n: int, measures: Sequence[Measure]) -> Self:
-        parts = parts_of(measures)
-        last_rows = (
-            self._numbered(keys, parts)
-            .withColumn("_size", F.count("*").over(Window.partitionBy(*keys, SLICE)))
-            .where(F.col("_position") > F.col("_size") - n)
-        )
-        tails = last_rows.groupBy(*keys, SLICE).agg(
-            F.sort_array(F.collect_list(F.struct("_position", *parts))).alias("_tail")
-        )
-        earlier = F.flatten(F.collect_list("_tail").over(_slices(keys).rowsBetween(-n, -1)))
-        opening = (
-            tails.withColumn("_tail", earlier)
-            .select(*keys, SLICE, F.posexplode("_tail").alias(_OPENING, "_row"))
-            .select(*keys, SLICE, _OPENING, *[f"_row.{part}" for part in parts])
-        )
-        frame = self._window(keys).rowsBetween(-n, -1)
-        return self._measure_after(opening, keys, frame, measures)
-
-    def to_date(self, keys: Sequence[str], measures: Sequence[Measure]) -> Self:
-        parts = parts_of(measures)
-        earlier = _slices(keys).rowsBetween(*_ALL_EARLIER)
-        opening = (
-            self.source.groupBy(*keys, SLICE)
-            .agg(*totals_of(measures))
-            .withColumns({part: F.sum(part).over(earlier) for part in parts})
-            .withColumn(_OPENING, F.lit(0))
-        )
-        frame = self._window(keys).rowsBetween(*_ALL_EARLIER)
-        return self._measure_after(opening, keys, frame, measures)
-
-    def trailing_races(self, keys: Sequence[str], n: int, measures: Sequence[Measure]) -> Self:
-        race_keys = list(dict.fromkeys([*keys, "season", "round_no"]))
-        races = self.source.groupBy(*race_keys).agg(F.min(SLICE).alias(SLICE), *totals_of(measures))
-        by_race = SlicedTimeline(races, {"season": F.asc, "round_no": F.asc}, races)
-        measured = by_race.trailing(keys, n, [measure.from_totals() for measure in measures])
-        return replace(self, rows=attach(self.rows, measured.rows.drop(SLICE), race_keys))
-
-    def run_length(self, keys: Sequence[str], breaks: str, name: str) -> Self:
-        parts = _run_parts(breaks)
-        last_break = F.max(F.when(F.col("_breaks"), F.col("_position")))
-        ends = (
-            self._numbered(keys, parts)
-            .groupBy(*keys, SLICE)
-            .agg(F.count("*").alias("_size"), last_break.alias("_last_break"))
-        )
-        earlier = _slices(keys).rowsBetween(*_ALL_EARLIER)
-        broken_at = F.max(F.col("_offset") + F.col("_last_break")).over(earlier)
-        opening = ends.withColumn("_offset", or_zero(F.sum("_size").over(earlier))).select(
-            *keys,
-            SLICE,
-            F.lit(0).alias(_OPENING),
-            (F.col("_offset") - or_zero(broken_at)).alias("_length"),
-        )
-        return self._open(parts, opening)._count_run(keys, name)._close()
+    def look_back(self, *windows: LookBack) -> Self:
+        """One shuffle brings each slice together with the opening rows of all the windows."""
+        carried = {f"_carried_{number}": window for number, window in enumerate(windows)}
+        rows = self.rows
+        for column, window in carried.items():
+            opening = window.opening(self.source, self.order).select(
+                *window.keys, SLICE, OPENING, F.struct(*window.parts()).alias(column)
+            )
+            rows = rows.unionByName(opening, allowMissingColumns=True)
+        rows = rows.repartition("series_id", SLICE)
+
+        is_real = F.isnull(OPENING)
+        for column, window in carried.items():
+            parts = {
+                name: F.when(is_real, value).otherwise(F.col(column)[name])
+                for name, value in window.parts().items()
+            }
+            # The opening rows of the other windows are kept apart, in groups of their own.
+            group = Window.partitionBy(*window.keys, SLICE, is_real | F.isnotnull(column))
+            spec = group.orderBy(F.asc_nulls_last(OPENING), *self.order.columns(window.keys))
+            rows = window.from_parts(rows.withColumns(parts), spec).drop(column, *parts)
+        return replace(self, rows=rows.where(is_real).drop(OPENING))
+
+    def look_back_by_race(self, window: Trailing) -> Self:
+        keys = list(dict.fromkeys([*window.keys, *RACE_ORDER.names]))
+        totals = F.min(SLICE).alias(SLICE), *totals_of(window.measures)
+        races = self.source.groupBy(*keys).agg(*totals)
+        measured = SlicedTimeline(races, RACE_ORDER, races).look_back(window.on_totals())
+        return replace(self, rows=attach(self.rows, measured.rows.drop(SLICE), keys))
 
     def overall(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
         named = [value.alias(name) for name, value in aggregates.items()]
         return replace(self, rows=attach(self.rows, self.rows.groupBy(*keys).agg(*named), keys))
 
-    def _window(self, keys: Sequence[str]) -> WindowSpec:
-        order = [F.asc_nulls_last(_OPENING), *sort_columns(self.order, without=keys)]
-        return Window.partitionBy(*keys, SLICE).orderBy(*order)
-
-    def _numbered(self, keys: Sequence[str], parts: Mapping[str, Column]) -> DataFrame:
-        position = F.row_number().over(super()._window([*keys, SLICE]))
-        return self.source.withColumns({**parts, "_position": position})
-
-    def _measure_after(
-        self,
-        opening: DataFrame,
-        keys: Sequence[str],
-        frame: WindowSpec,
-        measures: Sequence[Measure],
-    ) -> Self:
-        parts, from_totals = parts_of(measures), [m.from_totals() for m in measures]
-        return self._open(parts, opening)._measure(keys, frame, from_totals)._close().drop(*parts)
-
-    def _open(self, parts: Mapping[str, Column], opening: DataFrame) -> Self:
-        rows = self.with_columns(parts).rows
-        return replace(self, rows=rows.unionByName(opening, allowMissingColumns=True))
-
-    def _close(self) -> Self:
-        return replace(self, rows=self.rows.where(F.isnull(_OPENING)).drop(_OPENING))
-
 
 def along_series(
     rows: DataFrame,
@@ -202,7 +106,8 @@ def along_series(
 ) -> DataFrame:
     """Run `build` on the timeline of the ordinary series and on that of the large ones.
 
-    `sized_by` is a table that is cheaper to count than `rows` and has no fewer rows per series.
+    `order` must tell all rows of a series apart. `sized_by` is a table that is cheaper to count
+    than `rows` and has no fewer rows per series.
     """
     large = large_series(rows if sized_by is None else sized_by)
     if not large:
@@ -210,20 +115,6 @@ def along_series(
 
     is_large = F.col("series_id").isin(list(large))
     whole = rows.where(~is_large).repartition("series_id")
-    slices = cut_into_slices(
-        rows.where(is_large), ["series_id", *sort_columns(order)], sum(large.values())
-    )
+    slices = cut_into_slices(rows.where(is_large), order, sum(large.values()))
     sliced = build(SlicedTimeline(slices, order, slices)).drop(SLICE)
     return build(Timeline(whole, order)).unionByName(sliced)
-
-
-def _slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(SLICE)
-
-
-def _is_known(keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-
-
-def _run_parts(breaks: str) -> dict[str, Column]:
-    return {"_length": F.expr("1L"), "_breaks": F.expr(breaks)}

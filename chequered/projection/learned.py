@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chequered.features import standard
 from chequered.features.definitions import CIRCUIT_TYPES
-from chequered.features.upcoming import PRE_WEEKEND_FEATURES, upcoming_features
+from chequered.features.upcoming import PRE_WEEKEND_FEATURES, PRE_WEEKEND_WINDOWS, upcoming_features
 from chequered.keys import RACE
 from chequered.model.boosting import QUICK, Settings, fit_trees, predict
 from chequered.projection.championship import Championship
@@ -19,9 +19,8 @@ def predicted_scores(
 ) -> DataFrame:
     """Every listed driver's predicted finish in each remaining race, as `score`."""
     past = history.join(championship.events, RACE, "left_anti")
-    steps = standard.add_driver_form, standard.add_season_to_date, standard.add_venue_record
     examples = (
-        standard.apply_steps(standard.add_circuit_types(past, keywords), *steps)
+        standard.add_circuit_types(standard.with_windows(past, *PRE_WEEKEND_WINDOWS), keywords)
         .where(F.isnotnull("finish_position"))
         .select(*INPUTS, F.col("finish_position").cast("double").alias("label"))
     )

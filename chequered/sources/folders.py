@@ -1,5 +1,7 @@
 """Folders and the markers in them, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -24,9 +26,19 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     return sorted(map(int, folder_values(spark, parent, name)))
 
 
-def create(spark: SparkSession, folder: str) -> None:
-    files, location = _resolve(spark, folder)
-    files.mkdirs(location)
+def nested_folders(spark: SparkSession, parent: str, names: Sequence[str]) -> list[str]:
+    """The paths like `a=1/b=2` that lie below `parent`, with one level for each of `names`."""
+    outer, *inner = names
+    found = [f"{outer}={value}" for value in folder_values(spark, parent, outer)]
+    if not inner:
+        return found
+    return [f"{a}/{b}" for a in found for b in nested_folders(spark, f"{parent}/{a}", inner)]
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and any folders above it."""
+    files, location = _resolve(spark, path)
+    files.createNewFile(location)
 
 
 def remove(spark: SparkSession, folder: str) -> None:
@@ -37,8 +49,7 @@ def remove(spark: SparkSession, folder: str) -> None:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything that belongs in `folder` has been written."""
-    files, location = _resolve(spark, f"{folder}/{_COMPLETE}")
-    files.createNewFile(location)
+    leave_marker(spark, f"{folder}/{_COMPLETE}")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

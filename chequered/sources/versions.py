@@ -5,16 +5,20 @@ is written beside the old one and takes its place once it is marked complete. Wh
 wrote is never deleted; expiring it is up to the folder's owner.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chequered.errors import InputError
 from chequered.sources import folders
 from chequered.sources.schemas import Schema
 from chequered.sources.tables import read_folders, write_partitioned
 
+_REPLACES = "_REPLACES"
+
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -41,37 +45,45 @@ def current(spark: SparkSession, path: str) -> str:
     raise InputError(f"{path} has no complete version")
 
 
-class SeasonFolders:
-    """A table in folders by season. A version holds only the seasons that it replaces."""
+class FolderTable:
+    """A table in `name=value` folders, `by` some of its columns.
+
+    A version holds only what it adds, and names the folders whose earlier rows it replaces.
+    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: Schema, then_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema, by: Sequence[str]) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._by = ["season", *then_by]
-        self._written: dict[int, str] = {}
+        self._by = by
+        self._own_versions: list[str] = []
 
-    def read(self, seasons: Iterable[int] | None = None) -> DataFrame:
-        """The current rows of all seasons, or of the given ones."""
-        newest: dict[int, str] = {}
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all folders, or `only` of some that `folders_of` has named."""
+        paths, replaced = [], set()
         for version in complete_versions(self._spark, self._folder):
-            for season in folders.numbered_folders(self._spark, version, "season"):
-                newest.setdefault(season, f"{version}/season={season}")
-        wanted = newest.keys() if seasons is None else newest.keys() & seasons
-        return read_folders(self._spark, self._folder, [newest[s] for s in wanted], self._schema)
-
-    def replace(self, seasons: Iterable[int], rows: DataFrame) -> None:
-        """Make `rows` the content of `seasons`, all at once; a season may be left without rows.
-
-        Folders that this same object wrote for those seasons a moment ago are cleared away.
+            for name in folders.nested_folders(self._spark, version, self._by):
+                if name not in replaced and (only is None or name in only):
+                    paths.append(f"{version}/{name}")
+                    if folders.exists(self._spark, f"{paths[-1]}/{_REPLACES}"):
+                        replaced.add(name)
+        return read_folders(self._spark, self._folder, paths, self._schema)
+
+    def folders_of(self, rows: DataFrame) -> set[str]:
+        """The names of the folders in which `rows` belong."""
+        pattern = "/".join(f"{name}=%s" for name in self._by)
+        names = rows.select(*self._by).distinct().select(F.format_string(pattern, *self._by))
+        return {name for (name,) in names.collect()}
+
+    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add `rows` and drop the earlier rows of the folders in `replacing`, all at once.
+
+        Replaced files are cleared away only if this very object wrote them.
         """
         with new_version(self._spark, self._folder) as version:
             write_partitioned(rows.select(*self._schema), version, self._by)
-            written = {season: f"{version}/season={season}" for season in seasons}
-            for path in written.values():
-                folders.create(self._spark, path)
-        for season in written.keys() & self._written.keys():
-            folders.remove(self._spark, self._written[season])
-        self._written.update(written)
+            for name in replacing:
+                folders.leave_marker(self._spark, f"{version}/{name}/{_REPLACES}")
+        for own, name in product(self._own_versions, replacing):
+            folders.remove(self._spark, f"{own}/{name}")
+        self._own_versions.append(version)

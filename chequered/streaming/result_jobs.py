@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chequered.features import running_form
 from chequered.features.definitions import FEATURE_TYPES
-from chequered.features.upcoming import current_form
 from chequered.functions.numbers import or_zero
 from chequered.keys import DRIVER, ENTRY, RACE, SEASON, SERIES
 from chequered.model.boosting import FinishModel
@@ -17,6 +17,7 @@ from chequered.projection.tables import OUTCOME, expected_driver_table
 from chequered.projection.updates import after_new_races
 from chequered.sources.schemas import MANUAL_RESULTS, RESULTS_HISTORY, ddl
 from chequered.sources.scratch import pin
+from chequered.sources.tables import small_table
 from chequered.streaming.job import StreamJob, columns_of
 
 
@@ -54,26 +55,33 @@ class LiveStandings(StreamJob):
 class DriverForm(StreamJob):
     """Keeps each driver's latest form and streak current.
 
-    A late retirement can land in the middle of a streak of any length, so no state of fixed size
-    would do. The entries are stored, and the drivers of each batch are worked out from them.
+    A batch is merged into a small state per driver. The entries are kept as well, but are looked
+    at again only when a retirement lands late, in the middle of a streak.
     """
 
     schemas = [columns_of(RESULTS_HISTORY, "row_id", *ENTRY, "finish_position", "points", "dnf")]
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._entries = self.table("entries", [*DRIVER, "row_id"])
-        self._form = self.table("form", DRIVER)
+        self._entries = self.table("entries", [*ENTRY, "row_id"])
+        self._state = self.table("state", DRIVER)
 
     def writer(self, results: DataFrame) -> DataStreamWriter:
         return results.where(F.isnotnull("driver")).writeStream.foreachBatch(self.store)
 
     def store(self, results: DataFrame, batch_id: int) -> None:
-        arrived = self._entries.upsert(results, batch_id)
-        self._form.upsert(current_form(self._entries.read_groups(arrived, DRIVER)), batch_id)
+        self._entries.upsert(results, batch_id)
+        # A replayed batch must start from the state before it, or it would count twice.
+        state = (
+            self._state.read_groups(results, DRIVER, before=batch_id)
+            if batch_id > 0
+            else small_table(self.spark, [], running_form.STATE)
+        )
+        advanced = pin(running_form.advance(state, results))
+        self._state.upsert(running_form.recount_streaks(advanced, self._entries.read()), batch_id)
 
     def result(self) -> DataFrame:
-        return self._form.read()
+        return running_form.describe(self._state.read())
 
 
 class ProjectionUpdates(StreamJob):

@@ -1,5 +1,6 @@
 """A keyed Parquet table for micro-batches to upsert into."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,9 +18,9 @@ class UpsertTable:
     """Each batch writes only its own rows, to `batch=<id>`; reading picks one row per key.
 
     A batch therefore costs its own size and not the table's, and a replayed batch only adds copies.
-    By default the later batch wins; `keep` and `ordinal` choose otherwise. Every
-    `fold_every` batches the table is folded into a `snapshot=<id>`, after which older folders are
-    no longer read and may be expired.
+    By default the later batch wins; `keep` and `ordinal` choose otherwise. Every `fold_every`
+    batches the table is folded into a `snapshot=<id>`, which readers take in place of the batches
+    up to it.
     """
 
     spark: SparkSession
@@ -40,9 +41,11 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._current(self._stored()).drop("_batch")
 
-    def read_groups(self, touched: DataFrame, group: Sequence[str]) -> DataFrame:
-        """The current rows of the groups that `touched` has rows in."""
-        stored = self._stored()
+    def read_groups(
+        self, touched: DataFrame, group: Sequence[str], before: float = math.inf
+    ) -> DataFrame:
+        """The groups that `touched` has rows in, as they are now or were `before` a batch."""
+        stored = self._stored(before)
         if "season" in group:
             stored = stored.where(F.col("season").isin(seasons_in(touched)))
         groups = touched.select(*group).distinct()
@@ -51,18 +54,17 @@ class UpsertTable:
     def _current(self, rows: DataFrame) -> DataFrame:
         return self.keep(rows, self.keys, self.ordinal)
 
-    def _stored(self) -> DataFrame:
-        snapshots = folders.numbered_folders(self.spark, self.folder, "snapshot")
-        complete = (n for n in reversed(snapshots) if self._is_complete(n))
-        folded = next(complete, -1)
-        batches = folders.numbered_folders(self.spark, self.folder, "batch")
-        paths = [f"{self.folder}/batch={n}" for n in batches if n > folded]
-        if folded >= 0:
-            paths.append(f"{self.folder}/snapshot={folded}")
-        return self.spark.read.parquet(*paths)
+    def _stored(self, before: float = math.inf) -> DataFrame:
+        def numbered(kind: str) -> dict[int, str]:
+            numbers = folders.numbered_folders(self.spark, self.folder, kind)
+            return {n: f"{self.folder}/{kind}={n}" for n in reversed(numbers) if n < before}
 
-    def _is_complete(self, snapshot: int) -> bool:
-        return folders.is_complete(self.spark, f"{self.folder}/snapshot={snapshot}")
+        snapshots = numbered("snapshot")
+        folded = next((n for n in snapshots if folders.is_complete(self.spark, snapshots[n])), -1)
+        paths = [path for n, path in numbered("batch").items() if n > folded]
+        if folded in snapshots:
+            paths.append(snapshots[folded])
+        return self.spark.read.parquet(*paths)
 
     def _fold(self, path: str) -> None:
         """Sorting by season lets a later read skip the files of seasons that it does not need."""

@@ -9,7 +9,7 @@ from chequered.operators.dedup import keep_first, keep_last
 from chequered.operators.joins import attach
 from chequered.operators.keywords import flag_keywords
 from chequered.operators.ranking import league_table, number_rows
-from chequered.operators.slicing import SLICE, cut_into_slices, large_series
+from chequered.operators.slicing import SLICE, Order, cut_into_slices, large_series
 from chequered.session import MAX_GROUP_ROWS
 from chequered.sources.tables import small_table
 from tests.builders import values
@@ -26,7 +26,7 @@ def test_dedup_keeps_whole_rows_and_thins_them_before_the_shuffle(spark):
 def test_slices_are_even_and_ordered_when_one_key_holds_most_rows(spark, tiny_tasks):
     rows = spark.range(6400).selectExpr("IF(id < 6395, 1L, id) AS series_id", "id")
     assert large_series(rows) == {1: 6395}
-    slices = values(cut_into_slices(rows, ["series_id", "id"], 6400), SLICE, "id")
+    slices = values(cut_into_slices(rows, Order(["id"]), 6400), SLICE, "id")
     assert slices == sorted(slices)
     assert max(np.bincount(slices)) < 2 * 6400 / 32
 

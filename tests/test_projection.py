@@ -185,8 +185,8 @@ def test_paths_to_the_title_agree_with_playing_them_out(worked):
     for driver in points:
         rival = "B" if driver == "A" else "A"
         for wins, other in [(2, None), *((w, place) for w in (0, 1) for place in range(2, 12))]:
-            runs = [[1 if r in won else other for r in (0, 1)] for won in combinations((0, 1), wins)]
-            own = min(runs, key=total)
+            choices = combinations((0, 1), wins)
+            own = min(([1 if r in won else other for r in (0, 1)] for won in choices), key=total)
             limit = points[driver] + total(own) - points[rival]
             gains = {aim: total([aim + (aim == taken) for taken in own]) for aim in range(1, 12)}
             best_place = min((aim for aim, gain in gains.items() if gain < limit), default=None)

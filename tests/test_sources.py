@@ -12,7 +12,7 @@ from chequered.sources.csv_files import read_csv, read_csv_batches, write_csv
 from chequered.sources.scratch import shared_folder
 from chequered.sources.sessions import land_sessions, read_sessions
 from chequered.sources.tables import read_checked, small_table
-from chequered.sources.versions import SeasonFolders, current, new_version
+from chequered.sources.versions import FolderTable, current, new_version
 from tests.builders import table, values
 from tests.compare import assert_same_rows
 from tests.files import snapshot
@@ -100,13 +100,14 @@ def test_replacing_seasons_leaves_the_files_of_earlier_runs(spark, tmp_path):
     schema = {"season": "INT", "note": "STRING"}
 
     def run(seasons, rows):
-        stored = SeasonFolders(spark, str(tmp_path), schema)
-        stored.replace(seasons, small_table(spark, rows, schema))
+        stored = FolderTable(spark, str(tmp_path), schema, by=["season"])
+        stored.write(small_table(spark, rows, schema), [f"season={year}" for year in seasons])
         return values(stored.read(), "season note")
 
     run([2021, 2022, 2023], [(2021, "old"), (2022, "old"), (2023, "old")])
     first_run = snapshot(tmp_path)
     assert run([2022, 2023], [(2022, "new")]) == [(2021, "old"), (2022, "new")]
+    assert run([], [(2022, "more")]) == [(2021, "old"), (2022, "more"), (2022, "new")]
     assert first_run.items() < snapshot(tmp_path).items()
 
 
