@@ -137,6 +137,7 @@ def stream(spark: SparkSession, args: Args) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chequered")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def command(run: Callable, **inputs: str) -> Callable:
@@ -177,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(stream)
     option("--job", choices=STREAMS, required=True)
     option("--landing", nargs="+", required=True, help="one folder for each input stream")
-    option("--at-rest", help="folder of input tables, or the saved model for the score job")
+    option("--at-rest", default=".", help="folder of input tables, or the model for the score job")
     option("--every", help='for example "1 minute"; without it the job stops once it is current')
     option("--max-files", type=int, help="the most files to take into one batch")
     return parser
@@ -187,8 +188,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("chequered").setLevel(logging.INFO)
+    conf = dict(setting.split("=", 1) for setting in args.conf)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.run(SparkSession.getActiveSession() or build_session(args.master, conf), args)
     except InputError as error:
         log.error("%s", error)
         return 1

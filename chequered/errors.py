@@ -1,12 +1,25 @@
 """The error that stops a job before it has written anything."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 
 class InputError(ValueError):
     """An input is missing, unreadable or unfit for the job."""
 
 
+@contextmanager
+def opening(path: str) -> Iterator[None]:
+    """Turn Spark's failure to open `path` into an `InputError`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError(f"{path} is missing or unreadable") from error
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
     """Raise an `InputError` that names every required column that `source` lacks."""
     present = set(present)

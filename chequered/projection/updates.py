@@ -10,6 +10,7 @@ from chequered.keys import ENTRY, RACE, SERIES
 from chequered.operators.dedup import keep_last
 from chequered.operators.ranking import league_table
 from chequered.projection.championship import Championship
+from chequered.sources.scratch import pin
 from chequered.sources.versions import complete_versions, new_version
 
 _UPDATE = {"points_added": "DOUBLE", "inserted": "BOOLEAN"}
@@ -22,12 +23,13 @@ def after_new_races(championship: Championship, manual: DataFrame) -> Championsh
     `inserted`; an unlisted driver or team starts from nothing. Since counted races leave the
     calendar, applying the same results again adds nothing.
     """
-    entries = keep_last(manual.join(championship.events, RACE, "left_semi"), ENTRY, "entry_id")
+    entered = manual.join(championship.events, RACE, "left_semi")
+    entries = pin(keep_last(entered, ENTRY, "entry_id"))
     return replace(
         championship,
         drivers=_add_points(championship.drivers, entries, "driver", ["full_name", "team"]),
         teams=_add_points(championship.teams, entries.where(F.isnotnull("team")), "team", []),
-        events=championship.events.join(manual, RACE, "left_anti"),
+        events=championship.events.join(entries, RACE, "left_anti"),
     )
 
 

@@ -4,12 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.errors import InputError, require_columns
+from chequered.errors import opening, require_columns
 from chequered.session import run_together
 from chequered.sources.schemas import TABLES, Schema, ddl
 
@@ -22,16 +20,15 @@ def read_table(
     spark: SparkSession, folder: str, name: str, extra: Schema | None = None
 ) -> DataFrame:
     """One of the input tables in `folder`, with its declared schema and any `extra` columns."""
-    schema = ddl({**TABLES[name], **(extra or {})})
-    return nan_as_null(spark.read.schema(schema).parquet(table_path(folder, name)))
+    schema, path = ddl({**TABLES[name], **(extra or {})}), table_path(folder, name)
+    with opening(path):
+        return nan_as_null(spark.read.schema(schema).parquet(path))
 
 
 def read_checked(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
     """A Parquet table with all its columns; an `InputError` if unreadable or incomplete."""
-    try:
+    with opening(path):
         rows = spark.read.parquet(path)
-    except (PySparkException, Py4JJavaError) as error:
-        raise InputError(f"{path} is missing or unreadable") from error
     require_columns(rows.columns, required, path)
     return nan_as_null(rows)
 

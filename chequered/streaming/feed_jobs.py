@@ -10,6 +10,7 @@ from chequered.functions.numbers import is_true, text_to_int
 from chequered.functions.times import utc_date
 from chequered.ingest.cleaning import DEFAULT_RULES, clean_with_ordinal, named_rows, with_driver
 from chequered.ingest.feed import Feed
+from chequered.ingest.feed_audit import daily_arrivals
 from chequered.keys import ENTRY, RACE, SEASON
 from chequered.operators.dedup import keep_first
 from chequered.quality.seasons import race_health
@@ -17,8 +18,6 @@ from chequered.sources.schemas import MASTER, QUALI_RESULTS, RACE_RESULTS
 from chequered.sources.scratch import pin
 from chequered.streaming.job import StreamJob, columns_of
 
-LATE_AFTER_DAYS = 7
-
 
 class CleanResults(StreamJob):
     """Keeps the cleaned results current. An earlier fetch wins even if it lands later."""
@@ -111,41 +110,30 @@ class RaceQualiPairs(StreamJob):
 
 
 class DailyArrivals(StreamJob):
-    """Counts the race rows that land on each UTC day, and how late they are."""
+    """Counts the race rows that land on each UTC day, and how late they are.
+
+    A copy may follow its original by any length of time. Rather than hold every ordinal in stream
+    state, the job stores them and counts the days that a batch touches again.
+    """
 
     schemas = [columns_of(RACE_RESULTS, "src_ordinal", *RACE, "fetched_at")]
 
     def __init__(self, schedule: DataFrame, output: str) -> None:
         super().__init__(schedule.sparkSession, output)
-        self._race_dates = schedule.groupBy(*RACE).agg(F.max("event_date").alias("race_date"))
-        self._arrivals = self.table("arrivals", ["landed_on", *RACE])
+        self._schedule = schedule
+        self._landed = self.table("landed", ["landed_on", "src_ordinal"], ranged_by="landed_on")
+        self._days = self.table("days", ["landed_on"])
 
     def writer(self, races: DataFrame) -> DataStreamWriter:
-        # Streams have no exact distinct count, so the state is kept per day and race.
-        per_race = (
-            races.dropDuplicates(["src_ordinal"])
-            .groupBy(utc_date("fetched_at").alias("landed_on"), *RACE)
-            .agg(F.count("*").alias("n_rows"))
-        )
-        return per_race.writeStream.outputMode("update").foreachBatch(self.store)
+        landed = races.select(utc_date("fetched_at").alias("landed_on"), "src_ordinal", *RACE)
+        return landed.writeStream.foreachBatch(self.store)
 
-    def store(self, per_race: DataFrame, batch_id: int) -> None:
-        dated = per_race.join(self._race_dates, RACE, "left")
-        delay = F.datediff("landed_on", "race_date")
-        self._arrivals.upsert(dated.withColumn("delay", delay), batch_id)
+    def store(self, landed: DataFrame, batch_id: int) -> None:
+        days = self._landed.read_groups(self._landed.upsert(landed, batch_id), ["landed_on"])
+        self._days.upsert(daily_arrivals(days, self._schedule), batch_id)
 
     def result(self) -> DataFrame:
-        return (
-            self._arrivals.read()
-            .groupBy("landed_on")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.count("*").alias("races"),
-                F.expr("sum(IF(delay IS NULL, n_rows, 0)) AS undated_rows"),
-                F.expr(f"sum(IF(delay > {LATE_AFTER_DAYS}, n_rows, 0)) AS late_rows"),
-                F.max("delay").alias("max_delay_days"),
-            )
-        )
+        return self._days.read()
 
 
 def _clean_batch(feed: Feed, races: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ class StreamJob(ABC):
             self.start(*landing).awaitTermination()
         return self.result()
 
-    def table(self, name: str, keys: Sequence[str], **precedence) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output}/{name}", keys, **precedence)
+    def table(self, name: str, keys: Sequence[str], **options) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.output}/{name}", keys, **options)
 
 
 def columns_of(schema: Schema, *names: str) -> Schema:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chequered.operators.dedup import keep_last
 from chequered.operators.joins import attach
-from chequered.operators.seasons import seasons_in
 from chequered.sources import folders
 
 
@@ -20,7 +19,8 @@ class UpsertTable:
     A batch therefore costs its own size and not the table's, and a replayed batch only adds copies.
     By default the later batch wins; `keep` and `ordinal` choose otherwise. Every `fold_every`
     batches the table is folded into a `snapshot=<id>`, which readers take in place of the batches
-    up to it.
+    up to it. If `ranged_by` is among the keys, snapshots are sorted by it, so that reads can skip
+    the files outside their range.
     """
 
     spark: SparkSession
@@ -28,6 +28,7 @@ class UpsertTable:
     keys: Sequence[str]
     keep: Callable[[DataFrame, Sequence[str], str], DataFrame] = keep_last
     ordinal: str = "_batch"
+    ranged_by: str = "season"
     fold_every: int = 50
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -46,8 +47,9 @@ class UpsertTable:
     ) -> DataFrame:
         """The groups that `touched` has rows in, as they are now or were `before` a batch."""
         stored = self._stored(before)
-        if "season" in group:
-            stored = stored.where(F.col("season").isin(seasons_in(touched)))
+        if self.ranged_by in group:
+            span = touched.agg(F.min(self.ranged_by), F.max(self.ranged_by)).first()
+            stored = stored.where(F.col(self.ranged_by).between(*span))
         groups = touched.select(*group).distinct()
         return self._current(attach(stored, groups, group, "left_semi")).drop("_batch")
 
@@ -67,8 +69,7 @@ class UpsertTable:
         return self.spark.read.parquet(*paths)
 
     def _fold(self, path: str) -> None:
-        """Sorting by season lets a later read skip the files of seasons that it does not need."""
         if not folders.is_complete(self.spark, path):
-            order = sorted(self.keys, key=lambda key: key != "season")
+            order = sorted(self.keys, key=lambda key: key != self.ranged_by)
             self._current(self._stored()).orderBy(*order).write.parquet(path, "append")
             folders.mark_complete(self.spark, path)
