@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from chequered.catalogue import catalogue
 from chequered.errors import InputError
 from chequered.features.store import FeatureStore
 from chequered.functions.splits import DEFAULT_SPLIT, SplitSeasons
@@ -28,7 +29,7 @@ from chequered.projection.scenarios import DEFAULT_SCENARIOS, Scenarios
 from chequered.projection.updates import update_stored
 from chequered.session import build_session
 from chequered.sources.schemas import TABLES
-from chequered.sources.tables import read_checked, read_table
+from chequered.sources.tables import read_checked, read_table, write_tables
 from chequered.sources.versions import current
 from chequered.streaming import feed_jobs, result_jobs
 from chequered.streaming.job import StreamJob
@@ -58,8 +59,9 @@ STREAMS: dict[str, Callable[[SparkSession, str, str], StreamJob]] = {
 
 def ingest(spark: SparkSession, args: Args) -> None:
     """Clean and verify the feed, and write the seasons and the master file."""
-    feed = None if args.manual_only else _feed(spark, args)
-    run_ingest(feed, read_table(spark, args.data, "manual_results"), args.output)
+    feed = None if args.manual_only else Feed.read(spark, args.data, args.landing)
+    manual = read_table(spark, args.data, "manual_results")
+    run_ingest(feed, manual, args.output, args.first_season, args.last_season)
     if feed:
         read_report(spark, args.output, "collection_summary").show()
 
@@ -134,14 +136,25 @@ def stream(spark: SparkSession, args: Args) -> None:
     job.start(*args.landing, every=args.every, max_files=args.max_files).awaitTermination()
 
 
+def query(spark: SparkSession, args: Args) -> None:
+    """Run one of the ready-made queries and save its result."""
+    write_tables(spark, args.output, {args.name: catalogue()[args.name](spark, args.data)})
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chequered")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def command(run: Callable, **inputs: str) -> Callable:
-        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, epilog: str = "", **inputs: str) -> Callable:
+        sub = commands.add_parser(
+            run.__name__,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
         for name, meaning in {**inputs, "output": "folder to write below"}.items():
             sub.add_argument(name, help=meaning)
@@ -181,6 +194,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--at-rest", default=".", help="folder of input tables, or the model for the score job")
     option("--every", help='for example "1 minute"; without it the job stops once it is current')
     option("--max-files", type=int, help="the most files to take into one batch")
+
+    purposes = "\n".join(f"{name}\n    {run.__doc__}" for name, run in catalogue().items())
+    option = command(query, purposes, data=tables)
+    option("--name", choices=catalogue(), required=True, metavar="NAME", help="see the list below")
     return parser
 
 

@@ -16,26 +16,15 @@ from chequered.features.definitions import (
     TEAM_FORM,
     VENUE_RECORD,
 )
+from chequered.features.loading import feature_rows, read_results
 from chequered.features.store import FeatureStore, split_off_newest_races
 from chequered.keys import DRIVER, ENTRY, RACE
 from chequered.operators.timeline import Timeline
 from chequered.operators.windows import Measured
-from chequered.sources.schemas import RESULT_ESSENTIALS
 from chequered.sources.scratch import new_folder, pin
 from chequered.sources.tables import read_table
 
 
-def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results history, cut to the columns that features are built from."""
-    return read_table(spark, data_dir, "results_history").select(*RESULT_ESSENTIALS)
-
-
-def feature_rows(spark: SparkSession, data_dir: str, leak_free: bool = False) -> DataFrame:
-    """Every result with all 21 features, without storing them."""
-    keywords = read_table(spark, data_dir, "circuit_keywords")
-    return standard.build_features(read_results(spark, data_dir), keywords, leak_free)
-
-
 def form_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's recent form, season points and championship position going into every race."""
 
@@ -137,7 +126,7 @@ def refresh_features_new_round(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, newest = split_off_newest_races(read_table(spark, data_dir, "results_history"))
     newest = pin(newest)
     store = FeatureStore(spark, new_folder(spark, "features"))
-    store.replace(standard.build_features(earlier, keywords))
+    store.rebuild(earlier, keywords)
     store.add_races(newest, keywords)
     return store.read().join(newest, "row_id", "left_semi").select("row_id", *RACE, *FEATURES)
 

@@ -51,6 +51,7 @@ def race_calendar(schedule: DataFrame) -> DataFrame:
 
 
 def with_driver(races: DataFrame) -> DataFrame:
+    """Add `driver`. All rows of a race without a code count as one unknown driver."""
     return races.withColumn("driver", F.coalesce("abbreviation", F.lit(UNKNOWN_DRIVER)))
 
 

@@ -18,6 +18,8 @@ DEFAULT_EXPECTED_RACES = 20
 
 @dataclass(frozen=True)
 class Feed:
+    """Race and qualifying rows as fetched, the schedule, team aliases and expected race counts."""
+
     races: DataFrame
     qualifying: DataFrame
     schedule: DataFrame

@@ -48,7 +48,7 @@ WITH fetches AS (
     SELECT series_id, season, round_no,
         count(*) FILTER (event_format IS DISTINCT FROM 'testing') AS as_race
     FROM event_schedule GROUP BY ALL
-), judged AS (
+), explained AS (
     SELECT fetches.*,
         min(src_ordinal) OVER (PARTITION BY series_id, season, round_no, driver) AS lowest,
         CASE WHEN as_race IS NULL THEN 'unscheduled' WHEN as_race = 0 THEN 'testing'
@@ -56,7 +56,7 @@ WITH fetches AS (
     FROM fetches LEFT JOIN listings USING (series_id, season, round_no)
 )
 SELECT * EXCLUDE (lowest), CASE WHEN reason = 'repeat' THEN lowest END AS kept_ordinal
-FROM judged WHERE reason IS NOT NULL
+FROM explained WHERE reason IS NOT NULL
 """
 
 FIELD_FAULTS = " UNION ALL ".join(

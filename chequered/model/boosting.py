@@ -77,6 +77,8 @@ def predict(trees: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str]) -
 
 @dataclass(frozen=True)
 class FinishModel:
+    """Fitted trees and the encoding that their inputs need. They are saved and loaded as one."""
+
     trees: GBTRegressionModel
     encoding: Encoding
 

@@ -62,6 +62,7 @@ class Encoding:
 
     @classmethod
     def fit(cls, features: DataFrame) -> Self:
+        """Take codes and means from `features`, which is read three times."""
         means = [f"avg({name}) AS {name}" for name in available_inputs(features)]
         fill_values, drivers, teams = run_together(
             features.sparkSession,

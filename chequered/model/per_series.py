@@ -43,7 +43,12 @@ def fit_per_series(
     scores = errors(predicted, SERIES, mean_mae=F.col("train_mean"))
     return series.join(scores, SERIES, "left").select(
         *SERIES,
-        *["train_rows", "validation_rows", "fitted", "mae", "r2", "mean_mae"],
+        "train_rows",
+        "validation_rows",
+        "fitted",
+        "mae",
+        "r2",
+        "mean_mae",
         DEFAULT_GATE.passes(F.col("mae"), F.col("r2")).alias("passed"),
     )
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.features.queries import feature_rows, read_results
+from chequered.features.loading import feature_rows, read_results
 from chequered.functions.splits import DEFAULT_SPLIT, TRAIN
 from chequered.keys import SERIES
 from chequered.model import checks, encoding, metrics, studies, tuning

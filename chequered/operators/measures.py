@@ -59,10 +59,12 @@ def mean_of(name: str, column: str, default: float | None = None) -> Measure:
 
 
 def sum_of(name: str, column: str) -> Measure:
+    """The sum of a column's non-null values; 0 without any."""
     return Measure(name, column)
 
 
 def count_of(name: str, condition: str = "true") -> Measure:
+    """The number of rows that meet an SQL condition."""
     return Measure(name, f"IF({condition}, 1L, 0L)", dtype="int")
 
 

@@ -54,6 +54,8 @@ class LookBack(ABC):
 
 @dataclass(frozen=True)
 class Measured(LookBack):
+    """A window that adds one column for each of its `measures`."""
+
     measures: Sequence[Measure]
 
     @property

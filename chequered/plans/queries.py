@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chequered.features.definitions import FEATURES
-from chequered.features.queries import feature_rows
+from chequered.features.loading import feature_rows
 from chequered.ingest.feed import Feed
 from chequered.keys import RACE, SERIES
 from chequered.model.boosting import QUICK

@@ -40,7 +40,10 @@ def backtest(history: DataFrame, races_to_go: int = 4, before: int = RUNNING_SEA
             F.avg(F.abs(projected - F.col("real"))).alias("points_mae"),
         )
         .selectExpr(
-            *[*SEASON, "cut_round", "leader", "champion"],
+            *SEASON,
+            "cut_round",
+            "leader",
+            "champion",
             "leader = champion AS leader_won",
             "points_mae",
         )

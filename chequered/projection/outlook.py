@@ -108,7 +108,9 @@ def paths_to_title(championship: Championship) -> DataFrame:
         *DRIVER,
         "wins",
         F.nullif(other_place, one).alias("other_place"),
-        *["final_points", "rival", "rival_must_gain_under"],
+        "final_points",
+        "rival",
+        "rival_must_gain_under",
         F.when(F.isnotnull("rival"), steady_gain(one)).alias("rival_can_gain"),
         F.get(F.filter(places, lambda p: steady_gain(p) < limit), 0).alias("rival_best_place"),
         outcome.alias("outcome"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chequered.features.queries import read_results
+from chequered.features.loading import read_results
 from chequered.keys import DRIVER, SERIES, TEAM
 from chequered.projection import outlook, scenarios, tables
 from chequered.projection.backtest import backtest

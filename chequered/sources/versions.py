@@ -60,6 +60,10 @@ class FolderTable:
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The current rows of all folders, or `only` of some that `folders_of` has named."""
+        return read_folders(self._spark, self._folder, self.paths_in_use(only), self._schema)
+
+    def paths_in_use(self, only: Collection[str] | None = None) -> list[str]:
+        """Where the current rows lie. The data folders not listed here are safe to expire."""
         paths, replaced = [], set()
         for version in complete_versions(self._spark, self._folder):
             for name in folders.nested_folders(self._spark, version, self._by):
@@ -67,7 +71,7 @@ class FolderTable:
                     paths.append(f"{version}/{name}")
                     if folders.exists(self._spark, f"{paths[-1]}/{_REPLACES}"):
                         replaced.add(name)
-        return read_folders(self._spark, self._folder, paths, self._schema)
+        return paths
 
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The names of the folders in which `rows` belong."""

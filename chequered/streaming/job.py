@@ -70,6 +70,7 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, keys: Sequence[str], **options) -> UpsertTable:
+        """A stored table of this job."""
         return UpsertTable(self.spark, f"{self.output}/{name}", keys, **options)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.features.queries import feature_rows, read_results
+from chequered.features.loading import feature_rows, read_results
 from chequered.functions.splits import DEFAULT_SPLIT
 from chequered.ingest.feed import Feed
 from chequered.model.boosting import QUICK, FinishModel

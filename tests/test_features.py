@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from chequered.errors import InputError
 from chequered.features import audit, queries, sql
 from chequered.features.definitions import FEATURES
+from chequered.features.loading import feature_rows
 from chequered.features.standard import build_features
 from chequered.features.store import FeatureStore
 from chequered.model.sql import SPLIT
@@ -65,7 +66,7 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
 
 
 def all_features(spark, data_dir):
-    return queries.feature_rows(spark, data_dir).select("row_id", *FEATURES)
+    return feature_rows(spark, data_dir).select("row_id", *FEATURES)
 
 
 @cases(
@@ -125,7 +126,7 @@ def test_leak_free_features_ignore_the_results_of_their_own_and_later_races(spar
 
 
 def test_ordinary_series_are_shuffled_once_for_all_features(spark, sample_dir):
-    assert physical_plan(queries.feature_rows(spark, sample_dir)).count("Exchange") == 1
+    assert physical_plan(feature_rows(spark, sample_dir)).count("Exchange") == 1
 
 
 def test_a_single_feature_reads_only_its_columns(spark, sample_dir):
@@ -137,12 +138,12 @@ def test_a_single_feature_reads_only_its_columns(spark, sample_dir):
 def test_new_races_are_added_once_and_older_ones_refused(spark, keywords, tmp_path):
     history = table(spark, "results_history", WORKED_HISTORY)
     store = FeatureStore(spark, str(tmp_path))
-    store.replace(build_features(history.where("season = 2023"), keywords))
+    store.rebuild(history.where("season = 2023"), keywords, leak_free=True)
     earlier_files = snapshot(tmp_path / "table/version=1/season=2023")
 
     for _ in range(2):
         store.add_races(history.where("season = 2024"), keywords)
-    rebuilt = build_features(history, keywords)
+    rebuilt = build_features(history, keywords, leak_free=True)
     assert_same_rows(store.read().select(*rebuilt.columns), rebuilt)
     assert snapshot(tmp_path / "table/version=1/season=2023") == earlier_files
 
@@ -153,7 +154,7 @@ def test_new_races_are_added_once_and_older_ones_refused(spark, keywords, tmp_pa
 
 def test_an_empty_table_can_be_stored_and_audited(spark, keywords, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
-    store.replace(build_features(table(spark, "results_history"), keywords))
+    store.rebuild(table(spark, "results_history"), keywords)
     assert values(audit.health(store.read()), "null_rows mean") == [(0, None)] * 21
     assert values(audit.correlations(store.read()), "n_rows r") == [(0, None)] * 210
 

@@ -3,7 +3,7 @@ import pytest
 
 from chequered.cli import build_parser, main
 from chequered.errors import InputError
-from chequered.features.queries import feature_rows
+from chequered.features.loading import feature_rows
 from chequered.features.sql import FEATURE_TABLE
 from chequered.functions.splits import SplitSeasons
 from chequered.model.boosting import Settings
@@ -158,6 +158,21 @@ def test_the_odds_job_saves_odds_and_favourites(spark, sample_dir, tmp_path):
     assert best.to_dict() == odds.groupby("series_id").wins.max().to_dict()
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("archive {data} {out} --first-season=2025", "saved_by_run=1/season=2025"),
+        ("retry {data} {out} --last-season=2018", "reports/version=1/attempts.parquet"),
+        ("update {data} {out}", "version=1/remaining_events.parquet"),
+        ("query {data} {out} --name=current_leaders", "current_leaders.parquet"),
+        ("stream {out} --job=live-standings --landing={data}/results_h*", "standings/batch=0"),
+    ],
+)
+def test_the_other_commands_write_their_output(spark, sample_dir, tmp_path, command, written):
+    assert main([word.format(data=sample_dir, out=tmp_path) for word in command.split()]) == 0
+    assert not spark.read.parquet(str(tmp_path / written)).isEmpty()
+
+
 def test_model_options_are_parsed():
     grid = '{"trees": [5], "max_depth": [2, 3], "learning_rate": [0.1]}'
     options = ["--grid", grid, "--split=2020,2021,2022"]

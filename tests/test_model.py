@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chequered.errors import InputError
-from chequered.features.queries import feature_rows, read_results
+from chequered.features.loading import feature_rows, read_results
 from chequered.model import checks, metrics, queries, sql, tuning
 from chequered.model.boosting import FinishModel, Settings, fit_trees, predict
 from chequered.model.effects import fit_effects

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from chequered.features.queries import feature_rows, read_results
+from chequered.features.loading import feature_rows, read_results
 from chequered.ingest.cleaning_sql import CLEAN_RESULTS
 from chequered.model.boosting import FinishModel, Settings
 from chequered.model.encoding import TrainingMatrix
