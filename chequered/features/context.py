@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chequered.features.standard import along_results
 from chequered.keys import DRIVER_VENUE, RACE
 from chequered.operators.joins import attach
+from chequered.operators.measures import count_of, mean_of
+from chequered.operators.timeline import Timeline
+from chequered.operators.windows import Trailing
 
 RECENT_SEASONS = 3
 FULL_SEASON_ROUNDS = 24
@@ -12,23 +16,18 @@ FULL_SEASON_ROUNDS = 24
 
 def add_recent_venue_form(history: DataFrame, seasons: int = RECENT_SEASONS) -> DataFrame:
     """Visits and mean finish of the row's driver, and of its team, here in the previous seasons."""
-    rows = history
-    for entrant in ("driver", "team"):
-        venue = ["series_id", "circuit_id", entrant]
-        # Each season's totals are handed on to the seasons that look back at it.
-        recent = (
-            history.dropna(subset=[*venue, "finish_position"])
-            .groupBy(*venue, "season")
-            .agg(F.count("*").alias("visits"), F.sum("finish_position").alias("places"))
-            .withColumn("season", F.expr(f"explode(sequence(season + 1, season + {seasons}))"))
-            .groupBy(*venue, "season")
-            .agg(
-                F.sum("visits").alias(f"{entrant}_visits"),
-                F.expr("sum(places) / sum(visits)").alias(f"{entrant}_avg_position"),
-            )
-        )
-        rows = attach(rows, recent, [*venue, "season"]).fillna({f"{entrant}_visits": 0})
-    return rows
+
+    def build(timeline: Timeline) -> Timeline:
+        for entrant in ("driver", "team"):
+            measures = [
+                count_of(f"{entrant}_visits", "finish_position IS NOT NULL", "bigint"),
+                mean_of(f"{entrant}_avg_position", "finish_position"),
+            ]
+            here = ["series_id", "circuit_id", entrant]
+            timeline = timeline.look_back_by_season(Trailing(here, measures, seasons))
+        return timeline
+
+    return along_results(history, build)
 
 
 def add_start_context(history: DataFrame, season_rounds: int = FULL_SEASON_ROUNDS) -> DataFrame:

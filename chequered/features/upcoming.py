@@ -27,7 +27,7 @@ def upcoming_features(history: DataFrame, drivers: DataFrame, events: DataFrame)
     """
     cutoffs = events.groupBy(*SERIES).agg(F.min(race_ordinal()).alias("_cutoff"))
     listed = attach(drivers.select(*DRIVER), cutoffs, SERIES, "inner")
-    past = history.join(listed, DRIVER).where(race_ordinal() < F.col("_cutoff"))
+    past = attach(history, listed, DRIVER, "inner").where(race_ordinal() < F.col("_cutoff"))
     newest_first = RESULT_ORDER.columns(without=DRIVER, backwards=True)
     recent = top_rows(past, DRIVER, newest_first, DRIVER_FORM.length, "_age")
 

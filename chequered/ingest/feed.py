@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.keys import SEASON
+from chequered.operators.joins import matching
 from chequered.operators.seasons import within_seasons
 from chequered.sources.schemas import TABLES
 from chequered.sources.sessions import QUALI_SESSION, RACE_SESSION, read_sessions
@@ -54,7 +55,7 @@ class Feed:
 
     def only(self, seasons: DataFrame) -> Self:
         """Only the pairs of series and season in `seasons`."""
-        return self._map(lambda rows: rows.join(seasons, SEASON, "left_semi"))
+        return self._map(lambda rows: matching(rows, seasons, SEASON))
 
     def results_where(self, condition: Column) -> Self:
         """Only the race and qualifying rows that meet `condition`; the schedule stays whole."""

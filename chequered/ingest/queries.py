@@ -8,7 +8,7 @@ from chequered.ingest.feed import Feed
 from chequered.ingest.retries import collect_with_retries
 from chequered.ingest.season_store import SeasonStore
 from chequered.keys import ENTRY, RACE, SEASON
-from chequered.quality.seasons import season_verdicts
+from chequered.quality.seasons import verify_seasons
 from chequered.sources.scratch import new_folder, pin
 from chequered.sources.sessions import land_sessions, read_sessions
 from chequered.sources.tables import read_table
@@ -87,7 +87,7 @@ def ingest_season_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed.read(spark, data_dir)
     results = pin(cleaning.clean_results(feed))
     store = SeasonStore(spark, new_folder(spark, "seasons"))
-    store.save(results, season_verdicts(results, feed.scheduled_seasons()))
+    store.save(results, verify_seasons(results, feed.scheduled_seasons()).verdicts)
     return store.contents()
 
 

@@ -12,7 +12,7 @@ from chequered.ingest.feed import Feed
 from chequered.ingest.season_store import SeasonStore
 from chequered.keys import SEASON
 from chequered.operators.dedup import keep_last
-from chequered.quality.seasons import DEFAULT_LIMITS, SeasonLimits, season_verdicts
+from chequered.quality.seasons import DEFAULT_LIMITS, SeasonLimits, verify_seasons
 from chequered.sources.scratch import pin
 
 # When each attempt is made, in months after the end of the season's year. None sees every row.
@@ -29,18 +29,18 @@ def collect_with_retries(
 
     Returns the scorecard of each season's final attempt, with its number in `attempts`.
     """
-    scorecards = []
+    scorecards, pending = [], feed
     for number, months in enumerate(attempts, start=1):
-        landed = feed if months is None else feed.results_where(landed_within(months))
+        landed = pending if months is None else pending.results_where(landed_within(months))
         results = pin(clean_results(landed))
-        scorecard = pin(season_verdicts(results, feed.scheduled_seasons(), limits))
+        scorecard = verify_seasons(results, pending.scheduled_seasons(), limits).verdicts
         store.save(results, scorecard)
         scorecards.append(scorecard.withColumn("attempts", F.lit(number)))
 
         failed = scorecard.where("NOT passed").select(*SEASON)
         if failed.isEmpty():
             break
-        feed = feed.only(failed)
+        pending = feed.only(failed)
     return keep_last(reduce(DataFrame.unionByName, scorecards), SEASON, "attempts")
 
 

@@ -12,6 +12,7 @@ from chequered.model.checks import MIN_TRAIN_ROWS
 from chequered.model.encoding import TrainingMatrix
 from chequered.model.metrics import DEFAULT_GATE, errors
 from chequered.model.task_trees import predict_held_out
+from chequered.operators.joins import attach, matching
 from chequered.operators.shipping import by_value
 from chequered.operators.slicing import large_series
 from chequered.session import run_together, shuffle_partitions
@@ -33,13 +34,11 @@ def fit_per_series(
         .withColumn("fitted", F.expr(f"train_rows >= {min_train_rows} AND validation_rows > 0"))
     )
     inputs = matrix.encoding.inputs
-    rows = (
-        matrix.labelled(TRAIN, VALIDATION)
-        .join(series.where("fitted"), SERIES, "left_semi")
-        .select(*SERIES, "row_id", "label", in_split(TRAIN).alias("is_train"), *inputs)
+    rows = matching(matrix.labelled(TRAIN, VALIDATION), series.where("fitted"), SERIES).select(
+        *SERIES, "row_id", "label", in_split(TRAIN).alias("is_train"), *inputs
     )
     large = list(large_series(series.where("fitted"), "sum(train_rows + validation_rows)"))
-    predicted = _predict_validation(rows, inputs, large, settings).join(series, SERIES)
+    predicted = attach(_predict_validation(rows, inputs, large, settings), series, SERIES)
     scores = errors(predicted, SERIES, mean_mae=F.col("train_mean"))
     return series.join(scores, SERIES, "left").select(
         *SERIES,

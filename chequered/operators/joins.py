@@ -1,4 +1,10 @@
-"""Joining per-key summaries back onto the rows that they came from."""
+"""Joins of a large table to per-key summaries, in a form in which hot keys can be split.
+
+Adaptive execution splits a hot join key only if both sides come straight from a shuffle and no
+later step relies on the join's partitioning. A summary that is already partitioned by the keys
+breaks the first condition, and a window or aggregate after the join breaks the second. Null-safe
+keys are hashed differently from plain ones, so with them both conditions always hold.
+"""
 
 from collections.abc import Sequence
 
@@ -7,13 +13,18 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of `lookup`, which has one row per key. A null key matches a null key.
-
-    Adaptive execution splits a hot join key only when both sides come straight from a shuffle,
-    and an aggregate that is already partitioned by the plain keys does not. Null-safe keys hash
-    differently, so the small side gets a shuffle of its own and hot keys stay splittable.
-    """
+    """Add the columns of `lookup`, which has one row per key. A null key matches a null key."""
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(same_key), how)
     return joined.drop(*renamed.values())
+
+
+def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `other`."""
+    return attach(rows, other.select(*keys), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in `other`."""
+    return attach(rows, other.select(*keys), keys, "left_anti")

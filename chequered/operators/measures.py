@@ -63,9 +63,9 @@ def sum_of(name: str, column: str) -> Measure:
     return Measure(name, column)
 
 
-def count_of(name: str, condition: str = "true") -> Measure:
+def count_of(name: str, condition: str = "true", dtype: str = "int") -> Measure:
     """The number of rows that meet an SQL condition."""
-    return Measure(name, f"IF({condition}, 1L, 0L)", dtype="int")
+    return Measure(name, f"IF({condition}, 1L, 0L)", dtype=dtype)
 
 
 def parts_of(measures: Iterable[Measure]) -> dict[str, Column]:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequered.keys import RACE, SEASON
-from chequered.operators.joins import attach
 from chequered.operators.slicing import SLICE
 from chequered.operators.timeline import SlicedTimeline, Timeline
 from chequered.session import shuffle_partitions
@@ -22,12 +21,9 @@ def with_standing(timeline: Timeline, entrant: str) -> Timeline:
     """Add `standing`: the entrant's place before the row's race, null without an earlier round."""
     if isinstance(timeline, SlicedTimeline):
         entries = _sliced_tables(timeline.source, entrant).where("entered AND round_no IS NOT NULL")
-        keys = [*RACE, entrant]
-        rows = attach(timeline.rows, entries.select(*keys, "standing"), keys)
-    else:
-        entries = _tables(timeline.rows, entrant, SEASON).where("entered")
-        rows = entries.select(*timeline.rows.columns, "standing")
-    return replace(timeline, rows=rows)
+        return timeline.joined(entries.select(*RACE, entrant, "standing"), [*RACE, entrant])
+    entries = _tables(timeline.rows, entrant, SEASON).where("entered")
+    return replace(timeline, rows=entries.select(*timeline.rows.columns, "standing"))
 
 
 def tables_before_races(timeline: Timeline, entrant: str) -> DataFrame:

@@ -48,6 +48,11 @@ class Timeline:
         frame = Window.partitionBy(*window.keys).orderBy("_race").rangeBetween(-window.length, -1)
         return replace(self, rows=window.in_frame(numbered, frame).drop("_race"))
 
+    def look_back_by_season(self, window: Trailing) -> Self:
+        """Run a trailing window over the years before each row's season, entered or not."""
+        frame = Window.partitionBy(*window.keys).orderBy("season").rangeBetween(-window.length, -1)
+        return replace(self, rows=window.in_frame(self.rows, frame))
+
     def overall(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
         """Aggregates over each row's whole group. These may also use columns added since."""
         group = Window.partitionBy(*keys)
@@ -91,11 +96,21 @@ class SlicedTimeline(Timeline):
         totals = F.min(SLICE).alias(SLICE), *totals_of(window.measures)
         races = self.source.groupBy(*keys).agg(*totals)
         measured = SlicedTimeline(races, RACE_ORDER, races).look_back(window.on_totals())
-        return replace(self, rows=attach(self.rows, measured.rows.drop(SLICE), keys))
+        return self.joined(measured.rows.select(*keys, *window.names), keys)
+
+    def look_back_by_season(self, window: Trailing) -> Self:
+        keys = [*window.keys, "season"]
+        seasons = self.source.groupBy(*keys).agg(*totals_of(window.measures))
+        measured = Timeline(seasons, self.order).look_back_by_season(window.on_totals())
+        return self.joined(measured.rows.select(*keys, *window.names), keys)
 
     def overall(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
         named = [value.alias(name) for name, value in aggregates.items()]
-        return replace(self, rows=attach(self.rows, self.rows.groupBy(*keys).agg(*named), keys))
+        return self.joined(self.rows.groupBy(*keys).agg(*named), keys)
+
+    def joined(self, summary: DataFrame, keys: Sequence[str]) -> Self:
+        """Add the columns of a table with one row per key."""
+        return replace(self, rows=attach(self.rows, summary, keys))
 
 
 def along_series(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chequered.functions.numbers import or_zero
 from chequered.keys import ENTRY, RACE, SERIES
 from chequered.operators.dedup import keep_last
+from chequered.operators.joins import matching, not_matching
 from chequered.operators.ranking import league_table
 from chequered.projection.championship import Championship
 from chequered.sources.scratch import pin
@@ -23,13 +24,12 @@ def after_new_races(championship: Championship, manual: DataFrame) -> Championsh
     `inserted`; an unlisted driver or team starts from nothing. Since counted races leave the
     calendar, applying the same results again adds nothing.
     """
-    entered = manual.join(championship.events, RACE, "left_semi")
-    entries = pin(keep_last(entered, ENTRY, "entry_id"))
+    entries = pin(keep_last(matching(manual, championship.events, RACE), ENTRY, "entry_id"))
     return replace(
         championship,
         drivers=_add_points(championship.drivers, entries, "driver", ["full_name", "team"]),
         teams=_add_points(championship.teams, entries.where(F.isnotnull("team")), "team", []),
-        events=championship.events.join(entries, RACE, "left_anti"),
+        events=not_matching(championship.events, entries, RACE),
     )
 
 
@@ -65,7 +65,7 @@ def update_stored(opening: Championship, manual: DataFrame, folder: str) -> Cham
     spark = opening.spark
     is_stored = any(complete_versions(spark, folder))
     state = Championship.read(spark, folder) if is_stored else opening
-    if not is_stored or not state.events.join(manual, RACE, "left_semi").isEmpty():
+    if not is_stored or not matching(manual, state.events, RACE).isEmpty():
         with new_version(spark, folder) as path:
             after_new_races(state, manual).write(path)
     return Championship.read(spark, folder, _UPDATE)

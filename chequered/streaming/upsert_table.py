@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.operators.dedup import keep_last
-from chequered.operators.joins import attach
+from chequered.operators.joins import matching
 from chequered.sources import folders
 
 
@@ -51,7 +51,7 @@ class UpsertTable:
             span = touched.agg(F.min(self.ranged_by), F.max(self.ranged_by)).first()
             stored = stored.where(F.col(self.ranged_by).between(*span))
         groups = touched.select(*group).distinct()
-        return self._current(attach(stored, groups, group, "left_semi")).drop("_batch")
+        return self._current(matching(stored, groups, group)).drop("_batch")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return self.keep(rows, self.keys, self.ordinal)

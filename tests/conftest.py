@@ -46,13 +46,17 @@ def with_conf(spark):
 
     @contextmanager
     def change(settings):
+        earlier = spark.conf.getAll
         for key, value in settings.items():
             spark.conf.set(key, str(value))
         try:
             yield
         finally:
             for key in settings:
-                spark.conf.unset(key)
+                if key in earlier:
+                    spark.conf.set(key, earlier[key])
+                else:
+                    spark.conf.unset(key)
 
     return change
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chequered.operators.correlation import correlate, partial_moments, strongest_correlation
 from chequered.operators.dedup import keep_first, keep_last
-from chequered.operators.joins import attach
+from chequered.operators.joins import attach, matching
 from chequered.operators.keywords import flag_keywords
 from chequered.operators.ranking import league_table, number_rows
 from chequered.operators.slicing import SLICE, Order, cut_into_slices, large_series
@@ -31,15 +31,25 @@ def test_slices_are_even_and_ordered_when_one_key_holds_most_rows(spark, tiny_ta
     assert max(np.bincount(slices)) < 2 * 6400 / 32
 
 
-def test_a_hot_key_is_split_when_its_own_aggregate_is_attached(spark, with_conf):
+def with_own_count(rows):
+    return attach(rows, rows.groupBy("key").count(), ["key"])
+
+
+def narrowed_then_deduplicated(rows):
+    return keep_first(matching(rows, rows.select("key").distinct(), ["key"]), ["key", "id"], "id")
+
+
+@pytest.mark.parametrize("plan", [with_own_count, narrowed_then_deduplicated])
+def test_a_hot_join_key_is_split_without_being_forced(spark, with_conf, plan):
     rows = spark.range(60_000, numPartitions=8).selectExpr("greatest(id, 50000) AS key", "id")
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with with_conf(small_limits):
-        joined = attach(rows, rows.groupBy("key").count(), ["key"])
+        joined = plan(rows)
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in physical_plan(joined)
 
