@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chequered.features.definitions import DRIVER_FORM
 from chequered.keys import DRIVER
 from chequered.operators.joins import attach
+from chequered.operators.measures import Measure
 from chequered.operators.ranking import top_rows
 
 _PLACE = "struct(season, round_no, row_id)"
@@ -26,6 +27,9 @@ STATE = {
     "streak": "BIGINT",
 }
 
+_MEANS = ["avg_position", "avg_points", "dnf_rate"]
+FORM = [*DRIVER, "entries", "last_season", "last_round", *_MEANS, "streak"]
+
 
 def advance(state: DataFrame, results: DataFrame) -> DataFrame:
     """The new state of the drivers in `results`.
@@ -70,24 +74,20 @@ def recount_streaks(state: DataFrame, all_results: DataFrame) -> DataFrame:
     return filled.withColumn("streak", F.coalesce("streak", "since_dnf")).select(*STATE)
 
 
-def describe(state: DataFrame) -> DataFrame:
-    """Each driver's last race, means over the latest entries, and streak."""
+def with_form(state: DataFrame) -> DataFrame:
+    """Add the rest of the `FORM` columns: the last race, and the means over the latest entries."""
 
-    def mean(column: str) -> Column:
-        values = F.array_compact(f"latest.{column}")
-        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
+    def mean(measure: Measure) -> Column:
+        values = F.array_compact(f"latest.{measure.amount}")
+        total = F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+        return measure.or_default(F.try_divide(total, F.size(values)))
 
-    names = ["avg_position", "avg_points", "dnf_rate"]
-    return state.select(
-        *DRIVER,
-        "entries",
-        F.expr("latest[0].place.season AS last_season"),
-        F.expr("latest[0].place.round_no AS last_round"),
-        *[
-            measure.or_default(mean(measure.amount)).alias(name)
-            for name, measure in zip(names, DRIVER_FORM.measures, strict=True)
-        ],
-        "streak",
+    return state.withColumns(
+        {
+            "last_season": F.expr("latest[0].place.season"),
+            "last_round": F.expr("latest[0].place.round_no"),
+            **dict(zip(_MEANS, map(mean, DRIVER_FORM.measures), strict=True)),
+        }
     )
 
 

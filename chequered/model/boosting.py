@@ -51,11 +51,10 @@ def assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) -> GBTRegressionModel:
     """Fit `label` with squared error. Executors keep the rows and exchange split statistics.
 
-    The examples are pinned, so that the hundreds of passes neither ship the plan behind them nor
-    have to run it again for a lost executor.
+    `labelled` should come from a pinned table, so that the hundreds of passes neither ship a long
+    plan nor have to run it again for a lost executor.
     """
-    examples = pin(assemble(labelled, inputs).select(_VECTOR, "label"))
-    if examples.isEmpty():
+    if labelled.isEmpty():
         raise InputError("there are no labelled rows to learn from")
     regressor = GBTRegressor(
         featuresCol=_VECTOR,
@@ -67,7 +66,7 @@ def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) ->
         subsamplingRate=settings.row_share,
         featureSubsetStrategy="all" if settings.input_share == 1 else str(settings.input_share),
     )
-    return regressor.fit(examples)
+    return regressor.fit(assemble(labelled, inputs).select(_VECTOR, "label"))
 
 
 def predict(trees: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -85,8 +84,9 @@ class FinishModel:
     @classmethod
     def fit(cls, matrix: TrainingMatrix, settings: Settings = BASELINE) -> Self:
         """Fit on the labelled train rows."""
-        trees = fit_trees(matrix.labelled(TRAIN), matrix.encoding.inputs, settings)
-        return cls(trees, matrix.encoding)
+        inputs = matrix.encoding.inputs
+        examples = pin(matrix.labelled(TRAIN).select("label", *inputs))
+        return cls(fit_trees(examples, inputs, settings), matrix.encoding)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add `prediction` to rows of a training matrix."""

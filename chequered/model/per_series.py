@@ -72,7 +72,7 @@ def _predict_validation(
     )
 
     def across_cluster(series_id: int) -> DataFrame:
-        own = rows.where(F.col("series_id") == series_id)
+        own = pin(rows.where(F.col("series_id") == series_id))
         trees = fit_trees(own.where("is_train"), inputs, settings)
         return predict(trees, own.where("NOT is_train"), inputs).select(*ordinary.columns)
 

@@ -2,7 +2,7 @@
 
 Overwriting in place deletes first, so a job that dies leaves nothing to read. Here the new version
 is written beside the old one and takes its place once it is marked complete. What earlier runs
-wrote is never deleted; expiring it is up to the folder's owner.
+wrote is never deleted; expiring it is up to the folder's owner. One run may write at a time.
 """
 
 from collections.abc import Collection, Iterator, Sequence

@@ -64,7 +64,7 @@ class DriverForm(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self._entries = self.table("entries", [*ENTRY, "row_id"])
-        self._state = self.table("state", DRIVER)
+        self._form = self.table("form", DRIVER)
 
     def writer(self, results: DataFrame) -> DataStreamWriter:
         return results.where(F.isnotnull("driver")).writeStream.foreachBatch(self.store)
@@ -73,15 +73,16 @@ class DriverForm(StreamJob):
         self._entries.upsert(results, batch_id)
         # A replayed batch must start from the state before it, or it would count twice.
         state = (
-            self._state.read_groups(results, DRIVER, before=batch_id)
+            self._form.read_groups(results, DRIVER, before=batch_id)
             if batch_id > 0
             else small_table(self.spark, [], running_form.STATE)
         )
         advanced = pin(running_form.advance(state, results))
-        self._state.upsert(running_form.recount_streaks(advanced, self._entries.read()), batch_id)
+        counted = running_form.recount_streaks(advanced, self._entries.read())
+        self._form.upsert(running_form.with_form(counted), batch_id)
 
     def result(self) -> DataFrame:
-        return running_form.describe(self._state.read())
+        return self._form.read().select(*running_form.FORM)
 
 
 class ProjectionUpdates(StreamJob):

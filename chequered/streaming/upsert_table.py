@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chequered.errors import opening
 from chequered.operators.dedup import keep_last
 from chequered.operators.joins import matching
 from chequered.sources import folders
@@ -66,7 +67,8 @@ class UpsertTable:
         paths = [path for n, path in numbered("batch").items() if n > folded]
         if folded in snapshots:
             paths.append(snapshots[folded])
-        return self.spark.read.parquet(*paths)
+        with opening(self.folder):
+            return self.spark.read.parquet(*paths)
 
     def _fold(self, path: str) -> None:
         if not folders.is_complete(self.spark, path):

@@ -22,8 +22,8 @@ TINY = Settings(trees=2, max_depth=3, learning_rate=0.3)
 
 
 @pytest.fixture(scope="module")
-def features(spark, sample_dir):
-    return pin(feature_rows(spark, sample_dir))
+def features(spark, data_dir):
+    return pin(feature_rows(spark, data_dir))
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +32,9 @@ def matrix(features):
 
 
 @pytest.fixture(scope="module")
-def known(sample_dir):
+def known(data_dir):
     """The training matrix according to SQL, with the error of always guessing the train mean."""
-    rows = run_sql(sql.TRAINING_MATRIX, sample_dir).to_pandas().set_index("row_id")
+    rows = run_sql(sql.TRAINING_MATRIX, data_dir).to_pandas().set_index("row_id")
     train_mean = rows.label[rows.split == "train"].mean()
     return rows.assign(mean_error=(rows.label - train_mean).abs())
 
@@ -73,8 +73,8 @@ def test_the_gate_warns_before_it_fails(spark):
     ]
 
 
-def test_the_baseline_beats_the_mean_and_the_grid(spark, sample_dir, known):
-    found = queries.baseline_model_predictions(spark, sample_dir).toPandas().set_index("row_id")
+def test_the_baseline_beats_the_mean_and_the_grid(spark, data_dir, known):
+    found = queries.baseline_model_predictions(spark, data_dir).toPandas().set_index("row_id")
     assert sorted(found.index) == sorted(known.index[known.split.notna()])
     assert np.isfinite(found.prediction).all()
     validation = known[known.split == "validation"]
@@ -120,17 +120,17 @@ def test_the_search_scores_short_ensembles_as_separate_fits_would(spark, matrix)
     assert len(set(tuning.FULL_GRID)) == 243
 
 
-def test_tuning_reports_the_winner_on_every_fold(spark, sample_dir, known):
-    report = queries.tune_finish_model(spark, sample_dir).toPandas()
-    folds = run_sql(sql.FOLDS, sample_dir).to_pandas()
+def test_tuning_reports_the_winner_on_every_fold(spark, data_dir, known):
+    report = queries.tune_finish_model(spark, data_dir).toPandas()
+    folds = run_sql(sql.FOLDS, data_dir).to_pandas()
     assert list(report.held_out_rows) == list(folds.groupby("fold").size())
     assert list(report.cv_mae) == pytest.approx([report.fold_mae.mean()] * 3)
     assert report.cv_mae[0] <= report.runner_up_mae[0]
     assert report.cv_mae[0] < known.mean_error[known.split == "train"].mean()
 
 
-def test_importances_are_shares_of_one(spark, sample_dir):
-    ranked = queries.feature_importance(spark, sample_dir).toPandas()
+def test_importances_are_shares_of_one(spark, data_dir):
+    ranked = queries.feature_importance(spark, data_dir).toPandas()
     assert sorted(ranked.feature) == sorted(INPUTS)
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.sort_values("importance_rank").importance.is_monotonic_decreasing
@@ -149,12 +149,12 @@ def test_an_incomplete_save_is_not_loaded(spark, tmp_path):
         FinishModel.load(spark, str(tmp_path))
 
 
-def test_errors_by_position_group(spark, sample_dir, known):
-    found = queries.model_error_by_position_group(spark, sample_dir).toPandas()
+def test_errors_by_position_group(spark, data_dir, known):
+    found = queries.model_error_by_position_group(spark, data_dir).toPandas()
     found = found.set_index("position_group")
     validation = known[known.split == "validation"]
     names = ["podium", "points", "lower", "beyond"]
-    group = pd.cut(validation.label, [0, 3, 10, 20, 99], labels=names)
+    group = pd.cut(validation.label, [-np.inf, 3, 10, 20, np.inf], labels=names)
     grid_error = (validation.label - validation.grid_position).abs().groupby(group, observed=True)
     assert found.n_rows.to_dict() == grid_error.size().to_dict()
     assert found.grid_mae.to_dict() == pytest.approx(grid_error.mean().to_dict())
@@ -174,9 +174,9 @@ def test_the_leak_free_model_uses_first_entries_and_beats_the_mean(spark, data_d
     assert found.mae["validation"] < found.mean_mae["validation"]
 
 
-def test_walking_forward_trains_on_earlier_seasons_only(spark, sample_dir):
-    found = queries.walk_forward_backtest(spark, sample_dir).toPandas()
-    labelled = read_results(spark, sample_dir).toPandas().dropna(subset="finish_position")
+def test_walking_forward_trains_on_earlier_seasons_only(spark, data_dir):
+    found = queries.walk_forward_backtest(spark, data_dir).toPandas()
+    labelled = read_results(spark, data_dir).toPandas().dropna(subset="finish_position")
     assert list(found.season) == sorted(set(labelled.season))[1:]
     for row in found.itertuples():
         earlier = labelled.finish_position[labelled.season < row.season]
@@ -186,8 +186,8 @@ def test_walking_forward_trains_on_earlier_seasons_only(spark, sample_dir):
     assert found.mae @ found.test_rows < found.mean_mae @ found.test_rows
 
 
-def test_intervals_cover_about_four_in_five_test_results(spark, sample_dir, known):
-    ranges = queries.finish_prediction_intervals(spark, sample_dir).toPandas()
+def test_intervals_cover_about_four_in_five_test_results(spark, data_dir, known):
+    ranges = queries.finish_prediction_intervals(spark, data_dir).toPandas()
     assert len(ranges) == (known.split == "test").sum()
     assert ranges.prediction.between(ranges.low, ranges.high).all()
     labelled = ranges.dropna()

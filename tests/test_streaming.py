@@ -97,9 +97,9 @@ def test_streamed_predictions_equal_those_at_rest(spark, data_dir, tmp_path):
     assert_same_rows(streamed, model.score(features).select(*streamed.columns))
 
 
-def test_every_later_result_is_scored_once_and_better_than_by_the_mean(spark, sample_dir):
-    scored = queries.stream_score_entries(spark, sample_dir).toPandas().set_index("row_id")
-    history = read_results(spark, sample_dir).toPandas().set_index("row_id")
+def test_every_later_result_is_scored_once_and_better_than_by_the_mean(spark, data_dir):
+    scored = queries.stream_score_entries(spark, data_dir).toPandas().set_index("row_id")
+    history = read_results(spark, data_dir).toPandas().set_index("row_id")
     later = history.finish_position[history.season > 2023]
     assert sorted(scored.index) == sorted(later.index)
     assert np.isfinite(scored.prediction).all()
