@@ -23,7 +23,7 @@ from chequered.plans.ingest import run_ingest, seasons_path
 from chequered.plans.projection import run_projection, run_title_odds
 from chequered.plans.refresh import Refresh
 from chequered.plans.reports import read_report, write_reports
-from chequered.plans.training import REQUIRED_COLUMNS, run_training
+from chequered.plans.training import load_features, run_training
 from chequered.projection.championship import Championship
 from chequered.projection.scenarios import DEFAULT_SCENARIOS, Scenarios
 from chequered.projection.updates import update_stored
@@ -93,7 +93,7 @@ def features(spark: SparkSession, args: Args) -> None:
 
 def train(spark: SparkSession, args: Args) -> None:
     """Tune, fit, evaluate and save the finishing-position model."""
-    table = read_checked(spark, current(spark, args.features), REQUIRED_COLUMNS)
+    table = load_features(spark, args.features, args.format)
     run_training(table, args.output, args.split, args.grid, args.baseline).show()
 
 
@@ -175,7 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--append", action="store_true", help="the history holds only newly run races")
     option("--csv", action="store_true", help="also write the table as CSV")
 
-    _model_options(command(train, features="feature table"), default_grid="full")
+    option = command(train, features="feature table")
+    option("--format", choices=["parquet", "csv"], default="parquet")
+    _model_options(option, default_grid="full")
     command(score, model="saved model", features="feature table")
 
     command(project, data=tables)("--seed", type=int, default=DEFAULT_SCENARIOS.seed)

@@ -13,6 +13,7 @@ from chequered.plans.refresh import Refresh
 from chequered.plans.reports import read_report
 from chequered.plans.training import run_training
 from chequered.projection.sql import EXPECTED_DRIVER_STANDINGS
+from chequered.sources.csv_files import write_csv
 from tests.builders import values
 from tests.compare import assert_matches_sql, cases, run_sql
 from tests.files import snapshot
@@ -90,6 +91,15 @@ def test_the_model_job_tunes_a_model_that_passes_the_gate(spark, sample_dir):
     assert found.passed.all()
 
 
+def test_training_from_csv_without_a_validation_season_fails_the_gate(spark, data_dir, tmp_path):
+    write_csv(feature_rows(spark, data_dir), f"{tmp_path}/features")
+    options = ["--format=csv", "--grid=none", '--baseline={"trees": 2}', "--split=2030,2031,2032"]
+    assert main(["train", f"{tmp_path}/features", str(tmp_path), *options]) == 0
+    assert values(read_report(spark, str(tmp_path), "errors"), "split passed") == [("train", False)]
+    raised = values(read_report(spark, str(tmp_path), "findings"), "rule")
+    assert raised == ["gate_failed", "null_labels", "small_test", "small_validation"]
+
+
 def test_a_refresh_resumes_at_the_stage_that_failed_and_can_retrain(spark, sample_dir, tmp_path):
     class Failing(Refresh):
         def train(self):
