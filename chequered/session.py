@@ -1,7 +1,8 @@
 """Spark sessions, and the few settings that the library reads from them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map=dict(conf or {})).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    earlier = spark.conf.getAll
+    for key, value in changes.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in changes:
+            if key in earlier:
+                spark.conf.set(key, earlier[key])
+            else:
+                spark.conf.unset(key)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one series that a single task may be given; larger series are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chequered.session import run_together
+from chequered.session import run_together, settings
+from chequered.sources.folders import remove
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +50,25 @@ def stage(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan, which loops of joins inflate without end.
     """
-    path = new_folder(rows.sparkSession, "staged")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """A form of `stage` for the steps of one job, which gives their disk space back.
+
+    Shuffle files go as soon as the table made from them is written, and the tables when the block
+    ends. Whatever is to outlive the block must therefore be pinned or staged inside it.
+    """
+    folder = new_folder(spark, "work")
+    try:
+        with settings(spark, {_DROP_SHUFFLE_FILES: "true"}):
+            yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove(spark, folder)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

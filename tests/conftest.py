@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from chequered.session import MAX_GROUP_ROWS, build_session
+from chequered.session import MAX_GROUP_ROWS, build_session, settings
 from tests.odd_tables import write_with_odd_rows
 
 
@@ -43,22 +43,7 @@ def data_dir(sample_dir, tmp_path_factory):
 @pytest.fixture
 def with_conf(spark):
     """A context manager that changes session settings and puts them back."""
-
-    @contextmanager
-    def change(settings):
-        earlier = spark.conf.getAll
-        for key, value in settings.items():
-            spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            for key in settings:
-                if key in earlier:
-                    spark.conf.set(key, earlier[key])
-                else:
-                    spark.conf.unset(key)
-
-    return change
+    return partial(settings, spark)
 
 
 @pytest.fixture
