@@ -54,6 +54,14 @@ def pack(texts: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def byte_class(members: str) -> bytes:
+    """A table for `translate`: 1 for these ASCII characters, and 0 for all other bytes."""
+    table = bytearray(256)
+    for byte in members.encode():
+        table[byte] = 1
+    return bytes(table)
+
+
 def translate(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), np.uint8)
 

@@ -8,7 +8,7 @@ from chequered.sources.scratch import Stage
 
 
 def component_roots(edges: DataFrame, keep: Stage) -> DataFrame:
-    """For edges (`node`, `other`): each node that is not the least of its component, and its `root`.
+    """For edges (`node`, `other`): every node but the least of each component, with that `root`.
 
     Each step is a minimum by node and a join, so no node's neighbours are ever gathered.
     """

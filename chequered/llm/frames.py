@@ -63,6 +63,21 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_digest() -> Column:
+    """128 bits that stand for the `text` column."""
+    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
+
+
+def row_digest() -> Column:
+    """128 bits that stand for all columns of a document."""
+    return F.unhex(F.md5(F.to_json(F.struct("*").withField("text", F.xxhash64("text")))))
+
+
+def span_total(spans: str) -> Column:
+    """How many positions a column of disjoint `SPANS` covers."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The same positions as sorted spans that neither overlap nor touch."""
     merged: list[tuple[int, int]] = []

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from chequered.llm import arrays
 from chequered.llm.components import component_roots
-from chequered.llm.frames import add_fields, look_up, spare_name, text_function, whole_text
+from chequered.llm.frames import (
+    add_fields,
+    row_digest,
+    spare_name,
+    text_digest,
+    text_function,
+    whole_text,
+)
 from chequered.llm.jaccard_tiles import verify_tile
 from chequered.llm.minhash import Banding, word_grams
 from chequered.operators.joins import attach
@@ -67,21 +74,20 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Ties between different rows are settled by a hash, the same way in every run.
     """
-    digest, leads, choice = spare_name(), spare_name(), spare_name()
-    leaders = _classes(docs, similarity).where("leads")
-    leaders = leaders.select("doc_id", "digest", F.col("leads").alias(leads)).distinct()
-    rows = docs.withColumn(digest, _digest())
-    rows = look_up(rows, leaders, doc_id=F.col("doc_id"), digest=F.col(digest)).where(leads)
-    tie = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    return top_rows(rows, ["doc_id", digest], [tie], 1, choice).drop(digest, leads, choice)
+    key, choice = spare_name(), spare_name()
+    leaders = _classes(docs, similarity).where("leads").select(_row_key(F.col("digest")).alias(key))
+    rows = docs.withColumns({key: _row_key(text_digest()), choice: row_digest()})
+    rows = top_rows(rows, [key], [choice], 1, choice)
+    return rows.join(leaders, key, "left_semi").drop(key, choice)
 
 
-def _digest() -> Column:
-    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
+def _row_key(digest: Column) -> Column:
+    """Text and id as one value that is never null, so that the texts are shuffled only once."""
+    return F.concat(digest, F.concat_ws("", "doc_id").cast("binary"))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select("doc_id", _digest().alias("digest"), whole_text().alias("text"))
+    texts = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
     sign = text_function(
         partial(_sign, similarity.words, similarity.banding), "grams long, bands array<long>"
     )
@@ -121,7 +127,7 @@ def _sign(words: int, banding: Banding, texts: pa.Array) -> pa.Array:
 
 
 def _blocks(nodes: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
-    """Each candidate `node` with its shared `buckets`, its `block`, and its `load` on that block."""
+    """Each candidate `node` with its shared `buckets`, its `block`, and its `load` on that."""
     load = F.greatest(F.col("grams") / similarity.block_grams, F.lit(1 / similarity.block_texts))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")

@@ -53,7 +53,8 @@ def word_grams(column: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarra
     starts, ends, bounds = arrays.find_words(texts)
     counts = np.diff(bounds)
     missing = np.where(counts > 0, np.maximum(size - counts, 0), 0)
-    words = np.insert(arrays.hash_spans(texts.data, starts, ends), np.repeat(bounds[1:], missing), 0)
+    words = arrays.hash_spans(texts.data, starts, ends)
+    words = np.insert(words, np.repeat(bounds[1:], missing), 0)
     per_text = np.maximum(counts + missing - size + 1, 0)
     positions = arrays.ranges(arrays.bounds_of(counts + missing)[:-1], per_text)
     return arrays.mix(arrays.hash_grams(words, size)[positions]), arrays.bounds_of(per_text)

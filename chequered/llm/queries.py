@@ -1,12 +1,74 @@
 """Ready-made corpus reports. Each runs one operator over a whole table and sums up its output."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chequered.llm.chat import digest_conversations, format_conversations, text_as_parts
+from chequered.llm.decontamination import decontaminate
+from chequered.llm.frames import span_total
 from chequered.llm.jaccard_join import jaccard_join
+from chequered.llm.labels import HoldOut
+from chequered.llm.mixing import cycling_weights, plan_mix
+from chequered.llm.quality import fit_quality
+from chequered.llm.search import is_finite, top_inner_products
+from chequered.llm.secret_examples import starter_findings
+from chequered.llm.secret_patterns import RULES
+from chequered.llm.secret_scan import fit_secret_scanner
 from chequered.llm.substring_dedup import remove_repeated_words
 from chequered.llm.suffix_dedup import remove_repeated_bytes
 from chequered.llm.tables import read_corpus_table
+from chequered.llm.tokens import TokenCounter
+from chequered.llm.toxicity import fit_toxicity
+
+
+def chat_digests(turns: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Format plain-text conversations, and digest what can be read back from the output."""
+    formatted = format_conversations(text_as_parts(turns), TokenCounter(vocabulary))
+    return digest_conversations(formatted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others of highest inner product, in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = vectors.withColumn("embedding", steps)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those the fixed rules find."""
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scanned = fit_secret_scanner(starter_findings(docs)).scan(docs)
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES],
+        F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document come from the benchmark, and from which items."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    item_ids = F.array_sort(F.array_distinct("matches.item_id"))
+    return decontaminate(docs, items).select(
+        "doc_id",
+        "n_words",
+        span_total("removed_spans").alias("n_hit"),
+        F.size(item_ids).cast("long").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"),
+    )
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +76,14 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, cycling_weights(docs))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of those it keeps."""
     docs = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
@@ -21,7 +91,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id",
         "n_words",
-        _covered("removed_spans").alias("n_removed"),
+        span_total("removed_spans").alias("n_removed"),
         F.sha2(kept_words, 256).alias("kept_sha256"),
     )
 
@@ -31,11 +101,26 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
-        _covered("removed_spans").alias("n_removed"),
+        span_total("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 
-def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without a quarter of the labels."""
+    return _classify(spark, data_dir, fit_quality, HoldOut(folds=4, remainder=2), threshold=0.7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without a fifth of the labels."""
+    return _classify(spark, data_dir, fit_toxicity, HoldOut(folds=5, remainder=0), threshold=0.5)
+
+
+def _classify(
+    spark: SparkSession, data_dir: str, fit: Callable, hold_out: HoldOut, threshold: float
+) -> DataFrame:
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = fit(docs, labels.where(~hold_out.contains())).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", hold_out.contains().alias("held_out"), "score", predicted)

@@ -2,8 +2,11 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
+from chequered.llm.tables import REQUIRED_COLUMNS
 from chequered.sources.tables import small_table, table_path
 
 DOCUMENTS = {"doc_id": "long", "text": "string"}
@@ -18,11 +21,22 @@ def prose(seed, words, vocabulary=5000):
     return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(words))
 
 
+def lettered(seed, words):
+    return prose(seed, words).translate(str.maketrans("0123456789", "aeioubdgkl"))
+
+
 def sample_rows(folder, table, *columns):
     rows = pq.read_table(table_path(folder, table), columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]
 
 
+def run_corpus_sql(sql, folder):
+    with duckdb.connect() as database:
+        for name in REQUIRED_COLUMNS:
+            database.register(name, pq.read_table(table_path(folder, name)))
+        return pa.table(database.sql(sql))
+
+
 def with_bystanders(rows, *names):
     """`rows` with further columns that each hold their own name."""
     return rows.selectExpr("*", *[f"'{name}' AS `{name}`" for name in names])
