@@ -3,12 +3,15 @@
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from chequered.catalogue import catalogue
 from chequered.errors import InputError
+from chequered.features.definitions import FORM_WINDOW
+from chequered.features.form_windows import LENGTHS, compare_form_windows
+from chequered.features.recipe import Recipe
 from chequered.features.store import FeatureStore
 from chequered.functions.splits import DEFAULT_SPLIT, SplitSeasons
 from chequered.ingest.archive import SeasonArchive
@@ -19,6 +22,7 @@ from chequered.keys import ENTRY
 from chequered.model.boosting import BASELINE, FinishModel, Settings
 from chequered.model.tuning import FULL_GRID, SHORT_GRID, grid
 from chequered.plans.features import CSV_READERS, load_history, run_features
+from chequered.plans.forecast import publish_forecast, read_forecast
 from chequered.plans.ingest import run_ingest, seasons_path
 from chequered.plans.projection import run_projection, run_title_odds
 from chequered.plans.refresh import Refresh
@@ -30,9 +34,9 @@ from chequered.projection.updates import update_stored
 from chequered.session import build_session
 from chequered.sources.schemas import TABLES
 from chequered.sources.tables import read_checked, read_table, write_tables
-from chequered.sources.versions import current
+from chequered.sources.versions import current, new_version
 from chequered.streaming import feed_jobs, result_jobs
-from chequered.streaming.job import StreamJob
+from chequered.streaming.job import FOREVER, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -77,44 +81,67 @@ def retry(spark: SparkSession, args: Args) -> None:
     write_reports(spark, args.output, {"attempts": collect_with_retries(_feed(spark, args), store)})
 
 
+def superseded(spark: SparkSession, args: Args) -> None:
+    """List the season folders of an ingest output that later runs replaced; they may be deleted."""
+    for path in SeasonStore(spark, seasons_path(args.output)).superseded_paths():
+        print(path)
+
+
 def features(spark: SparkSession, args: Args) -> None:
     """Build, audit and store the feature table, or add newly run races to it."""
-    history = load_history(spark, args.history, args.format)
+    history = load_history(spark, args.history, args.format, args.multi_line)
     keywords = read_checked(spark, args.keywords, TABLES["circuit_keywords"])
     store = FeatureStore(spark, args.output)
     if args.append:
-        store.add_races(history, keywords, args.leak_free)
+        store.add_races(history, keywords)
     else:
-        run_features(history, keywords, args.output, args.leak_free)
+        run_features(history, keywords, args.output, args.leak_free, args.form_window)
         read_report(spark, args.output, "stage_summary").where("issues + warnings > 0").show()
     if args.csv:
         store.export_csv()
 
 
+def windows(spark: SparkSession, args: Args) -> None:
+    """Compare how well form foretells the finish at several window lengths."""
+    history = load_history(spark, args.history, args.format, args.multi_line)
+    write_reports(spark, args.output, {"form_windows": compare_form_windows(history, args.lengths)})
+    read_report(spark, args.output, "form_windows").sort("feature", "split", "window_size").show()
+
+
 def train(spark: SparkSession, args: Args) -> None:
     """Tune, fit, evaluate and save the finishing-position model."""
-    table = load_features(spark, args.features, args.format)
-    run_training(table, args.output, args.split, args.grid, args.baseline).show()
+    table = load_features(spark, args.features, args.format, args.multi_line)
+    recipe = Recipe.recorded_in(spark, current(spark, args.features))
+    run_training(table, args.output, args.split, args.grid, args.baseline, recipe).show()
 
 
 def score(spark: SparkSession, args: Args) -> None:
     """Predict finishing positions for a feature table with a saved model."""
-    model = FinishModel.load(spark, args.model)
+    model, path = FinishModel.load(spark, args.model), current(spark, args.features)
+    model.require_recipe(Recipe.recorded_in(spark, path))
     needed = ["row_id", *ENTRY, "team", *model.encoding.fill_values]
-    scored = model.score(read_checked(spark, current(spark, args.features), needed))
-    scored.select("row_id", *ENTRY, "prediction").write.parquet(f"{args.output}/predictions")
+    scored = model.score(read_checked(spark, path, needed))
+    with new_version(spark, f"{args.output}/predictions") as folder:
+        scored.select("row_id", *ENTRY, "prediction").write.parquet(folder)
 
 
 def project(spark: SparkSession, args: Args) -> None:
     """Play the remaining races once and save the projected standings."""
-    projection = run_projection(Championship.read(spark, args.data), args.output, args.seed)
-    projection.drivers.where("final_position <= 15").orderBy("series_id", "final_position").show()
+    run = run_projection(Championship.read(spark, args.data), args.output, args.seed, args.stamp)
+    run.drivers.where("final_position <= 15").orderBy("series_id", "final_position").show()
 
 
 def odds(spark: SparkSession, args: Args) -> None:
     """Estimate and save each driver's chance of the title."""
     scenarios = Scenarios(args.scenarios, args.seed)
-    run_title_odds(Championship.read(spark, args.data), args.output, scenarios).show()
+    run_title_odds(Championship.read(spark, args.data), args.output, scenarios, args.stamp).show()
+
+
+def forecast(spark: SparkSession, args: Args) -> None:
+    """Publish projected standings and title odds together, under one stamp."""
+    opening, scenarios = Championship.read(spark, args.data), Scenarios(args.scenarios, args.seed)
+    stamp = publish_forecast(opening, args.output, scenarios, args.stamp, args.odds)
+    read_forecast(spark, args.output, stamp).where("final_position = 1").show()
 
 
 def update(spark: SparkSession, args: Args) -> None:
@@ -133,7 +160,8 @@ def refresh(spark: SparkSession, args: Args) -> None:
 def stream(spark: SparkSession, args: Args) -> None:
     """Keep a table current from folders in which Parquet files land."""
     job = STREAMS[args.job](spark, args.at_rest, args.output)
-    job.start(*args.landing, every=args.every, max_files=args.max_files).awaitTermination()
+    limits = {"max_files": args.max_files, "max_file_age": args.max_file_age}
+    job.start(*args.landing, every=args.every, **limits).awaitTermination()
 
 
 def query(spark: SparkSession, args: Args) -> None:
@@ -168,22 +196,32 @@ def build_parser() -> argparse.ArgumentParser:
         option("--landing", help="take race and qualifying rows from landed session files")
         if run is ingest:
             option("--manual-only", action="store_true", help="skip the feed")
+    command(superseded)
 
     option = command(features, history="results history", keywords="circuit keywords table")
-    option("--format", choices=["parquet", *CSV_READERS], default="parquet")
+    _file_options(option, CSV_READERS)
+    option("--form-window", type=int, default=FORM_WINDOW, help="rows that form looks back on")
     option("--leak-free", action="store_true", help="let no feature see the current race")
     option("--append", action="store_true", help="the history holds only newly run races")
     option("--csv", action="store_true", help="also write the table as CSV")
 
+    option = command(windows, history="results history")
+    _file_options(option, CSV_READERS)
+    option("--lengths", type=int, nargs="+", default=LENGTHS)
+
     option = command(train, features="feature table")
-    option("--format", choices=["parquet", "csv"], default="parquet")
+    _file_options(option, ["csv"])
     _model_options(option, default_grid="full")
     command(score, model="saved model", features="feature table")
 
-    command(project, data=tables)("--seed", type=int, default=DEFAULT_SCENARIOS.seed)
-    option = command(odds, data=tables)
-    option("--seed", type=int, default=DEFAULT_SCENARIOS.seed)
-    option("--scenarios", type=int, default=DEFAULT_SCENARIOS.count)
+    for run in (project, odds, forecast):
+        option = command(run, data=tables)
+        option("--seed", type=int, default=DEFAULT_SCENARIOS.seed)
+        option("--stamp", help="names the run; by default the date and time")
+        if run is not project:
+            option("--scenarios", type=int, default=DEFAULT_SCENARIOS.count)
+        if run is forecast:
+            option("--no-odds", dest="odds", action="store_false", help="only the standings")
     command(update, data=tables)
 
     option = command(refresh, data=tables)
@@ -196,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--at-rest", default=".", help="folder of input tables, or the model for the score job")
     option("--every", help='for example "1 minute"; without it the job stops once it is current')
     option("--max-files", type=int, help="the most files to take into one batch")
+    option("--max-file-age", default=FOREVER, help='such as "30d"; older files are passed over')
 
     purposes = "\n".join(f"{name}\n    {run.__doc__}" for name, run in catalogue().items())
     option = command(query, purposes, data=tables)
@@ -220,6 +259,12 @@ def _feed(spark: SparkSession, args: Args) -> Feed:
     return Feed.read(spark, args.data, args.landing).within(args.first_season, args.last_season)
 
 
+def _file_options(option: Callable, csv_formats: Iterable[str]) -> None:
+    option("--format", choices=["parquet", *csv_formats], default="parquet")
+    promise = "no CSV value spans lines, so that large files can be split"
+    option("--one-line-rows", dest="multi_line", action="store_false", help=promise)
+
+
 def _model_options(option: Callable, default_grid: str) -> None:
     def settings_grid(text: str) -> Sequence[Settings]:
         return GRIDS[text] if text in GRIDS else grid(**json.loads(text))

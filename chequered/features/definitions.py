@@ -3,11 +3,15 @@
 The last argument of each mean is its value where there is no history yet.
 """
 
+from dataclasses import replace
+
 from chequered.functions.points import PODIUM_PLACES
 from chequered.keys import DRIVER, DRIVER_SEASON, DRIVER_VENUE, TEAM_SEASON
 from chequered.operators.measures import count_of, mean_of, sum_of
 from chequered.operators.windows import RunLength, ToDate, Trailing
 
+FORM_WINDOW = 5
+
 DRIVER_FORM = Trailing(
     DRIVER,
     [
@@ -15,7 +19,7 @@ DRIVER_FORM = Trailing(
         mean_of("driver_avg_points_last5", "points", 2),
         mean_of("driver_dnf_rate_last5", "dnf", 0.1),
     ],
-    length=5,
+    length=FORM_WINDOW,
 )
 
 TEAM_FORM = Trailing(
@@ -25,7 +29,7 @@ TEAM_FORM = Trailing(
         mean_of("team_avg_points_last5", "points", 3),
         mean_of("team_dnf_rate_last5", "dnf", 0.1),
     ],
-    length=5,
+    length=FORM_WINDOW,
 )
 
 FINISHING_RUN = RunLength(DRIVER, breaks="dnf = 1", name="finishing_run")
@@ -78,3 +82,10 @@ LEAK_FREE_NAMES = {
     "races_since_dnf": "streak_before",
     **{name: name.replace("_last5", "_before") for name in TEAM_FORM.names},
 }
+
+
+def form_windows(length: int) -> tuple[Trailing, Trailing]:
+    """Driver and team form over `length` earlier rows. The columns keep their usual names."""
+    if length < 1:
+        raise ValueError("a form window must hold at least one row")
+    return replace(DRIVER_FORM, length=length), replace(TEAM_FORM, length=length)

@@ -16,9 +16,11 @@ from chequered.features.definitions import (
     TEAM_FORM,
     VENUE_RECORD,
 )
+from chequered.features.form_windows import compare_form_windows
 from chequered.features.loading import feature_rows, read_results
 from chequered.features.store import FeatureStore, split_off_newest_races
 from chequered.keys import DRIVER, ENTRY, RACE
+from chequered.operators.standings import table_sizes
 from chequered.operators.timeline import Timeline
 from chequered.operators.windows import Measured
 from chequered.sources.scratch import new_folder, pin
@@ -31,7 +33,7 @@ def form_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(timeline: Timeline) -> Timeline:
         return standard.add_championship_position(timeline).look_back(DRIVER_FORM, SEASON_TO_DATE)
 
-    return _along(spark, data_dir, build).select(
+    return _with_standings(spark, data_dir, build).select(
         "row_id", *ENTRY, *DRIVER_FORM.names, "season_points_total", "championship_position"
     )
 
@@ -76,7 +78,7 @@ def qualifying_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def championship_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver's championship position going into the race."""
-    rows = _along(spark, data_dir, standard.add_championship_position)
+    rows = _with_standings(spark, data_dir, standard.add_championship_position)
     return rows.select("row_id", "championship_position")
 
 
@@ -131,6 +133,11 @@ def refresh_features_new_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().join(newest, "row_id", "left_semi").select("row_id", *RACE, *FEATURES)
 
 
+def form_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well driver and team form foretell the finish over 3, 5 and 10 earlier rows."""
+    return compare_form_windows(read_results(spark, data_dir))
+
+
 def feature_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and near-zero variance of every feature."""
     return audit.health(feature_rows(spark, data_dir))
@@ -148,7 +155,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job's closing report for each series."""
-    return audit.stage_summary(pin(feature_rows(spark, data_dir)))
+    return audit.audit_table(pin(feature_rows(spark, data_dir))).stage_summary
 
 
 def feature_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +167,13 @@ def _along(spark: SparkSession, data_dir: str, build: Callable[[Timeline], Timel
     return standard.along_results(read_results(spark, data_dir), build)
 
 
+def _with_standings(
+    spark: SparkSession, data_dir: str, build: Callable[[Timeline], Timeline]
+) -> DataFrame:
+    history = read_results(spark, data_dir)
+    return standard.along_results(history, build, table_sizes(history, "driver"))
+
+
 def _window(spark: SparkSession, data_dir: str, window: Measured) -> DataFrame:
     rows = standard.with_windows(read_results(spark, data_dir), window)
     return rows.select("row_id", *window.names)

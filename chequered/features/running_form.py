@@ -4,6 +4,8 @@ The state holds the number of `entries`, the `latest` few of them, the place in
 `last_dnf`, and the `streak` since.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,13 +65,13 @@ def advance(state: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def recount_streaks(state: DataFrame, all_results: DataFrame) -> DataFrame:
-    """Fill in the null streaks of a pinned state. Only then are earlier results read at all."""
+def recount_streaks(state: DataFrame, results_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fill in the null streaks of a pinned state. Only those drivers' results are read."""
     unknown = state.where(F.isnull("streak"))
     (first_season,) = unknown.agg(F.min("last_dnf.season")).first()
     if first_season is None:
         return state
-    counted = _count_since_dnf(all_results.where(F.col("season") >= first_season), unknown)
+    counted = _count_since_dnf(results_of(unknown).where(F.col("season") >= first_season), unknown)
     filled = state.join(counted.drop("entries"), DRIVER, "left")
     return filled.withColumn("streak", F.coalesce("streak", "since_dnf")).select(*STATE)
 

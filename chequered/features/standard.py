@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chequered.features.definitions import (
-    DRIVER_FORM,
     FEATURES,
     FINISHING_RUN,
+    FORM_WINDOW,
     SEASON_TO_DATE,
     TEAM_FORM,
     VENUE_RECORD,
+    form_windows,
 )
 from chequered.functions.numbers import or_zero
 from chequered.keys import DRIVER_SEASON, RACE
 from chequered.operators.keywords import flag_keywords
-from chequered.operators.standings import with_standing
+from chequered.operators.standings import table_sizes, with_standing
 from chequered.operators.timeline import Timeline, along_series
-from chequered.operators.windows import LookBack
+from chequered.operators.windows import LookBack, Trailing
 from chequered.sources.schemas import RESULT_ESSENTIALS
 
 UNRANKED_POSITION = 20
@@ -27,34 +28,39 @@ UNRANKED_POSITION = 20
 _SOURCE_COLUMNS = [name for name in RESULT_ESSENTIALS if name != "circuit"]
 
 
-def build_features(history: DataFrame, keywords: DataFrame, leak_free: bool = False) -> DataFrame:
+def build_features(
+    history: DataFrame, keywords: DataFrame, leak_free: bool = False, form_window: int = FORM_WINDOW
+) -> DataFrame:
     """Add all 21 features to a results history.
 
     The streak includes the current race, and team form includes a teammate's result in it. With
     `leak_free`, those four columns keep their names but are taken from earlier races only.
     """
+    driver_form, team_form = form_windows(form_window)
 
     def build(timeline: Timeline) -> Timeline:
         # Standings multiply rows, so they come while the rows are narrow. The driver's first
         # three windows follow each other because they share a sort.
         timeline = add_championship_position(add_qualifying(timeline))
-        own = DRIVER_FORM, FINISHING_RUN, SEASON_TO_DATE, VENUE_RECORD
+        own = driver_form, FINISHING_RUN, SEASON_TO_DATE, VENUE_RECORD
         if leak_free:
-            return add_leak_free(timeline.look_back(*own))
-        return add_streak(timeline.look_back(*own, TEAM_FORM))
+            return add_leak_free(timeline.look_back(*own), team_form)
+        return add_streak(timeline.look_back(*own, team_form))
 
-    rows = add_circuit_types(along_results(history, build), keywords)
-    return rows.select(*history.columns, *FEATURES)
+    rows = along_results(history, build, table_sizes(history, "driver"))
+    return add_circuit_types(rows, keywords).select(*history.columns, *FEATURES)
 
 
-def along_results(history: DataFrame, build: Callable[[Timeline], Timeline]) -> DataFrame:
-    """Add the columns of `build` to a results history.
+def along_results(
+    history: DataFrame, build: Callable[[Timeline], Timeline], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of `build` to a results history. For `sizes`, see `along_series`.
 
     Columns that no feature reads travel as one value, which each sort can copy whole.
     """
     others = [name for name in history.columns if name not in _SOURCE_COLUMNS]
     packed = history.withColumn("_others", F.struct(*others)).drop(*others)
-    built = along_series(packed, lambda timeline: build(timeline).rows)
+    built = along_series(packed, lambda timeline: build(timeline).rows, sizes=sizes)
     return built.select("_others.*", "*").drop("_others")
 
 
@@ -75,9 +81,9 @@ def add_streak_before(timeline: Timeline, name: str) -> Timeline:
     return timeline.overall([*DRIVER_SEASON, "round_no"], {name: at_first_entry})
 
 
-def add_leak_free(timeline: Timeline) -> Timeline:
+def add_leak_free(timeline: Timeline, team_form: Trailing = TEAM_FORM) -> Timeline:
     """Streak and team form from earlier races only, under the names of the standard features."""
-    return add_streak_before(timeline, "races_since_dnf").look_back_by_race(TEAM_FORM)
+    return add_streak_before(timeline, "races_since_dnf").look_back_by_race(team_form)
 
 
 def add_qualifying(timeline: Timeline) -> Timeline:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chequered.keys import RACE, TEAM_SEASON
 from chequered.operators.measures import mean_of, sum_of, totals_of
 from chequered.operators.slicing import Order
-from chequered.operators.standings import tables_before_races, with_standing
+from chequered.operators.standings import table_sizes, tables_before_races, with_standing
 from chequered.operators.timeline import Timeline, along_series
 from chequered.operators.windows import ToDate
 
@@ -27,7 +27,7 @@ def driver_tables(history: DataFrame) -> DataFrame:
         entries,
         lambda timeline: tables_before_races(timeline, "driver"),
         Order(["season", "round_no", "driver"]),
-        sized_by=history,
+        table_sizes(history, "driver"),
     )
 
 
@@ -43,4 +43,5 @@ def team_seasons(history: DataFrame) -> DataFrame:
         rows = with_standing(timeline, "team").look_back(TEAM_SEASON_TO_DATE.on_totals()).rows
         return rows.select(*RACE, "team", *TEAM_SEASON_TO_DATE.names, "standing")
 
-    return along_series(entries, build, Order(["season", "round_no", "team"]), sized_by=history)
+    order = Order(["season", "round_no", "team"])
+    return along_series(entries, build, order, table_sizes(history, "team"))

@@ -1,5 +1,6 @@
 """The finishing-position model: MLlib's gradient-boosted trees together with their encoding."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -7,11 +8,13 @@ from typing import Self
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chequered.errors import InputError
+from chequered.features.recipe import Recipe
 from chequered.functions.splits import TRAIN
 from chequered.model.encoding import Encoding, TrainingMatrix
-from chequered.session import run_together
+from chequered.session import run_together, shuffle_partitions
 from chequered.sources import folders
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
@@ -21,6 +24,7 @@ SEED = 42
 TOP_INPUTS = 15
 
 _VECTOR = "_inputs"
+_ROWS_PER_TASK = 50_000
 _SAVED_PARTS = ["trees/metadata", "trees/data", *Encoding.SAVED_FILES]
 
 
@@ -51,11 +55,15 @@ def assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) -> GBTRegressionModel:
     """Fit `label` with squared error. Executors keep the rows and exchange split statistics.
 
-    `labelled` should come from a pinned table, so that the hundreds of passes neither ship a long
-    plan nor have to run it again for a lost executor.
+    The rows are dealt by their values, so that the trees do not depend on how they were stored, and
+    to no more tasks than they keep busy. Pinning spares the hundreds of passes a long plan.
     """
-    if labelled.isEmpty():
+    n_rows = labelled.count()
+    if not n_rows:
         raise InputError("there are no labelled rows to learn from")
+    tasks = min(math.ceil(n_rows / _ROWS_PER_TASK), shuffle_partitions(labelled.sparkSession))
+    draw = F.xxhash64("label", *inputs)
+    dealt = labelled.select("label", *inputs).repartition(tasks, draw).sortWithinPartitions(draw)
     regressor = GBTRegressor(
         featuresCol=_VECTOR,
         lossType="squared",
@@ -66,7 +74,7 @@ def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) ->
         subsamplingRate=settings.row_share,
         featureSubsetStrategy="all" if settings.input_share == 1 else str(settings.input_share),
     )
-    return regressor.fit(assemble(labelled, inputs).select(_VECTOR, "label"))
+    return regressor.fit(pin(assemble(dealt, inputs).select(_VECTOR, "label")))
 
 
 def predict(trees: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -76,17 +84,22 @@ def predict(trees: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str]) -
 
 @dataclass(frozen=True)
 class FinishModel:
-    """Fitted trees and the encoding that their inputs need. They are saved and loaded as one."""
+    """Fitted trees, with the encoding and recipe of their inputs, saved and loaded as one."""
 
     trees: GBTRegressionModel
     encoding: Encoding
+    recipe: Recipe | None = None
 
     @classmethod
     def fit(cls, matrix: TrainingMatrix, settings: Settings = BASELINE) -> Self:
         """Fit on the labelled train rows."""
-        inputs = matrix.encoding.inputs
-        examples = pin(matrix.labelled(TRAIN).select("label", *inputs))
-        return cls(fit_trees(examples, inputs, settings), matrix.encoding)
+        trees = fit_trees(matrix.labelled(TRAIN), matrix.encoding.inputs, settings)
+        return cls(trees, matrix.encoding)
+
+    def require_recipe(self, recipe: Recipe | None) -> None:
+        """Refuse features that are known to have been built otherwise than those learned from."""
+        if recipe and self.recipe and recipe != self.recipe:
+            raise InputError(f"the model needs features of {self.recipe}, not of {recipe}")
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add `prediction` to rows of a training matrix."""
@@ -118,12 +131,15 @@ class FinishModel:
                 lambda: self.encoding.save(spark, path),
             )
             _require_saved_parts(spark, path)
+            if self.recipe:
+                self.recipe.record(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         path = current(spark, folder)
         _require_saved_parts(spark, path)
-        return cls(GBTRegressionModel.load(f"{path}/trees"), Encoding.load(spark, path))
+        trees = GBTRegressionModel.load(f"{path}/trees")
+        return cls(trees, Encoding.load(spark, path), Recipe.recorded_in(spark, path))
 
 
 def _require_saved_parts(spark: SparkSession, folder: str) -> None:

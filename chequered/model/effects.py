@@ -15,8 +15,8 @@ from chequered.keys import DRIVER, SERIES, TEAM_SEASON
 from chequered.model.task_effects import settle
 from chequered.operators.joins import attach
 from chequered.operators.shipping import by_value
-from chequered.operators.slicing import large_series
-from chequered.session import max_group_rows
+from chequered.operators.slicing import LargeSeries, series_sizes
+from chequered.session import max_group_rows, shuffle_partitions
 from chequered.sources.scratch import pin, stage
 
 SHRINKAGE = 0.8
@@ -28,11 +28,12 @@ def fit_effects(
     """The mean finish that each driver, and each team in a season, accounts for on its own."""
     sweeps = math.ceil(math.log(tolerance) / math.log(shrinkage**2))
     pairings = pin(_pairings(history))
-    large = list(large_series(pairings))
-    is_large = F.col("series_id").isin(large)
-    settled = _settle_in_tasks(pairings.where(~is_large), shrinkage, sweeps)
-    if large:
-        settled = settled.unionByName(_settle_by_joins(pairings.where(is_large), shrinkage, sweeps))
+    if large := LargeSeries.among(series_sizes(pairings)):
+        ordinary, others = large.split(pairings)
+        settled = _settle_in_tasks(ordinary, shrinkage, sweeps)
+        settled = settled.unionByName(_settle_by_joins(others, shrinkage, sweeps))
+    else:
+        settled = _settle_in_tasks(pairings, shrinkage, sweeps)
 
     effects = """stack(2,
         'driver', driver, 0, series_mean + driver_effect,
@@ -61,10 +62,16 @@ def _pairings(history: DataFrame) -> DataFrame:
     )
 
 
+def in_bundles(pairings: DataFrame) -> DataFrame:
+    """Add a `bundle` of whole series: enough bundles for all tasks, and none too large for one."""
+    spark = pairings.sparkSession
+    bundles = max(pairings.count() // max_group_rows(spark) + 1, shuffle_partitions(spark))
+    return pairings.withColumn("bundle", F.pmod(F.xxhash64(*SERIES), F.lit(bundles)))
+
+
 def _settle_in_tasks(pairings: DataFrame, shrinkage: float, sweeps: int) -> DataFrame:
     """One shuffle for all sweeps: series are independent, so they are settled in bundles."""
-    bundles = pairings.count() // max_group_rows(pairings.sparkSession) + 1
-    bundled = pairings.withColumn("bundle", F.pmod(F.xxhash64(*SERIES), F.lit(bundles)))
+    bundled = in_bundles(pairings)
     sweep = by_value(settle)
     return (
         bundled.groupBy("bundle")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from chequered.features.definitions import FEATURES
 from chequered.functions.splits import DEFAULT_SPLIT, TRAIN, SplitSeasons, in_split
+from chequered.keys import ENTRY
 from chequered.operators.joins import attach
 from chequered.operators.ranking import number_rows
 from chequered.session import run_together
 from chequered.sources.schemas import Schema, ddl
+from chequered.sources.scratch import Stage, stage
 from chequered.sources.tables import small_table, table_path, write_tables
 
 log = logging.getLogger(__name__)
@@ -121,6 +123,11 @@ class TrainingMatrix:
         encoding = Encoding.fit(rows.where(in_split(TRAIN)) if train_only else rows)
         return cls(encoding.apply(rows), encoding)
 
+    def stored(self, keep: Stage = stage) -> Self:
+        """Encode once, into Parquet sorted by split, for work that reads the matrix many times."""
+        columns = "row_id", *ENTRY, "split", "label", *self.encoding.inputs
+        return replace(self, rows=keep(self.rows.select(*columns).sortWithinPartitions("split")))
+
     def labelled(self, *splits: str) -> DataFrame:
         """The rows that have a label, in the given splits or else in any season."""
         rows = self.rows.where(F.isnotnull("label"))

@@ -1,26 +1,23 @@
 """A separate finishing-position model for every series with enough history."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chequered.functions.splits import TRAIN, VALIDATION, in_split
 from chequered.keys import SERIES
-from chequered.model.boosting import QUICK, Settings, fit_trees, predict
+from chequered.model.boosting import Settings
 from chequered.model.checks import MIN_TRAIN_ROWS
 from chequered.model.encoding import TrainingMatrix
 from chequered.model.metrics import DEFAULT_GATE, errors
-from chequered.model.task_trees import predict_held_out
+from chequered.model.series_trees import predict_held_out
 from chequered.operators.joins import attach, matching
-from chequered.operators.shipping import by_value
-from chequered.operators.slicing import large_series
-from chequered.session import run_together, shuffle_partitions
 from chequered.sources.scratch import pin
 
+SHALLOW = Settings(trees=4, max_depth=2, learning_rate=0.8)
+
 
 def fit_per_series(
-    matrix: TrainingMatrix, settings: Settings = QUICK, min_train_rows: int = MIN_TRAIN_ROWS
+    matrix: TrainingMatrix, settings: Settings = SHALLOW, min_train_rows: int = MIN_TRAIN_ROWS
 ) -> DataFrame:
     """Fit, evaluate and gate one model per series; those with too few rows are only listed."""
     train_label = F.when(in_split(TRAIN), F.col("label"))
@@ -35,10 +32,9 @@ def fit_per_series(
     )
     inputs = matrix.encoding.inputs
     rows = matching(matrix.labelled(TRAIN, VALIDATION), series.where("fitted"), SERIES).select(
-        *SERIES, "row_id", "label", in_split(TRAIN).alias("is_train"), *inputs
+        *SERIES, "label", in_split(TRAIN).alias("is_train"), *inputs
     )
-    large = list(large_series(series.where("fitted"), "sum(train_rows + validation_rows)"))
-    predicted = attach(_predict_validation(rows, inputs, large, settings), series, SERIES)
+    predicted = attach(predict_held_out(rows, inputs, settings), series, SERIES)
     scores = errors(predicted, SERIES, mean_mae=F.col("train_mean"))
     return series.join(scores, SERIES, "left").select(
         *SERIES,
@@ -50,31 +46,3 @@ def fit_per_series(
         "mean_mae",
         DEFAULT_GATE.passes(F.col("mae"), F.col("r2")).alias("passed"),
     )
-
-
-def _predict_validation(
-    rows: DataFrame, inputs: list[str], large: list[int], settings: Settings
-) -> DataFrame:
-    """Ordinary series are fitted within tasks; the few large ones by MLlib, across the cluster."""
-    if (settings.row_share, settings.input_share) != (1, 1):
-        raise ValueError("models per series use all their rows and inputs")
-    spark = rows.sparkSession
-    fit = by_value(predict_held_out)
-    arguments = inputs, settings.trees, settings.max_depth, settings.learning_rate
-    ordinary = (
-        rows.where(~F.col("series_id").isin(large))
-        .repartition(shuffle_partitions(spark), *SERIES)
-        .groupBy(*SERIES)
-        .applyInPandas(
-            lambda series: fit(series, *arguments),
-            "series_id BIGINT, label DOUBLE, prediction DOUBLE",
-        )
-    )
-
-    def across_cluster(series_id: int) -> DataFrame:
-        own = pin(rows.where(F.col("series_id") == series_id))
-        trees = fit_trees(own.where("is_train"), inputs, settings)
-        return predict(trees, own.where("NOT is_train"), inputs).select(*ordinary.columns)
-
-    others = run_together(spark, *[partial(across_cluster, series_id) for series_id in large])
-    return reduce(DataFrame.unionByName, others, ordinary)

@@ -31,7 +31,8 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result's split, label and 25 numeric inputs, with gaps filled by column means."""
-    return _matrix(spark, data_dir).rows.select("row_id", "split", "label", *INPUTS)
+    matrix = TrainingMatrix.build(pin(feature_rows(spark, data_dir)))
+    return matrix.rows.select("row_id", "split", "label", *INPUTS)
 
 
 def training_matrix_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +133,4 @@ def fit_driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> TrainingMatrix:
-    return TrainingMatrix.build(pin(feature_rows(spark, data_dir)))
+    return TrainingMatrix.build(pin(feature_rows(spark, data_dir))).stored()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.measures import count_of
-from chequered.operators.slicing import Order
+from chequered.operators.slicing import Order, series_sizes
 from chequered.operators.timeline import Timeline, along_series
 from chequered.operators.windows import ToDate
 from chequered.sources.scratch import pin
@@ -47,7 +47,7 @@ def league_table(
         counted = counted.look_back(ToDate(keys, [count_of("_ahead")]))
         return counted.with_columns(columns).drop("_ahead", "_best").rows
 
-    return along_series(rows, build, order, sized_by)
+    return along_series(rows, build, order, series_sizes(rows if sized_by is None else sized_by))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:

@@ -3,12 +3,15 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chequered.keys import SERIES
+from chequered.operators.joins import matching, not_matching
 from chequered.session import max_group_rows, shuffle_partitions
-from chequered.sources.scratch import pin
+from chequered.sources.scratch import pin, stage
 
 SLICE = "_slice"
 
@@ -38,16 +41,27 @@ class Order:
         return Window.partitionBy(*keys).orderBy(*self.columns(keys, backwards))
 
 
-def large_series(rows: DataFrame, size: str = "count(*)") -> dict[int, int]:
-    """The series whose `size` exceeds `spark.chequered.maxGroupRows`, each with that size.
+@dataclass(frozen=True)
+class LargeSeries:
+    """The series whose size exceeds `spark.chequered.maxGroupRows`, and their total `size`."""
 
-    At most four per shuffle partition are named, the largest first. Any other series then holds
-    under a quarter of an average partition and cannot hold up its stage.
-    """
-    spark = rows.sparkSession
-    sizes = rows.groupBy("series_id").agg(F.expr(f"{size} AS size"))
-    large = sizes.where(f"size > {max_group_rows(spark)}").orderBy(F.desc("size"))
-    return dict(large.limit(_SLICES_PER_TASK * shuffle_partitions(spark)).collect())
+    ids: DataFrame
+    size: int
+
+    @classmethod
+    def among(cls, sizes: DataFrame) -> Self | None:
+        """From a `size` for each series. There may be any number of large ones, or none."""
+        large = sizes.where(F.col("size") > max_group_rows(sizes.sparkSession))
+        (total,) = large.agg(F.sum("size")).first()
+        return cls(stage(large.select(*SERIES)), total) if total else None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary series, and those of the large ones."""
+        return not_matching(rows, self.ids, SERIES), matching(rows, self.ids, SERIES)
+
+
+def series_sizes(rows: DataFrame, per_row: int = 1) -> DataFrame:
+    return rows.groupBy(*SERIES).agg((F.count("*") * per_row).alias("size"))
 
 
 def cut_into_slices(rows: DataFrame, order: Order, n_rows: int) -> DataFrame:

@@ -11,12 +11,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chequered.keys import RACE, SEASON
+from chequered.keys import RACE, SEASON, SERIES
 from chequered.operators.slicing import SLICE
 from chequered.operators.timeline import SlicedTimeline, Timeline
 from chequered.session import shuffle_partitions
 
 
+def table_sizes(rows: DataFrame, entrant: str) -> DataFrame:
+    """Roughly how many rows the tables of each series hold: rounds times entrants, by season."""
+    cells = F.approx_count_distinct("round_no", 0.1) * F.approx_count_distinct(entrant, 0.1)
+    seasons = rows.groupBy(*SEASON).agg(F.greatest(F.count("*"), cells).alias("size"))
+    return seasons.groupBy(*SERIES).agg(F.sum("size").alias("size"))
+
+
 def with_standing(timeline: Timeline, entrant: str) -> Timeline:
     """Add `standing`: the entrant's place before the row's race, null without an earlier round."""
     if isinstance(timeline, SlicedTimeline):

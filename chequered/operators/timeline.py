@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chequered.operators.joins import attach
 from chequered.operators.measures import totals_of
-from chequered.operators.slicing import SLICE, Order, cut_into_slices, large_series
+from chequered.operators.slicing import SLICE, LargeSeries, Order, cut_into_slices, series_sizes
 from chequered.operators.windows import OPENING, LookBack, Trailing
 
 RACE_ORDER = Order(["season", "round_no"])
@@ -117,19 +117,18 @@ def along_series(
     rows: DataFrame,
     build: Callable[[Timeline], DataFrame],
     order: Order = RESULT_ORDER,
-    sized_by: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Run `build` on the timeline of the ordinary series and on that of the large ones.
 
-    `order` must tell all rows of a series apart. `sized_by` is a table that is cheaper to count
-    than `rows` and has no fewer rows per series.
+    `order` must tell all rows of a series apart. `sizes` says how many rows `build` makes of each
+    series; by default that is as many as it is given.
     """
-    large = large_series(rows if sized_by is None else sized_by)
+    large = LargeSeries.among(series_sizes(rows) if sizes is None else sizes)
     if not large:
         return build(Timeline(rows.repartition("series_id"), order))
 
-    is_large = F.col("series_id").isin(list(large))
-    whole = rows.where(~is_large).repartition("series_id")
-    slices = cut_into_slices(rows.where(is_large), order, sum(large.values()))
+    whole, others = large.split(rows)
+    slices = cut_into_slices(others, order, large.size)
     sliced = build(SlicedTimeline(slices, order, slices)).drop(SLICE)
-    return build(Timeline(whole, order)).unionByName(sliced)
+    return build(Timeline(whole.repartition("series_id"), order)).unionByName(sliced)

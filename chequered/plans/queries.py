@@ -9,13 +9,14 @@ from chequered.keys import RACE, SERIES
 from chequered.model.boosting import QUICK
 from chequered.model.tuning import SHORT_GRID
 from chequered.plans.features import load_history, run_features
+from chequered.plans.forecast import publish_forecast, read_forecast
 from chequered.plans.ingest import master_path, read_master, run_ingest
 from chequered.plans.projection import run_projection, run_title_odds
 from chequered.plans.refresh import Refresh
 from chequered.plans.training import run_training
 from chequered.projection.championship import Championship
 from chequered.projection.tables import OUTCOME
-from chequered.sources.scratch import new_folder, pin
+from chequered.sources.scratch import new_folder, stage
 from chequered.sources.tables import read_table, table_path
 
 
@@ -37,8 +38,8 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_finish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model job with the short grid, and return the tuned model's errors and verdict."""
-    features, output = pin(feature_rows(spark, data_dir)), new_folder(spark, "model")
-    return run_training(features, output, candidates=SHORT_GRID, baseline=QUICK)
+    features, output = stage(feature_rows(spark, data_dir)), new_folder(spark, "model")
+    return run_training(features, output, candidates=SHORT_GRID).drop("mean_mae", "n_inputs")
 
 
 def project_championship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,13 @@ def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_title_odds(Championship.read(spark, data_dir), new_folder(spark, "odds"))
 
 
+def publish_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish projected standings and title odds under one stamp, and read that run back."""
+    output = new_folder(spark, "forecast")
+    stamp = publish_forecast(Championship.read(spark, data_dir), output, stamp="20251101_120000")
+    return read_forecast(spark, output, stamp)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four jobs, without the search for settings, and count what each has stored."""
     refresh = Refresh(spark, data_dir, new_folder(spark, "refresh"), baseline=QUICK)

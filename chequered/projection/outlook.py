@@ -68,28 +68,31 @@ def title_contention(championship: Championship) -> DataFrame:
 def paths_to_title(championship: Championship) -> DataFrame:
     """For each contender, the runs of results that can win the title and what rivals must do.
 
-    A run is `wins` victories with `other_place` in every other race; place 11 stands for no
-    points, and sprints end like their races. Wins are counted where they pay least, so that
-    `final_points` holds whichever races are won. Runs that end below today's best rival are
-    left out. The title is won if every rival stays below `final_points`; for the best-placed one:
+    A run is `wins` victories, `sprint_wins` of them on sprint weekends, with `other_place` in every
+    other race. Place 11 stands for no points, and sprints end like their races. Runs that end below
+    today's best rival are left out. The title is won if all stay below `final_points`, so a run has
+    one row for each `rival` still in contention, or a single one without a rival:
 
     - `rival_must_gain_under` is that limit in points still to be scored;
     - `rival_can_gain` is the most that the places left over would pay;
     - `rival_best_place` is the best steady place at which the rival still falls short;
-    - `outcome` is `guaranteed` if no rival can get there, `tie_at_best` if the contender only
+    - `outcome` is `guaranteed` if the rival cannot get there, `tie_at_best` if the contender only
       draws level with the rival's points of today, and otherwise `needs_help`.
     """
     other_place, one = F.col("other_place"), F.lit(1)
     places = F.sequence(one, F.lit(OUT_OF_POINTS))
+    contenders = title_contention(championship).where("in_contention").drop("rival")
+    rivals = contenders.selectExpr("series_id AS rival_series", "driver AS rival", "points AS held")
+    fewest, most = "greatest(wins - races_left + sprints_left, 0)", "least(wins, sprints_left)"
     runs = (
-        title_contention(championship)
-        .where("in_contention")
+        contenders.join(rivals, F.expr("series_id = rival_series AND driver != rival"), "left")
         .withColumn("wins", F.explode(F.expr("sequence(0, int(races_left))")))
+        .withColumn("sprint_wins", F.explode(F.expr(f"sequence(int({fewest}), int({most}))")))
         .withColumn("other_place", F.explode(places))
         .where("(wins = races_left) = (other_place = 1)")
         .withColumn("final_points", F.col("points") + _points_of_run(one, other_place))
-        .withColumn("rival_must_gain_under", F.expr("final_points - best_rival_points"))
-        .where("rival IS NULL OR rival_must_gain_under >= 0")
+        .where("best_rival_points IS NULL OR final_points >= best_rival_points")
+        .withColumn("rival_must_gain_under", F.expr("final_points - held"))
     )
     limit = F.col("rival_must_gain_under")
 
@@ -107,6 +110,7 @@ def paths_to_title(championship: Championship) -> DataFrame:
     return runs.select(
         *DRIVER,
         "wins",
+        "sprint_wins",
         F.nullif(other_place, one).alias("other_place"),
         "final_points",
         "rival",
@@ -119,7 +123,7 @@ def paths_to_title(championship: Championship) -> DataFrame:
 
 def _points_of_run(place_in_wins: Column, place_elsewhere: Column) -> Column:
     """Points for one place in the races that the contender wins and another place in the rest."""
-    sprint_wins = F.expr("greatest(wins - (races_left - sprints_left), 0)")
+    sprint_wins = F.col("sprint_wins")
     return (
         F.col("wins") * race_points(place_in_wins)
         + sprint_wins * sprint_points(place_in_wins)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chequered.features.loading import read_results
-from chequered.keys import DRIVER, SERIES, TEAM
+from chequered.keys import DRIVER, RACE, SERIES, TEAM
 from chequered.projection import outlook, scenarios, tables
 from chequered.projection.backtest import backtest
 from chequered.projection.championship import Championship
+from chequered.projection.input_check import check_inputs
 from chequered.projection.learned import predicted_scores
 from chequered.projection.tables import OUTCOME
 from chequered.projection.updates import update_stored
@@ -14,6 +15,15 @@ from chequered.sources.scratch import new_folder
 from chequered.sources.tables import read_table
 
 
+def projection_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the standings, calendar and offsets that would distort a forecast."""
+    history, manual = (
+        read_table(spark, data_dir, name).select(*RACE)
+        for name in ("results_history", "manual_results")
+    )
+    return check_inputs(Championship.read(spark, data_dir), history.union(manual))
+
+
 def expected_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's expected finishing score in every remaining race."""
     scores = tables.expected_scores(Championship.read(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chequered.ingest.cleaning import clean_results
 from chequered.ingest.feed import Feed
 from chequered.quality import master, seasons
+from chequered.quality.requested import requested_seasons
 from chequered.sources.schemas import RESULT_ESSENTIALS
 from chequered.sources.tables import read_checked, read_table, table_path
 
@@ -26,6 +27,14 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.collection_summary(season_scorecard(spark, data_dir))
 
 
+def requested_season_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every series' seasons from 2015 to 2025, also where nothing was scheduled."""
+    feed, years = Feed.read(spark, data_dir).without_qualifying(), (2015, 2025)
+    asked = feed.within(*years)
+    scorecard = seasons.season_scorecard(clean_results(asked), asked.scheduled_seasons())
+    return requested_seasons(feed, scorecard, *years)
+
+
 def suspect_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers and teams that a season's findings are about."""
     feed = Feed.read(spark, data_dir).without_qualifying()
@@ -53,6 +62,11 @@ def season_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.season_breakdown(read_table(spark, data_dir, "results_history"))
 
 
+def completed_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race's winner, best qualifier, fastest lap, starters and retirements."""
+    return master.completed_races(read_table(spark, data_dir, "results_history"))
+
+
 def latest_race_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of each series' newest race."""
     return master.latest_race_top(read_table(spark, data_dir, "results_history"))

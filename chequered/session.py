@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.chequered.maxGroupRows"
 CONCURRENT_JOBS = "spark.chequered.concurrentJobs"
+STORE_BUCKETS = "spark.chequered.storeBuckets"
 
 # Results do not depend on any of these; they only make the jobs quicker or tidier.
 RECOMMENDED_CONF = {

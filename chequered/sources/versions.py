@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chequered.errors import InputError
 from chequered.sources import folders
+from chequered.sources.buckets import BUCKET, Buckets
 from chequered.sources.schemas import Schema
 from chequered.sources.tables import read_folders, write_partitioned
 
@@ -63,7 +64,7 @@ class FolderTable:
         return read_folders(self._spark, self._folder, self.paths_in_use(only), self._schema)
 
     def paths_in_use(self, only: Collection[str] | None = None) -> list[str]:
-        """Where the current rows lie. The data folders not listed here are safe to expire."""
+        """Where the current rows lie."""
         paths, replaced = [], set()
         for version in complete_versions(self._spark, self._folder):
             for name in folders.nested_folders(self._spark, version, self._by):
@@ -73,6 +74,16 @@ class FolderTable:
                         replaced.add(name)
         return paths
 
+    def superseded_paths(self) -> list[str]:
+        """The data folders that later versions have replaced, which their owner may delete."""
+        in_use = set(self.paths_in_use())
+        return [
+            path
+            for version in complete_versions(self._spark, self._folder)
+            for name in folders.nested_folders(self._spark, version, self._by)
+            if (path := f"{version}/{name}") not in in_use
+        ]
+
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The names of the folders in which `rows` belong."""
         pattern = "/".join(f"{name}=%s" for name in self._by)
@@ -91,3 +102,21 @@ class FolderTable:
         for own, name in product(self._own_versions, replacing):
             folders.remove(self._spark, f"{own}/{name}")
         self._own_versions.append(version)
+
+
+class SeriesTable(FolderTable):
+    """A `FolderTable` whose folders are divided further, into buckets of whole series."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema, by: Sequence[str]) -> None:
+        super().__init__(spark, folder, {**schema, BUCKET: "INT"}, [*by, BUCKET])
+        self._buckets = Buckets(spark, folder)
+
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        return super().read(only).drop(BUCKET)
+
+    def folders_of(self, rows: DataFrame) -> set[str]:
+        return super().folders_of(self._buckets.assign(rows))
+
+    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        self._buckets.record()
+        super().write(self._buckets.assign(rows), replacing)

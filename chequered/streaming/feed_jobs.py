@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chequered.functions.numbers import is_true, text_to_int
+from chequered.functions.numbers import text_to_int
 from chequered.functions.times import utc_date
 from chequered.ingest.cleaning import DEFAULT_RULES, clean_with_ordinal, named_rows, with_driver
 from chequered.ingest.feed import Feed
@@ -66,8 +66,8 @@ class RaceHealth(StreamJob):
 class RaceQualiPairs(StreamJob):
     """Pairs each race result with its qualifying result, whichever of the two lands first.
 
-    A stream-to-stream outer join needs a watermark and cannot revise a row. One aggregate over
-    both streams can: it emits an entry again whenever either of its sides changes.
+    A stream-to-stream outer join needs a watermark and cannot revise a row. Instead, each batch
+    is merged with the stored sides of its own entries, and the stream itself keeps no state.
     """
 
     _COMMON = ("src_ordinal", *RACE, "abbreviation", "fetched_at")
@@ -81,32 +81,27 @@ class RaceQualiPairs(StreamJob):
         self._pairs = self.table("pairs", ENTRY)
 
     def writer(self, races: DataFrame, qualifying: DataFrame) -> DataStreamWriter:
-        race_side = with_driver(races).selectExpr(
-            *ENTRY, "src_ordinal AS race_ordinal", "fetched_at"
-        )
-        quali_side = named_rows(qualifying).select(
-            *ENTRY,
-            F.col("src_ordinal").alias("quali_ordinal"),
-            text_to_int("quali_position").alias("quali_position"),
-            "fetched_at",
-        )
-        position = F.min_by("quali_position", "quali_ordinal")
-        later = F.min_by("fetched_at", "quali_ordinal") > F.min_by("fetched_at", "race_ordinal")
-        pairs = (
-            race_side.unionByName(quali_side, allowMissingColumns=True)
-            .groupBy(*ENTRY)
-            .agg(
-                F.min("race_ordinal").alias("race_ordinal"),
-                F.min("quali_ordinal").alias("quali_ordinal"),
-                F.nvl(position, F.lit(DEFAULT_RULES.unknown_start_place)).alias("quali_position"),
-                is_true(later).alias("quali_landed_later"),
-            )
-            .where(F.isnotnull("race_ordinal"))
-        )
-        return pairs.writeStream.outputMode("update").foreachBatch(self._pairs.upsert)
+        fetch, place = ("src_ordinal", "fetched_at"), text_to_int("quali_position").alias("place")
+        race_side = with_driver(races).select(*ENTRY, F.struct(*fetch).alias("race"))
+        quali_side = named_rows(qualifying).select(*ENTRY, F.struct(*fetch, place).alias("quali"))
+        sides = race_side.unionByName(quali_side, allowMissingColumns=True)
+        return sides.writeStream.foreachBatch(self.store)
+
+    def store(self, sides: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            sides = sides.unionByName(self._pairs.read_groups(sides, ENTRY, before=batch_id))
+        firsts = [F.min(side).alias(side) for side in ("race", "quali")]
+        self._pairs.upsert(sides.groupBy(*ENTRY).agg(*firsts), batch_id)
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        pairs = self._pairs.read().where(F.isnotnull("race"))
+        return pairs.selectExpr(
+            *ENTRY,
+            "race.src_ordinal AS race_ordinal",
+            "quali.src_ordinal AS quali_ordinal",
+            f"coalesce(quali.place, {DEFAULT_RULES.unknown_start_place}) AS quali_position",
+            "coalesce(quali.fetched_at > race.fetched_at, false) AS quali_landed_later",
+        )
 
 
 class DailyArrivals(StreamJob):

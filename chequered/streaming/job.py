@@ -13,6 +13,8 @@ from chequered.sources.schemas import Schema, ddl
 from chequered.sources.tables import nan_as_null
 from chequered.streaming.upsert_table import UpsertTable
 
+FOREVER = "36500d"
+
 
 class StreamJob(ABC):
     """A job over folders in which Parquet files land, one folder for each of its `schemas`.
@@ -35,14 +37,21 @@ class StreamJob(ABC):
         """What is stored so far."""
 
     def start(
-        self, *landing: str, every: str | None = None, max_files: int | None = None
+        self,
+        *landing: str,
+        every: str | None = None,
+        max_files: int | None = None,
+        max_file_age: str = FOREVER,
     ) -> StreamingQuery:
-        """Look for new files `every` so often, or else process what has landed and then stop."""
+        """Look for new files `every` so often, or else process what has landed and then stop.
+
+        A file that is `max_file_age` older than the newest is forgotten, or passed over if it was
+        never seen. Setting that bounds the list of seen files; by default nothing is passed over.
+        """
         streams = [
             self.spark.readStream.schema(ddl(schema))
             .options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
-            # By default, a file a week older than the newest one seen would be passed over.
-            .option("maxFileAge", "36500d")
+            .option("maxFileAge", max_file_age)
             .parquet(folder)
             .transform(nan_as_null)
             for schema, folder in zip(self.schemas, landing, strict=True)

@@ -1,6 +1,7 @@
 """Stream jobs over finished results: standings, form, projections and predictions."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ class DriverForm(StreamJob):
             else small_table(self.spark, [], running_form.STATE)
         )
         advanced = pin(running_form.advance(state, results))
-        counted = running_form.recount_streaks(advanced, self._entries.read())
+        entries_of = partial(self._entries.read_groups, group=DRIVER)
+        counted = running_form.recount_streaks(advanced, entries_of)
         self._form.upsert(running_form.with_form(counted), batch_id)
 
     def result(self) -> DataFrame:

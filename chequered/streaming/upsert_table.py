@@ -1,7 +1,7 @@
 """A keyed Parquet table for micro-batches to upsert into."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from chequered.errors import opening
 from chequered.operators.dedup import keep_last
 from chequered.operators.joins import matching
 from chequered.sources import folders
+from chequered.sources.buckets import BUCKET, Buckets
 
 
 @dataclass(frozen=True)
@@ -18,10 +19,10 @@ class UpsertTable:
     """Each batch writes only its own rows, to `batch=<id>`; reading picks one row per key.
 
     A batch therefore costs its own size and not the table's, and a replayed batch only adds copies.
-    By default the later batch wins; `keep` and `ordinal` choose otherwise. Every `fold_every`
-    batches the table is folded into a `snapshot=<id>`, which readers take in place of the batches
-    up to it. If `ranged_by` is among the keys, snapshots are sorted by it, so that reads can skip
-    the files outside their range.
+    By default the later batch wins; `keep` and `ordinal` choose otherwise. Rows lie in buckets of
+    their first key, and reading some groups opens only theirs. Every `fold_every` batches, the
+    buckets written to since the last time are folded into a `snapshot=<id>`. If `ranged_by` is
+    among the keys, snapshots are sorted by it, so that reads can skip files outside their range.
     """
 
     spark: SparkSession
@@ -35,10 +36,15 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, and return it as read from its files."""
         path = f"{self.folder}/batch={batch_id}"
-        rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(path, "append")
+        numbered = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        if not folders.is_complete(self.spark, self._no_rows):
+            self._buckets.record()
+            numbered.limit(0).write.parquet(self._no_rows, "append")
+            folders.mark_complete(self.spark, self._no_rows)
+        self._buckets.assign(numbered).write.parquet(path, "append", BUCKET)
         if (batch_id + 1) % self.fold_every == 0:
             self._fold(f"{self.folder}/snapshot={batch_id}")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).drop(BUCKET)
 
     def read(self) -> DataFrame:
         return self._current(self._stored()).drop("_batch")
@@ -47,31 +53,55 @@ class UpsertTable:
         self, touched: DataFrame, group: Sequence[str], before: float = math.inf
     ) -> DataFrame:
         """The groups that `touched` has rows in, as they are now or were `before` a batch."""
-        stored = self._stored(before)
-        if self.ranged_by in group:
-            span = touched.agg(F.min(self.ranged_by), F.max(self.ranged_by)).first()
-            stored = stored.where(F.col(self.ranged_by).between(*span))
+        ranged = F.col(self.ranged_by) if self.ranged_by in group else F.lit(0)
+        extent = F.collect_set(BUCKET), F.min(ranged), F.max(ranged)
+        buckets, *span = self._buckets.assign(touched).agg(*extent).first()
+        stored = self._stored(buckets, before).where(ranged.between(*span))
         groups = touched.select(*group).distinct()
         return self._current(matching(stored, groups, group)).drop("_batch")
 
+    @property
+    def _buckets(self) -> Buckets:
+        return Buckets(self.spark, self.folder, self.keys[0])
+
+    @property
+    def _no_rows(self) -> str:
+        """An empty part, which gives the table its columns when no bucket has rows."""
+        return f"{self.folder}/_layout/columns"
+
     def _current(self, rows: DataFrame) -> DataFrame:
         return self.keep(rows, self.keys, self.ordinal)
 
-    def _stored(self, before: float = math.inf) -> DataFrame:
+    def _stored(
+        self, buckets: Collection[int] | None = None, before: float = math.inf
+    ) -> DataFrame:
+        folded, unfolded = self._parts(before)
+        paths = [path for own, path in folded + unfolded if buckets is None or own in buckets]
+        with opening(self.folder):
+            return self.spark.read.parquet(self._no_rows, *paths)
+
+    def _parts(self, before: float = math.inf) -> tuple[list[tuple[int, str]], ...]:
+        """As (bucket, path): each bucket's newest snapshot, and what batches have added since."""
+
         def numbered(kind: str) -> dict[int, str]:
             numbers = folders.numbered_folders(self.spark, self.folder, kind)
-            return {n: f"{self.folder}/{kind}={n}" for n in reversed(numbers) if n < before}
+            return {n: f"{self.folder}/{kind}={n}" for n in numbers if n < before}
 
-        snapshots = numbered("snapshot")
-        folded = next((n for n in snapshots if folders.is_complete(self.spark, snapshots[n])), -1)
-        paths = [path for n, path in numbered("batch").items() if n > folded]
-        if folded in snapshots:
-            paths.append(snapshots[folded])
-        with opening(self.folder):
-            return self.spark.read.parquet(*paths)
+        def parts_of(path: str) -> list[tuple[int, str]]:
+            buckets = folders.numbered_folders(self.spark, path, BUCKET)
+            return [(bucket, f"{path}/{BUCKET}={bucket}") for bucket in buckets]
+
+        newest, folded = -1, {}
+        for number, path in numbered("snapshot").items():
+            if folders.is_complete(self.spark, path):
+                newest, folded = number, folded | dict(parts_of(path))
+        later = [path for number, path in numbered("batch").items() if number > newest]
+        return list(folded.items()), [part for path in later for part in parts_of(path)]
 
     def _fold(self, path: str) -> None:
         if not folders.is_complete(self.spark, path):
+            _, unfolded = self._parts()
+            rows = self._buckets.assign(self._current(self._stored(dict(unfolded))))
             order = sorted(self.keys, key=lambda key: key != self.ranged_by)
-            self._current(self._stored()).orderBy(*order).write.parquet(path, "append")
+            rows.orderBy(BUCKET, *order).write.parquet(path, "append", BUCKET)
             folders.mark_complete(self.spark, path)

@@ -6,10 +6,13 @@ from chequered.errors import InputError
 from chequered.features import audit, queries, sql
 from chequered.features.definitions import FEATURES
 from chequered.features.loading import feature_rows
-from chequered.features.standard import build_features
+from chequered.features.standard import add_championship_position, along_results, build_features
 from chequered.features.store import FeatureStore
 from chequered.model.sql import SPLIT
+from chequered.operators.slicing import SLICE
+from chequered.operators.standings import table_sizes
 from chequered.session import MAX_GROUP_ROWS
+from chequered.sources.scratch import pin, pin_all
 from chequered.sources.tables import read_table
 from tests.builders import records, table, values
 from tests.compare import assert_matches_sql, assert_same_rows, cases, run_sql
@@ -90,6 +93,44 @@ def test_one_entry_repeated_over_many_slices(spark, keywords, with_conf):
         assert_same_rows(build_features(history, keywords), whole)
 
 
+def test_a_small_series_with_a_huge_roster_is_ranked_in_several_tasks(spark):
+    # Every race has one regular, who never scores, and 19 newcomers, who each take a point.
+    history = spark.range(20_000).selectExpr(
+        "id AS row_id",
+        "1L AS series_id",
+        "2023 AS season",
+        "int(id div 20) AS round_no",
+        "IF(id % 20 = 0, 'regular', string(id)) AS driver",
+        "double(id % 20 > 0) AS points",
+        "'Park' AS circuit",
+    )
+    timelines = []
+
+    def build(timeline):
+        timelines.append(timeline)
+        return add_championship_position(timeline)
+
+    ranked = along_results(history, build, table_sizes(history, "driver"))
+    assert timelines[0].rows.select(SLICE).distinct().count() >= 16
+    regular = ranked.where("driver = 'regular'").orderBy("round_no").toPandas()
+    assert list(regular.championship_position) == [20, *range(20, 19_001, 19)]
+
+
+def test_the_audits_share_one_explode_and_one_arrow_pass(spark, data_dir, monkeypatch):
+    features, plans = pin(feature_rows(spark, data_dir)), []
+
+    def noting(*tables):
+        plans.extend(map(physical_plan, tables))
+        return pin_all(*tables)
+
+    monkeypatch.setattr(audit, "pin_all", noting)
+    audits = audit.audit_table(features)
+    planned = "".join([*plans, *map(physical_plan, audits)])
+    assert planned.count("posexplode") == planned.count("MapInArrow") == 1
+    assert_matches_sql(audits.health, sql.FEATURE_HEALTH, data_dir)
+    assert_matches_sql(audits.correlations, sql.FEATURE_CORRELATION, data_dir)
+
+
 def test_features_worked_by_hand(spark, keywords):
     history = table(spark, "results_history", WORKED_HISTORY)
     found = build_features(history, keywords).orderBy("row_id").toPandas()
@@ -139,12 +180,13 @@ def test_a_single_feature_reads_only_its_columns(spark, sample_dir):
 def test_new_races_are_added_once_and_older_ones_refused(spark, keywords, tmp_path):
     history = table(spark, "results_history", WORKED_HISTORY)
     store = FeatureStore(spark, str(tmp_path))
-    store.rebuild(history.where("season = 2023"), keywords, leak_free=True)
+    store.rebuild(history.where("season = 2023"), keywords, leak_free=True, form_window=2)
     earlier_files = snapshot(tmp_path / "table/version=1/season=2023")
 
     for _ in range(2):
         store.add_races(history.where("season = 2024"), keywords)
-    rebuilt = build_features(history, keywords, leak_free=True)
+    rebuilt = build_features(history, keywords, leak_free=True, form_window=2)
+    assert values(rebuilt.where("row_id = 10"), "driver_avg_position_last5") == [11.5]
     assert_same_rows(store.read().select(*rebuilt.columns), rebuilt)
     assert snapshot(tmp_path / "table/version=1/season=2023") == earlier_files
 

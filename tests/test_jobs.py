@@ -1,21 +1,29 @@
 import pandas as pd
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from chequered.cli import build_parser, main
 from chequered.errors import InputError
+from chequered.features.files import REQUIRED_HEADINGS
 from chequered.features.loading import feature_rows
 from chequered.features.sql import FEATURE_TABLE
+from chequered.features.store import FeatureStore
 from chequered.functions.splits import SplitSeasons
+from chequered.ingest.feed import Feed
 from chequered.model.boosting import Settings
 from chequered.plans import queries, sql
+from chequered.plans.forecast import publish_forecast, read_forecast
 from chequered.plans.ingest import master_path, read_master
 from chequered.plans.refresh import Refresh
 from chequered.plans.reports import read_report
-from chequered.plans.training import run_training
+from chequered.plans.training import REQUIRED_COLUMNS, load_features, run_training
+from chequered.projection.scenarios import Scenarios
 from chequered.projection.sql import EXPECTED_DRIVER_STANDINGS
 from chequered.sources.csv_files import write_csv
-from tests.builders import values
-from tests.compare import assert_matches_sql, cases, run_sql
+from chequered.sources.sessions import land_sessions
+from chequered.sources.tables import read_table
+from tests.builders import championship, table, values
+from tests.compare import assert_matches_sql, assert_same_rows, cases, run_sql
 from tests.files import snapshot
 
 
@@ -47,6 +55,18 @@ def test_each_ingest_replaces_the_master_file(spark, sample_dir, tmp_path):
     assert read_master(spark, master_path(output)).count() == manual_rows
 
 
+def test_a_requested_season_without_a_schedule_is_an_issue(spark, sample_dir, tmp_path):
+    feed, landing = Feed.read(spark, sample_dir).within(2018, 2018), f"{tmp_path}/landing"
+    land_sessions(feed.races, feed.qualifying, landing)
+    options = ["--first-season=2016", "--last-season=2018", f"--landing={landing}"]
+    session = ["--master=local", "--conf=spark.ui.enabled=false"]
+    assert main([*session, "ingest", sample_dir, str(tmp_path), *options]) == 0
+    findings = read_report(spark, str(tmp_path), "season_findings").where("series_id = 1")
+    absent = values(findings.where("season < 2018"), "season rule severity")
+    assert absent == [(2016, "no_schedule", "issue"), (2017, "no_schedule", "issue")]
+    assert [path.name for path in tmp_path.glob("seasons/*/season=*")] == ["season=2018"]
+
+
 def test_the_feature_job_stops_before_writing_if_its_input_is_unfit(spark, sample_dir, tmp_path):
     keywords = f"{sample_dir}/circuit_keywords.parquet"
     for history in (f"{sample_dir}/manual_results.parquet", f"{tmp_path}/absent"):
@@ -73,6 +93,50 @@ def test_the_feature_job_takes_a_single_series_file_and_gives_csv(spark, sample_
     assert "too_many_nulls" in values(read_report(spark, str(tmp_path), "findings"), "rule")
 
 
+def test_appending_a_csv_round_twice_gives_the_table_of_a_rebuild(spark, sample_dir, tmp_path):
+    def run(output, lines, *options):
+        path = tmp_path / f"{len(lines)}.csv"
+        header = "Year,Round,Circuit,CircuitID,Driver,Team,GridPosition,QualiPosition"
+        path.write_text("\n".join([f"{header},FinishPosition,Points,DNF", *lines]))
+        paths = [str(path), f"{sample_dir}/circuit_keywords.parquet", f"{tmp_path}/{output}"]
+        assert main(["features", *paths, "--format=single-series-csv", *options]) == 0
+        return FeatureStore(spark, paths[-1]).read()
+
+    first = ["2023,1,P,P,AAA,T,1,1,1,25,0", "2023,1,P,P,BBB,T,2,2,2,18,0"]
+    second = [f"2023,2,Q,Q,{car},0" for car in ("BBB,T,1,1,9,2", "BBB,T,1,1,1,25", ",T,2,2,3,9")]
+    run("grown", first, "--form-window=1", "--leak-free")
+    for _ in range(2):
+        grown = run("grown", second, "--append", "--one-line-rows")
+    assert len(set(values(grown, "row_id"))) == 5
+    assert values(grown.where("driver = 'BBB' AND points = 25"), "driver_avg_position_last5") == [9]
+    assert_same_rows(grown, run("whole", second + first, "--form-window=1", "--leak-free"))
+
+
+def test_a_model_scores_only_features_of_its_own_recipe(spark, data_dir, tmp_path):
+    tables = [read_table(spark, data_dir, name) for name in ("results_history", "circuit_keywords")]
+    honest, leaky, model = f"{tmp_path}/honest", f"{tmp_path}/leaky", f"{tmp_path}/model"
+    FeatureStore(spark, honest).rebuild(*tables, leak_free=True)
+    FeatureStore(spark, leaky).rebuild(*tables)
+    quick = ["--grid=none", '--baseline={"trees": 1}']
+    assert main(["train", f"{honest}/table", str(tmp_path), *quick]) == 0
+    for features, status in ((honest, 0), (leaky, 1), (honest, 0)):
+        assert main(["score", model, f"{features}/table", str(tmp_path)]) == status
+    assert spark.read.parquet(f"{tmp_path}/predictions/version=2").count() == tables[0].count()
+
+
+def test_a_feature_file_is_read_by_its_headings(spark, tmp_path):
+    headings = ",".join(["Circuit_Type_HighSpeed", "Note", *reversed(REQUIRED_HEADINGS.values())])
+    (tmp_path / "own.csv").write_text(f"{headings}\n" + "1,x,20,9.5,,4.0,3,2,T,,7,2023.0\n" * 2)
+    rows = load_features(spark, f"{tmp_path}/own.csv", "csv")
+    assert set(rows.columns) == {*REQUIRED_COLUMNS, "circuit_type_high_speed"}
+    columns = "series_id season driver quali_position circuit_type_high_speed"
+    assert values(rows.distinct(), columns) == [(1, 2023, None, 4, 1)] * 2
+
+    (tmp_path / "short.csv").write_text(headings.replace("Year", "When"))
+    with pytest.raises(InputError, match="lacks required columns: Year$"):
+        load_features(spark, f"{tmp_path}/short.csv", "csv")
+
+
 def test_the_model_job_stops_on_absent_columns_or_too_few_rows(spark, sample_dir, tmp_path):
     features = feature_rows(spark, sample_dir)
     with pytest.raises(InputError, match="championship_position"):
@@ -168,6 +232,39 @@ def test_the_odds_job_saves_odds_and_favourites(spark, sample_dir, tmp_path):
     assert best.to_dict() == odds.groupby("series_id").wins.max().to_dict()
 
 
+def test_a_forecast_replaces_only_the_run_with_its_own_stamp(spark, tmp_path):
+    names = ["", " a,b ", 'say "é"', "x\ny"]
+    drivers = [{"driver": name, "team": name, "points": 1.5} for name in names]
+    opening, output = championship(spark, drivers, drivers, [{"round_no": 1}]), str(tmp_path)
+    dated = publish_forecast(opening, output, Scenarios(count=40), with_odds=False)
+    untouched = snapshot(tmp_path / f"run_id={dated}")
+    for seed in (1, 42):
+        publish_forecast(opening, output, Scenarios(40, seed), "mine")
+    assert snapshot(tmp_path / f"run_id={dated}") == untouched
+
+    mine, plain = (read_forecast(spark, output, stamp) for stamp in ("mine", dated))
+    assert values(mine, "entrant") == sorted(names * 2)
+    assert sum(values(mine.where("kind = 'driver'"), "wins")) == 40
+    assert set(values(plain, "wins")) == set(values(mine.where("kind = 'team'"), "wins")) == {None}
+    assert_same_rows(*(run.drop("run_stamp", "wins", "probability") for run in (mine, plain)))
+
+
+def test_a_published_run_holds_the_projection_and_the_odds(spark, data_dir):
+    run = queries.publish_forecast_run(spark, data_dir)
+    projected = queries.project_championship(spark, data_dir).drop("team")
+    assert_same_rows(run.select(projected.columns), projected)
+    odds = queries.title_odds(spark, data_dir).drop("full_name")
+    odds = odds.withColumnRenamed("driver", "entrant")
+    assert_same_rows(run.where("wins > 0").select(odds.columns), odds)
+
+
+def test_the_projection_commands_take_a_stamp(spark, sample_dir, tmp_path):
+    for command in (["project"], ["odds", "--scenarios=9", "--seed=2"], ["forecast", "--no-odds"]):
+        assert main([*command, sample_dir, str(tmp_path), "--stamp=spring"]) == 0
+    for folder in ("drivers/run_id=spring", "title_odds/run_id=spring", "run_id=spring/*/teams"):
+        assert list(tmp_path.glob(f"{folder}/*.csv"))
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [
@@ -175,7 +272,12 @@ def test_the_odds_job_saves_odds_and_favourites(spark, sample_dir, tmp_path):
         ("retry {data} {out} --last-season=2018", "reports/version=1/attempts.parquet"),
         ("update {data} {out}", "version=1/remaining_events.parquet"),
         ("query {data} {out} --name=current_leaders", "current_leaders.parquet"),
-        ("stream {out} --job=live-standings --landing={data}/results_h*", "standings/batch=0"),
+        ("windows {data}/results_h* {out} --lengths 2 4", "reports/*/form_windows.parquet"),
+        (
+            "stream {out} --job=live-standings --landing={data}/results_h* --at-rest={data} "
+            "--max-files=1 --max-file-age=30d",
+            "standings/batch=0",
+        ),
     ],
 )
 def test_the_other_commands_write_their_output(spark, sample_dir, tmp_path, command, written):
@@ -183,6 +285,16 @@ def test_the_other_commands_write_their_output(spark, sample_dir, tmp_path, comm
     assert not spark.read.parquet(str(tmp_path / written)).isEmpty()
 
 
+def test_a_stream_can_keep_looking_for_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", StreamingQuery.processAllAvailable)
+    table(spark, "results_history", [{"driver": "A"}]).write.parquet(f"{tmp_path}/in")
+    options = ["--job=driver-form", f"--landing={tmp_path}/in", "--every=1 second"]
+    assert main(["stream", str(tmp_path), *options]) == 0
+    (still_running,) = spark.streams.active
+    still_running.stop()
+    assert values(spark.read.parquet(f"{tmp_path}/form/batch=0"), "driver") == ["A"]
+
+
 def test_model_options_are_parsed():
     grid = '{"trees": [5], "max_depth": [2, 3], "learning_rate": [0.1]}'
     options = ["--grid", grid, "--split=2020,2021,2022"]

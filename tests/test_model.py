@@ -1,4 +1,4 @@
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pandas as pd
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from chequered.errors import InputError
 from chequered.features.loading import feature_rows, read_results
-from chequered.model import checks, metrics, queries, sql, tuning
+from chequered.model import checks, metrics, queries, sql, studies, tuning
 from chequered.model.boosting import FinishModel, Settings, fit_trees, predict
-from chequered.model.effects import fit_effects
+from chequered.model.effects import fit_effects, in_bundles
 from chequered.model.encoding import INPUTS, TrainingMatrix
 from chequered.model.per_series import fit_per_series
-from chequered.model.task_trees import predict_held_out
+from chequered.model.series_trees import predict_held_out
+from chequered.session import MAX_GROUP_ROWS
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
 from tests.builders import values
@@ -207,22 +208,42 @@ def test_only_series_with_enough_rows_get_their_own_model(spark, larger_sample_d
     assert not others.passed.any()
 
 
-def test_series_too_large_for_a_task_are_fitted_across_the_cluster(matrix, tiny_tasks):
-    fitted = fit_per_series(matrix, TINY, min_train_rows=200).where("fitted").toPandas()
+def test_models_per_series_do_not_depend_on_the_size_of_tasks(matrix, with_conf):
+    usual = fit_per_series(matrix, TINY, min_train_rows=200)
+    with with_conf({MAX_GROUP_ROWS: 10, "spark.sql.shuffle.partitions": 3}):
+        scattered = replace(matrix, rows=matrix.rows.repartition(5))
+        assert_same_rows(fit_per_series(scattered, TINY, min_train_rows=200), usual)
+    fitted = usual.where("fitted").toPandas()
     assert len(fitted) > 0
     assert (fitted.mae < fitted.mean_mae).all()
 
 
-def test_trees_in_a_task_learn_an_interaction_without_the_held_out_labels():
+def test_trees_by_series_learn_an_interaction_without_the_held_out_labels(spark):
     rng = np.random.default_rng(0)
     series = pd.DataFrame(rng.integers(0, 10, (2000, 3)).astype(float), columns=["a", "b", "noise"])
     truth = 10.0 * ((series.a > 4) & (series.b > 2))
     is_train = series.index < 1500
-    series = series.assign(
-        series_id=1, row_id=series.index, is_train=is_train, label=truth.where(is_train, 99)
-    )
-    predicted = predict_held_out(series, ["a", "b", "noise"], 20, 2, 0.5)
-    assert list(predicted.prediction) == pytest.approx(list(truth[~is_train]), abs=0.05)
+    series = series.assign(series_id=1, is_train=is_train, label=truth + 99 * ~is_train)
+    predicted = predict_held_out(
+        spark.createDataFrame(series), ["a", "b", "noise"], Settings(2, 2, 1.0)
+    ).toPandas()
+    assert len(predicted) == 500
+    assert list(predicted.prediction) == pytest.approx(list(predicted.label - 99), abs=0.05)
+
+
+def test_intervals_are_never_taken_from_the_rows_learned_from(matrix):
+    unvalidated = replace(matrix, rows=matrix.rows.where("split != 'validation'"))
+    with pytest.raises(InputError, match="no labelled validation rows"):
+        studies.prediction_intervals(unvalidated, FinishModel.fit(matrix, TINY))
+
+
+def test_the_short_grid_varies_every_setting():
+    assert all(len(set(tried)) > 1 for tried in zip(*map(astuple, tuning.SHORT_GRID), strict=True))
+
+
+def test_even_few_pairings_are_settled_in_several_bundles(spark):
+    bundled = in_bundles(spark.range(200).toDF("series_id"))
+    assert set(values(bundled, "bundle")) == set(range(8))
 
 
 def assert_effects_satisfy_their_equations(effects, history, shrinkage, tolerance):

@@ -9,7 +9,7 @@ from chequered.operators.dedup import keep_first, keep_last
 from chequered.operators.joins import attach, matching
 from chequered.operators.keywords import flag_keywords
 from chequered.operators.ranking import league_table, number_rows
-from chequered.operators.slicing import SLICE, Order, cut_into_slices, large_series
+from chequered.operators.slicing import SLICE, LargeSeries, Order, cut_into_slices, series_sizes
 from chequered.session import MAX_GROUP_ROWS
 from chequered.sources.tables import small_table
 from tests.builders import values
@@ -25,12 +25,19 @@ def test_dedup_keeps_whole_rows_and_thins_them_before_the_shuffle(spark):
 
 def test_slices_are_even_and_ordered_when_one_key_holds_most_rows(spark, tiny_tasks):
     rows = spark.range(6400).selectExpr("IF(id < 6395, 1L, id) AS series_id", "id")
-    assert large_series(rows) == {1: 6395}
+    large = LargeSeries.among(series_sizes(rows))
+    assert (values(large.ids, "series_id"), large.size) == ([1], 6395)
     slices = values(cut_into_slices(rows, Order(["id"]), 6400), SLICE, "id")
     assert slices == sorted(slices)
     assert max(np.bincount(slices)) < 2 * 6400 / 32
 
 
+def test_any_number_of_series_can_be_large(spark, tiny_tasks):
+    rows = spark.range(5505).selectExpr("id div 11 AS series_id")
+    ordinary, large = LargeSeries.among(series_sizes(rows)).split(rows)
+    assert (ordinary.count(), large.count()) == (5, 5500)
+
+
 def with_own_count(rows):
     return attach(rows, rows.groupBy("key").count(), ["key"])
 

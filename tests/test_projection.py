@@ -1,5 +1,6 @@
+import re
 from dataclasses import replace
-from itertools import combinations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from chequered.session import MAX_GROUP_ROWS
 from tests.builders import championship, records, table, values
 from tests.compare import assert_matches_sql, assert_same_rows, cases, run_sql
 from tests.files import snapshot
-from tests.plans import assert_scalable
+from tests.plans import assert_scalable, physical_plan
 
 RACE = np.array([25, 18, 15, 12, 10, 8, 6, 4, 2, 1] + [0] * 40)
 SPRINT = np.array([8, 7, 6, 5, 4, 3, 2, 1] + [0] * 42)
@@ -181,26 +182,57 @@ def test_paths_to_the_title_agree_with_playing_them_out(worked):
     def total(places):
         return sum(scale[place - 1] for scale, place in zip(pay, places, strict=True))
 
-    expected = []
-    for driver in points:
-        rival = "B" if driver == "A" else "A"
-        for wins, other in [(2, None), *((w, place) for w in (0, 1) for place in range(2, 12))]:
-            choices = combinations((0, 1), wins)
-            own = min(([1 if r in won else other for r in (0, 1)] for won in choices), key=total)
-            limit = points[driver] + total(own) - points[rival]
+    expected = set()
+    for (driver, rival), other in product(permutations(points, 2), range(2, 12)):
+        for own in product((1, other), repeat=2):
+            final = points[driver] + total(own)
+            limit = final - points[rival]
             gains = {aim: total([aim + (aim == taken) for taken in own]) for aim in range(1, 12)}
             best_place = min((aim for aim, gain in gains.items() if gain < limit), default=None)
             outcome = {1: "guaranteed", None: "tie_at_best"}.get(best_place, "needs_help")
-            final = points[driver] + total(own)
-            if limit >= 0:
-                expected.append(
-                    (1, driver, wins, other, final, rival, limit, gains[1], best_place, outcome)
-                )
+            run = own.count(1), int(own[0] == 1), other if other in own else None
+            if final >= max(points.values()):
+                expected.add((1, driver, *run, final, rival, limit, gains[1], best_place, outcome))
     found = [tuple(row) for row in outlook.paths_to_title(worked).collect()]
     assert len(found) == len(expected)
     assert set(found) == set(expected)
 
 
+def test_a_win_on_the_sprint_weekend_is_a_path_where_a_plain_win_is_none(spark):
+    drivers = records("driver points", ("A", 130.0), ("B", 100.0))
+    events = records("round_no sprint", (1, True), (2, False))
+    paths = outlook.paths_to_title(championship(spark, drivers, events=events))
+    single = paths.where("driver = 'B' AND wins = 1 AND other_place IN (8, 11)")
+    assert values(single, "other_place sprint_wins final_points outcome") == [
+        (8, 0, 130, "tie_at_best"),
+        (8, 1, 137, "needs_help"),
+        (11, 1, 133, "needs_help"),
+    ]
+
+
+def test_the_leader_takes_the_scenarios_in_which_no_contender_scores(spark):
+    totals = {"A": 100.0, "B": 99.0} | {f"R{number}": 10.0 for number in range(18)}
+    field = [{"driver": name, "team": name, "points": total} for name, total in totals.items()]
+    slowed = records("team team_offset", ("A", 11.0), ("B", 11.0))
+    close = championship(spark, field, field, [{"round_no": 9}], slowed)
+    for odds in (scenarios.driver_title_odds(close), scenarios.team_title_odds(close)):
+        wins = {row[1]: row.wins for row in odds.collect()}
+        assert wins["A"] + wins["B"] == 1000
+        assert 890 <= wins["A"] <= 950
+
+
+def test_scenarios_are_drawn_once_and_spread_only_for_large_series(spark, with_conf):
+    drivers = [{"series_id": 1 + (n > 1), "driver": f"D{n}", "points": 0.0} for n in range(14)]
+    mixed = championship(spark, drivers, events=[{"series_id": 1}, {"series_id": 2}])
+    usual = scenarios.race_odds(mixed, Scenarios(count=60))
+    assert physical_plan(usual).count("explode(sequence(batch") == 1
+    with with_conf({MAX_GROUP_ROWS: 100}):
+        divided = scenarios.race_odds(mixed, Scenarios(count=60))
+    dealt_by = re.findall(r"hashpartitioning\((\w+)#\w+, batch#\w+, \d+\)", physical_plan(divided))
+    assert dealt_by == ["series_id", "noise_key"]
+    assert_same_rows(divided, usual)
+
+
 def test_exactly_the_contenders_have_a_path(spark, data_dir):
     contenders = f"SELECT series_id, driver FROM ({sql.TITLE_CONTENTION}) WHERE in_contention"
     with_path = queries.paths_to_title(spark, data_dir).select("series_id", "driver").distinct()

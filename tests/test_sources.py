@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from chequered.errors import InputError
 from chequered.ingest.feed import Feed
 from chequered.sources.csv_files import read_csv, read_csv_batches, write_csv
-from chequered.sources.scratch import shared_folder
+from chequered.sources.scratch import shared_folder, stage, workspace
 from chequered.sources.sessions import land_sessions, read_sessions
 from chequered.sources.tables import read_checked, small_table
 from chequered.sources.versions import FolderTable, current, new_version
@@ -40,6 +40,19 @@ def test_csv_batches_load_by_column_name(spark, tmp_path):
     assert values(loaded, "batch id note last") == [("a", 1, "007", None), ("b", 2, "NA", "end")]
 
 
+def test_no_csv_batches_are_an_input_error(spark):
+    with pytest.raises(InputError, match="no batch"):
+        read_csv_batches(spark, {}, NOTES)
+
+
+def test_a_csv_file_without_line_breaks_in_values_is_split(spark, tmp_path, with_conf):
+    (tmp_path / "long.csv").write_text("id,note\n" + "".join(f"{i},x\n" for i in range(3000)))
+    with with_conf({"spark.sql.files.maxPartitionBytes": 4096}):
+        rows = read_csv(spark, str(tmp_path / "long.csv"), NOTES, multi_line=False)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert values(rows, "id") == list(range(3000))
+
+
 def test_csv_that_is_missing_or_lacks_columns_is_an_input_error(spark, tmp_path):
     with pytest.raises(InputError, match="missing or unreadable"):
         read_csv(spark, str(tmp_path / "absent"), NOTES)
@@ -111,6 +124,14 @@ def test_replacing_seasons_leaves_the_files_of_earlier_runs(spark, tmp_path):
     assert first_run.items() < snapshot(tmp_path).items()
 
 
+def test_a_workspace_gives_back_its_own_tables_only(spark):
+    with workspace(spark) as keep:
+        interim = keep(spark.range(3))
+        result, files = stage(interim), interim.inputFiles()
+    assert not any(Path(name.removeprefix("file://")).exists() for name in files)
+    assert values(result, "id") == [0, 1, 2]
+
+
 def session_stub(master, **conf):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)

@@ -85,7 +85,8 @@ def test_folding_an_upsert_table_keeps_its_rows_and_spares_old_folders(spark, tm
         rows = small_table(spark, batches[batch_id], {"key": "INT", "value": "STRING"})
         stored.upsert(rows, batch_id)
     assert values(stored.read(), "key value") == [(1, "a"), (2, "b"), (3, "c")]
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"snapshot=1", "batch=2"}
+    opened = {path.split("/")[-3] for path in stored.read().inputFiles()}
+    assert opened == {"_layout", "snapshot=1", "batch=2"}
 
 
 def test_streamed_predictions_equal_those_at_rest(spark, data_dir, tmp_path):
