@@ -58,6 +58,15 @@ def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     return add_fields(joined, F.col(found)).drop(found, *names.values())
 
 
+def bounded_sample(rows: DataFrame, by: list[str], size: int) -> DataFrame:
+    """The `size` rows with the least hash of the columns `by`, the same in every run.
+
+    Tasks drop the rows whose hash is far too high, so what is gathered does not grow with `rows`.
+    """
+    draw, share = F.xxhash64(*by), (2 * size + 50) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def whole_text() -> Column:
     """The `text` column, with null as empty."""
     return F.coalesce("text", F.lit(""))

@@ -4,6 +4,7 @@ Random credentials and harmless look-alikes are set into scraps of the corpus's
 whatever the patterns then find is labelled. None of the credentials is real.
 """
 
+import math
 import random
 import string
 import uuid
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chequered.llm.frames import bounded_sample
 from chequered.llm.secret_patterns import find_candidates
 
 _FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
@@ -41,10 +43,11 @@ _PLACEHOLDERS = [
 def starter_findings(docs: DataFrame, sample_docs: int = 500, examples: int = 8000) -> DataFrame:
     """The findings in about `examples` made-up lines, set into up to `sample_docs` of `docs`.
 
-    The same documents always give the same findings, and no documents give none.
+    The same documents (`doc_id`, `text`) always give the same findings, and no documents give none.
     """
-    texts = docs.select(F.xxhash64("text").alias("seed"), "text").orderBy("seed").limit(sample_docs)
-    per_text = -(-examples // max(1, docs.limit(sample_docs).count()))
+    texts = bounded_sample(docs.select("doc_id", "text"), ["doc_id", "text"], sample_docs)
+    texts = texts.select(F.xxhash64("*").alias("seed"), "text")
+    per_text = math.ceil(examples / min(sample_docs, docs.count() or 1))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
