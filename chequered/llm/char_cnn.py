@@ -1,7 +1,7 @@
 """A small character-level convolutional network over a string and its context, in NumPy.
 
 Characters are embedded, convolved, and pooled apart for the text before, the string itself and the
-text after. Examples lie end to end rather than padded, so a string of any length is read whole.
+text after. Examples lie end to end rather than padded. A long string is read whole, in stretches.
 """
 
 from collections.abc import Sequence
@@ -16,19 +16,25 @@ Weights = dict[str, np.ndarray]
 
 _ALPHABET, _PARTS = 128, 3
 _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 12, 5, 32, 32
-_BATCH, _RATE = 64, 0.01
+_BATCH, _STRETCH, _RATE = 64, 512, 0.01
 
 
 def logits(weights: Weights, examples: Sequence[Example]) -> np.ndarray:
-    """The network's log-odds for each (before, string, after)."""
-    batches = (examples[start : start + _BATCH] for start in range(0, len(examples), _BATCH))
-    return np.array([logit for batch in batches for logit in _Pass(weights, batch).logits], float)
+    """The log-odds for each (before, string, after); of a long string, its likeliest stretch."""
+    owners, stretches = _stretches(examples)
+    highest = np.full(len(examples), -np.inf)
+    for start in range(0, len(stretches), _BATCH):
+        batch = slice(start, start + _BATCH)
+        np.maximum.at(highest, owners[batch], _Pass(weights, stretches[batch]).logits)
+    return highest
 
 
 def train(examples: Sequence[Example], labels: np.ndarray, steps: int, seed: int = 0) -> Weights:
     """Minimise the log loss by Adam, at a rate that falls to nothing."""
     random = np.random.default_rng(seed)
     weights = initial_weights(random)
+    owners, examples = _stretches(examples)
+    labels = labels[owners]
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, steps + 1):
         batch = random.integers(len(examples), size=_BATCH)
@@ -83,6 +89,17 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
+def _stretches(examples: Sequence[Example]) -> tuple[list[int], list[Example]]:
+    """Every string in stretches with its whole context, and the example that each came from."""
+    owners, stretches = [], []
+    for number, (before, string, after) in enumerate(examples):
+        for start in range(0, len(string) or 1, _STRETCH):
+            start = max(min(start, len(string) - _STRETCH), 0)
+            owners.append(number)
+            stretches.append((before, string[start : start + _STRETCH], after))
+    return owners, stretches
+
+
 class _Pass:
     """The activations of one batch. The last row of each layer's weights is its bias."""
 
