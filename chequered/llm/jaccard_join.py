@@ -2,12 +2,15 @@
 
 1. Exact copies become one *node*, which remembers how many they are.
 2. Nodes are shuffled on their band hashes. Those that share such a *bucket* are candidates.
-3. Candidates are packed into *blocks* of bounded size by their fullest bucket, so that a pair which
-   meets in many bands is still verified once, and a huge bucket is spread over many blocks.
-4. A *tile* holds one block, alone or with a bounded share of the smaller blocks that it has buckets
-   in common with. It verifies its candidates on their whole n-gram sets, and returns one row per
-   node: pairs are counted, never written out.
-5. Connected components turn the tiles' links into classes.
+3. A candidate's fullest bucket is its *home*. In a crowded home, those nearest to its consensus
+   form a *core*: each is compared with the consensus alone, which proves all their pairs similar.
+4. Homes are cut into *blocks* of bounded size. A *tile* holds one block, alone or with a bounded
+   share of the smaller blocks that it has buckets in common with, so a pair that meets in many
+   bands is still verified once. Tiles compare whole n-gram sets and return one row per node.
+5. Connected components turn the links into classes.
+
+Pairs are counted, never written out. Copies and cores cost no more than their size. Only texts that
+share a bucket while being near the threshold are compared two by two, as their counts require.
 """
 
 from dataclasses import dataclass
@@ -28,19 +31,21 @@ from chequered.llm.frames import (
     text_function,
     whole_text,
 )
-from chequered.llm.jaccard_tiles import verify_tile
+from chequered.llm.jaccard_tiles import consensus, near_consensus, verify_tile
 from chequered.llm.minhash import Banding, word_grams
 from chequered.operators.joins import attach
 from chequered.operators.ranking import top_rows
 from chequered.sources.scratch import Stage, stage, workspace
 
+_CONSENSUS_TEXTS = 15
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts are linked if their sets of `words`-word grams have a Jaccard index of `threshold`.
 
     A pair exactly at the threshold is found with the chance `recall`, and more similar ones with a
-    greater one. The block limits bound the memory of a task and do not change the result.
+    greater one. The block limits bound the memory of a task, and lose no link.
     """
 
     words: int = 5
@@ -99,8 +104,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        blocks = keep(_blocks(nodes, similarity, keep))
-        verified = keep(_verify(texts, nodes, blocks, similarity, keep))
+        candidates = keep(_candidates(texts, nodes, similarity))
+        blocks = keep(_blocks(_with_cores(candidates, similarity, keep)))
+        verified = keep(_verify(candidates, _seats(blocks, keep), similarity))
+        verified = verified.union(keep(_core_links(blocks)))
         roots = component_roots(verified.select("node", "other"), keep)
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = keep(
@@ -126,59 +133,92 @@ def _sign(words: int, banding: Banding, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([counts, bands], ["grams", "bands"])
 
 
-def _blocks(nodes: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
-    """Each candidate `node` with its shared `buckets`, its `block`, and its `load` on that."""
+def _candidates(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that shares `buckets`, with its `home`, its `text` and its `load` on a block."""
     load = F.greatest(F.col("grams") / similarity.block_grams, F.lit(1 / similarity.block_texts))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
-    candidates = keep(
+    candidates = (
         attach(members, shared, ["bucket"], "inner")
         .groupBy("node")
         .agg(
             F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
             F.collect_list("bucket").alias("buckets"),
         )
-        .join(nodes.select("node", load.cast("decimal(20, 9)").alias("load")), "node")
+        .join(nodes.drop("bands").withColumn("load", load.cast("decimal(20, 9)")), "node")
+    )
+    return attach(texts, candidates, ["doc_id", "digest"], "inner").dropDuplicates(["node"])
+
+
+def _with_cores(candidates: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
+    """Add `core`: the node's home if that fills more than a block and it is near the consensus."""
+    crowded = keep(candidates.groupBy("home").agg(F.sum("load").alias("load")).where("load > 1"))
+    members = candidates.join(crowded, "home", "left_semi").select("node", "home", "digest", "text")
+    agreed = F.arrow_udf(lambda texts: consensus(similarity.words, texts), "array<long>")
+    centres = keep(
+        top_rows(members, ["home"], ["digest"], _CONSENSUS_TEXTS, "choice")
+        .groupBy("home")
+        .agg(agreed(F.collect_list("text")).alias("centre"))
     )
+    near = text_function(partial(near_consensus, similarity.words, similarity.threshold), "boolean")
+    cores = candidates.join(centres, "home").where(near("text", "centre"))
+    return candidates.join(keep(cores.select("node", F.col("home").alias("core"))), "node", "left")
+
+
+def _core_links(blocks: DataFrame) -> DataFrame:
+    """Every node of a core is linked to all the other documents in it."""
+    members = blocks.where(F.isnotnull("core"))
+    cores = members.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    return members.join(cores, "core").selectExpr("node", "other", "size - copies AS links")
+
+
+def _blocks(candidates: DataFrame) -> DataFrame:
+    """Give each candidate a `block`. A core gets blocks of its own."""
+    candidates = candidates.withColumn("home", F.xxhash64("home", "core"))
     homes = candidates.groupBy("home").agg(F.ceil(F.sum("load")).cast("long").alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    return attach(candidates, homes, ["home"]).select("node", "buckets", "load", block)
-
+    columns = ["node", "copies", "buckets", "load", "core"]
+    return attach(candidates, homes, ["home"]).select(*columns, block)
 
-def _seats(blocks: DataFrame, keep: Stage) -> DataFrame:
-    """The tiles (`host`, `turn`) that each `node` goes to, and whether as a `guest`.
 
-    In turn 0 a block is alone. The smaller blocks that share a bucket with it visit in later turns.
-    """
+def _visits(blocks: DataFrame, keep: Stage) -> DataFrame:
+    """Each `block` and its `load`, with each larger `host` outside its core sharing a bucket."""
     loads = blocks.groupBy("block").agg(F.sum("load").alias("load"))
-    touched = blocks.select("block", F.explode("buckets").alias("bucket")).distinct()
-    touched = touched.join(loads, "block").select("bucket", F.struct("load", "block").alias("host"))
-    visits = keep(
-        touched.join(touched.withColumnRenamed("host", "visitor"), "bucket")
+    touched = blocks.select("block", "core", F.explode("buckets").alias("bucket")).distinct()
+    sized = F.struct("load", "block").alias("host")
+    hosts = keep(touched.join(loads, "block").select("bucket", "core", sized))
+    # By way of the cores in a bucket, so that the blocks of one core are never paired at all.
+    visitors = hosts.selectExpr("bucket", "core AS own_core", "host AS visitor")
+    visitors = visitors.join(hosts.select("bucket", "core").distinct(), "bucket")
+    return (
+        attach(visitors.where("(own_core = core) IS NOT TRUE"), hosts, ["bucket", "core"], "inner")
         .where("visitor < host")
         .select(F.col("host.block").alias("host"), "visitor.*")
         .distinct()
     )
-    turns = visits.groupBy("host").agg(F.ceil(F.sum("load")).cast("long").alias("turns"))
 
-    hosts = blocks.select("node", F.col("block").alias("host")).join(turns, "host", "left")
-    every_turn = F.explode(F.sequence(F.lit(0), F.coalesce("turns", F.lit(0))))
-    hosts = hosts.select("node", "host", every_turn.alias("turn"), F.lit(False).alias("guest"))
+
+def _seats(blocks: DataFrame, keep: Stage) -> DataFrame:
+    """The tiles (`host`, `turn`) that each `node` goes to, and whether as a `guest`.
+
+    In turn 0, which a core skips, a block is alone. Its visitors come in later turns.
+    """
+    visits = keep(_visits(blocks, keep))
+    turns = visits.groupBy("host").agg(F.ceil(F.sum("load")).cast("long").alias("turns"))
+    first, last = F.isnotnull("core").cast("long"), F.coalesce("turns", F.lit(0))
+    hosts = blocks.withColumnRenamed("block", "host").join(turns, "host", "left")
+    every_turn = F.explode(F.when(first <= last, F.sequence(first, last))).alias("turn")
+    hosts = hosts.select("node", "host", every_turn, F.lit(False).alias("guest"))
     guests = blocks.select("node", "block").join(visits.join(turns, "host"), "block")
     own_turn = F.pmod(F.xxhash64("host", "node"), "turns") + 1
     return hosts.union(guests.select("node", "host", own_turn, F.lit(True)))
 
 
-def _verify(
-    texts: DataFrame, nodes: DataFrame, blocks: DataFrame, similarity: Similarity, keep: Stage
-) -> DataFrame:
+def _verify(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and linked `node` in it: its number of `links` there, and an `other` node."""
-    candidates = nodes.join(blocks, "node").select("doc_id", "digest", "node", "copies", "buckets")
-    candidates = attach(texts, candidates, ["doc_id", "digest"], "inner").dropDuplicates(["node"])
     words, threshold = similarity.words, similarity.threshold
     return (
-        _seats(blocks, keep)
-        .join(candidates.drop("doc_id", "digest"), "node")
+        seats.join(candidates.select("node", "copies", "buckets", "text"), "node")
         .groupBy("host", "turn")
         .applyInArrow(
             lambda tile: verify_tile(tile, words, threshold), "node long, other long, links long"

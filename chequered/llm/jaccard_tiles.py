@@ -36,6 +36,35 @@ def verify_tile(tile: pa.Table, words: int, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "other": roots, "links": links}).filter(links > 0)
 
 
+def consensus(words: int, samples: pa.Array) -> pa.Array:
+    """For each list of texts, the grams that most of them hold."""
+    agreed = []
+    for texts in samples:
+        held = np.concatenate(_gram_sets(texts.values, words))
+        grams, counts = np.unique(held, return_counts=True)
+        agreed.append(grams[2 * counts > len(texts)])
+    return pa.array(agreed, pa.list_(pa.int64()))
+
+
+def near_consensus(words: int, threshold: float, texts: pa.Array, centres: pa.Array) -> list[bool]:
+    """Whether each text is so near its centre that any two such texts reach the threshold.
+
+    Two sets reach a Jaccard index t if they differ in at most (1 - t) / (1 + t) of their summed
+    sizes. By the triangle inequality, that holds if each differs from a third in this share of its
+    own size.
+    """
+    reach = (1 - threshold) / (1 + threshold) - 1e-12
+    return [
+        len(np.setxor1d(own, centre.values, assume_unique=True)) <= reach * len(own)
+        for own, centre in zip(_gram_sets(texts, words), centres, strict=True)
+    ]
+
+
+def _gram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    grams, bounds = word_grams(texts, words)
+    return [np.unique(own) for own in np.split(grams.view(np.int64), bounds[1:-1])][: len(texts)]
+
+
 def overlaps(
     elements: np.ndarray, bounds: np.ndarray, rows: slice, columns: slice
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,13 @@ def test_links_and_classes_match_brute_force_however_small_the_blocks(spark, blo
     assert Counter(map(tuple, result.collect())) == brute_force(rows)
 
 
+def test_a_flood_of_filled_in_templates_needs_no_comparison_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr("chequered.llm.jaccard_join.verify_tile", None)
+    rows = [(n, f"{prose(1, 2000)} number{n % 60}") for n in range(90)]
+    result = jaccard_join(documents(spark, rows), Similarity(block_texts=10))
+    assert sorted(result.collect()) == [(n, 0, 90, 89) for n in range(90)]
+
+
 def test_one_row_of_each_class_stays_and_long_texts_are_compared_whole(spark):
     long = prose(1, 100_000)
     rows = [(4, long), (2, edited(long, 1, 50)), (3, f"{long} {prose(2, 100_000)}")]
