@@ -7,6 +7,9 @@ untouched unless they are judged toxic, and have no words for the mix to take. O
 survives the second stage. An empty table stays empty. The operators say more about odd rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from chequered.llm.secret_examples import starter_findings
 from chequered.llm.secret_scan import fit_secret_scanner
 from chequered.llm.tables import read_corpus_table
 from chequered.llm.toxicity import fit_toxicity
+from chequered.session import build_session
 from chequered.sources.scratch import stage, workspace
 
 MAX_TOXICITY = 0.5
@@ -72,6 +76,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(last(spark, docs, sf_dir))
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Prepare a training corpus.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the prepared documents")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.output)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """The text beside the whole `row`, whose columns no operator's results can then replace."""
     return docs.select("text", F.struct("*").alias("row"))
@@ -84,3 +96,7 @@ def _with_text(shielded: DataFrame, text: Column) -> DataFrame:
         n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
     return shielded.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
