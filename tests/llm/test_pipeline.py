@@ -26,6 +26,8 @@ TEXTS = {
     207: "",
     None: lettered(208, 100_000),
 }
+TOXIC, COPIES = [*range(0, 120, 4), 200], [3, 201, 202]
+CUT, MASKED = {203: f"{lettered(203, 60)} "}, {205: f"{lettered(205, 60)} [SECRET]"}
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +43,6 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-TOXIC, COPIES = [*range(0, 120, 4), 200], [3, 201, 202]
-CUT, MASKED = {203: f"{lettered(203, 60)} "}, {205: f"{lettered(205, 60)} [SECRET]"}
-
-
 def assert_documents(result, dropped, changed):
     assert result.columns == [*DOCS, *BYSTANDERS]
     assert_bystanders_kept(result, *BYSTANDERS)
@@ -74,3 +72,9 @@ def test_each_stage_does_its_own_job_and_no_other(spark, folder, name, dropped,
 def test_the_whole_run_keeps_every_decision(spark, folder):
     dropped = [*TOXIC, *COPIES, 204, 206, 207]
     assert_documents(corpus_pipeline.run(spark, folder), dropped, CUT | MASKED)
+
+
+def test_the_command_saves_what_the_last_stage_returns(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", corpus_pipeline.cut_benchmark_text)])
+    corpus_pipeline.main([folder, f"{tmp_path}/prepared"])
+    assert_documents(spark.read.parquet(f"{tmp_path}/prepared"), [204], CUT)
