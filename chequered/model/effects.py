@@ -17,7 +17,7 @@ from chequered.operators.joins import attach
 from chequered.operators.shipping import by_value
 from chequered.operators.slicing import LargeSeries, series_sizes
 from chequered.session import max_group_rows, shuffle_partitions
-from chequered.sources.scratch import pin, stage
+from chequered.sources.scratch import pin, stage, workspace
 
 SHRINKAGE = 0.8
 
@@ -87,7 +87,8 @@ def _settle_by_joins(pairings: DataFrame, shrinkage: float, sweeps: int) -> Data
         effect = shrinkage * F.expr(f"sum(excess - n_rows * {other}) / sum(n_rows)")
         return attach(rows.drop(own), rows.groupBy(*keys).agg(effect.alias(own)), keys)
 
-    for _ in range(sweeps):
-        pairings = update(pairings, DRIVER, "driver_effect", "team_effect")
-        pairings = stage(update(pairings, TEAM_SEASON, "team_effect", "driver_effect"))
-    return pairings
+    with workspace(pairings.sparkSession) as keep:
+        for _ in range(sweeps):
+            pairings = update(pairings, DRIVER, "driver_effect", "team_effect")
+            pairings = keep(update(pairings, TEAM_SEASON, "team_effect", "driver_effect"))
+        return stage(pairings)
