@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chequered.llm import arrays
@@ -88,10 +88,9 @@ def add_repeated_spans(
         cut = keep(cut.select(*_DOCUMENT, "edges", "passages"))
 
         distinct = keep(_earliest(cut.select(*_DOCUMENT, F.inline("passages"))))
-        first_windows = (
-            _deal(distinct, windows, shard_bytes, keep)
-            .groupBy("shard")
-            .applyInArrow(
+        shards = _deal(distinct, windows, shard_bytes, keep)
+        first_windows = keep(
+            shards.applyInArrow(
                 lambda shard: _first_windows(windows, search, shard),
                 "place long, key long, edges array<int>",
             )
@@ -136,21 +135,31 @@ def _anchor_runs(windows: Windows, column: pa.Array) -> tuple[np.ndarray, ...]:
 def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     """For each document `key`, those of its `anchors` that occur more than once in the corpus."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    needed = math.ceil(size / windows.bytes_per_anchor / _BUCKET_ANCHORS)
-    buckets = max(needed, shuffle_partitions(texts.sparkSession))
+    buckets = _even_count(texts, size / windows.bytes_per_anchor / _BUCKET_ANCHORS)
+    bundles = texts.select("key", "text").mapInArrow(
+        partial(_bundle_anchors, windows, buckets),
+        "bucket long, anchors array<long>, keys array<long>, settled array<boolean>",
+    )
     return (
-        texts.select("key", "text")
-        .mapInArrow(
-            partial(_bundle_anchors, windows, buckets),
-            "bucket long, anchors array<long>, keys array<long>, settled array<boolean>",
-        )
-        .groupBy("bucket")
+        _in_turn(bundles, F.col("bucket"))
         .applyInArrow(_repeated_anchors, "key long, anchor long")
         .groupBy("key")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
 
 
+def _even_count(rows: DataFrame, needed: float) -> int:
+    """At least `needed` groups, and as many for every task."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return tasks * max(math.ceil(needed / tasks), 1)
+
+
+def _in_turn(rows: DataFrame, number: Column) -> GroupedData:
+    """Deal numbered groups to the tasks in turn. Hashing so few would give some tasks several."""
+    numbered = rows.withColumn("group", number.cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "group").groupBy("group")
+
+
 def _bundle_anchors(
     windows: Windows, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -215,17 +224,16 @@ def _earliest(passages: DataFrame) -> DataFrame:
     return passages.groupBy("anchor", "passage").agg(first).select("anchor", "passage", "first.*")
 
 
-def _deal(passages: DataFrame, windows: Windows, shard_bytes: int, keep: Stage) -> DataFrame:
-    """Give each passage a `shard`, breaking up those whose anchor alone would overfill one."""
+def _deal(passages: DataFrame, windows: Windows, shard_bytes: int, keep: Stage) -> GroupedData:
+    """Group the passages by shard, breaking up those whose anchor alone would overfill one."""
     size = F.sum(F.length("passage"))
     loads = passages.groupBy("anchor").agg(size.alias("size"))
     crowded = keep(loads.where(F.col("size") > shard_bytes).select("anchor"))
     if not crowded.isEmpty():
         singles = keep(_single_windows(passages.join(crowded, "anchor", "left_semi"), windows))
         passages = passages.join(crowded, "anchor", "left_anti").unionByName(singles)
-    needed = math.ceil((passages.agg(size).first()[0] or 0) / shard_bytes)
-    shards = max(needed, shuffle_partitions(passages.sparkSession))
-    return passages.withColumn("shard", F.pmod("anchor", F.lit(shards))).drop("anchor")
+    shards = _even_count(passages, (passages.agg(size).first()[0] or 0) / shard_bytes)
+    return _in_turn(passages, F.pmod("anchor", F.lit(shards)))
 
 
 def _single_windows(passages: DataFrame, windows: Windows) -> DataFrame:
