@@ -1,4 +1,4 @@
-"""Statistics of a document's make-up that need no knowledge of its language.
+"""Statistics of a document's make-up that depend neither on its language nor on its wrapping.
 
 Counts are taken as logarithms and shares as arcsines of their roots, which brings them closer to
 the normal distributions that a quadratic discriminant assumes.
@@ -12,12 +12,12 @@ import pyarrow as pa
 from chequered.llm import arrays
 
 STATISTICS = [
-    *["words", "word_length", "word_length_spread", "line_length"],
+    *["words", "word_length", "word_length_spread", "sentence_length"],
     *["capitals", "digits", "punctuation", "symbols", "short_words", "stutters"],
-    *["repeated_words", "repeated_trigrams", "repeated_lines", "ended_lines"],
+    *["repeated_words", "repeated_trigrams", "repeated_lines"],
 ]
 
-_PUNCTUATION, _SENTENCE_ENDS = ".,;:!?'\"()-", ".!?\"'"
+_PUNCTUATION, _SENTENCE_ENDS = ".,;:!?'\"()-", ".!?"
 _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _PUNCTUATION)
 _COUNTED = [
     arrays.byte_class(members)
@@ -37,13 +37,14 @@ def statistics(column: pa.Array) -> np.ndarray:
     filled = np.bincount(rows, sizes, len(column))
     mean = _ratio(filled, n_words)
     variance = _ratio(np.bincount(rows, sizes**2, len(column)), n_words) - mean**2
-    counts = [n_words, mean, np.sqrt(np.maximum(variance, 0)), _ratio(n_words, n_lines)]
+    ended = arrays.translate(data[words.ends - 1], arrays.byte_class(_SENTENCE_ENDS))
+    sentence_length = _ratio(n_words, arrays.count_by_row(ended, words.bounds))
+    counts = [n_words, mean, np.sqrt(np.maximum(variance, 0)), sentence_length]
 
     stutters = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
     whole = rows[2:] == rows[:-2]
     trigrams = arrays.hash_grams(hashes, 3)[whole]
     line_hashes = arrays.hash_spans(data, lines.starts, lines.ends)
-    ended = arrays.translate(data[lines.ends - 1], arrays.byte_class(_SENTENCE_ENDS))
     in_class = (arrays.translate(data, table).view(bool) for table in _COUNTED)
     shares = [
         *(_ratio(arrays.count_by_row(marks, bounds), filled) for marks in in_class),
@@ -52,7 +53,6 @@ def statistics(column: pa.Array) -> np.ndarray:
         _ratio(_repeats(hashes, rows, len(column)), n_words),
         _ratio(_repeats(trigrams, rows[2:][whole], len(column)), n_words),
         _ratio(_repeats(line_hashes, arrays.owners(lines.bounds), len(column)), n_lines),
-        _ratio(arrays.count_by_row(ended, lines.bounds), n_lines),
     ]
     return np.column_stack([*np.log1p(counts), *np.arcsin(np.sqrt(shares))])
 
