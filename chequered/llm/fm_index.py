@@ -24,7 +24,7 @@ class WaveletTree:
             bits = (symbols & (1 << level)).astype(bool)
             padded = np.pad(bits, (0, 64 - len(bits) % 64))
             words = np.packbits(padded, bitorder="little").view("<u8")
-            ones_before = arrays.bounds_of(np.bitwise_count(words))
+            ones_before = arrays.bounds_of(np.bitwise_count(words)).astype(np.int32)
             self.levels.append((words, ones_before, len(bits) - ones_before[-1]))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
 
