@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chequered.llm import arrays
-from chequered.llm.frames import spare_name, text_function, whole_text
+from chequered.llm.frames import bounded_sample, spare_name, text_function, whole_text
 from chequered.llm.labels import binary_labels
 from chequered.llm.toxic_features import SEED_WORDS, Lexicon, features, term_uses
 from chequered.sources.scratch import workspace
@@ -77,14 +77,10 @@ def fit_toxicity(
     calibrates them. Null and contradictory labels are skipped, and copies of a text count once.
     Unless the trees get both labels, every score is the share of toxic examples, or 0 without any.
     """
-    chosen = (
-        binary_labels(labels, "toxic")
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(settings.max_examples)
-    )
+    known = binary_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id")
     fold = F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS)).alias("fold")
     with workspace(docs.sparkSession) as keep:
+        chosen = bounded_sample(keep(known), ["doc_id"], settings.max_examples)
         examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         examples = keep(examples.select("text", "label", fold).distinct())
         sizes = np.zeros((2, _FOLDS), np.int64)
