@@ -32,6 +32,7 @@ _DOCUMENT = ["place", "key"]
 _LAST_PLACE = 2**63 - 1
 _BUCKET_ANCHORS = 500_000
 _TYPICAL_WORD_BYTES = 6
+_TRIFLING_BYTES = 1 << 16
 _CUT = "edges array<int>, passages array<struct<anchor: long, passage: binary, starts: array<int>>>"
 
 # Takes a shard's passages in corpus order and the rank of each one's document. Says for all their
@@ -225,15 +226,17 @@ def _earliest(passages: DataFrame) -> DataFrame:
 
 
 def _deal(passages: DataFrame, windows: Windows, shard_bytes: int, keep: Stage) -> GroupedData:
-    """Group the passages by shard, breaking up those whose anchor alone would overfill one."""
+    """Group passages by shard. An anchor that exceeds a shard, or a task's share, is broken up."""
     size = F.sum(F.length("passage"))
+    total = passages.agg(size).first()[0] or 0
+    fair_share = max(total / shuffle_partitions(passages.sparkSession), _TRIFLING_BYTES)
     loads = passages.groupBy("anchor").agg(size.alias("size"))
-    crowded = keep(loads.where(F.col("size") > shard_bytes).select("anchor"))
+    crowded = keep(loads.where(F.col("size") > min(shard_bytes, fair_share)).select("anchor"))
     if not crowded.isEmpty():
         singles = keep(_single_windows(passages.join(crowded, "anchor", "left_semi"), windows))
         passages = passages.join(crowded, "anchor", "left_anti").unionByName(singles)
-    shards = _even_count(passages, (passages.agg(size).first()[0] or 0) / shard_bytes)
-    return _in_turn(passages, F.pmod("anchor", F.lit(shards)))
+        total += singles.agg(size).first()[0]
+    return _in_turn(passages, F.pmod("anchor", F.lit(_even_count(passages, total / shard_bytes))))
 
 
 def _single_windows(passages: DataFrame, windows: Windows) -> DataFrame:
