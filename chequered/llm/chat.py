@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from chequered.llm.chat_template import MediaCosts, Renderer, parse_turns, unescape
 from chequered.llm.frames import SPANS, add_fields
+from chequered.operators.joins import attach, not_matching
+from chequered.operators.ranking import number_rows
+from chequered.sources.scratch import stage
 
 _ATTACHMENTS = "array<struct<number: int, type: string, uri: string, offset: int, tokens: long>>"
 _RENDERED = f"formatted string, loss_spans {SPANS}, attachments {_ATTACHMENTS}, n_tokens long"
@@ -40,9 +43,10 @@ def format_conversations(
 
     A part is a struct with a `type`, and any of `text`, `uri`, `width`, `height`, `seconds` and
     `pages`. An `image`, `audio` or `document` becomes a numbered placeholder; any other part gives
-    its text. There is one row for each `conv_id` and `segment` of `segment_turns` turn numbers, so
-    that an endless conversation is spread over tasks. It holds:
+    its text. A conversation gives one row for every `segment_turns` turns, however they are
+    numbered, so that an endless one is spread over tasks. Beside `conv_id`, a row holds:
 
+    - `segment`, from 0, and the conversation's `n_segments`;
     - `formatted`;
     - `loss_spans`: the code points of the texts of `loss_role`, with the end exclusive;
     - `attachments`: each placeholder's `number`, `type`, `uri`, `offset` and expanded `tokens`;
@@ -64,8 +68,8 @@ def format_conversations(
         return pa.array(map(render, segments), kind)
 
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "parts")))
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    segments = turns.groupBy("conv_id", segment).agg(in_order.alias("turns"))
+    segments = _in_segments(turns.select("conv_id", "turn", "role", "parts"), segment_turns)
+    segments = segments.groupBy("conv_id", "segment", "n_segments").agg(in_order.alias("turns"))
     return add_fields(segments, F.arrow_udf(render_all, _RENDERED)("turns")).drop("turns")
 
 
@@ -74,7 +78,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     For each `conv_id`: `n_turns`; `turns_sha256` over role, newline, content, newline of each turn;
     `loss_chars` and `loss_sha256` of the unescaped text under the loss mask; `formatted_chars`,
-    `n_attachments` and `n_tokens`. Segments are streamed in order, never gathered.
+    `n_attachments` and `n_tokens`. Only conversations of several segments are shuffled, and their
+    segments are streamed in order, never gathered.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -85,9 +90,25 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, _OUTPUT_ROWS)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = formatted.repartition("conv_id")
-    in_order = in_order.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
-    return in_order.mapInArrow(digest_all, schema)
+    whole, cut = formatted.where("n_segments = 1"), formatted.where("n_segments > 1")
+    cut = cut.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return whole.mapInArrow(digest_all, schema).union(cut.mapInArrow(digest_all, schema))
+
+
+def _in_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add `segment` and `n_segments`. Long conversations are numbered by a sort across tasks."""
+    single = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
+    counted = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / size).alias("n_segments"))
+    long = stage(counted.where("n_segments > 1"))
+    if long.isEmpty():
+        return turns.withColumns(single)
+
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "parts"]
+    numbered, _ = number_rows(attach(turns, long, ["conv_id"], "inner"), order, "number")
+    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+    segment = F.floor((F.col("number") - F.col("first")) / size).alias("segment")
+    cut = attach(numbered, firsts, ["conv_id"]).select(*turns.columns, segment, "n_segments")
+    return not_matching(turns, long, ["conv_id"]).withColumns(single).unionByName(cut)
 
 
 def _digest(conv_id: object, segments: Iterable[dict]) -> dict:

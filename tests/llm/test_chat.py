@@ -3,6 +3,7 @@
 from hashlib import sha256
 from itertools import groupby
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -13,6 +14,7 @@ from chequered.llm.tables import read_corpus_table
 from chequered.llm.tokens import TokenCounter
 from chequered.sources.tables import small_table
 from tests.llm.corpus import sample_rows, with_bystanders
+from tests.plans import physical_plan
 
 TURNS = {"conv_id": "long", "turn": "long", "role": "string", "text": "string"}
 DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
@@ -86,6 +88,25 @@ def test_odd_rows_come_back_whole_across_segments(spark):
     assert set(digest_conversations(formatted).select(DIGESTS).collect()) == expected_digests(rows)
 
 
+@pytest.mark.parametrize("turn", [0, None])
+def test_a_flood_of_tied_turns_is_cut_into_bounded_segments(spark, turn):
+    rows = [(1, turn, "assistant", f"{number // 3:03}") for number in range(95)]
+    turns = text_as_parts(small_table(spark, rows[::-1], TURNS))
+    formatted = format_conversations(turns, len, segment_turns=10)
+    segments = formatted.sort("segment").collect()
+    assert [row.formatted.count("<turn>") for row in segments] == [10] * 9 + [5]
+    assert [(row.segment, row.n_segments) for row in segments] == [(n, 10) for n in range(10)]
+    assert set(digest_conversations(formatted).select(DIGESTS).collect()) == expected_digests(rows)
+
+
+def test_a_short_conversation_is_one_row_and_one_shuffle_whatever_its_turn_numbers(spark):
+    rows = [(1, -1, "system", "a"), (1, 10**12, "user", "b"), (1, None, "assistant", "c")]
+    formatted = format_conversations(text_as_parts(small_table(spark, rows, TURNS)), len)
+    (row,) = formatted.collect()
+    assert list(parse_turns(row.formatted)) == [row[2:] for row in rows]
+    assert "REPARTITION" not in physical_plan(digest_conversations(formatted))
+
+
 def test_no_turns_give_no_rows(spark):
     assert queries.chat_digests(small_table(spark, [], TURNS)).collect() == []
 
