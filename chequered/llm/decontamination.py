@@ -1,12 +1,10 @@
 """Cutting passages of benchmark items out of training documents, by a suffix automaton."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +16,14 @@ from chequered.llm.frames import (
     look_up,
     merge_spans,
     outside,
-    spare_name,
     text_digest,
     text_function,
     whole_text,
 )
-from chequered.llm.suffix_automaton import SuffixAutomaton
-from chequered.sources.scratch import stage, workspace
+from chequered.llm.item_matcher import MATCHES, WORD_BYTES, ItemMatcher, Limits, Match
+from chequered.llm.item_shards import matches_by_text
 
-# Tables for `bytes.translate`: A-Z to lower case; and 1 for digits, a-z and all beyond ASCII.
-_LOWER_CASE = bytes(range(256)).lower()
-_WORD_BYTES = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
-
-_MATCHES = "array<struct<item_id: string, start: int, end: int>>"
-_RESULT = f"n_words long, matches {_MATCHES}, removed_spans {SPANS}, kept_text string"
-_CUE_WORDS = 3
-
-Match = tuple[str, int, int]
-
-
-@dataclass(frozen=True)
-class Limits:
-    """A match counts once it is `words` long, or covers the share `coverage` of its item."""
-
-    words: int = 10
-    coverage: float = 1.0
-
-    def window(self, item_words: int) -> int:
-        return max(1, min(self.words, math.ceil(self.coverage * item_words)))
+_RESULT = f"n_words long, matches {MATCHES}, removed_spans {SPANS}, kept_text string"
 
 
 def decontaminate(
@@ -53,10 +31,11 @@ def decontaminate(
 ) -> DataFrame:
     """Find and cut whatever `docs` (`text`) share with `items` (`item_id`, `text`) over the limits.
 
-    A-Z is lower-cased, and a word is a run of digits, letters and characters beyond ASCII. The
-    documents are streamed through an automaton of the items, without a shuffle. Items beyond about
-    `automaton_bytes` get further automata, each with a pass of its own, and the result is the same.
-    Every row comes back, with these columns added or replaced:
+    A-Z is lower-cased, and a word is a run of digits, letters and characters beyond ASCII. Items of
+    up to `automaton_bytes` in all form one automaton, which goes to every task, and nothing is
+    shuffled. More are divided among automata that are built in tasks, and each text goes to those
+    that may match it (`item_shards`). The result is the same either way. Every row comes back, with
+    these columns added or replaced:
 
     - `n_words`;
     - `matches`: `item_id` as text with the word positions of each longest match, end exclusive;
@@ -71,124 +50,39 @@ def decontaminate(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         whole_text().alias("text"),
     ).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat("item_id", "text")))).first()[0] or 1
-    count = math.ceil(size / automaton_bytes)
-    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    *others, last = [items.where(share == number) for number in range(count)]
-
-    earlier = spare_name()
-    if others:
-        found = _matches_by_text(docs, others, limits).withColumnRenamed("matches", earlier)
-        docs = look_up(docs, found, digest=text_digest())
-    else:
-        docs = docs.withColumn(earlier, F.lit(None).cast(_MATCHES))
-    cut = text_function(partial(_cut, ItemMatcher(last.toArrow(), limits)), _RESULT)
-    return add_fields(docs, cut("text", earlier)).drop(earlier)
-
-
-class ItemMatcher:
-    """The automaton of some items, with a mark on each state in which one of their windows ends."""
-
-    def __init__(self, items: pa.Table, limits: Limits):
-        data, words, hashes = _normalise(items["text"])
-        self.vocabulary: dict[bytes, int] = {}
-        tokens = [
-            self.vocabulary.setdefault(word, len(self.vocabulary))
-            for word in _spell(data, words, 0, len(hashes))
-        ]
-        extents = [slice(*pair) for pair in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        self.automaton = SuffixAutomaton(tokens[extent] for extent in extents)
-
-        self.item_ids = items["item_id"].to_pylist()
-        self.windows = [limits.window(int(count)) for count in np.diff(words.bounds)]
-        marks, cues = [], defaultdict(list)
-        for item, (extent, window) in enumerate(zip(extents, self.windows, strict=True)):
-            if tokens[extent]:
-                states = set(self.automaton.windows(tokens[extent], window))
-                marks += [(state, item) for state in states]
-                size = min(window, _CUE_WORDS)
-                cues[size].append(arrays.hash_grams(hashes[extent], size))
-        self.cues = {size: arrays.HashSet.of(np.concatenate(own)) for size, own in cues.items()}
-        self._index_marks(np.array(sorted(marks), np.int32).reshape(-1, 2))
-
-    def matches(self, column: pa.Array) -> tuple[list[list[Match]], arrays.Words]:
-        """For each text, the longest stretches that windows of one item cover; and all words."""
-        data, words, hashes = _normalise(column)
-        spans = [defaultdict(list) for _ in range(len(column))]
-        for row, start, end in self._cued_runs(hashes, words.bounds):
-            run = _spell(data, words, words.bounds[row] + start, words.bounds[row] + end)
-            steps = self.automaton.stream(self.vocabulary.get(word, -1) for word in run)
-            for position, (state, length) in enumerate(steps, start + 1):
-                for item in self._items_ending(state, length):
-                    window = position - self.windows[item], position
-                    spans[row][self.item_ids[item]].append(window)
-        merged = [[(id_, *at) for id_ in own for at in merge_spans(own[id_])] for own in spans]
-        return merged, words
-
-    def _index_marks(self, marks: np.ndarray) -> None:
-        """Store the items by state, and for each state the nearest marked one along its links."""
-        links = np.maximum(self.automaton.links, 0)
-        self.marked_items = marks[:, 1].copy()
-        self.mark_bounds = np.searchsorted(marks[:, 0], np.arange(len(links) + 1)).astype(np.int32)
-        nearest = np.where(np.diff(self.mark_bounds), np.arange(len(links), dtype=np.int32), links)
-        while not np.array_equal(nearest, nearest[nearest]):
-            nearest = nearest[nearest]
-        self.nearest_marked = nearest
-
-    def _items_ending(self, state: int, length: int) -> Iterator[int]:
-        while state := self.nearest_marked[state]:
-            own = self.marked_items[self.mark_bounds[state] : self.mark_bounds[state + 1]]
-            yield from (item for item in own.tolist() if self.windows[item] <= length)
-            state = self.automaton.links[state]
-
-    def _cued_runs(self, hashes: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        """The stretches that short grams of the items cover. No window can lie elsewhere."""
-        cued = np.zeros(len(hashes), bool)
-        for size, cues in self.cues.items():
-            starts, _ = cues.find(arrays.hash_grams(hashes, size))
-            cued[starts[:, None] + np.arange(size)] = True
-        return np.column_stack(arrays.marked_runs(cued, bounds)).tolist()
-
-
-def _normalise(column: pa.Array | pa.ChunkedArray) -> tuple[bytes, arrays.Words, np.ndarray]:
-    """The lower-cased bytes, their words, and a hash of each word."""
-    data, bounds = arrays.pack(column)
-    data = arrays.translate(data, _LOWER_CASE)
-    words = arrays.find_words(arrays.Texts(data, bounds), _WORD_BYTES)
-    return data.tobytes(), words, arrays.hash_spans(data, words.starts, words.ends)
-
-
-def _spell(data: bytes, words: arrays.Words, first: int, end: int) -> list[bytes]:
-    spans = zip(words.starts[first:end].tolist(), words.ends[first:end].tolist(), strict=True)
-    return [data[start:stop] for start, stop in spans]
-
-
-def _matches_by_text(docs: DataFrame, item_groups: list[DataFrame], limits: Limits) -> DataFrame:
-    """The `matches` of each text `digest` that has any, from one pass for each group of items."""
-    with workspace(docs.sparkSession) as keep:
-        found = None
-        for items in item_groups:
-            scan = text_function(partial(_scan, ItemMatcher(items.toArrow(), limits)), _MATCHES)
-            own = docs.select(text_digest().alias("digest"), scan("text").alias("matches"))
-            own = keep(own.where("size(matches) > 0").distinct())
-            found = own if found is None else found.union(own)
-        all_matches = F.flatten(F.collect_list("matches")).alias("matches")
-        return stage(found.groupBy("digest").agg(all_matches))
-
-
-def _scan(matcher: ItemMatcher, column: pa.Array) -> list[list[Match]]:
-    return matcher.matches(column)[0]
-
-
-def _cut(matcher: ItemMatcher, column: pa.Array, earlier: pa.Array) -> list[tuple]:
-    found, (starts, ends, bounds) = matcher.matches(column)
+    size = items.agg(F.sum(F.octet_length(F.concat("item_id", "text")))).first()[0] or 0
+    if size <= automaton_bytes:
+        scan = partial(_match_and_cut, ItemMatcher(items.toArrow(), limits))
+        return add_fields(docs, text_function(scan, _RESULT)("text"))
+
+    found = matches_by_text(docs, items, limits, math.ceil(size / automaton_bytes), automaton_bytes)
+    docs = look_up(docs, found, digest=text_digest())
+    return add_fields(docs, text_function(_cut_found, _RESULT)("text", "matches"))
+
+
+def _match_and_cut(matcher: ItemMatcher, column: pa.Array) -> list[tuple]:
+    return _cut(column, *matcher.matches(column))
+
+
+def _cut_found(column: pa.Array, found: pa.Array) -> list[tuple]:
+    matches = [[tuple(match.values()) for match in own or ()] for own in found.to_pylist()]
+    return _cut(column, matches, arrays.find_words(arrays.pack(column), WORD_BYTES))
+
+
+def _cut(column: pa.Array, found: list[list[Match]], words: arrays.Words) -> list[tuple]:
+    starts, ends, bounds = words
     origins, texts = arrays.pack(column).bounds, column.cast(pa.large_binary()).to_pylist()
     results = []
-    for row, (text, others) in enumerate(zip(texts, earlier.to_pylist(), strict=True)):
-        matches = sorted(found[row] + [tuple(match.values()) for match in others or ()])
+    for row, (text, matches) in enumerate(zip(texts, found, strict=True)):
         spans = merge_spans(match[1:] for match in matches)
         origin, first = origins[row], bounds[row]
         cuts = [(starts[first + a] - origin, ends[first + b - 1] - origin) for a, b in spans]
         kept = b"".join(outside(text, cuts)) if cuts else text
-        results.append((bounds[row + 1] - first, matches, spans, kept))
+        results.append((bounds[row + 1] - first, _longest(matches), spans, kept))
     return results
+
+
+def _longest(matches: list[Match]) -> list[Match]:
+    """Join the matches of each id, whose texts may have been in different automata."""
+    by_item = groupby(sorted(matches), itemgetter(0))
+    return [(item, *span) for item, own in by_item for span in merge_spans(one[1:] for one in own)]

@@ -1,14 +1,18 @@
 import math
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chequered.llm import queries, sql
-from chequered.llm.decontamination import ItemMatcher, Limits, decontaminate
+from chequered.llm.bloom import BloomFilter
+from chequered.llm.decontamination import decontaminate
+from chequered.llm.item_matcher import ItemMatcher, Limits
 from chequered.llm.suffix_automaton import SuffixAutomaton
+from chequered.llm.tables import read_corpus_table
 from chequered.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
@@ -73,10 +77,39 @@ def test_odd_rows_however_the_items_are_divided(spark, automaton_bytes):
     ]
 
 
+@pytest.mark.parametrize("limits", [Limits(), Limits(words=25, coverage=0.2)])
+def test_many_automata_find_what_one_finds_in_the_sample(spark, larger_sample_dir, limits):
+    docs = read_corpus_table(spark, larger_sample_dir, "documents")
+    items = read_corpus_table(spark, larger_sample_dir, "benchmark")
+    one, many = (
+        decontaminate(docs, items, limits, size).sort("doc_id").toArrow().to_pylist()
+        for size in (1 << 20, 1000)
+    )
+    assert any(row["matches"] for row in one)
+    assert many == one
+
+
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 1])
+def test_the_texts_of_one_id_give_one_match(spark, automaton_bytes):
+    items = small_table(spark, [(1, "a b"), (1, "b c"), (1, "c d")], ITEMS)
+    result = decontaminate(documents(spark, [(1, "x a b c d")]), items, Limits(), automaton_bytes)
+    assert result.first().matches == [("1", 1, 5)]
+
+
+def test_the_filter_keeps_its_size_and_all_its_members(spark):
+    hashes = spark.range(2000).selectExpr("id", "xxhash64(id) AS cue")
+    members, others = np.split(hashes.toArrow()["cue"].to_numpy(), 2)
+    roomy, full = (BloomFilter.of(hashes.where("id < 1000"), "cue", size) for size in (8000, 80))
+    assert full.words.nbytes == 80
+    assert full.may_hold(members).all() and roomy.may_hold(members).all()
+    assert roomy.may_hold(others).mean() < 0.01
+
+
 def test_empty_tables(spark):
     none, one = small_table(spark, [], ITEMS), small_table(spark, [(1, "a")], ITEMS)
     assert decontaminate(documents(spark, [(1, "a b")]), none).first().kept_text == "a b"
     assert decontaminate(documents(spark, []), one).collect() == []
+    assert decontaminate(documents(spark, []), one, automaton_bytes=1).collect() == []
 
 
 def test_the_report_matches_its_sql_without_a_shuffle(spark, larger_sample_dir):
