@@ -11,7 +11,7 @@ from chequered.functions.times import utc_date
 from chequered.ingest.cleaning import DEFAULT_RULES, clean_with_ordinal, named_rows, with_driver
 from chequered.ingest.feed import Feed
 from chequered.ingest.feed_audit import daily_arrivals
-from chequered.keys import ENTRY, RACE, SEASON
+from chequered.keys import ENTRY, RACE
 from chequered.operators.dedup import keep_first
 from chequered.quality.seasons import race_health
 from chequered.sources.schemas import MASTER, QUALI_RESULTS, RACE_RESULTS
@@ -132,7 +132,6 @@ class DailyArrivals(StreamJob):
 
 
 def _clean_batch(feed: Feed, races: DataFrame) -> DataFrame:
-    """Clean a batch of race rows, taking only its own seasons from the tables at rest."""
-    seasons = pin(races.select(*SEASON).distinct())
-    first, last = seasons.agg(F.min("season"), F.max("season")).first()
-    return clean_with_ordinal(replace(feed.within(first, last).only(seasons), races=races))
+    """Clean a batch of race rows, taking only its own races from the tables at rest."""
+    touched = pin(races.select(*RACE).distinct())
+    return clean_with_ordinal(replace(feed.of_races(touched), races=races))

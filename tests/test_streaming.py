@@ -3,6 +3,8 @@ import pytest
 
 from chequered.features.loading import feature_rows, read_results
 from chequered.ingest.cleaning_sql import CLEAN_RESULTS
+from chequered.ingest.feed import Feed
+from chequered.keys import RACE
 from chequered.model.boosting import FinishModel, Settings
 from chequered.model.encoding import TrainingMatrix
 from chequered.sources.scratch import pin
@@ -11,6 +13,7 @@ from chequered.streaming import feed_jobs, queries, result_jobs, sql
 from chequered.streaming.upsert_table import UpsertTable
 from tests.builders import feed, full_race, records, table, values
 from tests.compare import assert_matches_sql, assert_same_rows, cases
+from tests.plans import physical_plan
 
 
 @cases(
@@ -49,6 +52,17 @@ def test_late_rows_clear_a_short_field(spark, land, tmp_path):
     assert values(job.result(), "field_size short_field") == [(19, False)]
 
 
+def test_a_batch_takes_only_its_own_races_from_the_tables_at_rest(spark, data_dir, with_conf):
+    whole = Feed.read(spark, data_dir)
+    race = pin(whole.qualifying.select(*RACE).sort(*RACE).limit(1))
+    narrowed = whole.of_races(race).qualifying
+    assert narrowed.count() == whole.qualifying.join(race, RACE).count() > 0
+    with with_conf({"spark.sql.maxMetadataStringLength": 2000}):
+        plan = physical_plan(narrowed)
+    assert all(f"LessThanOrEqual({key}," in plan for key in RACE)
+    assert whole.of_races(race.limit(0)).qualifying.isEmpty()
+
+
 def test_a_stored_race_row_is_completed_when_qualifying_lands(spark, land, tmp_path):
     job = feed_jobs.RaceQualiPairs(spark, str(tmp_path / "job"))
     races = land("race_results", [{"abbreviation": "AAA"}])
