@@ -112,7 +112,8 @@ def train(spark: SparkSession, args: Args) -> None:
     """Tune, fit, evaluate and save the finishing-position model."""
     table = load_features(spark, args.features, args.format, args.multi_line)
     recipe = Recipe.recorded_in(spark, current(spark, args.features))
-    run_training(table, args.output, args.split, args.grid, args.baseline, recipe).show()
+    choices = args.split, args.grid, args.baseline
+    run_training(table, args.output, *choices, recipe, args.finalists).show()
 
 
 def score(spark: SparkSession, args: Args) -> None:
@@ -212,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(train, features="feature table")
     _file_options(option, ["csv"])
     _model_options(option, default_grid="full")
+    option("--finalists", type=int, help="screen the grid, and go on with so many fits a rate")
     command(score, model="saved model", features="feature table")
 
     for run in (project, odds, forecast):

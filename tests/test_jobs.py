@@ -124,6 +124,15 @@ def test_a_model_scores_only_features_of_its_own_recipe(spark, data_dir, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/predictions/version=2").count() == tables[0].count()
 
 
+def test_the_train_command_reports_how_many_settings_reached_the_folds(spark, data_dir, tmp_path):
+    feature_rows(spark, data_dir).write.parquet(f"{tmp_path}/features")
+    grid = '{"trees": [1], "max_depth": [0, 1, 2], "learning_rate": [0.1]}'
+    options = ["--grid", grid, "--finalists=2", '--baseline={"trees": 1}']
+    assert main(["train", f"{tmp_path}/features", str(tmp_path), *options]) == 0
+    report = read_report(spark, str(tmp_path), "search")
+    assert values(report, "settings_tried max_depth") == [(2, 2)] * 3
+
+
 def test_a_feature_file_is_read_by_its_headings(spark, tmp_path):
     headings = ",".join(["Circuit_Type_HighSpeed", "Note", *reversed(REQUIRED_HEADINGS.values())])
     (tmp_path / "own.csv").write_text(f"{headings}\n" + "1,x,20,9.5,,4.0,3,2,T,,7,2023.0\n" * 2)

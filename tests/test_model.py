@@ -121,6 +121,23 @@ def test_the_search_scores_short_ensembles_as_separate_fits_would(spark, matrix)
     assert len(set(tuning.FULL_GRID)) == 243
 
 
+def test_the_shortlist_keeps_whole_families_and_every_learning_rate():
+    candidates = tuning.grid(trees=(1, 2), max_depth=(2, 3), learning_rate=(0.01, 0.1))
+    errors = dict(zip(candidates[:4], ([8.0], [2.0], [9.0], [1.0]), strict=True))
+    chosen = [astuple(settings)[:3] for settings in tuning.shortlist(candidates, errors, 1)]
+    assert chosen == [(1, 2, 0.01), (1, 3, 0.1), (2, 2, 0.01), (2, 3, 0.1)]
+    assert tuning.shortlist(candidates, errors, 2) == list(candidates)
+
+
+def test_a_screened_search_cross_validates_only_the_finalists(matrix):
+    candidates = tuning.grid(trees=(1, 2), max_depth=(0, 3), learning_rate=(0.1,))
+    search = tuning.search(matrix, candidates, finalists=1)
+    assert set(search.fold_errors) == {Settings(1, 3, 0.1), Settings(2, 3, 0.1)}
+    assert {len(errors) for errors in search.fold_errors.values()} == {3}
+    with pytest.raises(InputError, match="at least one finalist"):
+        tuning.search(matrix, candidates, finalists=0)
+
+
 def test_tuning_reports_the_winner_on_every_fold(spark, data_dir, known):
     report = queries.tune_finish_model(spark, data_dir).toPandas()
     folds = run_sql(sql.FOLDS, data_dir).to_pandas()
