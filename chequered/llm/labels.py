@@ -2,9 +2,12 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chequered.llm.bloom import BloomFilter
+
 
 @dataclass(frozen=True)
 class HoldOut:
@@ -28,3 +31,14 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
         .where("label = highest")
         .drop("highest")
     )
+
+
+def likely_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All `docs` whose `doc_id` is in `labels`, and a few others, found without shuffling them."""
+    hashed = F.xxhash64(F.col("doc_id").cast("string"))
+    ids = BloomFilter.of(labels.select(hashed.alias("id")), "id")
+
+    def may_hold(hashes: pa.Array) -> pa.Array:
+        return pa.array(ids.may_hold(hashes.to_numpy()))
+
+    return docs.where(F.arrow_udf(may_hold, "boolean")(hashed))

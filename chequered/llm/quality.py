@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chequered.llm import arrays
 from chequered.llm.frames import text_function
-from chequered.llm.labels import binary_labels
+from chequered.llm.labels import binary_labels, likely_labelled
 from chequered.llm.text_statistics import STATISTICS, statistics
 from chequered.operators.joins import attach
 
@@ -61,10 +61,11 @@ def fit_quality(
     repeated documents each count. A class without rows takes the shape of the other, so that only
     the smoothed priors speak: with no labels at all, every score is one half.
     """
+    known = binary_labels(labels, "quality")
     measure = text_function(lambda texts: arrays.to_lists(statistics(texts)), "array<double>")
-    points = docs.select("doc_id", measure("text").alias("point"))
+    points = likely_labelled(docs, labels).select("doc_id", measure("text").alias("point"))
     sums = (
-        attach(points, binary_labels(labels, "quality"), ["doc_id"], "inner")
+        attach(points, known, ["doc_id"], "inner")
         .mapInArrow(_partial_moments, "label long, moments array<double>")
         .select("label", F.posexplode("moments"))
         .groupBy("label", "pos")
