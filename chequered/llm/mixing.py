@@ -16,11 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from chequered.llm.frames import row_digest, spare_name, whole_text
+from chequered.llm.frames import row_digest, whole_text
 from chequered.operators.joins import attach
 from chequered.operators.ranking import number_rows
 from chequered.sources.scratch import Stage, stage, workspace
 
+_CELL = ["source", "size"]
+_CUT_BYTES = 128
 _TOLERANCE, _MAX_STEPS = 1e-4, 60
 _CORRECTIONS = 3
 
@@ -51,35 +53,37 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     are counted whole. Repeated rows each count. Other columns only enter the digest, and an empty
     table gives an empty result.
     """
-    size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     with workspace(docs.sparkSession) as keep:
-        rows = docs.select("doc_id", "source", row_digest().alias("row_digest"), size.alias("size"))
-        rows, _ = number_rows(keep(rows), ["source", "size", "row_digest"], "number")
-        cells = rows.groupBy("source", "size")
+        rows = docs.select("doc_id", "source", row_digest().alias("row_digest"), _size())
+        rows, _ = number_rows(keep(rows), [*_CELL, "row_digest"], "number")
+        cells = rows.groupBy(_CELL)
         cells = keep(cells.agg(F.count("*").alias("docs"), F.min("number").alias("first")))
 
         sources = _targets(keep(_source_totals(cells, weights)), mixture)
         tilts = _solve_tilts(cells, sources, mixture, keep)
         rated = attach(cells, tilts, ["source"]).withColumn("rate", _rate(mixture))
-        rows = attach(rows, keep(_round(rated)), ["source", "size"])
+        rows = attach(rows, keep(_round(rated)), _CELL)
         rounded_up = F.col("number") - F.col("first") < F.col("rounded_up")
         copies = (F.floor("rate") + rounded_up.cast("long")).alias("copies")
         columns = ["doc_id", "source", "row_digest", "size", "source_size", "target", "rate"]
         return stage(rows.select(*columns, copies))
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, each as many times as its `plan_mix` says."""
-    key, copies = spare_name(), spare_name()
-    taken = plan.where("copies > 0").groupBy(F.col("row_digest").alias(key))
-    taken = taken.agg(F.sum("copies").alias(copies))
-    return (
-        docs.withColumn(key, row_digest())
-        .dropDuplicates([key])
-        .join(taken, key)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(key, copies)
+def apply_mix(docs: DataFrame, plan: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
+    """The rows of `docs`, unchanged, each as many times as their whole `plan_mix` says.
+
+    Within a source and size, the rows with the least digests are those rounded up, so one cut for
+    each says all that the plan does. If the cuts fit in `broadcast_bytes`, no text is shuffled.
+    Otherwise the rows are joined with the plan on their digests, with the same result.
+    """
+    rows = docs.select(
+        "source", _size(), row_digest().alias("row_digest"), F.struct("*").alias("row")
     )
+    choice = F.struct("copies", "row_digest")
+    cuts = stage(plan.groupBy(_CELL).agg(F.min(choice).alias("down"), F.max(choice).alias("up")))
+    size = cuts.agg(F.sum(F.octet_length(F.concat_ws("", "source")) + _CUT_BYTES)).first()[0] or 0
+    taken = _by_cuts(rows, plan, cuts) if size <= broadcast_bytes else _by_digest(rows, plan)
+    return taken.selectExpr("row", "explode(array_repeat(0, int(copies)))").select("row.*")
 
 
 def cycling_weights(docs: DataFrame, period: int = 3) -> DataFrame:
@@ -88,6 +92,27 @@ def cycling_weights(docs: DataFrame, period: int = 3) -> DataFrame:
     return sources.select("source", (F.col("n") % period + 1).alias("weight"))
 
 
+def _by_digest(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each distinct `row` with the `copies` of all its repeats."""
+    copies = plan.where("copies > 0").groupBy("row_digest").agg(F.sum("copies").alias("copies"))
+    return rows.dropDuplicates(["row_digest"]).join(copies, "row_digest").select("row", "copies")
+
+
+def _by_cuts(rows: DataFrame, plan: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each `row` with its `copies`. Repeats that a cut divides are rounded down, then topped up."""
+    copies = F.expr("if(row_digest < down.row_digest, up.copies, down.copies) AS copies")
+    taken = attach(rows, F.broadcast(cuts), _CELL, "inner").select("row", copies)
+    split = cuts.where("down.row_digest = up.row_digest AND down.copies < up.copies").select("up.*")
+    if split.isEmpty():
+        return taken
+    owed = plan.join(split, split.columns, "left_semi").withColumn("copies", F.lit(1))
+    return taken.union(_by_digest(rows.join(F.broadcast(split), "row_digest", "left_semi"), owed))
+
+
+def _size() -> Column:
+    return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")
+
+
 def _source_totals(cells: DataFrame, weights: DataFrame) -> DataFrame:
     totals = cells.groupBy("source").agg(F.sum(F.col("docs") * F.col("size")).alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))

@@ -8,6 +8,7 @@ from chequered.llm import queries
 from chequered.llm.mixing import Mixture, apply_mix, cycling_weights, plan_mix
 from chequered.sources.tables import small_table
 from tests.llm.corpus import assert_bystanders_kept, sample_rows, with_bystanders
+from tests.plans import physical_plan
 
 DOCS = {"doc_id": "long", "source": "string", "text": "string"}
 WEIGHTS = {"source": "string", "weight": "double"}
@@ -24,6 +25,10 @@ def taken(rows):
     return sum(row.size * row.copies for row in rows)
 
 
+def planned_copies(plan):
+    return Counter(row.doc_id for row in plan.collect() for _ in range(row.copies))
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     draw = random.Random(1)
@@ -78,6 +83,23 @@ def test_odd_rows_are_planned_and_copied(spark):
     assert_bystanders_kept(mixed, *names)
 
 
+def test_the_mix_follows_the_plan_and_shuffles_texts_only_beyond_the_bound(skewed, with_conf):
+    plan = plan_mix(skewed, cycling_weights(skewed))
+    with with_conf({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for broadcast_bytes, shuffles in ((1 << 20, False), (1000, True)):
+            mixed = apply_mix(skewed, plan, broadcast_bytes)
+            assert ("hashpartitioning" in physical_plan(mixed)) == shuffles
+            assert Counter(row.doc_id for row in mixed.collect()) == planned_copies(plan)
+
+
+def test_repeated_rows_that_are_rounded_both_ways_keep_their_total(spark):
+    docs = small_table(spark, [(1, "a", "x")] * 20 + [(2, "b", "y")] * 13, DOCS)
+    plan = plan_mix(docs, cycling_weights(docs))
+    for broadcast_bytes in (1 << 20, 0):
+        mixed = Counter(row.doc_id for row in apply_mix(docs, plan, broadcast_bytes).collect())
+        assert mixed == planned_copies(plan) == {1: 11, 2: 22}
+
+
 def test_no_documents_give_no_rows(spark):
     docs = small_table(spark, [], DOCS)
     assert apply_mix(docs, plan_mix(docs, cycling_weights(docs))).collect() == []
