@@ -44,3 +44,50 @@ SELECT id AS doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item
 FROM (SELECT id, len(words) AS n_words FROM texts WHERE NOT is_item) LEFT JOIN hits USING (id)
 GROUP BY id, n_words
 """
+
+REPEATED_WORDS = r"""
+WITH words AS (
+    SELECT doc_id, unnest(range(len(own))) AS place, unnest(own) AS word
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS own FROM documents)
+), windows AS (
+    SELECT doc_id, place AS start, sha256(string_agg(word, ' ') OVER ahead) AS content
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 50
+), repeats AS (
+    SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)
+), judged AS (
+    SELECT w.*, coalesce(place < start + 50, false) AS gone
+    FROM words w ASOF LEFT JOIN repeats r ON w.doc_id = r.doc_id AND place >= start
+)
+SELECT doc_id, count(place) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
+REPEATED_BYTES = """
+WITH bytes AS (
+    SELECT doc_id, unnest(range(len(own))) AS place, unnest(own) AS digits
+    FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS own FROM documents)
+), windows AS (
+    SELECT doc_id, place AS start, sha256(string_agg(digits, '') OVER ahead) AS content
+    FROM bytes
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 100
+), repeats AS (
+    SELECT doc_id, start
+    FROM windows
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1
+), judged AS (
+    SELECT b.*, coalesce(place < start + 100, false) AS gone,
+           lag(gone, 1, false) OVER (PARTITION BY b.doc_id ORDER BY place) AS after_gone
+    FROM bytes b ASOF LEFT JOIN repeats r ON b.doc_id = r.doc_id AND place >= start
+)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (gone) AS n_removed,
+       count(*) FILTER (gone AND NOT after_gone) AS n_spans,
+       sha256(unhex(coalesce(string_agg(digits, '' ORDER BY place) FILTER (NOT gone), '')))
+           AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""

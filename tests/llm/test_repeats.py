@@ -8,12 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chequered.llm import arrays, queries
+from chequered.llm import arrays, queries, sql
 from chequered.llm.fm_index import FMIndex
 from chequered.llm.substring_dedup import remove_repeated_words
 from chequered.llm.suffix_dedup import remove_repeated_bytes
 from chequered.llm.suffix_levels import SuffixLevels
-from tests.llm.corpus import assert_bystanders_kept, documents, prose, sample_rows, with_bystanders
+from tests.compare import assert_same_rows
+from tests.llm.corpus import (
+    assert_bystanders_kept,
+    documents,
+    prose,
+    run_corpus_sql,
+    sample_rows,
+    with_bystanders,
+)
 
 
 def brute_force(rows, size, of_words):
@@ -131,7 +139,9 @@ def test_levels_merge_like_a_binary_counter_and_stay_sorted():
 
 def test_the_word_report_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
-    assert sorted(queries.substring_dedup(spark, sample_dir).collect()) == [
+    result = queries.substring_dedup(spark, sample_dir)
+    assert_same_rows(result, run_corpus_sql(sql.REPEATED_WORDS, sample_dir))
+    assert sorted(result.collect()) == [
         (doc_id, len(gone), sum(gone), sha256(b" ".join(kept)).hexdigest())
         for (doc_id, _), (kept, gone) in brute_force(rows, 50, of_words=True).items()
     ]
@@ -139,7 +149,9 @@ def test_the_word_report_matches_brute_force_on_the_sample(spark, sample_dir):
 
 def test_the_byte_report_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
-    assert sorted(queries.suffix_array_dedup(spark, sample_dir).collect()) == [
+    result = queries.suffix_array_dedup(spark, sample_dir)
+    assert_same_rows(result, run_corpus_sql(sql.REPEATED_BYTES, sample_dir))
+    assert sorted(result.collect()) == [
         (doc_id, len(gone), sum(gone), len(spans_of(gone)), sha256(bytes(kept)).hexdigest())
         for (doc_id, _), (kept, gone) in brute_force(rows, 100, of_words=False).items()
     ]
