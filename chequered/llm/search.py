@@ -40,6 +40,7 @@ def top_inner_products(
     Both tables have `vec_id` and `embedding`. If both hold integers, scores are exact longs, else
     doubles. Ties go to the smaller id. Shards are searched in waves of growing size, and after each
     wave a query's kth score is shared with all later shards, which prune by it from the start.
+    Copies of one vector enter the shards only as far as they could win a tie.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter
     vectors are padded with zeros. Repeated rows count once, and different queries with one id share
@@ -54,7 +55,7 @@ def top_inner_products(
 
     with workspace(spark) as keep:
         queries = keep(_usable(queries, number).withColumnRenamed("vec_id", "query_id"))
-        vectors = keep(_usable(vectors, number))
+        vectors = keep(_contenders(_usable(vectors, number), k))
         blocks = max(math.ceil(queries.count() / tiling.block_rows), 1)
         shards = math.ceil(vectors.count() / tiling.shard_rows)
         shards = max(shards, math.ceil(spark.sparkContext.defaultParallelism / blocks))
@@ -91,6 +92,14 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, those with the `k` least ids, and one more in case a query skips its own.
+
+    The others tie with these for every query and lose, but no bound on a ball could tell.
+    """
+    return top_rows(vectors, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
+
+
 def _waves(shards: int) -> list[tuple[int, int]]:
     ends = [shards]
     while ends[0] > 1:
