@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that Spark takes it to have, for use by other clients."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def folder_values(spark: SparkSession, parent: str, name: str) -> list[str]:
     """The values of the folders called `name=<value>` directly below `parent`."""
     files, location = _resolve(spark, parent)
