@@ -39,9 +39,13 @@ class Words(NamedTuple):
 
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole rows, at least one, small enough for their work arrays to stay in cache."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // _PIECE_BYTES)) + 1
-    return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(texts)]))
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), _PIECE_BYTES)
+
+
+def portions(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Runs of rows, at least one, whose sizes add up to about `total`."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // total)) + 1
+    return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
 def pack(texts: pa.Array | pa.ChunkedArray) -> Texts:
@@ -54,6 +58,12 @@ def pack(texts: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def unpack(texts: Texts) -> pa.Array:
+    """The inverse of `pack`, as binaries."""
+    buffers = [None, pa.py_buffer(texts.bounds.astype(np.int64)), pa.py_buffer(texts.data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts.bounds) - 1, buffers)
+
+
 def byte_class(members: str) -> bytes:
     """A table for `translate`: 1 for these ASCII characters, and 0 for all other bytes."""
     table = bytearray(256)
@@ -75,6 +85,14 @@ def find_words(texts: Texts, word_bytes: bytes = NOT_SPACE) -> Words:
     return Words(starts, ends, np.searchsorted(starts, texts.bounds))
 
 
+def number_words(data: np.ndarray, words: Words) -> tuple[np.ndarray, pa.Array]:
+    """An id for each word, equal exactly where the bytes are, and the word behind each id."""
+    edges = np.append(np.column_stack([words.starts, words.ends]).ravel(), len(data))
+    with_gaps = unpack(Texts(data, edges))
+    encoded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
