@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from chequered.llm.arrays import pieces
@@ -35,6 +35,11 @@ def text_function(function: Callable[..., pa.Array | list], returns: str) -> Cal
     return F.arrow_udf(by_piece, kind).asNondeterministic()
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of columns in DDL. It takes a session, so tasks must be given the result."""
+    return to_arrow_schema(DataType.fromDDL(columns))
+
+
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

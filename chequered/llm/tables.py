@@ -11,6 +11,7 @@ REQUIRED_COLUMNS = {
     "benchmark": ["item_id", "text"],
     "embeddings": ["vec_id", "embedding"],
     "conversations": ["conv_id", "turn", "role", "text"],
+    "pages": ["page_id", "url", "html"],
 }
 
 
