@@ -10,7 +10,10 @@ from chequered.llm.decontamination import decontaminate
 from chequered.llm.frames import span_total
 from chequered.llm.jaccard_join import jaccard_join
 from chequered.llm.labels import HoldOut
+from chequered.llm.lexical_index import LexicalIndex
+from chequered.llm.lexical_search import top_documents
 from chequered.llm.mixing import cycling_weights, plan_mix
+from chequered.llm.periodic_runs import collapse_runs
 from chequered.llm.quality import fit_quality
 from chequered.llm.search import is_finite, top_inner_products
 from chequered.llm.secret_examples import starter_findings
@@ -21,6 +24,9 @@ from chequered.llm.suffix_dedup import remove_repeated_bytes
 from chequered.llm.tables import read_corpus_table
 from chequered.llm.tokens import TokenCounter
 from chequered.llm.toxicity import fit_toxicity
+from chequered.llm.warc import write_archive
+from chequered.operators.joins import attach
+from chequered.sources.scratch import new_folder, stage
 
 
 def chat_digests(turns: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -87,12 +93,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of those it keeps."""
     docs = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
     return docs.select(
         "doc_id",
         "n_words",
         span_total("removed_spans").alias("n_removed"),
-        F.sha2(kept_words, 256).alias("kept_sha256"),
+        _kept_words_digest().alias("kept_sha256"),
     )
 
 
@@ -117,6 +122,53 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, fit_toxicity, HoldOut(folds=5, remainder=0), threshold=0.5)
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of the collapsed text."""
+    ranked = F.transform("runs", lambda run: F.struct(-run.length, run.alias("run")))
+    longest = F.array_min(ranked)["run"]
+    fields = "start", "length", "period"
+    lines = F.transform("runs", lambda r: F.format_string("%s,%s,%s\n", *map(r.getField, fields)))
+    return collapse_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[field].alias(field) for field in fields],
+        F.call_function("div", 1000 * longest.length, longest.period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _kept_words_digest().alias("collapsed_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and tell from the bundles alone what each record holds or revisits."""
+    archive = write_archive(read_corpus_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    payload = F.struct(
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    ).alias("payload")
+    names = "page_id", "record_id", "record_type", "refers_to_record"
+    records = stage(archive.read().select(*names, payload))
+    responses = records.where("record_type = 'response'")
+    originals = responses.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", "payload"
+    ).distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    revisits = attach(revisits, originals, ["refers_to_record"])
+    both = responses.unionByName(revisits, allowMissingColumns=True)
+    return both.select("page_id", "payload.*", "record_type", "refers_to")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its words best by BM25."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return top_documents(LexicalIndex.build(docs, new_folder(spark, "terms")), items, k=50)
+
+
+def _kept_words_digest() -> Column:
+    """A digest of the words of `kept_text`, joined by single spaces."""
+    spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\t-\r]", " ")
+    return F.sha2(F.trim(spaced), 256)
+
+
 def _classify(
     spark: SparkSession, data_dir: str, fit: Callable, hold_out: HoldOut, threshold: float
 ) -> DataFrame:

@@ -91,3 +91,51 @@ SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (gone) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), referred AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+              END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM referred
+"""
+
+BEST_MATCHING_DOCUMENTS = r"""
+WITH terms AS (
+    SELECT id, is_item,
+           unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+           (sum(count(*)) OVER (PARTITION BY id))::BIGINT AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS n_terms FROM postings
+), gains AS (
+    SELECT doc_id, term,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms))) AS gain
+    FROM postings, corpus
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN gains USING (term)
+    GROUP BY id, doc_id
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 50
+"""

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -33,7 +34,8 @@ def sample_rows(folder, table, *columns):
 def run_corpus_sql(sql, folder):
     with duckdb.connect() as database:
         for name in REQUIRED_COLUMNS:
-            database.register(name, pq.read_table(table_path(folder, name)))
+            if Path(table_path(folder, name)).exists():
+                database.register(name, pq.read_table(table_path(folder, name)))
         return pa.table(database.sql(sql))
 
 
