@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.chequered.maxGroupRows"
 CONCURRENT_JOBS = "spark.chequered.concurrentJobs"
 STORE_BUCKETS = "spark.chequered.storeBuckets"
+BROADCAST_FIT_BYTES = "spark.chequered.broadcastFitBytes"
 
 # Results do not depend on any of these; they only make the jobs quicker or tidier.
 RECOMMENDED_CONF = {
@@ -56,6 +57,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def broadcast_fit_bytes(spark: SparkSession) -> int:
+    """The largest set of binned training rows that is broadcast; a larger one stays spread out."""
+    return int(spark.conf.get(BROADCAST_FIT_BYTES, str(32 << 20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,10 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import cache, partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,10 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_open_blocks: Counter[SparkSession] = Counter()
+_restorers: dict[SparkSession, ExitStack] = {}
+_blocks_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only local mode may do without one."""
@@ -59,17 +66,51 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
 
     Shuffle files go as soon as the table made from them is written, and the tables when the block
     ends. Whatever is to outlive the block must therefore be pinned or staged inside it.
+
+    Spark offers the early removal of shuffle files only for a whole session. While any such block
+    is open, other queries of the session lose theirs too once they have finished, and compute them
+    again if they are run again. The setting is put back when the last block ends.
     """
+    with _own_folder(spark) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def successive_states(spark: SparkSession, options: Mapping[str, object]) -> Iterator[Stage]:
+    """A `workspace` for a loop, in which each table is deleted once the next has been written."""
+    with _own_folder(spark) as folder:
+        numbers = count()
+
+        def advance(rows: DataFrame) -> DataFrame:
+            number = next(numbers)
+            written = _write_and_read(rows, f"{folder}/{number}", **options)
+            remove(spark, f"{folder}/{number - 1}")
+            return written
+
+        yield advance
+
+
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
     folder = new_folder(spark, "work")
+    with _blocks_lock:
+        if not _open_blocks[spark]:
+            _restorers[spark] = ExitStack()
+            _restorers[spark].enter_context(settings(spark, {_DROP_SHUFFLE_FILES: "true"}))
+        _open_blocks[spark] += 1
     try:
-        with settings(spark, {_DROP_SHUFFLE_FILES: "true"}):
-            yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
+        with _blocks_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _restorers.pop(spark).close()
         remove(spark, folder)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, **options: object) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
