@@ -1,100 +1,97 @@
-"""The finishing-position model: MLlib's gradient-boosted trees together with their encoding."""
+"""The finishing-position model: gradient-boosted trees together with their encoding."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.errors import InputError
 from chequered.features.recipe import Recipe
 from chequered.functions.splits import TRAIN
+from chequered.model.binning import BinnedRows, as_matrix, input_values
+from chequered.model.broadcast_fits import grow_side_by_side
 from chequered.model.encoding import Encoding, TrainingMatrix
-from chequered.session import run_together, shuffle_partitions
+from chequered.model.histograms import ERROR_STEPS
+from chequered.model.registry import ModelVersions
+from chequered.model.shared_passes import grow_in_step
+from chequered.model.trees import Ensemble, Fit, Grown, Settings
+from chequered.session import broadcast_fit_bytes, run_together
 from chequered.sources import folders
-from chequered.sources.scratch import pin
-from chequered.sources.tables import small_table
-from chequered.sources.versions import current, new_version
+from chequered.sources.schemas import ddl
+from chequered.sources.tables import small_table, table_path
 
-SEED = 42
 TOP_INPUTS = 15
 
-_VECTOR = "_inputs"
-_ROWS_PER_TASK = 50_000
-_SAVED_PARTS = ["trees/metadata", "trees/data", *Encoding.SAVED_FILES]
+BASELINE = Settings()
 
+# Few trees with long steps suit the reports that refit a model just to study it.
+QUICK = Settings(trees=20, max_depth=4, learning_rate=0.3)
 
-@dataclass(frozen=True)
-class Settings:
-    """`row_share` of the rows is sampled for each tree, `input_share` of the inputs per node."""
+_SAVED_PARTS = ["trees.parquet", *Encoding.SAVED_FILES]
+_SAVED_TREES = {
+    "tree": "INT",
+    "base": "DOUBLE",
+    "n_rows": "BIGINT",
+    "inputs": "ARRAY<BIGINT>",
+    **dict.fromkeys(("thresholds", "gains", "leaves"), "ARRAY<DOUBLE>"),
+}
 
-    trees: int = 100
-    max_depth: int = 5
-    learning_rate: float = 0.1
-    row_share: float = 1.0
-    input_share: float = 1.0
 
+def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) -> Ensemble:
+    """Fit `label` with squared error. `labelled` is read three times and should be stored.
 
-BASELINE = Settings()
-
-# Each tree level is one pass over the cluster. Few trees with long steps suit the reports that
-# refit a model just to study it.
-QUICK = Settings(trees=10, max_depth=4, learning_rate=0.15)
+    The trees depend on the rows' values alone, and not on their order or partitioning.
+    """
+    rows = BinnedRows.of(labelled, inputs, {None})
+    (grown,) = _grow(rows, [Fit(settings)])
+    return rows.binnings[None].ensemble(grown.trees, settings.learning_rate)
 
 
-def assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the vector that the trees read. An input that has no mean to fill it counts as 0."""
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR)
-    return assembler.transform(rows.fillna(0, list(inputs)))
+def held_out_errors(
+    folded: DataFrame, inputs: Sequence[str], fits: Sequence[Fit]
+) -> dict[Fit, list[float]]:
+    """Each fit's mean absolute error on its held-out `fold`, after one tree, two trees and so on.
 
+    Every fold is binned once, and all fits are grown together. Each is exactly the model that
+    `fit_trees` gives on the other folds.
+    """
+    rows = BinnedRows.of(folded, inputs, {fit.held_out for fit in fits})
+    curves = {}
+    for fit, grown in zip(fits, _grow(rows, fits), strict=True):
+        binning = rows.binnings[fit.held_out]
+        per_place = ERROR_STEPS * binning.scale * (rows.n_rows - binning.n_rows)
+        curves[fit] = [total / per_place for total in grown.errors]
+    return curves
 
-def fit_trees(labelled: DataFrame, inputs: Sequence[str], settings: Settings) -> GBTRegressionModel:
-    """Fit `label` with squared error. Executors keep the rows and exchange split statistics.
 
-    The rows are dealt by their values, so that the trees do not depend on how they were stored, and
-    to no more tasks than they keep busy. Pinning spares the hundreds of passes a long plan.
-    """
-    n_rows = labelled.count()
-    if not n_rows:
-        raise InputError("there are no labelled rows to learn from")
-    tasks = min(math.ceil(n_rows / _ROWS_PER_TASK), shuffle_partitions(labelled.sparkSession))
-    draw = F.xxhash64("label", *inputs)
-    dealt = labelled.select("label", *inputs).repartition(tasks, draw).sortWithinPartitions(draw)
-    regressor = GBTRegressor(
-        featuresCol=_VECTOR,
-        lossType="squared",
-        seed=SEED,
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy="all" if settings.input_share == 1 else str(settings.input_share),
-    )
-    return regressor.fit(pin(assemble(dealt, inputs).select(_VECTOR, "label")))
-
-
-def predict(trees: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def predict(trees: Ensemble, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add `prediction`, neither rounded nor clamped."""
-    return trees.transform(assemble(rows, inputs)).drop(_VECTOR)
+
+    def predictions(values: pa.Array) -> pa.Array:
+        return pa.array(trees.predict(as_matrix(values, len(inputs))))
+
+    return rows.withColumn("prediction", F.arrow_udf(predictions, "double")(input_values(inputs)))
 
 
 @dataclass(frozen=True)
 class FinishModel:
-    """Fitted trees, with the encoding and recipe of their inputs, saved and loaded as one."""
+    """Trees fitted up to `last_season`, with the encoding and recipe of their inputs."""
 
-    trees: GBTRegressionModel
+    trees: Ensemble
     encoding: Encoding
+    last_season: int
     recipe: Recipe | None = None
 
     @classmethod
     def fit(cls, matrix: TrainingMatrix, settings: Settings = BASELINE) -> Self:
         """Fit on the labelled train rows."""
         trees = fit_trees(matrix.labelled(TRAIN), matrix.encoding.inputs, settings)
-        return cls(trees, matrix.encoding)
+        return cls(trees, matrix.encoding, matrix.seasons.last_train)
 
     def require_recipe(self, recipe: Recipe | None) -> None:
         """Refuse features that are known to have been built otherwise than those learned from."""
@@ -106,12 +103,15 @@ class FinishModel:
         return predict(self.trees, encoded, self.encoding.inputs)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add `prediction` to rows of a feature table, at rest or streaming."""
-        return self.predict(self.encoding.apply(features))
+        """Add `prediction` to rows of a feature table, at rest or streaming. Their gaps stay."""
+        copies = {name: f"_given_{name}" for name in features.columns if name != "prediction"}
+        copied = features.withColumns({copy: F.col(f"`{name}`") for name, copy in copies.items()})
+        given = [f"`{copy}` AS `{name}`" for name, copy in copies.items()]
+        return self.predict(self.encoding.apply(copied)).selectExpr(*given, "prediction")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The inputs, ranked by their share of the error reduction that the splits achieve."""
-        shares = self.trees.featureImportances.toArray().tolist()
+        shares = self.trees.importances(len(self.encoding.inputs)).tolist()
         ranked = sorted(zip(self.encoding.inputs, shares, strict=True), key=lambda x: (-x[1], x[0]))
         schema = {
             "feature": "STRING",
@@ -122,24 +122,43 @@ class FinishModel:
         rows = [(*entry, rank, rank <= TOP_INPUTS) for rank, entry in enumerate(ranked, start=1)]
         return small_table(spark, rows, schema)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save trees, codes, fill values and input list, in place of an older save."""
-        with new_version(spark, folder) as path:
+    def save(self, spark: SparkSession, folder: str, on_trial: bool = False) -> int:
+        """Save trees, codes, fill values and input list as a new version, and return its number.
+
+        It takes the place of older ones at once, unless it is `on_trial`.
+        """
+        base, n_rows, *arrays = self.trees
+        trees = [(at, base, n_rows, *own) for at, own in enumerate(zip(*arrays, strict=True))]
+        table = small_table(spark, trees, _SAVED_TREES).coalesce(1)
+        with ModelVersions(spark, folder).add(on_trial) as (version, path):
             run_together(
                 spark,
-                lambda: self.trees.save(f"{path}/trees"),
-                lambda: self.encoding.save(spark, path),
+                partial(table.write.parquet, table_path(path, "trees")),
+                partial(self.encoding.save, spark, path),
             )
             _require_saved_parts(spark, path)
+            folders.leave_marker(spark, f"{path}/_last_season={self.last_season}")
             if self.recipe:
                 self.recipe.record(spark, path)
+        return version
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        path = current(spark, folder)
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
+        """The given `version` of the model in `folder`, or else the current one."""
+        path = ModelVersions(spark, folder).path(version)
         _require_saved_parts(spark, path)
-        trees = GBTRegressionModel.load(f"{path}/trees")
-        return cls(trees, Encoding.load(spark, path), Recipe.recorded_in(spark, path))
+        table = spark.read.schema(ddl(_SAVED_TREES)).parquet(table_path(path, "trees"))
+        _, base, n_rows, *arrays = zip(*sorted(table.collect()), strict=True)
+        trees = Ensemble(base[0], n_rows[0], *map(np.array, arrays))
+        (last_season,) = folders.numbered_folders(spark, path, "_last_season")
+        return cls(trees, Encoding.load(spark, path), last_season, Recipe.recorded_in(spark, path))
+
+
+def _grow(rows: BinnedRows, fits: Sequence[Fit]) -> list[Grown]:
+    if unfit := [fit.settings for fit in fits if not fit.settings.is_valid]:
+        raise InputError(f"no trees can be grown with {unfit[0]}")
+    small = rows.size <= broadcast_fit_bytes(rows.rows.sparkSession)
+    return grow_side_by_side(rows, fits) if small else grow_in_step(rows, fits)
 
 
 def _require_saved_parts(spark: SparkSession, folder: str) -> None:

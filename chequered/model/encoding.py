@@ -111,6 +111,7 @@ class TrainingMatrix:
 
     rows: DataFrame
     encoding: Encoding
+    seasons: SplitSeasons
 
     @classmethod
     def build(
@@ -121,7 +122,7 @@ class TrainingMatrix:
             {"label": F.col("finish_position").cast("double"), "split": seasons.column()}
         )
         encoding = Encoding.fit(rows.where(in_split(TRAIN)) if train_only else rows)
-        return cls(encoding.apply(rows), encoding)
+        return cls(encoding.apply(rows), encoding, seasons)
 
     def stored(self, keep: Stage = stage) -> Self:
         """Encode once, into Parquet sorted by split, for work that reads the matrix many times."""

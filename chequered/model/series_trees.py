@@ -1,7 +1,7 @@
 """Boosted regression trees for all series at once, from aggregates by series, node, input and bin.
 
-MLlib fits one model at a time, which cannot serve millions of small series. Here a level of all
-their trees is one aggregate and one join, and a series of any size is treated like any other.
+The trees of millions of small series cannot be gathered, so they stay in tables. A level of all of
+them is one aggregate and one join, and a series of any size is treated like any other.
 """
 
 from collections.abc import Sequence

@@ -117,7 +117,7 @@ def test_the_search_scores_short_ensembles_as_separate_fits_would(spark, matrix)
     assert search.fold_errors[sampled][1] == pytest.approx(alone.mae)
 
     winner = min(candidates, key=lambda settings: np.mean(search.fold_errors[settings]))
-    assert search.model.trees.getNumTrees == search.report(spark).first().trees == winner.trees
+    assert len(search.model.trees.leaves) == search.report(spark).first().trees == winner.trees
     assert len(set(tuning.FULL_GRID)) == 243
 
 
