@@ -18,8 +18,7 @@ from chequered.ingest.archive import SeasonArchive
 from chequered.ingest.feed import Feed
 from chequered.ingest.retries import collect_with_retries
 from chequered.ingest.season_store import SeasonStore
-from chequered.keys import ENTRY
-from chequered.model.boosting import BASELINE, FinishModel, Settings
+from chequered.model.boosting import BASELINE, Settings
 from chequered.model.tuning import FULL_GRID, SHORT_GRID, grid
 from chequered.plans.features import CSV_READERS, load_history, run_features
 from chequered.plans.forecast import publish_forecast, read_forecast
@@ -27,6 +26,8 @@ from chequered.plans.ingest import run_ingest, seasons_path
 from chequered.plans.projection import run_projection, run_title_odds
 from chequered.plans.refresh import Refresh
 from chequered.plans.reports import read_report, write_reports
+from chequered.plans.retraining import run_retraining
+from chequered.plans.scoring import run_scoring
 from chequered.plans.training import load_features, run_training
 from chequered.projection.championship import Championship
 from chequered.projection.scenarios import DEFAULT_SCENARIOS, Scenarios
@@ -34,7 +35,7 @@ from chequered.projection.updates import update_stored
 from chequered.session import build_session
 from chequered.sources.schemas import TABLES
 from chequered.sources.tables import read_checked, read_table, write_tables
-from chequered.sources.versions import current, new_version
+from chequered.sources.versions import current
 from chequered.streaming import feed_jobs, result_jobs
 from chequered.streaming.job import FOREVER, StreamJob
 
@@ -118,12 +119,15 @@ def train(spark: SparkSession, args: Args) -> None:
 
 def score(spark: SparkSession, args: Args) -> None:
     """Predict finishing positions for a feature table with a saved model."""
-    model, path = FinishModel.load(spark, args.model), current(spark, args.features)
-    model.require_recipe(Recipe.recorded_in(spark, path))
-    needed = ["row_id", *ENTRY, "team", *model.encoding.fill_values]
-    scored = model.score(read_checked(spark, path, needed))
-    with new_version(spark, f"{args.output}/predictions") as folder:
-        scored.select("row_id", *ENTRY, "prediction").write.parquet(folder)
+    run_scoring(spark, args.model, args.features, args.output, args.format, args.multi_line)
+
+
+def retrain(spark: SparkSession, args: Args) -> None:
+    """Add a version to the model in the output folder; it takes over if it beats the current."""
+    history = load_history(spark, args.history, args.format, args.multi_line)
+    keywords = read_checked(spark, args.keywords, TABLES["circuit_keywords"])
+    seasons = args.last_season, args.test_season
+    run_retraining(history, keywords, args.output, *seasons, args.settings).show()
 
 
 def project(spark: SparkSession, args: Args) -> None:
@@ -214,7 +218,13 @@ def build_parser() -> argparse.ArgumentParser:
     _file_options(option, ["csv"])
     _model_options(option, default_grid="full")
     option("--finalists", type=int, help="screen the grid, and go on with so many fits a rate")
-    command(score, model="saved model", features="feature table")
+    _file_options(command(score, model="saved model", features="feature table"), ["csv"])
+
+    option = command(retrain, history="results history", keywords="circuit keywords table")
+    _file_options(option, CSV_READERS)
+    option("--last-season", type=int, required=True, help="the last season to learn from")
+    option("--test-season", type=int, required=True, help="a later one to compare the versions on")
+    option("--settings", type=_settings, default=BASELINE, help='JSON, such as {"trees": 50}')
 
     for run in (project, odds, forecast):
         option = command(run, data=tables)
@@ -267,16 +277,17 @@ def _file_options(option: Callable, csv_formats: Iterable[str]) -> None:
     option("--one-line-rows", dest="multi_line", action="store_false", help=promise)
 
 
+def _settings(text: str) -> Settings:
+    return Settings(**json.loads(text))
+
+
 def _model_options(option: Callable, default_grid: str) -> None:
     def settings_grid(text: str) -> Sequence[Settings]:
         return GRIDS[text] if text in GRIDS else grid(**json.loads(text))
 
-    def settings(text: str) -> Settings:
-        return Settings(**json.loads(text))
-
     def seasons(text: str) -> SplitSeasons:
         return SplitSeasons(*map(int, text.split(",")))
 
     option("--grid", type=settings_grid, default=default_grid, help="full, short, none or JSON")
-    option("--baseline", type=settings, default=BASELINE, help='JSON, such as {"trees": 50}')
+    option("--baseline", type=_settings, default=BASELINE, help='JSON, such as {"trees": 50}')
     option("--split", type=seasons, default=DEFAULT_SPLIT, help="seasons, such as 2023,2024,2025")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chequered.features.definitions import FEATURES
-from chequered.features.loading import feature_rows
+from chequered.features.loading import feature_rows, read_results
+from chequered.functions.splits import DEFAULT_SPLIT
 from chequered.ingest.feed import Feed
 from chequered.keys import RACE, SERIES
 from chequered.model.boosting import QUICK
@@ -13,6 +14,8 @@ from chequered.plans.forecast import publish_forecast, read_forecast
 from chequered.plans.ingest import master_path, read_master, run_ingest
 from chequered.plans.projection import run_projection, run_title_odds
 from chequered.plans.refresh import Refresh
+from chequered.plans.reports import read_report
+from chequered.plans.retraining import run_retraining
 from chequered.plans.training import run_training
 from chequered.projection.championship import Championship
 from chequered.projection.tables import OUTCOME
@@ -42,6 +45,22 @@ def train_finish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(features, output, candidates=SHORT_GRID).drop("mean_mae", "n_inputs")
 
 
+def train_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the model job with all 243 settings, and return each one's errors and rank."""
+    output = new_folder(spark, "model")
+    run_training(stage(feature_rows(spark, data_dir)), output)
+    return read_report(spark, output, "settings")
+
+
+def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model, retrain it with one more season, and compare the two on the test season."""
+    history = read_results(spark, data_dir)
+    keywords = read_table(spark, data_dir, "circuit_keywords")
+    folder, seasons = new_folder(spark, "model"), DEFAULT_SPLIT
+    run_retraining(history, keywords, folder, seasons.last_train, seasons.test)
+    return run_retraining(history, keywords, folder, seasons.validation, seasons.test)
+
+
 def project_championship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the projection job and return its driver and team standings as one table."""
     projection = run_projection(Championship.read(spark, data_dir), new_folder(spark, "projection"))
