@@ -71,14 +71,14 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
     is open, other queries of the session lose theirs too once they have finished, and compute them
     again if they are run again. The setting is put back when the last block ends.
     """
-    with _own_folder(spark) as folder:
+    with temporary_folder(spark) as folder:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
 def successive_states(spark: SparkSession, options: Mapping[str, object]) -> Iterator[Stage]:
     """A `workspace` for a loop, in which each table is deleted once the next has been written."""
-    with _own_folder(spark) as folder:
+    with temporary_folder(spark) as folder:
         numbers = count()
 
         def advance(rows: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def successive_states(spark: SparkSession, options: Mapping[str, object]) -> Ite
 
 
 @contextmanager
-def _own_folder(spark: SparkSession) -> Iterator[str]:
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """The bare folder of a `workspace`, for a job that lays out its own files."""
     folder = new_folder(spark, "work")
     with _blocks_lock:
         if not _open_blocks[spark]:
