@@ -40,8 +40,9 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`: the chance, from the whole `text` alone, that it is a good one.
 
-        A null text scores as an empty one, whose statistics are all 0. Equal texts get equal
-        scores, and an empty table gives an empty result.
+        A null text scores as an empty one, whose statistics are all 0, and a text of any length is
+        read whole. Equal texts get equal scores, other columns pass through under any name, and an
+        empty table gives an empty result.
         """
         chance = text_function(lambda texts: self.probabilities(statistics(texts)), "double")
         return docs.withColumn("score", chance("text"))

@@ -1,8 +1,12 @@
-"""The dense features by which a text's toxicity is judged."""
+"""The dense features by which a text's toxicity is judged.
+
+Rates over a whole text shrink as it grows, so padding would hide any abuse. Each sign of abuse is
+therefore also measured where it is densest, in sliding windows of words.
+"""
 
 import string
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,45 +20,61 @@ SEED_WORDS = (
     "scum scumbag shithead slut stupid whore"
 ).split()
 
+WINDOW_WORDS = (32, 128, 512)
+
 # Second-person pronouns of English, German, French and Spanish.
 _SECOND_PERSON = "you your yours yourself u du dich dir dein euch tu toi vous tú usted eres".split()
 
 # Digits and signs that stand in for letters, and the letters that they stand for.
 _STAND_INS, _MEANT = "013457@$!*", "oieastasiu"
 _UNMASK = bytes.maketrans(_STAND_INS.encode(), _MEANT.encode())
+_MAX_INNER_MASK, _MAX_EDGE_MASK = 3, 2
+
+# How UTF-8 begins the blocks of Latin-1 signs, of general and CJK punctuation, and of emoji; each
+# with the length of such a character.
+_SIGN_PREFIXES = {b"\xc2": 2, b"\xe2": 3, b"\xe3\x80": 3, b"\xf0\x9f": 4}
 
 _LETTERS = bytes(byte > 127 or bytes([byte]).isalpha() for byte in range(256))
+_COUNTED_CHARACTERS = string.ascii_uppercase, "!?", string.punctuation
 _STEM_BYTES = range(4, 9)
 _NEAR_WORDS = 5
 
 
 class Reading(NamedTuple):
-    """Texts in lower case with masked letters restored, their words, and where the masks were."""
+    """Texts in lower case with masked letters restored, their words, and which bytes were masks."""
 
     data: np.ndarray
     words: arrays.Words
     hashes: np.ndarray
-    masks: np.ndarray
+    masked: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> "Reading":
+    def of(cls, column: pa.Array) -> Self:
         # The leading space keeps one text's last letter from touching the next text.
         spaced = pc.binary_replace_slice(pc.utf8_lower(column), 0, 0, " ")
         data, bounds = arrays.pack(spaced)
-        letters = np.pad(arrays.translate(data, _LETTERS).view(bool), 1)
-        masked = arrays.translate(data, arrays.byte_class(_STAND_INS)).view(bool)
-        masked = masked & letters[:-2] & letters[2:]
-        data = data.copy()
+        data = _without_signs(data)
+        masked = _masks(data)
         data[masked] = arrays.translate(data[masked], _UNMASK)
         words = arrays.find_words(arrays.Texts(data, bounds), _LETTERS)
-        hashes = arrays.hash_spans(data, words.starts, words.ends)
-        return cls(data, words, hashes, arrays.count_by_row(masked, bounds))
+        return cls(data, words, arrays.hash_spans(data, words.starts, words.ends), masked)
+
+    def masked_words(self) -> np.ndarray:
+        return np.unique(np.searchsorted(self.words.ends, np.flatnonzero(self.masked), "right"))
 
     def terms(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Word positions and hashes: first of the whole words, then of their stems by length."""
+        """Word positions and hashes: first of the whole words, then of their stems by length.
+
+        A sign at the edge of a word may be no mask, as in `@name`, so it is also read without.
+        """
         starts, ends, _ = self.words
         positions = np.arange(len(starts))
         yield positions, self.hashes
+        edged = np.flatnonzero(self.masked[starts] | self.masked[ends - 1])
+        first, end = starts[edged], ends[edged]
+        for _ in range(_MAX_EDGE_MASK):
+            first, end = first + self.masked[first], end - self.masked[end - 1]
+        yield edged, arrays.hash_spans(self.data, first, end)
         for size in _STEM_BYTES:
             positions = positions[ends[positions] - starts[positions] > size]
             own = starts[positions]
@@ -69,23 +89,45 @@ class Lexicon(NamedTuple):
     top_grade: int
 
     @classmethod
-    def of(cls, graded: dict[int, int], seed_words: Sequence[str], top_grade: int) -> "Lexicon":
+    def of(cls, graded: dict[int, int], seed_words: Sequence[str], top_grade: int) -> Self:
         graded = graded | dict.fromkeys(word_hashes(seed_words).view(np.int64).tolist(), top_grade)
         terms = arrays.HashSet.of(np.array(list(graded), np.int64).view(np.uint64))
         grades = [graded[term] for term in terms.members.view(np.int64).tolist()]
         return cls(terms, np.array(grades, np.int8), top_grade)
 
 
+class Tally(NamedTuple):
+    """What was counted, with one row for each text.
+
+    `words` holds the number of words, and then of those of each kind; `characters` likewise.
+    `peaks` holds the most words of a kind that lie in one window, for each size of window.
+    """
+
+    words: np.ndarray
+    characters: np.ndarray
+    peaks: np.ndarray
+
+    def features(self) -> np.ndarray:
+        """The rates of all kinds over the whole text, and then the peaks."""
+        rates = [own[:, 1:] / np.maximum(own[:, :1], 1) for own in (self.words, self.characters)]
+        return np.hstack([*rates, self.peaks])
+
+    def joined(self, rows: np.ndarray, bounds: np.ndarray) -> Self:
+        """The tallies of longer texts, each put together from some `rows` of these."""
+        words, characters = (np.add.reduceat(own[rows], bounds[:-1]) for own in self[:2])
+        return Tally(words, characters, np.maximum.reduceat(self.peaks[rows], bounds[:-1]))
+
+
 def word_hashes(words: Iterable[str]) -> np.ndarray:
     return Reading.of(pa.array([" ".join(words)])).hashes
 
 
-def features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """One row for each text.
+def tally(column: pa.Array, lexicon: Lexicon) -> Tally:
+    """Count the kinds of words and characters in each text.
 
-    It holds the density of lexicon words from each grade up; the densities of second-person words
-    and of lexicon words near them; and the rates of capitals, of `!` and `?`, of other punctuation
-    and of masked letters.
+    The kinds of words are lexicon words from each grade up, those of them near a second-person
+    word, masked words, and second-person words. The last two are no abuse in themselves, and have
+    no peaks. The kinds of characters are capitals, `!` and `?`, and all punctuation.
     """
     reading = Reading.of(column)
     bounds = reading.words.bounds
@@ -101,19 +143,12 @@ def features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
     addressed = np.zeros(len(grades), bool)
     addressed[arrays.ranges(first, end - first)] = True
 
-    per_word = [
-        *(arrays.count_by_row(grades > grade, bounds) for grade in range(lexicon.top_grade)),
-        np.bincount(rows, minlength=len(column)),
-        arrays.count_by_row(addressed & (grades > 0), bounds),
-        reading.masks,
-    ]
-    data, byte_bounds = arrays.pack(column)
-    per_byte = [
-        arrays.count_by_row(arrays.translate(data, arrays.byte_class(own)).view(bool), byte_bounds)
-        for own in (string.ascii_uppercase, "!?", string.punctuation)
-    ]
-    n_words, n_bytes = np.maximum(np.diff(bounds), 1), np.maximum(np.diff(byte_bounds), 1)
-    return np.column_stack([*(per_word / n_words), *(per_byte / n_bytes)])
+    abusive = [np.flatnonzero(grades > grade) for grade in range(lexicon.top_grade)]
+    abusive.append(np.flatnonzero(addressed & (grades > 0)))
+    kinds = [*abusive, reading.masked_words(), pronouns]
+    words = [bounds, *(np.searchsorted(places, bounds) for places in kinds)]
+    peaks = [_peaks(places, bounds, size) for size in WINDOW_WORDS for places in abusive]
+    return Tally(np.diff(words).T, _count_characters(column), np.transpose(peaks))
 
 
 def term_uses(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,3 +161,44 @@ def term_uses(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         first[np.unique(in_text, return_index=True)[1]] = True
         uses += [hashes[first[positions]] for positions, hashes in reading.terms()]
     return np.unique(np.concatenate(uses).view(np.int64), return_counts=True)
+
+
+def _peaks(places: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """For each text, the most of the sorted `places` within `size` consecutive words."""
+    rows = np.searchsorted(bounds, places, "right") - 1
+    ends = np.searchsorted(places, np.minimum(places + size, bounds[rows + 1]))
+    peaks = np.zeros(len(bounds) - 1, np.int64)
+    np.maximum.at(peaks, rows, ends - np.arange(len(places)))
+    return peaks
+
+
+def _count_characters(column: pa.Array) -> np.ndarray:
+    data, bounds = arrays.pack(column)
+    kinds = (arrays.translate(data, arrays.byte_class(own)) for own in _COUNTED_CHARACTERS)
+    counts = [arrays.count_by_row(marks.view(bool), bounds) for marks in kinds]
+    return np.column_stack([np.diff(bounds), *counts])
+
+
+def _without_signs(data: np.ndarray) -> np.ndarray:
+    """A copy with spaces for the quotes, dashes and symbols beyond ASCII, which are no letters."""
+    data, leads = data.copy(), np.flatnonzero(data >= 0xC0)
+    for prefix, size in _SIGN_PREFIXES.items():
+        found = leads
+        for offset, byte in enumerate(prefix):
+            found = found[data[found + offset] == byte]
+        data[found[:, None] + np.arange(size)] = ord(" ")
+    return data
+
+
+def _masks(data: np.ndarray) -> np.ndarray:
+    """Marks short runs of stand-ins inside words, and those without `!` or `*` at their edges."""
+    letters = np.pad(arrays.translate(data, _LETTERS).view(bool), 1)
+    whole, masked = arrays.Texts(data, np.array([0, len(data)])), np.zeros(len(data), bool)
+    for signs, most, touches in (
+        (_STAND_INS, _MAX_INNER_MASK, np.logical_and),
+        (_STAND_INS.rstrip("!*"), _MAX_EDGE_MASK, np.logical_or),
+    ):
+        starts, ends, _ = arrays.find_words(whole, arrays.byte_class(signs))
+        masks = touches(letters[starts], letters[ends + 1]) & (ends - starts <= most)
+        masked[arrays.ranges(starts[masks], (ends - starts)[masks])] = True
+    return masked

@@ -2,6 +2,7 @@
 
 The lexicon is learned from the labels, so it is not tied to a language. A text's own words would
 make it look perfect, so the trees see each example through a lexicon learned without its fold.
+They also see each example a second time, set among clean ones, so that length excuses nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from chequered.llm import arrays
 from chequered.llm.frames import bounded_sample, spare_name, text_function, whole_text
 from chequered.llm.labels import binary_labels
-from chequered.llm.toxic_features import SEED_WORDS, Lexicon, features, term_uses
+from chequered.llm.toxic_features import SEED_WORDS, Lexicon, Tally, tally, term_uses
 from chequered.sources.scratch import workspace
 from chequered.sources.tables import small_table
 
@@ -29,16 +30,20 @@ _FOLDS = 5
 # least log-likelihood ratio of that share against the share of toxic texts.
 _GRADES = [(0.5, 6.0), (0.6, 8.0), (0.8, 12.0)]
 
-# The calibration starts from the trees' own probabilities, with the weight of so many examples.
-_PRIOR_POINTS, _PRIOR_WEIGHT = 11, 4.0
+# A diluted example is set among this many clean ones, in turn.
+_DILUTIONS = (1, 3, 10, 30, 100)
+_TALLY = ", ".join(f"{name} array<long>" for name in Tally._fields)
+
+# The calibration starts from the trees' own probabilities, at so many points. Each weighs more than
+# an example and its diluted twin, so that no single one turns a verdict.
+_PRIOR_POINTS, _PRIOR_WEIGHT = 11, 3.0
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_examples` bounds the labelled documents that are used, and `max_terms` the lexicon."""
+    """`max_examples` bounds the labelled documents that are used, and so the lexicon too."""
 
     max_examples: int = 20_000
-    max_terms: int = 50_000
     trees: int = 20
     depth: int = 3
     seed_words: Sequence[str] = tuple(SEED_WORDS)
@@ -56,13 +61,15 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`: the chance, from the whole `text` alone, that it is toxic.
 
-        A null text scores as an empty one, whose features are all 0. Equal texts get equal scores,
-        and an empty table gives an empty result.
+        A text of any length is toxic if a passage of it is. A null text scores as an empty one,
+        whose features are all 0. Equal texts get equal scores, other columns pass through under any
+        name, and an empty table gives an empty result.
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.base_rate))
         raw, calibrated = spare_name(), spare_name()
-        vectors = _feature_vectors([self.lexicon], F.lit(0))
+        measure = text_function(partial(_features, self.lexicon), "array<double>")
+        vectors = array_to_vector(measure(whole_text()))
         names = {self.calibration.featuresCol: raw, self.calibration.predictionCol: calibrated}
         scored = self.calibration.transform(_with_chance(self.trees, docs, vectors, raw), names)
         return scored.withColumn("score", F.col(calibrated)).drop(raw, calibrated)
@@ -91,15 +98,14 @@ def fit_toxicity(
             return ToxicityModel(base_rate)
 
         *without_fold, lexicon = _learn_lexicons(examples, sizes, settings)
-        vectors = _feature_vectors(without_fold, F.col("fold")).alias("features")
         # A fixed layout, so that the trees do not depend on how the documents were partitioned.
-        points = examples.select("label", "fold", vectors).repartition(_FOLDS, "fold")
+        points = _training_points(examples, without_fold).repartition(_FOLDS, "fold")
         points = keep(points.sortWithinPartitions("features", "label")).coalesce(_FOLDS)
         learner = GBTClassifier(
             maxIter=settings.trees,
             maxDepth=settings.depth,
             maxBins=256,
-            minInstancesPerNode=3,
+            minInstancesPerNode=6,
             seed=0,
         )
         trees = learner.fit(points.where("fold > 0"))
@@ -122,13 +128,11 @@ def _learn_lexicons(
         grades.append(_grade(toxic, clean, float(totals[1] / totals.sum())))
     terms = (
         counted.groupBy("term")
-        .agg(F.array(*grades).alias("grades"), F.sum("uses").alias("uses"))
+        .agg(F.array(*grades).alias("grades"))
         .where("array_max(grades) > 0")
-        .orderBy(F.array_max("grades").desc(), F.desc("uses"), "term")
-        .limit(settings.max_terms)
         .collect()
     )
-    graded = [{term: own[at] for term, own, _ in terms if own[at]} for at in range(_FOLDS + 1)]
+    graded = [{term: own[at] for term, own in terms if own[at]} for at in range(_FOLDS + 1)]
     return [Lexicon.of(own, settings.seed_words, len(_GRADES)) for own in graded]
 
 
@@ -151,15 +155,47 @@ def _grade(toxic: Column, clean: Column, base_rate: float) -> Column:
     return sum(F.when(condition, 1).otherwise(0) for condition in reached)
 
 
-def _feature_vectors(lexicons: list[Lexicon], which: Column) -> Column:
-    measure = text_function(partial(_measure, lexicons), "array<double>")
-    return array_to_vector(measure(whole_text(), which))
+def _features(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
+    return arrays.to_lists(tally(texts, lexicon).features())
+
+
+def _training_points(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
+    """The `features` of every example, both alone and diluted within its `fold`."""
+    count = text_function(partial(_tally_by_fold, lexicons), _TALLY)
+    draw = F.xxhash64("text", "label").alias("draw")
+    return (
+        examples.select("label", "fold", draw, count(whole_text(), "fold").alias("tally"))
+        .select("label", "fold", "draw", "tally.*")
+        .groupBy("fold")
+        .applyInArrow(_with_dilutions, "label int, fold long, features array<double>")
+        .withColumn("features", array_to_vector("features"))
+    )
+
+
+def _tally_by_fold(lexicons: list[Lexicon], texts: pa.Array, folds: pa.Array) -> pa.Array:
+    folds = folds.to_numpy()
+    tallies = [tally(texts.filter(folds == fold), own) for fold, own in enumerate(lexicons)]
+    order = np.argsort(np.argsort(folds, kind="stable"))
+    parts = [arrays.to_lists(np.concatenate(part)[order]) for part in zip(*tallies, strict=True)]
+    return pa.StructArray.from_arrays(parts, Tally._fields)
 
 
-def _measure(lexicons: list[Lexicon], texts: pa.Array, which: pa.Array) -> pa.Array:
-    which = which.to_numpy()
-    parts = [features(texts.filter(which == number), own) for number, own in enumerate(lexicons)]
-    return arrays.to_lists(np.concatenate(parts)[np.argsort(np.argsort(which, kind="stable"))])
+def _with_dilutions(fold: pa.Table) -> pa.Table:
+    """Tallies add up, so the long texts need not be written out. Clean examples are diluted too.
+
+    A toxic example without any lexicon word is not, as it would be a clean text with a wrong label.
+    """
+    fold = fold.sort_by("draw")
+    size, clean = fold.num_rows, np.flatnonzero(fold["label"].to_numpy() == 0)
+    alone = Tally(*(arrays.from_lists(fold[name])[0].reshape(size, -1) for name in Tally._fields))
+    bounds = arrays.bounds_of(1 + np.resize(_DILUTIONS, size) * bool(clean.size))
+    rows = np.random.default_rng(0).choice(clean if clean.size else 1, bounds[-1])
+    rows[bounds[:-1]] = np.arange(size)
+    points = np.concatenate([alone.features(), alone.joined(rows, bounds).features()])
+    twice = pa.concat_tables([fold.select(["label", "fold"])] * 2)
+    diluted = np.union1d(clean, np.flatnonzero(alone.peaks.any(axis=1)))
+    wanted = np.concatenate([np.arange(size), size + diluted])
+    return twice.append_column("features", arrays.to_lists(points)).take(wanted)
 
 
 def _with_chance(
@@ -180,7 +216,7 @@ def _calibrate(trees: GBTClassificationModel, points: DataFrame) -> IsotonicRegr
     seen = _with_chance(trees, points, F.col("features"), "raw")
     seen = seen.select("raw", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
     steps = np.linspace(0, 1, _PRIOR_POINTS).tolist()
-    prior = [(step, step, _PRIOR_WEIGHT / _PRIOR_POINTS) for step in steps]
+    prior = [(step, step, _PRIOR_WEIGHT) for step in steps]
     prior = small_table(points.sparkSession, prior, dict.fromkeys(seen.columns, "double"))
     # The trees give few distinct outputs; pooling ties leaves the regression one row for each.
     mean = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
