@@ -2,15 +2,18 @@
 
 1. Exact copies become one *node*, which remembers how many they are.
 2. Nodes are shuffled on their band hashes. Those that share such a *bucket* are candidates.
-3. A candidate's fullest bucket is its *home*. In a crowded home, those nearest to its consensus
+3. Crowded buckets are replaced by those of an exact `prefix_filter`, which parts the texts that
+   have nothing but boilerplate in common.
+4. A candidate's fullest bucket is its *home*. In a crowded home, those nearest to its consensus
    form a *core*: each is compared with the consensus alone, which proves all their pairs similar.
-4. Homes are cut into *blocks* of bounded size. A *tile* holds one block, alone or with a bounded
+5. Homes are cut into *blocks* of bounded size. A *tile* holds one block, alone or with a bounded
    share of the smaller blocks that it has buckets in common with, so a pair that meets in many
    bands is still verified once. Tiles compare whole n-gram sets and return one row per node.
-5. Connected components turn the links into classes.
+6. Connected components turn the links into classes.
 
-Pairs are counted, never written out. Copies and cores cost no more than their size. Only texts that
-share a bucket while being near the threshold are compared two by two, as their counts require.
+Pairs are counted, never written out. Copies, cores and shared boilerplate cost no more than their
+size. A group whose texts share even their rarest grams, without being near enough to one consensus,
+is compared two by two, as exact counts require; that costs its square, spread over tiles.
 """
 
 from dataclasses import dataclass
@@ -33,6 +36,7 @@ from chequered.llm.frames import (
 )
 from chequered.llm.jaccard_tiles import consensus, near_consensus, verify_tile
 from chequered.llm.minhash import Banding, word_grams
+from chequered.llm.prefix_filter import prefix_buckets
 from chequered.operators.joins import attach
 from chequered.operators.ranking import top_rows
 from chequered.sources.scratch import Stage, stage, workspace
@@ -45,13 +49,15 @@ class Similarity:
     """Texts are linked if their sets of `words`-word grams have a Jaccard index of `threshold`.
 
     A pair exactly at the threshold is found with the chance `recall`, and more similar ones with a
-    greater one. The block limits bound the memory of a task, and lose no link.
+    greater one. A bucket of more than `crowd_texts` is filtered by prefixes, and the block limits
+    bound the memory of a task. None of these three changes a link.
     """
 
     words: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 128
+    crowd_texts: int = 100
     block_texts: int = 1500
     block_grams: int = 600_000
 
@@ -105,7 +111,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id())
         )
         candidates = keep(_candidates(texts, nodes, similarity))
-        blocks = keep(_blocks(_with_cores(candidates, similarity, keep)))
+        routed = keep(_with_buckets(candidates, similarity, keep))
+        blocks = keep(_blocks(_with_cores(routed, candidates, similarity, keep)))
         verified = keep(_verify(candidates, _seats(blocks, keep), similarity))
         verified = verified.union(keep(_core_links(blocks)))
         roots = component_roots(verified.select("node", "other"), keep)
@@ -134,26 +141,48 @@ def _sign(words: int, banding: Banding, texts: pa.Array) -> pa.Array:
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` that shares `buckets`, with its `home`, its `text` and its `load` on a block."""
-    load = F.greatest(F.col("grams") / similarity.block_grams, F.lit(1 / similarity.block_texts))
+    """Each `node` that shares `bands`, with the `sparse` buckets among them and with its `text`."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
+    sparse = F.when(F.col("count") <= similarity.crowd_texts, F.struct("bucket", "count"))
     candidates = (
         attach(members, shared, ["bucket"], "inner")
         .groupBy("node")
+        .agg(F.collect_list("bucket").alias("bands"), F.collect_list(sparse).alias("sparse"))
+        .join(nodes.drop("bands"), "node")
+    )
+    return attach(texts, candidates, ["doc_id", "digest"], "inner").dropDuplicates(["node"])
+
+
+def _with_buckets(candidates: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
+    """Each `node` that may still have a link, with its `buckets`, `home` and `load` on a block."""
+    members = candidates.select("node", F.inline("sparse"), F.lit(True).alias("lead"))
+    crowded = candidates.where("size(sparse) < size(bands)")
+    if not crowded.isEmpty():
+        by_prefix = prefix_buckets(crowded, similarity.words, similarity.threshold, keep)
+        members = members.union(by_prefix)
+    load = F.greatest(F.col("grams") / similarity.block_grams, F.lit(1 / similarity.block_texts))
+    sizes = candidates.select("node", "copies", load.cast("decimal(20, 9)").alias("load"))
+    return (
+        members.groupBy("node")
         .agg(
-            F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
-            F.collect_list("bucket").alias("buckets"),
+            F.max(F.struct("lead", "count", "bucket")).alias("home"),
+            F.collect_list(F.struct("bucket", "lead")).alias("buckets"),
         )
-        .join(nodes.drop("bands").withColumn("load", load.cast("decimal(20, 9)")), "node")
+        .join(sizes, "node")
+        .withColumns({"home": F.xxhash64("home"), "leads": F.col("home.lead")})
     )
-    return attach(texts, candidates, ["doc_id", "digest"], "inner").dropDuplicates(["node"])
 
 
-def _with_cores(candidates: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
+def _with_cores(
+    routed: DataFrame, candidates: DataFrame, similarity: Similarity, keep: Stage
+) -> DataFrame:
     """Add `core`: the node's home if that fills more than a block and it is near the consensus."""
-    crowded = keep(candidates.groupBy("home").agg(F.sum("load").alias("load")).where("load > 1"))
-    members = candidates.join(crowded, "home", "left_semi").select("node", "home", "digest", "text")
+    homes = routed.where("leads").groupBy("home").agg(F.sum("load").alias("load"))
+    members = keep(routed.join(homes.where("load > 1"), "home", "left_semi").select("node", "home"))
+    if members.isEmpty():
+        return routed.withColumn("core", F.lit(None).cast("long"))
+    members = keep(candidates.select("node", "digest", "text").join(members, "node"))
     agreed = F.arrow_udf(lambda texts: consensus(similarity.words, texts), "array<long>")
     centres = keep(
         top_rows(members, ["home"], ["digest"], _CONSENSUS_TEXTS, "choice")
@@ -161,8 +190,8 @@ def _with_cores(candidates: DataFrame, similarity: Similarity, keep: Stage) -> D
         .agg(agreed(F.collect_list("text")).alias("centre"))
     )
     near = text_function(partial(near_consensus, similarity.words, similarity.threshold), "boolean")
-    cores = candidates.join(centres, "home").where(near("text", "centre"))
-    return candidates.join(keep(cores.select("node", F.col("home").alias("core"))), "node", "left")
+    cores = members.join(centres, "home").where(near("text", "centre"))
+    return routed.join(keep(cores.select("node", F.col("home").alias("core"))), "node", "left")
 
 
 def _core_links(blocks: DataFrame) -> DataFrame:
@@ -177,21 +206,23 @@ def _blocks(candidates: DataFrame) -> DataFrame:
     candidates = candidates.withColumn("home", F.xxhash64("home", "core"))
     homes = candidates.groupBy("home").agg(F.ceil(F.sum("load")).cast("long").alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    columns = ["node", "copies", "buckets", "load", "core"]
+    columns = ["node", "copies", "buckets", "load", "core", "leads"]
     return attach(candidates, homes, ["home"]).select(*columns, block)
 
 
 def _visits(blocks: DataFrame, keep: Stage) -> DataFrame:
     """Each `block` and its `load`, with each larger `host` outside its core sharing a bucket."""
     loads = blocks.groupBy("block").agg(F.sum("load").alias("load"))
-    touched = blocks.select("block", "core", F.explode("buckets").alias("bucket")).distinct()
-    sized = F.struct("load", "block").alias("host")
-    hosts = keep(touched.join(loads, "block").select("bucket", "core", sized))
-    # By way of the cores in a bucket, so that the blocks of one core are never paired at all.
-    visitors = hosts.selectExpr("bucket", "core AS own_core", "host AS visitor")
-    visitors = visitors.join(hosts.select("bucket", "core").distinct(), "bucket")
+    touched = blocks.select("block", "core", F.inline("buckets"))
+    touched = touched.groupBy("block", "core", "bucket").agg(F.max("lead").alias("lead"))
+    party, sized = ["bucket", "core", "lead"], F.struct("load", "block").alias("host")
+    hosts = keep(touched.join(loads, "block").select(*party, sized))
+    # By way of the parties in a bucket, so that blocks of one core, or without a lead, never meet.
+    visitors = hosts.selectExpr("bucket", "core AS own_core", "lead AS own_lead", "host AS visitor")
+    visitors = visitors.join(hosts.select(party).distinct(), "bucket")
+    visitors = visitors.where("(own_core = core) IS NOT TRUE AND (own_lead OR lead)")
     return (
-        attach(visitors.where("(own_core = core) IS NOT TRUE"), hosts, ["bucket", "core"], "inner")
+        attach(visitors, hosts, party, "inner")
         .where("visitor < host")
         .select(F.col("host.block").alias("host"), "visitor.*")
         .distinct()
@@ -201,11 +232,11 @@ def _visits(blocks: DataFrame, keep: Stage) -> DataFrame:
 def _seats(blocks: DataFrame, keep: Stage) -> DataFrame:
     """The tiles (`host`, `turn`) that each `node` goes to, and whether as a `guest`.
 
-    In turn 0, which a core skips, a block is alone. Its visitors come in later turns.
+    In turn 0 a block is alone, unless it is a core or has no lead. Visitors come in later turns.
     """
     visits = keep(_visits(blocks, keep))
     turns = visits.groupBy("host").agg(F.ceil(F.sum("load")).cast("long").alias("turns"))
-    first, last = F.isnotnull("core").cast("long"), F.coalesce("turns", F.lit(0))
+    first, last = F.expr("bigint(core IS NOT NULL OR NOT leads)"), F.coalesce("turns", F.lit(0))
     hosts = blocks.withColumnRenamed("block", "host").join(turns, "host", "left")
     every_turn = F.explode(F.when(first <= last, F.sequence(first, last))).alias("turn")
     hosts = hosts.select("node", "host", every_turn, F.lit(False).alias("guest"))
@@ -218,7 +249,7 @@ def _verify(candidates: DataFrame, seats: DataFrame, similarity: Similarity) ->
     """For each tile and linked `node` in it: its number of `links` there, and an `other` node."""
     words, threshold = similarity.words, similarity.threshold
     return (
-        seats.join(candidates.select("node", "copies", "buckets", "text"), "node")
+        seats.join(candidates.select("node", "copies", "bands", "text"), "node")
         .groupBy("host", "turn")
         .applyInArrow(
             lambda tile: verify_tile(tile, words, threshold), "node long, other long, links long"

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from chequered.llm import arrays
-from chequered.llm.minhash import word_grams
+from chequered.llm.minhash import gram_sets, word_grams
 
 # An element held by more sets than this is cheaper to count in a matrix product than pair by pair.
 _FEW_HOLDERS = 12
@@ -14,7 +14,7 @@ _PRODUCT_COLUMNS = 1024
 def verify_tile(tile: pa.Table, words: int, threshold: float) -> pa.Table:
     """Link the tile's hosts to each other in turn 0, and to its guests in any other turn.
 
-    A pair is linked if it shares a bucket and its whole n-gram sets are similar enough. Each text
+    A pair is linked if it shares a band and its whole n-gram sets are similar enough. Each text
     with links comes back with how many documents they lead to, and one node that it can reach.
     """
     tile = tile.sort_by([("guest", "ascending"), ("node", "ascending")])
@@ -25,7 +25,7 @@ def verify_tile(tile: pa.Table, words: int, threshold: float) -> pa.Table:
 
     common, sizes = overlaps(*word_grams(tile["text"], words), hosts, others)
     linked = common / (sizes[hosts, None] + sizes[others] - common) >= threshold
-    linked &= overlaps(*arrays.from_lists(tile["buckets"]), hosts, others)[0] > 0
+    linked &= overlaps(*arrays.from_lists(tile["bands"]), hosts, others)[0] > 0
     if alone:
         linked = np.triu(linked, 1)
 
@@ -40,7 +40,7 @@ def consensus(words: int, samples: pa.Array) -> pa.Array:
     """For each list of texts, the grams that most of them hold."""
     agreed = []
     for texts in samples:
-        held = np.concatenate(_gram_sets(texts.values, words))
+        held = np.concatenate(gram_sets(texts.values, words))
         grams, counts = np.unique(held, return_counts=True)
         agreed.append(grams[2 * counts > len(texts)])
     return pa.array(agreed, pa.list_(pa.int64()))
@@ -56,15 +56,10 @@ def near_consensus(words: int, threshold: float, texts: pa.Array, centres: pa.Ar
     reach = (1 - threshold) / (1 + threshold) - 1e-12
     return [
         len(np.setxor1d(own, centre.values, assume_unique=True)) <= reach * len(own)
-        for own, centre in zip(_gram_sets(texts, words), centres, strict=True)
+        for own, centre in zip(gram_sets(texts, words), centres, strict=True)
     ]
 
 
-def _gram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    grams, bounds = word_grams(texts, words)
-    return [np.unique(own) for own in np.split(grams.view(np.int64), bounds[1:-1])][: len(texts)]
-
-
 def overlaps(
     elements: np.ndarray, bounds: np.ndarray, rows: slice, columns: slice
 ) -> tuple[np.ndarray, np.ndarray]:

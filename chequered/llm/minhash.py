@@ -58,3 +58,9 @@ def word_grams(column: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarra
     per_text = np.maximum(counts + missing - size + 1, 0)
     positions = arrays.ranges(arrays.bounds_of(counts + missing)[:-1], per_text)
     return arrays.mix(arrays.hash_grams(words, size)[positions]), arrays.bounds_of(per_text)
+
+
+def gram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """The distinct `word_grams` of each text."""
+    grams, bounds = word_grams(texts, words)
+    return [np.unique(own) for own in np.split(grams.view(np.int64), bounds[1:-1])][: len(texts)]

@@ -1,15 +1,17 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from chequered.llm import jaccard_join as join_module
 from chequered.llm import queries
 from chequered.llm.components import component_roots
 from chequered.llm.jaccard_join import Similarity, drop_near_copies, jaccard_join
 from chequered.llm.minhash import Banding, word_grams
+from chequered.llm.prefix_filter import prefix_buckets
 from chequered.sources.scratch import stage
 from chequered.sources.tables import small_table
 from tests.llm.corpus import assert_bystanders_kept, documents, prose, sample_rows, with_bystanders
@@ -49,17 +51,60 @@ def tangled_rows():
     return [*rows, rows[-1], (None, crowd[1]), (None, prose(5, 9)), (rows[0][0], prose(6, 20))]
 
 
-@pytest.mark.parametrize("block_texts", [1500, 6])
-def test_links_and_classes_match_brute_force_however_small_the_blocks(spark, block_texts):
+def with_header(count):
+    """Pages of one site, which are no near copies: their similarity is 0.5 to 0.75."""
+    return [(n, f"{prose(0, 70)} {prose(n, 11 + n % 23, 10**6)}") for n in range(1, count + 1)]
+
+
+@pytest.mark.parametrize(("block", "crowd"), [(1500, 100), (6, 100), (1500, 1), (6, 4)])
+def test_links_and_classes_match_brute_force_however_small_the_blocks(spark, block, crowd):
     rows = tangled_rows()
-    result = jaccard_join(documents(spark, rows), Similarity(block_texts=block_texts))
+    result = jaccard_join(documents(spark, rows), Similarity(block_texts=block, crowd_texts=crowd))
     assert Counter(map(tuple, result.collect())) == brute_force(rows)
 
 
-def test_a_flood_of_filled_in_templates_needs_no_comparison_of_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_every_similar_pair_shares_a_prefix_bucket_with_a_lead(spark, threshold):
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(11), draw.randint(1, 10))) for _ in range(250)]
+    rows = [(node, len(own), " ".join(map(str, own))) for node, own in enumerate(sets)]
+    texts = small_table(spark, rows, {"node": "long", "grams": "long", "text": "string"})
+    leads = defaultdict(dict)
+    for node, bucket, _, lead in prefix_buckets(texts, 1, threshold, stage).collect():
+        leads[node][bucket] = lead
+    met = similar = 0
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        meet = any(leads[i][own] or leads[j][own] for own in leads[i].keys() & leads[j])
+        is_similar = len(a & b) / len(a | b) >= threshold
+        assert meet or not is_similar
+        met, similar = met + meet, similar + is_similar
+    assert 0 < similar < met < len(sets) * (len(sets) - 1) / 2
+
+
+def test_shared_boilerplate_costs_no_more_than_the_real_near_copies(spark, monkeypatch):
+    costs, verify = [], join_module._verify
+
+    def counting(candidates, seats, similarity):
+        tiles = Counter((row.host, row.turn) for row in seats.collect()).values()
+        costs.append((sum(tiles), sum(size * (size - 1) // 2 for size in tiles)))
+        return verify(candidates, seats, similarity)
+
+    monkeypatch.setattr(join_module, "_verify", counting)
+    for count in (2000, 8000):
+        rows = with_header(count)
+        copies = [(-doc_id, f"{text} more") for doc_id, text in rows[::50]]
+        linked = jaccard_join(documents(spark, rows + copies)).where("n_links > 0").collect()
+        assert sorted(linked) == sorted((n, own, 2, 1) for own, _ in copies for n in (own, -own))
+    (few_texts, few_pairs), (texts, pairs) = costs
+    assert texts <= 5 * few_texts and pairs <= 5 * few_pairs
+    assert pairs < 0.005 * 8000**2 / 2
+
+
+@pytest.mark.parametrize("crowd", [100, 5])
+def test_a_flood_of_filled_in_templates_needs_no_comparison_of_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr("chequered.llm.jaccard_join.verify_tile", None)
     rows = [(n, f"{prose(1, 2000)} number{n % 60}") for n in range(90)]
-    result = jaccard_join(documents(spark, rows), Similarity(block_texts=10))
+    result = jaccard_join(documents(spark, rows), Similarity(block_texts=10, crowd_texts=crowd))
     assert sorted(result.collect()) == [(n, 0, 90, 89) for n in range(90)]
 
 
