@@ -85,11 +85,15 @@ def find_words(texts: Texts, word_bytes: bytes = NOT_SPACE) -> Words:
     return Words(starts, ends, np.searchsorted(starts, texts.bounds))
 
 
+def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of some spans, which are sorted and do not overlap."""
+    with_gaps = unpack(Texts(data, np.append(np.column_stack([starts, ends]).ravel(), len(data))))
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
 def number_words(data: np.ndarray, words: Words) -> tuple[np.ndarray, pa.Array]:
     """An id for each word, equal exactly where the bytes are, and the word behind each id."""
-    edges = np.append(np.column_stack([words.starts, words.ends]).ravel(), len(data))
-    with_gaps = unpack(Texts(data, edges))
-    encoded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+    encoded = spell(data, words.starts, words.ends).dictionary_encode()
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
 

@@ -1,29 +1,29 @@
 """Cutting passages of benchmark items out of training documents, by a suffix automaton."""
 
 import math
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chequered.llm import arrays
 from chequered.llm.frames import (
-    SPANS,
     add_fields,
     look_up,
     merge_spans,
     outside,
+    span_lists,
     text_digest,
     text_function,
     whole_text,
 )
-from chequered.llm.item_matcher import MATCHES, WORD_BYTES, ItemMatcher, Limits, Match
+from chequered.llm.item_matcher import MATCH, WORD_BYTES, ItemMatcher, Limits, Match
 from chequered.llm.item_shards import matches_by_text
 
-_RESULT = f"n_words long, matches {MATCHES}, removed_spans {SPANS}, kept_text string"
+_RESULT = f"n_words long, {MATCH}, kept_text string"
 
 
 def decontaminate(
@@ -32,14 +32,14 @@ def decontaminate(
     """Find and cut whatever `docs` (`text`) share with `items` (`item_id`, `text`) over the limits.
 
     A-Z is lower-cased, and a word is a run of digits, letters and characters beyond ASCII. Items of
-    up to `automaton_bytes` in all form one automaton, which goes to every task, and nothing is
-    shuffled. More are divided among automata that are built in tasks, and each text goes to those
-    that may match it (`item_shards`). The result is the same either way. Every row comes back, with
-    these columns added or replaced:
+    up to `automaton_bytes` in all form one automaton, which a task builds and Spark broadcasts, and
+    no text is shuffled. More are divided among several automata, and each text goes to those that
+    may match it (`item_shards`). The result is the same either way. Every row comes back, with
+    these columns added or replaced, and with all others as they were:
 
     - `n_words`;
-    - `matches`: `item_id` as text with the word positions of each longest match, end exclusive;
-    - `removed_spans`: the union of those positions;
+    - `item_ids`: the distinct ids, as sorted texts, of the items that match;
+    - `removed_spans`: the longest runs of matched words, as positions with the end exclusive;
     - `kept_text`: the text without them. It is null where the text is.
 
     Null and empty texts have no words, as documents or items; others are read whole. Repeated rows
@@ -52,37 +52,47 @@ def decontaminate(
     ).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("item_id", "text")))).first()[0] or 0
     if size <= automaton_bytes:
-        scan = partial(_match_and_cut, ItemMatcher(items.toArrow(), limits))
-        return add_fields(docs, text_function(scan, _RESULT)("text"))
+        return add_fields(docs, text_function(_SharedMatcher(items, limits).cut, _RESULT)("text"))
 
     found = matches_by_text(docs, items, limits, math.ceil(size / automaton_bytes), automaton_bytes)
     docs = look_up(docs, found, digest=text_digest())
-    return add_fields(docs, text_function(_cut_found, _RESULT)("text", "matches"))
+    return add_fields(docs, text_function(_cut_found, _RESULT)("text", "item_ids", "removed_spans"))
 
 
-def _match_and_cut(matcher: ItemMatcher, column: pa.Array) -> list[tuple]:
-    return _cut(column, *matcher.matches(column))
+class _SharedMatcher:
+    """One automaton for all tasks. The driver only passes its bytes on, once for each executor."""
 
+    def __init__(self, items: DataFrame, limits: Limits):
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = ItemMatcher(pa.Table.from_batches(batches), limits)
+            yield pa.record_batch({"matcher": [cloudpickle.dumps(matcher)]})
 
-def _cut_found(column: pa.Array, found: pa.Array) -> list[tuple]:
-    matches = [[tuple(match.values()) for match in own or ()] for own in found.to_pylist()]
+        # A blank item matches nothing, and makes the task run even for an empty benchmark.
+        items = items.union(items.sparkSession.sql("SELECT '', ''"))
+        ((built,),) = items.coalesce(1).mapInArrow(build, "matcher binary").collect()
+        self._shared = items.sparkSession.sparkContext.broadcast(built)
+
+    @cached_property
+    def _matcher(self) -> ItemMatcher:
+        return cloudpickle.loads(self._shared.value)
+
+    def cut(self, column: pa.Array) -> list[tuple]:
+        return _cut(column, *self._matcher.matches(column))
+
+
+def _cut_found(column: pa.Array, item_ids: pa.Array, spans: pa.Array) -> list[tuple]:
+    found = zip(item_ids.to_pylist(), span_lists(spans), strict=True)
+    matches = [Match(sorted(set(ids or ())), merge_spans(own)) for ids, own in found]
     return _cut(column, matches, arrays.find_words(arrays.pack(column), WORD_BYTES))
 
 
-def _cut(column: pa.Array, found: list[list[Match]], words: arrays.Words) -> list[tuple]:
+def _cut(column: pa.Array, found: list[Match], words: arrays.Words) -> list[tuple]:
     starts, ends, bounds = words
     origins, texts = arrays.pack(column).bounds, column.cast(pa.large_binary()).to_pylist()
     results = []
-    for row, (text, matches) in enumerate(zip(texts, found, strict=True)):
-        spans = merge_spans(match[1:] for match in matches)
+    for row, (text, (item_ids, spans)) in enumerate(zip(texts, found, strict=True)):
         origin, first = origins[row], bounds[row]
         cuts = [(starts[first + a] - origin, ends[first + b - 1] - origin) for a, b in spans]
         kept = b"".join(outside(text, cuts)) if cuts else text
-        results.append((bounds[row + 1] - first, _longest(matches), spans, kept))
+        results.append((bounds[row + 1] - first, item_ids, spans, kept))
     return results
-
-
-def _longest(matches: list[Match]) -> list[Match]:
-    """Join the matches of each id, whose texts may have been in different automata."""
-    by_item = groupby(sorted(matches), itemgetter(0))
-    return [(item, *span) for item, own in by_item for span in merge_spans(one[1:] for one in own)]

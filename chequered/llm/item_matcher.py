@@ -4,22 +4,30 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from chequered.llm import arrays
-from chequered.llm.frames import merge_spans
+from chequered.llm.frames import SPANS, merge_spans
 from chequered.llm.suffix_automaton import SuffixAutomaton
 
 # Tables for `bytes.translate`: A-Z to lower case; and 1 for digits, a-z and all beyond ASCII.
 _LOWER_CASE = bytes(range(256)).lower()
 WORD_BYTES = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
-MATCHES = "array<struct<item_id: string, start: int, end: int>>"
+MATCH = f"item_ids array<string>, removed_spans {SPANS}"
 _CUE_WORDS = 3
 
-Match = tuple[str, int, int]
+
+class Match(NamedTuple):
+    """The ids of the items with a window in a text, and the stretches that all windows cover."""
+
+    item_ids: list[str]
+    spans: list[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -34,77 +42,102 @@ class Limits:
 
 
 class ItemMatcher:
-    """The automaton of some items, with a mark on each state in which one of their windows ends."""
+    """The automaton of some items, with a *mark* for each distinct window, on the state it ends in.
+
+    A mark holds its items once. Streaming only notes marks, and a text's items are looked up at its
+    end, so a window that thousands of items share costs no more to meet than any other.
+    """
 
     def __init__(self, items: pa.Table, limits: Limits):
         data, words, hashes = normalise(items["text"])
-        self.vocabulary: dict[bytes, int] = {}
-        tokens = [
-            self.vocabulary.setdefault(word, len(self.vocabulary))
-            for word in _spell(data, words, 0, len(hashes))
-        ]
-        extents = [slice(*pair) for pair in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        self.automaton = SuffixAutomaton(tokens[extent] for extent in extents)
+        tokens, self._spellings = arrays.number_words(data, words)
+        token_hashes = hashes[np.unique(tokens, return_index=True)[1]]
+        self._known, self._token_at = arrays.HashSet.of(token_hashes), np.argsort(token_hashes)
+        extents = [slice(*pair) for pair in pairwise(words.bounds.tolist())]
+        self.automaton = SuffixAutomaton(tokens[extent].tolist() for extent in extents)
 
         self.item_ids = items["item_id"].to_pylist()
-        self.windows = [limits.window(int(count)) for count in np.diff(words.bounds)]
-        marks, cues = [], defaultdict(list)
-        for item, (extent, window) in enumerate(zip(extents, self.windows, strict=True)):
-            if tokens[extent]:
-                states = set(self.automaton.windows(tokens[extent], window))
-                marks += [(state, item) for state in states]
+        marks, cues = [np.empty((0, 3), np.int32)], defaultdict(list)
+        for item, extent in enumerate(extents):
+            if own := tokens[extent].tolist():
+                window = limits.window(len(own))
+                states = set(self.automaton.windows(own, window))
+                marks.append(np.array([(state, window, item) for state in states], np.int32))
                 size = min(window, _CUE_WORDS)
                 cues[size].append(arrays.hash_grams(hashes[extent], size))
         self.cues = {size: arrays.HashSet.of(np.concatenate(own)) for size, own in cues.items()}
-        self._index_marks(np.array(sorted(marks), np.int32).reshape(-1, 2))
+        self._index_marks(np.concatenate(marks))
 
-    def matches(self, column: pa.Array) -> tuple[list[list[Match]], arrays.Words]:
-        """For each text, the longest stretches that windows of one item cover; and all words."""
+    def matches(self, column: pa.Array) -> tuple[list[Match], arrays.Words]:
+        """The `Match` of each text, and all words."""
         data, words, hashes = normalise(column)
-        spans = [defaultdict(list) for _ in range(len(column))]
-        for row, start, end in self._cued_runs(hashes, words.bounds):
-            run = _spell(data, words, words.bounds[row] + start, words.bounds[row] + end)
-            steps = self.automaton.stream(self.vocabulary.get(word, -1) for word in run)
-            for position, (state, length) in enumerate(steps, start + 1):
-                for item in self._items_ending(state, length):
-                    window = position - self.windows[item], position
-                    spans[row][self.item_ids[item]].append(window)
-        merged = [[(id_, *at) for id_ in own for at in merge_spans(own[id_])] for own in spans]
-        return merged, words
-
-    def _index_marks(self, marks: np.ndarray) -> None:
-        """Store the items by state, and for each state the nearest marked one along its links."""
+        marks, windows = defaultdict(set), defaultdict(list)
+        for row, start, tokens in self._cued_runs(data, words, hashes):
+            for position, (state, length) in enumerate(self.automaton.stream(tokens), start + 1):
+                for mark, size in self._marks_ending(state, length):
+                    marks[row].add(mark)
+                    windows[row].append((position - size, position))
+        found = [Match([], [])] * len(column)
+        for row, own in marks.items():
+            found[row] = Match(self._ids_of(own), merge_spans(windows[row]))
+        return found, words
+
+    def _index_marks(self, uses: np.ndarray) -> None:
+        """From rows of state, window size and item: the marks by state, and the items by mark.
+
+        Each state also learns the nearest marked one along its links.
+        """
+        uses = uses[np.lexsort(uses.T[::-1])]
+        firsts = np.flatnonzero(np.diff(uses[:, :2], axis=0, prepend=-1).any(axis=1))
+        self._items, self._sizes = uses[:, 2].copy(), uses[firsts, 1]
+        self._item_bounds = np.append(firsts, len(uses)).astype(np.int32)
+
         links = np.maximum(self.automaton.links, 0)
-        self.marked_items = marks[:, 1].copy()
-        self.mark_bounds = np.searchsorted(marks[:, 0], np.arange(len(links) + 1)).astype(np.int32)
-        nearest = np.where(np.diff(self.mark_bounds), np.arange(len(links), dtype=np.int32), links)
+        states = np.arange(len(links) + 1, dtype=np.int32)
+        self._mark_bounds = np.searchsorted(uses[firsts, 0], states).astype(np.int32)
+        nearest = np.where(np.diff(self._mark_bounds), states[:-1], links)
         while not np.array_equal(nearest, nearest[nearest]):
             nearest = nearest[nearest]
-        self.nearest_marked = nearest
-
-    def _items_ending(self, state: int, length: int) -> Iterator[int]:
-        while state := self.nearest_marked[state]:
-            own = self.marked_items[self.mark_bounds[state] : self.mark_bounds[state + 1]]
-            yield from (item for item in own.tolist() if self.windows[item] <= length)
+        self._nearest_marked = nearest
+
+    def _marks_ending(self, state: int, length: int) -> Iterator[tuple[int, int]]:
+        """At most one mark for each size of window."""
+        while state := self._nearest_marked[state]:
+            for mark in range(self._mark_bounds[state], self._mark_bounds[state + 1]):
+                if (size := int(self._sizes[mark])) <= length:
+                    yield mark, size
             state = self.automaton.links[state]
 
-    def _cued_runs(self, hashes: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        """The stretches that short grams of the items cover. No window can lie elsewhere."""
+    def _ids_of(self, marks: set[int]) -> list[str]:
+        marks = np.fromiter(marks, int)
+        starts, ends = self._item_bounds[marks], self._item_bounds[marks + 1]
+        items = np.unique(self._items[arrays.ranges(starts, ends - starts)])
+        return sorted({self.item_ids[item] for item in items.tolist()})
+
+    def _cued_runs(
+        self, data: np.ndarray, words: arrays.Words, hashes: np.ndarray
+    ) -> Iterator[tuple[int, int, list[int]]]:
+        """The row, start and tokens of each stretch that short grams of the items cover.
+
+        No window can lie elsewhere. A word that no item holds is token -1.
+        """
         cued = np.zeros(len(hashes), bool)
         for size, cues in self.cues.items():
             starts, _ = cues.find(arrays.hash_grams(hashes, size))
             cued[starts[:, None] + np.arange(size)] = True
-        return np.column_stack(arrays.marked_runs(cued, bounds)).tolist()
+
+        found, places = self._known.find(hashes[cued])
+        found, likely = np.flatnonzero(cued)[found], self._token_at[places]
+        spelt = arrays.spell(data, words.starts[found], words.ends[found])
+        tokens = np.full(len(hashes), -1)
+        tokens[found] = np.where(pc.equal(spelt, self._spellings.take(likely)), likely, -1)
+        for row, start, end in np.column_stack(arrays.marked_runs(cued, words.bounds)).tolist():
+            yield row, start, tokens[words.bounds[row] + start : words.bounds[row] + end].tolist()
 
 
-def normalise(column: pa.Array | pa.ChunkedArray) -> tuple[bytes, arrays.Words, np.ndarray]:
+def normalise(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, arrays.Words, np.ndarray]:
     """The lower-cased bytes, their words, and a hash of each word."""
     data, bounds = arrays.pack(column)
     data = arrays.translate(data, _LOWER_CASE)
     words = arrays.find_words(arrays.Texts(data, bounds), WORD_BYTES)
-    return data.tobytes(), words, arrays.hash_spans(data, words.starts, words.ends)
-
-
-def _spell(data: bytes, words: arrays.Words, first: int, end: int) -> list[bytes]:
-    spans = zip(words.starts[first:end].tolist(), words.ends[first:end].tolist(), strict=True)
-    return [data[start:stop] for start, stop in spans]
+    return data, words, arrays.hash_spans(data, words.starts, words.ends)

@@ -17,13 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from chequered.llm import arrays
 from chequered.llm.bloom import BloomFilter
-from chequered.llm.frames import text_digest, text_function
-from chequered.llm.item_matcher import MATCHES, ItemMatcher, Limits, normalise
+from chequered.llm.frames import arrow_schema, text_digest, text_function
+from chequered.llm.item_matcher import MATCH, ItemMatcher, Limits, normalise
 from chequered.operators.joins import attach
 from chequered.sources.scratch import Stage, stage, workspace
 
@@ -37,9 +35,9 @@ _BLOCK_SHARDS = 4
 def matches_by_text(
     docs: DataFrame, items: DataFrame, limits: Limits, shards: int, shard_bytes: int
 ) -> DataFrame:
-    """The `matches` of each text `digest` that has any."""
+    """The `item_ids` and `removed_spans` of each text `digest` that has any, yet to be merged."""
     texts = docs.select(text_digest().alias("digest"), "text")
-    kind = to_arrow_type(DataType.fromDDL(MATCHES))
+    schema = arrow_schema(MATCH)
     with workspace(docs.sparkSession) as keep:
         items = keep(items.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(shards))))
         routed = attach(texts, keep(_routes(texts, items, limits, keep)), ["digest"], "inner")
@@ -57,12 +55,12 @@ def matches_by_text(
             .groupBy("shard", "block")
             .cogroup(items.groupBy("shard", "block"))
             .applyInArrow(
-                lambda block, shard: _match_block(block, ItemMatcher(shard, limits), kind),
-                f"digest binary, matches {MATCHES}",
+                lambda block, shard: _match_block(block, ItemMatcher(shard, limits), schema),
+                f"digest binary, {MATCH}",
             )
         )
-        all_matches = F.flatten(F.collect_list("matches")).alias("matches")
-        return stage(found.where("size(matches) > 0").groupBy("digest").agg(all_matches))
+        of_all_shards = [F.flatten(F.collect_set(name)).alias(name) for name in schema.names]
+        return stage(found.where("size(item_ids) > 0").groupBy("digest").agg(*of_all_shards))
 
 
 def _routes(texts: DataFrame, items: DataFrame, limits: Limits, keep: Stage) -> DataFrame:
@@ -106,7 +104,8 @@ def _likely_cues(known: BloomFilter, sizes: list[int], column: pa.Array) -> list
     return [list(own) for own in found]
 
 
-def _match_block(block: pa.Table, matcher: ItemMatcher, kind: pa.DataType) -> pa.Table:
+def _match_block(block: pa.Table, matcher: ItemMatcher, schema: pa.Schema) -> pa.Table:
     texts = block["text"].combine_chunks()
     matches = [own for rows in arrays.pieces(texts) for own in matcher.matches(texts[rows])[0]]
-    return pa.table({"digest": block["digest"], "matches": pa.array(matches, kind)})
+    found = pa.Table.from_struct_array(pa.array(matches, pa.struct(schema)))
+    return found.add_column(0, "digest", block["digest"])

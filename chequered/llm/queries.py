@@ -66,14 +66,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    item_ids = F.array_sort(F.array_distinct("matches.item_id"))
     return decontaminate(docs, items).select(
         "doc_id",
         "n_words",
         span_total("removed_spans").alias("n_hit"),
-        F.size(item_ids).cast("long").alias("n_items"),
-        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
-        (F.size("matches") > 0).alias("contaminated"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("item_ids") > 0).alias("contaminated"),
     )
 
 

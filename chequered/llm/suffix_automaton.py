@@ -3,7 +3,6 @@
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 
 class SuffixAutomaton:
@@ -14,15 +13,18 @@ class SuffixAutomaton:
     """
 
     def __init__(self, sequences: Iterable[Iterable[int]]):
-        self.lengths, self.links = array("i", [0]), array("i", [-1])
-        moves: list[dict[int, int]] = [{}]
+        self.lengths, self.links, moves = array("i"), array("i"), _Moves()
+        self._add_state(moves, 0, -1)
         for sequence in sequences:
             state = 0
             for token in sequence:
                 state = self._extend(moves, state, token)
-        self._bounds = array("i", accumulate(map(len, moves), initial=0))
-        self._tokens = array("i", (token for own in moves for token in sorted(own)))
-        self._targets = array("i", (own[token] for own in moves for token in sorted(own)))
+        self._bounds, self._tokens, self._targets = array("i", [0]), array("i"), array("i")
+        for state in range(len(self.links)):
+            for token, target in sorted(moves.of(state)):
+                self._tokens.append(token)
+                self._targets.append(target)
+            self._bounds.append(len(self._tokens))
 
     def stream(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest accepted string that ends there."""
@@ -49,31 +51,61 @@ class SuffixAutomaton:
         at = bisect_left(self._tokens, token, self._bounds[state], end)
         return self._targets[at] if at < end and self._tokens[at] == token else 0
 
-    def _extend(self, moves: list[dict], state: int, token: int) -> int:
-        if token in moves[state]:
+    def _extend(self, moves: "_Moves", state: int, token: int) -> int:
+        if moves.get(state, token):
             return self._direct_target(moves, state, token)
-        new = self._add_state(moves, self.lengths[state] + 1, 0, {})
-        while state >= 0 and token not in moves[state]:
-            moves[state][token] = new
+        new = self._add_state(moves, self.lengths[state] + 1, 0)
+        while state >= 0 and not moves.get(state, token):
+            moves.put(state, token, new)
             state = self.links[state]
         if state >= 0:
             self.links[new] = self._direct_target(moves, state, token)
         return new
 
-    def _direct_target(self, moves: list[dict], state: int, token: int) -> int:
+    def _direct_target(self, moves: "_Moves", state: int, token: int) -> int:
         """The state exactly one token longer, split off from the present target if need be."""
-        target, length = moves[state][token], self.lengths[state] + 1
+        target, length = moves.get(state, token), self.lengths[state] + 1
         if self.lengths[target] == length:
             return target
-        split = self._add_state(moves, length, self.links[target], dict(moves[target]))
+        split = self._add_state(moves, length, self.links[target])
+        for move in moves.of(target):
+            moves.put(split, *move)
         self.links[target] = split
-        while state >= 0 and moves[state].get(token) == target:
-            moves[state][token] = split
+        while state >= 0 and moves.get(state, token) == target:
+            moves.put(state, token, split)
             state = self.links[state]
         return split
 
-    def _add_state(self, moves: list[dict], length: int, link: int, own: dict) -> int:
+    def _add_state(self, moves: "_Moves", length: int, link: int) -> int:
         self.lengths.append(length)
         self.links.append(link)
-        moves.append(own)
-        return len(moves) - 1
+        moves.add_state()
+        return len(self.links) - 1
+
+
+class _Moves:
+    """The transitions while building. Most states have one, and so need no dictionary."""
+
+    def __init__(self):
+        self._tokens, self._targets = array("i"), array("i")
+        self._further: dict[int, dict[int, int]] = {}
+
+    def add_state(self) -> None:
+        self._tokens.append(-1)
+        self._targets.append(0)
+
+    def get(self, state: int, token: int) -> int:
+        """The target, or 0 if there is none."""
+        if self._tokens[state] == token:
+            return self._targets[state]
+        return self._further[state].get(token, 0) if state in self._further else 0
+
+    def put(self, state: int, token: int, target: int) -> None:
+        if self._tokens[state] in (-1, token):
+            self._tokens[state], self._targets[state] = token, target
+        else:
+            self._further.setdefault(state, {})[token] = target
+
+    def of(self, state: int) -> list[tuple[int, int]]:
+        first = [(self._tokens[state], self._targets[state])] if self._targets[state] else []
+        return [*first, *self._further.get(state, {}).items()]

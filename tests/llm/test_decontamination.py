@@ -1,5 +1,7 @@
 import math
 import re
+from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from tests.llm.corpus import (
     documents,
     prose,
     run_corpus_sql,
+    sample_rows,
     with_bystanders,
 )
 from tests.plans import physical_plan
@@ -50,7 +53,9 @@ def test_matches_are_the_words_under_any_window_of_an_item(items, docs, coverage
             windows = [item[at : at + size] for at in range(len(item) - size + 1)]
             starts = [at for at in range(len(words)) if words[at : at + size] in windows]
             expected |= {(number, at + i) for at in starts for i in range(size)}
-        assert {(item, at) for item, *span in matches for at in range(*span)} == expected
+        assert matches.item_ids == sorted({item for item, _ in expected})
+        covered = [at for span in matches.spans for at in range(*span)]
+        assert covered == sorted({at for _, at in expected})
 
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 60])
@@ -64,15 +69,15 @@ def test_odd_rows_however_the_items_are_divided(spark, automaton_bytes):
     result = decontaminate(docs, small_table(spark, items, ITEMS), Limits(), automaton_bytes)
 
     assert_bystanders_kept(result, "digest", "item_id", "a.b")
-    columns = ["n_words", "matches", "removed_spans", "kept_text"]
+    columns = ["n_words", "item_ids", "removed_spans", "kept_text"]
     at_end = (200_000, 200_012)
     assert result.sort("doc_id").select(columns).collect() == [
-        *[(4, [("", 1, 3)], [(1, 3)], "a  b")] * 2,
-        (14, [("1", 1, 13), ("10", 1, 13)], [(1, 13)], "Öl ; end"),
+        *[(4, [""], [(1, 3)], "a  b")] * 2,
+        (14, ["1", "10"], [(1, 13)], "Öl ; end"),
         (9, [], [], nine),
         (0, [], [], None),
         (0, [], [], ""),
-        (200_012, [("1", *at_end), ("10", *at_end)], [at_end], f"{filler} "),
+        (200_012, ["1", "10"], [at_end], f"{filler} "),
         (2, [], [], "GRÖßE zwei"),
     ]
 
@@ -85,7 +90,7 @@ def test_many_automata_find_what_one_finds_in_the_sample(spark, larger_sample_di
         decontaminate(docs, items, limits, size).sort("doc_id").toArrow().to_pylist()
         for size in (1 << 20, 1000)
     )
-    assert any(row["matches"] for row in one)
+    assert any(row["item_ids"] for row in one)
     assert many == one
 
 
@@ -93,7 +98,17 @@ def test_many_automata_find_what_one_finds_in_the_sample(spark, larger_sample_di
 def test_the_texts_of_one_id_give_one_match(spark, automaton_bytes):
     items = small_table(spark, [(1, "a b"), (1, "b c"), (1, "c d")], ITEMS)
     result = decontaminate(documents(spark, [(1, "x a b c d")]), items, Limits(), automaton_bytes)
-    assert result.first().matches == [("1", 1, 5)]
+    assert result.select("item_ids", "removed_spans").collect() == [(["1"], [(1, 5)])]
+
+
+@pytest.mark.parametrize("automaton_bytes", [8 << 20, 300_000])
+def test_a_shared_instruction_costs_its_items_plus_its_occurrences(spark, automaton_bytes):
+    instruction = prose(0, 12)
+    items = small_table(spark, [(n, f"{instruction} question{n}") for n in range(10_000)], ITEMS)
+    docs = documents(spark, [(1, f"{instruction} and " * 3000)])
+    row = decontaminate(docs, items, Limits(), automaton_bytes).first()
+    assert row.item_ids == sorted(map(str, range(10_000)))
+    assert row.removed_spans == [(at, at + 12) for at in range(0, 13 * 3000, 13)]
 
 
 def test_the_filter_keeps_its_size_and_all_its_members(spark):
@@ -116,3 +131,23 @@ def test_the_report_matches_its_sql_without_a_shuffle(spark, larger_sample_dir):
     result = queries.benchmark_overlap(spark, larger_sample_dir)
     assert "Exchange" not in physical_plan(result)
     assert_same_rows(result, run_corpus_sql(sql.BENCHMARK_OVERLAP, larger_sample_dir))
+
+
+def test_the_report_matches_brute_force(spark, larger_sample_dir):
+    def words_of(text):
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()))
+
+    holders, expected = defaultdict(set), []
+    for item_id, text in sample_rows(larger_sample_dir, "benchmark", "item_id", "text"):
+        words = words_of(text)
+        for at in range(max(len(words) - 9, bool(words))):
+            holders[words[at : at + 10]].add(str(item_id))
+    sizes = set(map(len, holders))
+    for doc_id, text in sample_rows(larger_sample_dir, "documents", "doc_id", "text"):
+        words, hit, ids = words_of(text), set(), set()
+        for at, size in ((at, size) for size in sizes for at in range(len(words) - size + 1)):
+            if own := holders.get(words[at : at + size]):
+                hit, ids = hit | set(range(at, at + size)), ids | own
+        digest = sha256(",".join(sorted(ids)).encode()).hexdigest()
+        expected.append((doc_id, len(words), len(hit), len(ids), digest, bool(hit)))
+    assert sorted(queries.benchmark_overlap(spark, larger_sample_dir).collect()) == sorted(expected)
