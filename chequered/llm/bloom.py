@@ -5,7 +5,8 @@ from operator import or_
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Where in a hash the six-bit fields begin that choose its bits. The low bits choose the word.
@@ -30,3 +31,11 @@ class BloomFilter(NamedTuple):
         """True for every hash that was put in, and for a few others."""
         bits = reduce(or_, (1 << (hashes >> at & 63) for at in _FIELDS))
         return self.words[hashes % len(self.words)] & bits == bits
+
+    def passes(self, column: Column | str) -> Column:
+        """`may_hold` as a condition on a column of hashes."""
+
+        def may_hold(hashes: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(hashes.to_numpy()))
+
+        return F.arrow_udf(may_hold, "boolean")(column)

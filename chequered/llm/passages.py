@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ from chequered.session import shuffle_partitions
 from chequered.sources.scratch import Stage, stage, workspace
 
 _DOCUMENT = ["place", "key"]
-_LAST_PLACE = 2**63 - 1
+_FIRST, _LAST_PLACE = -(2**63), 2**63 - 1
+_GROUPS_PER_TASK = 16
 _BUCKET_ANCHORS = 500_000
 _TYPICAL_WORD_BYTES = 6
 _TRIFLING_BYTES = 1 << 16
@@ -54,7 +56,7 @@ class Windows:
 
     @property
     def gram(self) -> int:
-        return math.ceil(self.size / 3)
+        return math.ceil(self.size / (3 if self.of_words else 4))
 
     @property
     def bytes_per_anchor(self) -> float:
@@ -79,43 +81,97 @@ def add_repeated_spans(
     docs: DataFrame, windows: Windows, search: ShardSearch, shard_bytes: int
 ) -> DataFrame:
     """Add `removed_spans`: the longest runs of words or bytes that repeated windows cover."""
-    texts = docs.select(
-        *[value.alias(name) for name, value in _document().items()], F.col("text").cast("binary")
-    )
+    texts = document_texts(docs)
     with workspace(docs.sparkSession) as keep:
-        shared = keep(_shared_anchors(texts, windows))
-        cut_out = text_function(partial(_cut_passages, windows), _CUT)
-        cut = add_fields(texts.join(shared, "key"), cut_out("text", "anchors"))
-        cut = keep(cut.select(*_DOCUMENT, "edges", "passages"))
-
-        distinct = keep(_earliest(cut.select(*_DOCUMENT, F.inline("passages"))))
-        shards = _deal(distinct, windows, shard_bytes, keep)
-        first_windows = keep(
-            shards.applyInArrow(
-                lambda shard: _first_windows(windows, search, shard),
-                "place long, key long, edges array<int>",
-            )
+        cut = keep(cut_shared(texts, keep(_shared_anchors(texts, windows)), windows))
+        distinct = keep(distinct_passages(cut))
+        spans = stage(repeated_spans(cut, distinct, windows, search, shard_bytes, keep))
+    return with_spans(docs, spans)
+
+
+def document_texts(docs: DataFrame) -> DataFrame:
+    """Each document's `place` and `key`, and its `text` as bytes."""
+    names = [value.alias(name) for name, value in _document().items()]
+    return docs.select(*names, F.col("text").cast("binary"))
+
+
+def by_document(anchors: DataFrame) -> DataFrame:
+    """Rows of `key` and `anchor` as each document's `anchors`."""
+    return anchors.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+
+
+def cut_shared(texts: DataFrame, shared: DataFrame, windows: Windows) -> DataFrame:
+    """For each document with `shared` anchors, their `passages` and their windows' `edges`."""
+    cut_out = text_function(partial(_cut_passages, windows), _CUT)
+    cut = add_fields(texts.join(shared, "key"), cut_out("text", "anchors"))
+    return cut.select(*_DOCUMENT, "edges", "passages")
+
+
+def distinct_passages(cut: DataFrame) -> DataFrame:
+    return _earliest(cut.select(*_DOCUMENT, F.inline("passages")))
+
+
+def before_all_documents(passages: DataFrame) -> DataFrame:
+    """Rows of `anchor` and `passage` as `distinct_passages` that every document comes after."""
+    first = dict.fromkeys(_DOCUMENT, F.lit(_FIRST))
+    return passages.withColumns({**first, "starts": F.array(F.lit(0))})
+
+
+def repeated_spans(
+    cut: DataFrame,
+    distinct: DataFrame,
+    windows: Windows,
+    search: ShardSearch,
+    shard_bytes: int,
+    keep: Stage,
+) -> DataFrame:
+    """Search the `distinct` passages, and give the `removed_spans` of the documents in `cut`."""
+    first_windows = keep(
+        _deal(distinct, windows, shard_bytes, keep).applyInArrow(
+            lambda shard: _first_windows(windows, search, shard),
+            "place long, key long, edges array<int>",
         )
-        edges = cut.select(*_DOCUMENT, "edges").dropDuplicates(_DOCUMENT).union(first_windows)
-        edges = edges.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("edges")).alias("edges"))
-        spans = stage(edges.select(*_DOCUMENT, _covered(windows)("edges").alias("removed_spans")))
+    )
+    edges = cut.select(*_DOCUMENT, "edges").dropDuplicates(_DOCUMENT).union(first_windows)
+    edges = edges.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("edges")).alias("edges"))
+    return edges.select(*_DOCUMENT, _covered(windows)("edges").alias("removed_spans"))
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add each document's `removed_spans` from the result of `repeated_spans`."""
     found = look_up(docs, spans, **_document())
     return found.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
 
 
+def anchor_places(windows: Windows, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each passage of some texts, and where in that row its anchor's gram begins."""
+    grams, bounds = _grams(windows, column)
+    rows, starts, *_ = _anchor_runs(windows, grams, bounds)
+    if not rows.size:
+        return rows, starts
+    choices = sliding_window_view(grams, windows.size - windows.gram + 1)
+    # A few at a time, since in a text of one letter every window is a passage.
+    firsts = np.array_split(bounds[rows] + starts, math.ceil(len(rows) / 4096))
+    return rows, starts + np.concatenate([choices[some].argmin(axis=1) for some in firsts])
+
+
 def _document() -> dict[str, Column]:
     """A document's place in the corpus, and what tells it from others with the same doc_id."""
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_PLACE))
     return {"place": place, "key": F.xxhash64("doc_id", "text")}
 
 
-def _anchor_runs(windows: Windows, column: pa.Array) -> tuple[np.ndarray, ...]:
-    """The row, first window, number of windows and anchor of each passage of some texts."""
+def _grams(windows: Windows, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the gram at each word or byte of some texts, and the bounds of the texts."""
     values, bounds = texts = arrays.pack(column)
     if windows.of_words:
         starts, ends, bounds = arrays.find_words(texts)
         values = arrays.hash_spans(texts.data, starts, ends)
-    grams = arrays.hash_grams(values, windows.gram)
+    return arrays.hash_grams(values, windows.gram), bounds
+
+
+def _anchor_runs(windows: Windows, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, first window, number of windows and anchor of each passage of some texts."""
     least = arrays.sliding_minimum(grams, windows.size - windows.gram + 1)
 
     # A passage also ends when its anchor slides out, so two equal windows never share a passage.
@@ -141,12 +197,8 @@ def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
         partial(_bundle_anchors, windows, buckets),
         "bucket long, anchors array<long>, keys array<long>, settled array<boolean>",
     )
-    return (
-        _in_turn(bundles, F.col("bucket"))
-        .applyInArrow(_repeated_anchors, "key long, anchor long")
-        .groupBy("key")
-        .agg(F.collect_set("anchor").alias("anchors"))
-    )
+    by_bucket = _in_turn(bundles, "bucket", buckets)
+    return by_document(by_bucket.applyInArrow(_repeated_anchors, "key long, anchor long"))
 
 
 def _even_count(rows: DataFrame, needed: float) -> int:
@@ -155,10 +207,11 @@ def _even_count(rows: DataFrame, needed: float) -> int:
     return tasks * max(math.ceil(needed / tasks), 1)
 
 
-def _in_turn(rows: DataFrame, number: Column) -> GroupedData:
+def _in_turn(rows: DataFrame, column: str, groups: int) -> GroupedData:
     """Deal numbered groups to the tasks in turn. Hashing so few would give some tasks several."""
-    numbered = rows.withColumn("group", number.cast("int"))
-    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "group").groupBy("group")
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(groups / _GROUPS_PER_TASK))
+    numbered = rows.withColumn("group", F.pmod(column, F.lit(groups)).cast("int"))
+    return numbered.repartitionById(tasks, "group").groupBy("group")
 
 
 def _bundle_anchors(
@@ -172,7 +225,7 @@ def _bundle_anchors(
     for batch in batches:
         anchors, keys = [], []
         for piece in arrays.pieces(batch["text"]):
-            rows, _, _, found = _anchor_runs(windows, batch["text"][piece])
+            rows, _, _, found = _anchor_runs(windows, *_grams(windows, batch["text"][piece]))
             anchors.append(found)
             keys.append(batch["key"][piece].to_numpy()[rows])
         anchors, keys = np.concatenate(anchors), np.concatenate(keys)
@@ -202,7 +255,7 @@ def _repeated_anchors(bucket: pa.Table) -> pa.Table:
 
 def _cut_passages(windows: Windows, texts: pa.Array, shared: pa.Array) -> list[tuple]:
     """For each text, the edges of the runs of windows with shared anchors, and their passages."""
-    rows, *runs = _anchor_runs(windows, texts)
+    rows, *runs = _anchor_runs(windows, *_grams(windows, texts))
     wanted = np.isin(runs[-1], arrays.from_lists(shared)[0])
     bounds = np.searchsorted(rows[wanted], np.arange(len(texts) + 1))
     runs = np.column_stack(runs)[wanted].tolist()
@@ -236,7 +289,7 @@ def _deal(passages: DataFrame, windows: Windows, shard_bytes: int, keep: Stage)
         singles = keep(_single_windows(passages.join(crowded, "anchor", "left_semi"), windows))
         passages = passages.join(crowded, "anchor", "left_anti").unionByName(singles)
         total += singles.agg(size).first()[0]
-    return _in_turn(passages, F.pmod("anchor", F.lit(_even_count(passages, total / shard_bytes))))
+    return _in_turn(passages, "anchor", _even_count(passages, total / shard_bytes))
 
 
 def _single_windows(passages: DataFrame, windows: Windows) -> DataFrame:
@@ -253,7 +306,7 @@ def _single_windows(passages: DataFrame, windows: Windows) -> DataFrame:
         .select(*_DOCUMENT, "starts", F.posexplode("singles").alias("offset", "passage"))
         .withColumn("starts", F.transform("starts", lambda start: start + F.col("offset")))
         .groupBy(*_DOCUMENT, "passage")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+        .agg(F.sort_array(F.flatten(F.collect_set("starts"))).alias("starts"))
     )
     return _earliest(singles.withColumn("anchor", F.xxhash64("passage")))
 
@@ -267,7 +320,9 @@ def _first_windows(windows: Windows, search: ShardSearch, shard: pa.Table) -> pa
     next_document = (np.diff(place[order]) != 0) | (np.diff(key[order]) != 0)
     repeated = search(passages, arrays.bounds_of(next_document))
 
-    rows, *run = arrays.marked_runs(~repeated, arrays.bounds_of(windows.counts(passages)))
+    counts = windows.counts(passages)
+    first = ~repeated & np.repeat(key[order] != _FIRST, counts)
+    rows, *run = arrays.marked_runs(first, arrays.bounds_of(counts))
     rows = order[rows]
     uses = np.ones_like(rows) if windows.within_document else np.diff(bounds)[rows]
     offsets = starts[arrays.ranges(bounds[rows], uses)]

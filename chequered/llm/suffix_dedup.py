@@ -1,26 +1,31 @@
-"""Removing long strings of bytes that occurred earlier, by a family of suffix arrays per shard."""
+"""Removing long strings of bytes that occurred before, by a logarithmic family of indexes."""
 
-from functools import partial
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chequered.llm import arrays
 from chequered.llm.frames import add_fields, outside, span_lists, text_function, whole_text
-from chequered.llm.passages import Windows, add_repeated_spans
-from chequered.llm.suffix_levels import SuffixLevels
+from chequered.llm.passages import with_spans
+from chequered.llm.suffix_index import SuffixIndex
+from chequered.sources.scratch import temporary_folder
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 2 << 20, batch_size: int = 1 << 16
+    docs: DataFrame,
+    min_bytes: int = 100,
+    shard_bytes: int = 2 << 20,
+    batch_size: int = 1 << 16,
+    batches: int = 2,
 ) -> DataFrame:
     """Cut every byte under a string of `min_bytes` UTF-8 bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one, overlaps
-    included. No match crosses documents, and all are judged on the input. A shard of about
-    `shard_bytes` takes its suffixes in corpus order, `batch_size` at a time; neither number changes
-    the result. Every row of `docs` (`doc_id`, `text`) comes back, with these added or replaced:
+    included. No match crosses documents, and all are judged on the input. The documents go through
+    a temporary `SuffixIndex` in up to `batches` ranges of ids, which divides the scratch space in
+    use at a time; none of the sizes changes the result. Every row of `docs` (`doc_id`, `text`)
+    comes back with its other columns, and with these added or replaced:
 
     - `n_bytes`;
     - `removed_spans`: the longest removed runs, as byte positions with the end exclusive;
@@ -30,19 +35,35 @@ def remove_repeated_bytes(
     and get equal results; different texts under one id are ordered by their hash. A null id comes
     after all others. An empty table gives an empty result.
     """
-    windows = Windows(min_bytes, of_words=False, within_document=True)
-    search = partial(_search_shard, min_bytes, batch_size)
-    found = add_repeated_spans(docs, windows, search, shard_bytes)
-    cut = text_function(_cut_bytes, "n_bytes long, kept_bytes binary")
-    return add_fields(found, cut(whole_text().cast("binary"), "removed_spans"))
+    with temporary_folder(docs.sparkSession) as folder:
+        index = SuffixIndex(docs.sparkSession, folder, min_bytes, shard_bytes, batch_size)
+        spans = [index.add(batch) for batch in _in_id_order(docs, batches)]
+    return _cut(docs, reduce(DataFrame.union, spans))
+
+
+def remove_indexed_bytes(docs: DataFrame, index: SuffixIndex) -> DataFrame:
+    """Add `docs` to a lasting index as its next batch, and cut them like `remove_repeated_bytes`.
+
+    All that the index holds counts as earlier, whatever its ids; so a document that is added a
+    second time is one long repeat.
+    """
+    return _cut(docs, index.add(docs))
+
 
+def _in_id_order(docs: DataFrame, batches: int) -> list[DataFrame]:
+    """All rows, in consecutive ranges of ids with about equally many."""
+    doc_id, shares = F.col("doc_id").cast("long"), [(n + 1) / batches for n in range(batches)]
+    ends = docs.agg(F.percentile_approx(doc_id, shares, 1000)).first()[0] or []
+    ranges, rest = [], docs
+    for end in sorted(set(ends[:-1])):
+        ranges.append(rest.where(doc_id <= end))
+        rest = docs.where((doc_id > end) | doc_id.isNull())
+    return [*ranges, rest]
 
-def _search_shard(min_bytes: int, batch_size: int, passages: pa.Array, _: np.ndarray) -> np.ndarray:
-    data, bounds = arrays.pack(passages)
-    positions = arrays.ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
-    index = SuffixLevels(data, min_bytes)
-    batches = np.split(positions, range(batch_size, len(positions), batch_size))
-    return np.concatenate([index.add(batch) for batch in batches])
+
+def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    cut = text_function(_cut_bytes, "n_bytes long, kept_bytes binary")
+    return add_fields(with_spans(docs, spans), cut(whole_text().cast("binary"), "removed_spans"))
 
 
 def _cut_bytes(texts: pa.Array, removed: pa.Array) -> list[tuple[int, bytes]]:

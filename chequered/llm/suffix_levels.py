@@ -1,10 +1,22 @@
 """A growing set of suffixes as a logarithmic family of suffix arrays (Bentley and Saxe, 1980)."""
 
 import numpy as np
+import pyarrow as pa
+
+from chequered.llm import arrays
 
 _SCAN_STEP = 1 << 12
 
 
+def search_shard(min_bytes: int, batch_size: int, passages: pa.Array, _: np.ndarray) -> np.ndarray:
+    """A `passages.ShardSearch` over every suffix of the passages, `batch_size` at a time."""
+    data, bounds = arrays.pack(passages)
+    positions = arrays.ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
+    index = SuffixLevels(data, min_bytes)
+    batches = np.split(positions, range(batch_size, len(positions), batch_size))
+    return np.concatenate([index.add(batch) for batch in batches])
+
+
 class SuffixLevels:
     """Suffix arrays of 1, 2, 4, ... batches of positions in `data`, sorted to `depth` bytes.
 

@@ -8,10 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chequered.llm import arrays, queries, sql
+from chequered.errors import InputError
+from chequered.llm import arrays, passages, queries, sql
 from chequered.llm.fm_index import FMIndex
+from chequered.llm.sampled_suffixes import entry_type
 from chequered.llm.substring_dedup import remove_repeated_words
-from chequered.llm.suffix_dedup import remove_repeated_bytes
+from chequered.llm.suffix_dedup import remove_indexed_bytes, remove_repeated_bytes
+from chequered.llm.suffix_index import SuffixIndex
 from chequered.llm.suffix_levels import SuffixLevels
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
@@ -69,11 +72,13 @@ def test_repeated_words_match_brute_force_however_small_the_shards(spark, size,
         assert row.kept_text.encode().split() == kept
 
 
-@pytest.mark.parametrize(("shard_bytes", "batch_size"), [(1 << 20, 1 << 16), (500, 16)])
-def test_repeated_bytes_match_brute_force_however_small_the_shards(spark, shard_bytes, batch_size):
+@pytest.mark.parametrize(
+    "sizes", [{"batches": 1}, {"batches": 3, "shard_bytes": 500, "batch_size": 16}]
+)
+def test_repeated_bytes_match_brute_force_however_small_the_shards(spark, sizes):
     rows = tangled_rows()
     expected = brute_force(rows, 30, of_words=False)
-    result = remove_repeated_bytes(documents(spark, rows), 30, shard_bytes, batch_size).collect()
+    result = remove_repeated_bytes(documents(spark, rows), 30, **sizes).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(rows)
     for row in result:
         kept, gone = expected[row.doc_id, row.text]
@@ -137,6 +142,50 @@ def test_levels_merge_like_a_binary_counter_and_stay_sorted():
         assert strings == sorted(set(strings))
 
 
+def test_batches_in_separate_runs_equal_brute_force_and_their_levels_merge(spark, tmp_path):
+    rows = sorted(tangled_rows(), key=lambda row: (row[0] is None, row[0] or 0))
+    expected, sizes = brute_force(rows, 30, of_words=False), []
+    rows = list(dict.fromkeys(rows))
+    for batch in (rows[:25], rows[25:45], [], rows[45:66], rows[66:]):
+        index = SuffixIndex(spark, str(tmp_path), 30, shard_bytes=100)
+        result = remove_indexed_bytes(documents(spark, batch), index).collect()
+        assert {(row.doc_id, row.text): row.removed_spans for row in result} == {
+            row: spans_of(expected[row][1]) for row in batch
+        }
+        sizes.append([level.batches for level in index.levels()])
+    assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
+    assert len({path.name for path in tmp_path.glob("*/_notes/shards=*")}) > 1
+    assert list(tmp_path.glob("version=1/suffixes/part=pages/*.parquet"))
+    with pytest.raises(InputError, match="repeats of 100 bytes"):
+        SuffixIndex(spark, str(tmp_path))
+
+
+def test_stored_levels_are_sorted_suffixes_and_a_failed_batch_leaves_none(
+    spark, tmp_path, monkeypatch
+):
+    first, second = prose(1, 400), prose(2, 400)
+    index = SuffixIndex(spark, str(tmp_path))
+    index.add(documents(spark, [(9, first)]))
+    later = documents(spark, [(1, f"{second}|{first[500:777]}|")])
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(passages, "repeated_spans", None)
+        index.add(later)
+    start = len(second) + 1
+    assert remove_indexed_bytes(later, index).first().removed_spans == [(start, start + 277)]
+
+    (level,) = index.levels()
+    assert level.batches == 2 and not (tmp_path / "version=1" / "suffixes").exists()
+    texts = dict(spark.read.parquet(f"{tmp_path}/*/texts").select("key", "text").collect())
+    pages = spark.read.parquet(f"{level.path}/suffixes").collect()
+    kind = entry_type(passages.Windows(100, of_words=False, within_document=True))
+    stored = [np.frombuffer(page.entries, kind).tolist() for page in pages]
+    assert sum(map(len, stored)) > (len(first) + len(second)) / 77
+    for entries in stored:
+        suffixes = [texts[key][position:] for _, key, position, _ in entries]
+        assert suffixes == sorted(suffixes)
+        assert [suffix[:25] for suffix in suffixes] == [head for head, *_ in entries]
+
+
 def test_the_word_report_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     result = queries.substring_dedup(spark, sample_dir)
