@@ -6,9 +6,9 @@ breaks the first condition, and a window or aggregate after the join breaks the
 keys are hashed differently from plain ones, so with them both conditions always hold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,26 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
 def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `other`."""
     return attach(rows, other.select(*keys), keys, "left_anti")
+
+
+def key_ranges(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Aggregates for `within_ranges`: of those `keys` that are whole numbers or dates."""
+    return [
+        F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))).alias(key)
+        for key, kind in rows.dtypes
+        if key in keys and kind in ("int", "bigint", "date")
+    ]
+
+
+def within_ranges(rows: DataFrame, ranges: Mapping[str, Row]) -> DataFrame:
+    """A filter by `key_ranges` that reaches the scans, so that they skip other files and pages."""
+    for key, (lowest, highest, has_null) in ranges.items():
+        inside = F.col(key).between(lowest, highest)
+        rows = rows.where(inside | F.isnull(key) if has_null else inside)
+    return rows
+
+
+def only_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`matching` for a table at rest and a small batch, which also spares reading the rest."""
+    ranges = other.agg(*key_ranges(other, keys)).first().asDict()
+    return matching(within_ranges(rows, ranges), other.select(*keys).distinct(), keys)

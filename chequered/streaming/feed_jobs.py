@@ -13,7 +13,9 @@ from chequered.ingest.feed import Feed
 from chequered.ingest.feed_audit import daily_arrivals
 from chequered.keys import ENTRY, RACE
 from chequered.operators.dedup import keep_first
+from chequered.operators.joins import only_keys_of
 from chequered.quality.seasons import race_health
+from chequered.session import run_together
 from chequered.sources.schemas import MASTER, QUALI_RESULTS, RACE_RESULTS
 from chequered.sources.scratch import pin
 from chequered.streaming.job import StreamJob, columns_of
@@ -108,15 +110,18 @@ class DailyArrivals(StreamJob):
     """Counts the race rows that land on each UTC day, and how late they are.
 
     A copy may follow its original by any length of time. Rather than hold every ordinal in stream
-    state, the job stores them and counts the days that a batch touches again.
+    state, the job stores them, and likewise each day's races. A batch looks up only its own, counts
+    those that are new against its own races of the schedule, and adds that to its days' totals.
     """
 
+    _COUNTS = ("n_rows", "races", "undated_rows", "late_rows")
     schemas = [columns_of(RACE_RESULTS, "src_ordinal", *RACE, "fetched_at")]
 
     def __init__(self, schedule: DataFrame, output: str) -> None:
         super().__init__(schedule.sparkSession, output)
         self._schedule = schedule
         self._landed = self.table("landed", ["landed_on", "src_ordinal"], ranged_by="landed_on")
+        self._races = self.table("races", ["landed_on", *RACE], ranged_by="landed_on")
         self._days = self.table("days", ["landed_on"])
 
     def writer(self, races: DataFrame) -> DataStreamWriter:
@@ -124,8 +129,20 @@ class DailyArrivals(StreamJob):
         return landed.writeStream.foreachBatch(self.store)
 
     def store(self, landed: DataFrame, batch_id: int) -> None:
-        days = self._landed.read_groups(self._landed.upsert(landed, batch_id), ["landed_on"])
-        self._days.upsert(daily_arrivals(days, self._schedule), batch_id)
+        new_rows, new_races = run_together(
+            self.spark,
+            lambda: self._landed.insert_new(landed, batch_id),
+            lambda: self._races.insert_new(landed.drop("src_ordinal"), batch_id),
+        )
+        schedule = only_keys_of(self._schedule, new_rows, RACE)
+        races = new_races.groupBy("landed_on").agg(F.count("*").alias("races"))
+        days = daily_arrivals(new_rows, schedule).withColumn("races", F.expr("0L"))
+        days = days.unionByName(races, allowMissingColumns=True)
+        if batch_id > 0:
+            days = days.unionByName(self._days.read_groups(new_rows, ["landed_on"], batch_id))
+        counts = [F.sum(name).alias(name) for name in self._COUNTS]
+        longest = F.max("max_delay_days").alias("max_delay_days")
+        self._days.upsert(days.groupBy("landed_on").agg(*counts, longest), batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chequered.features import running_form
 from chequered.features.definitions import FEATURE_TYPES
-from chequered.functions.numbers import or_zero
 from chequered.keys import DRIVER, ENTRY, RACE, SEASON, SERIES
 from chequered.model.boosting import FinishModel
+from chequered.operators.dedup import keep_last
 from chequered.operators.ranking import league_table
 from chequered.projection.championship import Championship
 from chequered.projection.tables import OUTCOME, expected_driver_table
@@ -19,11 +19,17 @@ from chequered.projection.updates import after_new_races
 from chequered.sources.schemas import MANUAL_RESULTS, RESULTS_HISTORY, ddl
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
+from chequered.streaming import tallies
 from chequered.streaming.job import StreamJob, columns_of
 
 
 class LiveStandings(StreamJob):
-    """Keeps every season's drivers' table current. A higher `row_id` corrects a driver's race."""
+    """Keeps every season's drivers' table current. A higher `row_id` corrects a driver's race.
+
+    A batch looks up only its own entries, takes back those that it corrects, and adds its own. The
+    totals are kept as tallies of races by the points that they gave. Counts can be taken back
+    exactly, which sums of fractions cannot, so no order of arrival changes a total.
+    """
 
     schemas = [columns_of(RESULTS_HISTORY, "row_id", *ENTRY, "finish_position", "points")]
 
@@ -36,21 +42,19 @@ class LiveStandings(StreamJob):
         return results.where(F.isnotnull("driver")).writeStream.foreachBatch(self.store)
 
     def store(self, results: DataFrame, batch_id: int) -> None:
+        # A replayed batch must start from the state before it, or it would count twice.
         arrived = self._results.upsert(results, batch_id)
-        totals = (
-            self._results.read_groups(arrived, SEASON)
-            .groupBy(*SEASON, "driver")
-            .agg(
-                F.count("*").alias("races"),
-                or_zero(F.sum("points")).alias("points"),
-                F.count_if(F.col("finish_position") == 1).alias("wins"),
-            )
-        )
-        table = league_table(pin(totals), SEASON, "points", ["driver"], "standing")
+        corrected = pin(self._results.read_groups(arrived, ENTRY, before=batch_id))
+        counted = keep_last(corrected.unionByName(arrived), ENTRY, "row_id")
+        changes = tallies.of_results(counted).union(tallies.of_results(corrected, sign=-1))
+        if batch_id > 0:
+            before = self._standings.read_groups(arrived, SEASON, before=batch_id)
+            changes = changes.union(tallies.of_totals(before))
+        table = league_table(pin(tallies.totals(changes)), SEASON, "points", ["driver"], "standing")
         self._standings.upsert(table, batch_id)
 
     def result(self) -> DataFrame:
-        return self._standings.read()
+        return self._standings.read().drop("tally")
 
 
 class DriverForm(StreamJob):

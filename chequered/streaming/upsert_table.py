@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from chequered.errors import opening
 from chequered.operators.dedup import keep_last
-from chequered.operators.joins import matching
+from chequered.operators.joins import key_ranges, matching, not_matching, within_ranges
 from chequered.sources import folders
 from chequered.sources.buckets import BUCKET, Buckets
+from chequered.sources.scratch import pin
 
 
 @dataclass(frozen=True)
@@ -21,8 +22,8 @@ class UpsertTable:
     A batch therefore costs its own size and not the table's, and a replayed batch only adds copies.
     By default the later batch wins; `keep` and `ordinal` choose otherwise. Rows lie in buckets of
     their first key, and reading some groups opens only theirs. Every `fold_every` batches, the
-    buckets written to since the last time are folded into a `snapshot=<id>`. If `ranged_by` is
-    among the keys, snapshots are sorted by it, so that reads can skip files outside their range.
+    buckets written to since the last time are folded into a `snapshot=<id>`. Files are sorted by
+    the keys, `ranged_by` first, so that reads skip the files and pages outside their ranges.
     """
 
     spark: SparkSession
@@ -33,15 +34,20 @@ class UpsertTable:
     ranged_by: str = "season"
     fold_every: int = 50
 
+    def declare(self, like: DataFrame) -> None:
+        """Give a new table the columns of `like`, so that it can be read before its first batch."""
+        if not folders.is_complete(self.spark, self._no_rows):
+            self._buckets.record()
+            like.limit(0).withColumn("_batch", F.expr("0L")).write.parquet(self._no_rows, "append")
+            folders.mark_complete(self.spark, self._no_rows)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, and return it as read from its files."""
         path = f"{self.folder}/batch={batch_id}"
         numbered = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if not folders.is_complete(self.spark, self._no_rows):
-            self._buckets.record()
-            numbered.limit(0).write.parquet(self._no_rows, "append")
-            folders.mark_complete(self.spark, self._no_rows)
-        self._buckets.assign(numbered).write.parquet(path, "append", BUCKET)
+        self.declare(rows)
+        in_order = self._buckets.assign(numbered).sortWithinPartitions(BUCKET, *self._order)
+        in_order.write.parquet(path, "append", BUCKET)
         if (batch_id + 1) % self.fold_every == 0:
             self._fold(f"{self.folder}/snapshot={batch_id}")
         return self.spark.read.schema(rows.schema).parquet(path).drop(BUCKET)
@@ -53,13 +59,24 @@ class UpsertTable:
         self, touched: DataFrame, group: Sequence[str], before: float = math.inf
     ) -> DataFrame:
         """The groups that `touched` has rows in, as they are now or were `before` a batch."""
-        ranged = F.col(self.ranged_by) if self.ranged_by in group else F.lit(0)
-        extent = F.collect_set(BUCKET), F.min(ranged), F.max(ranged)
-        buckets, *span = self._buckets.assign(touched).agg(*extent).first()
-        stored = self._stored(buckets, before).where(ranged.between(*span))
+        extent = F.collect_set(BUCKET).alias(BUCKET), *key_ranges(touched, group)
+        ranges = self._buckets.assign(touched).agg(*extent).first().asDict()
+        stored = within_ranges(self._stored(ranges.pop(BUCKET), before), ranges)
         groups = touched.select(*group).distinct()
         return self._current(matching(stored, groups, group)).drop("_batch")
 
+    def insert_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the distinct `rows` whose keys no earlier batch had; a replay agrees."""
+        self.declare(rows)
+        known = self.read_groups(rows, self.keys, before=batch_id)
+        new = pin(not_matching(rows.dropDuplicates(list(self.keys)), known, self.keys))
+        self.upsert(new, batch_id)
+        return new
+
+    @property
+    def _order(self) -> list[str]:
+        return sorted(self.keys, key=lambda key: key != self.ranged_by)
+
     @property
     def _buckets(self) -> Buckets:
         return Buckets(self.spark, self.folder, self.keys[0])
@@ -102,6 +119,5 @@ class UpsertTable:
         if not folders.is_complete(self.spark, path):
             _, unfolded = self._parts()
             rows = self._buckets.assign(self._current(self._stored(dict(unfolded))))
-            order = sorted(self.keys, key=lambda key: key != self.ranged_by)
-            rows.orderBy(BUCKET, *order).write.parquet(path, "append", BUCKET)
+            rows.orderBy(BUCKET, *self._order).write.parquet(path, "append", BUCKET)
             folders.mark_complete(self.spark, path)

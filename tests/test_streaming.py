@@ -1,3 +1,6 @@
+from datetime import date
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -92,6 +95,58 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, land, tmp_
     assert values(job.result(), "entries last_round streak") == [(4, 4, 2)]
 
 
+@pytest.fixture
+def reads(monkeypatch, with_conf):
+    """By table, the number of stored rows that the last batch looked at, and the plan of that."""
+    seen, read_groups = {}, UpsertTable.read_groups
+
+    def watched(stored, *groups, **options):
+        rows = read_groups(stored, *groups, **options)
+        seen[Path(stored.folder).name] = rows.count(), physical_plan(rows)
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "read_groups", watched)
+    with with_conf({"spark.sql.maxMetadataStringLength": 2000}):
+        yield seen
+
+
+def test_a_correction_reads_only_its_entry_and_is_taken_back_exactly(spark, tmp_path, reads):
+    columns = "row_id round_no driver finish_position points"
+    season = [(2 * n + k, n, "AB"[k], k + 1, 0.1) for n in range(1, 200) for k in (0, 1)]
+    season[0] = (2, 1, "A", 1, float("inf"))
+    job = result_jobs.LiveStandings(spark, str(tmp_path))
+    job.store(table(spark, "results_history", records(columns, *season)), 0)
+    late = records(columns, (900, 1, "A", 3, None), (1, 1, "A", 1, 50.0))
+    for _ in range(2):
+        job.store(table(spark, "results_history", late), 1)
+    assert {name: count for name, (count, _) in reads.items()} == {"results": 1, "standings": 2}
+    assert "LessThanOrEqual(round_no,1)" in reads["results"][1]
+    assert values(job.result(), "driver races points wins standing") == [
+        ("A", 199, 198 * 0.1, 198, 2),
+        ("B", 199, 199 * 0.1, 0, 1),
+    ]
+
+
+def test_a_late_row_reads_only_its_own_race_and_day(spark, tmp_path, reads, monkeypatch):
+    def landed(*rows):
+        schema = {"landed_on": "DATE", "src_ordinal": "BIGINT", "series_id": "BIGINT"}
+        rows = [(date(2023, 6, 20), ordinal, 1, 2023, round_no) for ordinal, round_no in rows]
+        return small_table(spark, rows, schema | {"season": "INT", "round_no": "INT"})
+
+    listed, count = [], feed_jobs.daily_arrivals
+    monkeypatch.setattr(
+        feed_jobs, "daily_arrivals", lambda new, own: listed.append(own.count()) or count(new, own)
+    )
+    schedule = [{"round_no": n, "event_date": date(2023, 6, n)} for n in range(1, 21)]
+    job = feed_jobs.DailyArrivals(table(spark, "event_schedule", schedule), str(tmp_path))
+    job.store(landed(*[(n, 11 + n % 10) for n in range(100)]), 0)
+    for _ in range(2):
+        job.store(landed((0, 11), (100, 11), (100, 11)), 1)
+    assert [reads[name][0] for name in ("landed", "races", "days")] == [1, 1, 1]
+    assert listed == [10, 1, 1]
+    assert values(job.result(), "n_rows races late_rows max_delay_days") == [(101, 10, 21, 9)]
+
+
 def test_folding_an_upsert_table_keeps_its_rows_and_spares_old_folders(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), ["key"], fold_every=2)
     batches = [[(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, "c")]]
