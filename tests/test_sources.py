@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from chequered.errors import InputError
 from chequered.ingest.feed import Feed
 from chequered.sources.csv_files import read_csv, read_csv_batches, write_csv
-from chequered.sources.scratch import shared_folder, stage, workspace
+from chequered.sources.scratch import shared_folder, stage, successive_states, workspace
 from chequered.sources.sessions import land_sessions, read_sessions
 from chequered.sources.tables import read_checked, small_table
 from chequered.sources.versions import FolderTable, current, new_version
@@ -132,6 +132,27 @@ def test_a_workspace_gives_back_its_own_tables_only(spark):
     assert values(result, "id") == [0, 1, 2]
 
 
+def test_overlapping_workspaces_put_the_setting_back_when_the_last_one_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = workspace(spark), workspace(spark)
+    for block in (first, second):
+        block.__enter__()
+    for block, expected in ((first, "true"), (second, "false")):
+        block.__exit__(None, None, None)
+        assert spark.conf.get(setting) == expected
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    with successive_states(spark, {}) as advance:
+        state = spark.range(3)
+        for _ in range(3):
+            state = advance(state.selectExpr("id + 1 AS id"))
+        latest = Path(state.inputFiles()[0].removeprefix("file://")).parent
+        assert list(latest.parent.iterdir()) == [latest]
+        assert values(state, "id") == [3, 4, 5]
+    assert not latest.parent.exists()
+
+
 def session_stub(master, **conf):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
