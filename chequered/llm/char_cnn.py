@@ -1,10 +1,12 @@
 """A small character-level convolutional network over a string and its context, in NumPy.
 
 Characters are embedded, convolved, and pooled apart for the text before, the string itself and the
-text after. Examples lie end to end rather than padded. A long string is read whole, in stretches.
+text after. Examples lie end to end rather than padded. They are convolved a stretch at a time and
+the pools are carried along, so a string of any length is judged whole, in bounded memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,28 +18,32 @@ Weights = dict[str, np.ndarray]
 
 _ALPHABET, _PARTS = 128, 3
 _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 12, 5, 32, 32
-_BATCH, _STRETCH, _RATE = 64, 512, 0.01
+_BATCH, _STRETCH, _RATE = 64, 1 << 14, 0.01
 
+# In the second half of training, a quarter of each batch comes from this share of hardest examples.
+_HARD_SHARE = 0.05
 
-def logits(weights: Weights, examples: Sequence[Example]) -> np.ndarray:
-    """The log-odds for each (before, string, after); of a long string, its likeliest stretch."""
-    owners, stretches = _stretches(examples)
-    highest = np.full(len(examples), -np.inf)
-    for start in range(0, len(stretches), _BATCH):
-        batch = slice(start, start + _BATCH)
-        np.maximum.at(highest, owners[batch], _Pass(weights, stretches[batch]).logits)
-    return highest
+
+def logits(weights: Weights, examples: Sequence[Example], stretch: int = _STRETCH) -> np.ndarray:
+    """The log-odds for each (before, string, after). `stretch` changes them only by rounding."""
+    batches = (examples[start : start + _BATCH] for start in range(0, len(examples), _BATCH))
+    return np.concatenate([[], *(_Pass(weights, batch, stretch).logits for batch in batches)])
 
 
 def train(examples: Sequence[Example], labels: np.ndarray, steps: int, seed: int = 0) -> Weights:
-    """Minimise the log loss by Adam, at a rate that falls to nothing."""
+    """Minimise the log loss by Adam, at a rate that falls to nothing.
+
+    Half way, the examples that the network is most wrong about are mined, to be seen more often.
+    """
     random = np.random.default_rng(seed)
-    weights = initial_weights(random)
-    owners, examples = _stretches(examples)
-    labels = labels[owners]
+    weights, hard = initial_weights(random), np.arange(len(examples))
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, steps + 1):
+        if step == steps // 2:
+            margins = logits(weights, examples) * (2 * labels - 1)
+            hard = np.argsort(margins)[: int(_HARD_SHARE * len(examples)) + 1]
         batch = random.integers(len(examples), size=_BATCH)
+        batch[: _BATCH // 4] = random.choice(hard, _BATCH // 4)
         rate = _RATE * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, slope in gradients(weights, [examples[i] for i in batch], labels[batch]).items():
             means[name] = 0.9 * means[name] + 0.1 * slope
@@ -59,27 +65,31 @@ def initial_weights(random: np.random.Generator) -> Weights:
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def gradients(weights: Weights, examples: Sequence[Example], labels: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, examples: Sequence[Example], labels: np.ndarray, stretch: int = _STRETCH
+) -> Weights:
     """The slope of the mean log loss by each weight."""
-    run = _Pass(weights, examples)
+    run = _Pass(weights, examples, stretch)
     at_output = ((sigmoid(run.logits) - labels) / len(labels)).astype(run.logits.dtype)
     at_hidden = np.outer(at_output, weights["output"][:-1]) * (run.hidden > 0)
     at_pools = (at_hidden @ weights["hidden"][:-1].T).reshape(-1, 2 * _FILTERS)
 
-    peaks = run.active == np.repeat(run.highest, run.sizes, axis=0)
-    ties = np.add.reduceat(peaks, run.starts, dtype=at_pools.dtype)
-    at_filters = np.repeat(at_pools[:, :_FILTERS] / ties, run.sizes, axis=0) * peaks
-    at_filters += np.repeat(at_pools[:, _FILTERS:] * run.shares, run.sizes, axis=0)
-    at_filters *= run.active > 0
-
-    at_patches = (at_filters @ weights["convolution"][:-1].T).reshape(-1, _KERNEL, _EMBEDDING)
-    at_characters = np.zeros((len(run.characters), _EMBEDDING), at_patches.dtype)
-    for offset in range(_KERNEL):
-        at_characters[offset : offset + len(at_patches)] += at_patches[:, offset]
-    by_character = [np.bincount(run.characters, slope, _ALPHABET) for slope in at_characters.T]
+    ties = np.zeros_like(run.highest)
+    for own in run.stretches():
+        peaks = own.active == own.spread(run.highest)
+        ties[own.parts] += np.add.reduceat(peaks, own.edges[:-1], dtype=ties.dtype)
+    at_peaks, at_means = at_pools[:, :_FILTERS] / ties, at_pools[:, _FILTERS:] * run.shares
+
+    embedding = convolution = 0
+    for own in run.stretches():
+        at_filters = own.spread(at_peaks) * (own.active == own.spread(run.highest))
+        at_filters += own.spread(at_means)
+        at_filters *= own.active > 0
+        convolution += _layer_slope(own.patches, at_filters)
+        embedding += _embedding_slope(own.characters, at_filters @ weights["convolution"][:-1].T)
     return {
-        "embedding": np.column_stack(by_character),
-        "convolution": _layer_slope(run.patches, at_filters),
+        "embedding": embedding,
+        "convolution": convolution,
         "hidden": _layer_slope(run.pooled, at_hidden),
         "output": _layer_slope(run.hidden, at_output),
     }
@@ -89,39 +99,56 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _stretches(examples: Sequence[Example]) -> tuple[list[int], list[Example]]:
-    """Every string in stretches with its whole context, and the example that each came from."""
-    owners, stretches = [], []
-    for number, (before, string, after) in enumerate(examples):
-        for start in range(0, len(string) or 1, _STRETCH):
-            start = max(min(start, len(string) - _STRETCH), 0)
-            owners.append(number)
-            stretches.append((before, string[start : start + _STRETCH], after))
-    return owners, stretches
+class _Stretch(NamedTuple):
+    """The filters' activations at some positions, which `edges` divides among some `parts`."""
+
+    characters: np.ndarray
+    patches: np.ndarray
+    active: np.ndarray
+    parts: slice
+    edges: np.ndarray
+
+    def spread(self, by_part: np.ndarray) -> np.ndarray:
+        return np.repeat(by_part[self.parts], np.diff(self.edges), axis=0)
 
 
 class _Pass:
     """The activations of one batch. The last row of each layer's weights is its bias."""
 
-    def __init__(self, weights: Weights, examples: Sequence[Example]):
+    def __init__(self, weights: Weights, examples: Sequence[Example], stretch: int):
         # The gaps keep a filter from seeing two examples, and the pools from being empty.
         gap = "\0" * (_KERNEL // 2)
         parts = [part for a, b, c in examples for part in (gap + a, b or "\0", c + gap)]
-        points = np.frombuffer("".join([gap, *parts, gap]).encode("utf-32-le"), np.int32)
-        self.characters = np.minimum(points, _ALPHABET - 1)
-        self.sizes = np.array([len(part) for part in parts])
-        self.starts = arrays.bounds_of(self.sizes)[:-1]
-
-        embedded = weights["embedding"][self.characters].ravel()
-        self.patches = sliding_window_view(embedded, _KERNEL * _EMBEDDING)[::_EMBEDDING].copy()
-        self.active = np.maximum(_layer(self.patches, weights["convolution"]), 0)
-        self.shares = (1 / self.sizes[:, None]).astype(embedded.dtype)
-        self.highest = np.maximum.reduceat(self.active, self.starts)
-        mean = np.add.reduceat(self.active, self.starts) * self.shares
-        self.pooled = np.hstack([self.highest, mean]).reshape(len(examples), -1)
+        self._text, self._weights, self._stretch = "".join([gap, *parts, gap]), weights, stretch
+        self._bounds = arrays.bounds_of([len(part) for part in parts])
+        self._first = self._convolve(0)
+
+        self.highest, total = np.zeros((2, len(parts), _FILTERS), self._first.active.dtype)
+        for own in self.stretches():
+            highest = np.maximum.reduceat(own.active, own.edges[:-1])
+            self.highest[own.parts] = np.maximum(self.highest[own.parts], highest)
+            total[own.parts] += np.add.reduceat(own.active, own.edges[:-1])
+        self.shares = (1 / np.diff(self._bounds)[:, None]).astype(total.dtype)
+        self.pooled = np.hstack([self.highest, total * self.shares]).reshape(len(examples), -1)
         self.hidden = np.maximum(_layer(self.pooled, weights["hidden"]), 0)
         self.logits = _layer(self.hidden, weights["output"])
 
+    def stretches(self) -> Iterator[_Stretch]:
+        """Most batches have only the first, which is kept. Others are convolved anew each time."""
+        yield self._first
+        yield from map(self._convolve, range(self._stretch, self._bounds[-1], self._stretch))
+
+    def _convolve(self, start: int) -> _Stretch:
+        end = min(start + self._stretch, self._bounds[-1])
+        points = np.frombuffer(self._text[start : end + _KERNEL - 1].encode("utf-32-le"), np.int32)
+        characters = np.minimum(points, _ALPHABET - 1)
+        embedded = self._weights["embedding"][characters].ravel()
+        patches = sliding_window_view(embedded, _KERNEL * _EMBEDDING)[::_EMBEDDING].copy()
+        active = np.maximum(_layer(patches, self._weights["convolution"]), 0)
+        first, last = np.searchsorted(self._bounds, [start + 1, end]) - [1, 0]
+        edges = self._bounds[first : last + 1].clip(start, end) - start
+        return _Stretch(characters, patches, active, slice(first, last), edges)
+
 
 def _layer(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return inputs @ weights[:-1] + weights[-1]
@@ -129,3 +156,11 @@ def _layer(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _layer_slope(inputs: np.ndarray, at_outputs: np.ndarray) -> np.ndarray:
     return np.concatenate([inputs.T @ at_outputs, at_outputs.sum(axis=0, keepdims=True)])
+
+
+def _embedding_slope(characters: np.ndarray, at_patches: np.ndarray) -> np.ndarray:
+    at_patches = at_patches.reshape(-1, _KERNEL, _EMBEDDING)
+    at_characters = np.zeros((len(characters), _EMBEDDING), at_patches.dtype)
+    for offset in range(_KERNEL):
+        at_characters[offset : offset + len(at_patches)] += at_patches[:, offset]
+    return np.column_stack([np.bincount(characters, slope, _ALPHABET) for slope in at_characters.T])

@@ -44,7 +44,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those the fixed rules find."""
+    """Each document's secrets and their chances, with counts and a digest of the rule matches."""
 
     def listed(secrets: Column | str) -> Column:
         spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
@@ -60,6 +60,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES],
         F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
+        F.col("secrets.probability").alias("probabilities"),
     )
 
 

@@ -1,7 +1,8 @@
 """Labelled findings to start from, for a team that has not yet reviewed any of its own.
 
 Random credentials and harmless look-alikes are set into scraps of the corpus's own prose, and
-whatever the patterns then find is labelled. None of the credentials is real.
+whatever the patterns then find is labelled. None of the credentials is real. The corpus's own
+harmless findings are added to them.
 """
 
 import math
@@ -15,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chequered.llm.frames import bounded_sample
-from chequered.llm.secret_patterns import find_candidates
-
-_FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
+from chequered.llm.secret_negatives import mined_negatives
+from chequered.llm.secret_patterns import FINDINGS, find_candidates, finding
 
 _HEX, _BASE62 = "0123456789abcdef", string.ascii_letters + string.digits
 
@@ -33,17 +33,31 @@ _ASSIGNMENTS = ["{}={}", '{} = "{}"', "{}: {}", '"{}": "{}"', "export {}='{}'"]
 # The same for strings that only look like credentials.
 _DIGEST_PHRASES = ["commit {}", "sha256: {}", "md5 {}", "checksum={}", "revision {}", 'etag "{}"']
 _ID_PHRASES = ["{}", "id={}", "request {}", '"uuid": "{}"']
+_NUMBER_PHRASES = ["0.{}", "3.{}", "x = 12.{}", "[-1.{}e-08,", "timestamp {}", "size: {}"]
+_CODE_PHRASES = ["{}", "{}", "{}(", '"{}"', "x = {}(y)", "import {}", "`{}`", "return {};", "<{}>"]
 _PLAIN_NAMES = ["keyword", "author", "sort_key", "passage", "tokenizer", "key"]
 _PLACEHOLDERS = [
     *["your_{}_here", "<{}_value>", "xxxxxxxxxxxxxxxx", "********"],
     *["${{{}}}", "os.environ[{}]", "settings.{}", "get_{}()"],
 ]
 
+# Words that addresses and identifiers are often made of, whatever the corpus's language.
+_TECHNICAL_WORDS = (
+    "api app array base blob buffer build class client com config context core data default docs "
+    "error event file format frame get group handler html http index input io issues java json lib "
+    "list main manager master model module name net object org page parser path python query read "
+    "release request result schema self server service set source sql src static stream string "
+    "table test text type user utf util value version wiki www xml"
+).split()
+
 
-def starter_findings(docs: DataFrame, sample_docs: int = 500, examples: int = 8000) -> DataFrame:
+def starter_findings(
+    docs: DataFrame, sample_docs: int = 500, examples: int = 8000, mined_docs: int = 50_000
+) -> DataFrame:
     """The findings in about `examples` made-up lines, set into up to `sample_docs` of `docs`.
 
-    The same documents (`doc_id`, `text`) always give the same findings, and no documents give none.
+    Up to half as many harmless ones are mined from the real text of about `mined_docs`. The same
+    documents (`doc_id`, `text`) always give the same findings, and no documents give none.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), ["doc_id", "text"], sample_docs)
     texts = texts.select(F.xxhash64("*").alias("seed"), "text")
@@ -54,18 +68,21 @@ def starter_findings(docs: DataFrame, sample_docs: int = 500, examples: int = 80
             if findings := _findings(random.Random(row["seed"]), row["text"] or "", per_text):
                 yield pa.RecordBatch.from_pylist(findings)
 
-    return texts.mapInArrow(plant, _FINDINGS)
+    return texts.mapInArrow(plant, FINDINGS).union(mined_negatives(docs, mined_docs, examples // 2))
 
 
 def _findings(draw: random.Random, text: str, count: int) -> list[dict]:
     prose = text.split() or ["text"]
-    words = [word.lower() for word in prose if word.isascii() and word.isalpha()] or ["name"]
+    own_words = [word.lower() for word in prose if word.isascii() and word.isalpha()]
     lines, planted = [], []
     for _ in range(count):
         is_secret = draw.random() < 0.5
+        words = draw.choice([own_words, _TECHNICAL_WORDS]) or _TECHNICAL_WORDS
         phrase, value = (_credential if is_secret else _look_alike)(draw, words)
         at = draw.randrange(len(prose))
-        before = " ".join(prose[max(at - draw.randrange(12), 0) : at]) + draw.choice("  \n")
+        # Stray numbers, so that digits nearby do not pass for the start of a fraction.
+        stray = [_random(draw, string.digits, 1, 18)] * (draw.random() < 0.2)
+        before = " ".join(prose[max(at - draw.randrange(12), 0) : at] + stray) + draw.choice("  \n")
         lines.append(before + phrase + draw.choice("  \n") + " ".join(prose[at : at + 4]))
         start = len(before) + phrase.rindex(value)
         planted.append((start, start + len(value), is_secret))
@@ -73,10 +90,8 @@ def _findings(draw: random.Random, text: str, count: int) -> list[dict]:
     findings = []
     for row, (line, candidates) in find_candidates(pa.array(lines)).items():
         start, end, is_secret = planted[row]
-        for candidate in candidates:
-            if candidate.start < end and start < candidate.end:
-                parts = zip(("before", "value", "after"), candidate.in_context(line), strict=True)
-                findings.append({"kind": candidate.kind, **dict(parts), "is_secret": is_secret})
+        overlapping = [own for own in candidates if own.start < end and start < own.end]
+        findings += [finding(line, candidate, is_secret) for candidate in overlapping]
     return findings
 
 
@@ -86,6 +101,7 @@ def _credential(draw: random.Random, words: list[str]) -> tuple[str, str]:
         [
             draw.choice(_TOKEN_PREFIXES) + _random(draw, _BASE62, 20, 48),
             draw.choice(_TOKEN_PREFIXES) + _random(draw, _BASE62 + "-_.", 30, 90),
+            _random(draw, _BASE62[:26], 2, 6) + draw.choice("_-") + _random(draw, _HEX, 32, 64),
             draw.choice(["AKIA", "ASIA"]) + _random(draw, _BASE62[26:], 16, 16),
             _random(draw, _BASE62 + "+/", 24, 64) + "=" * draw.randrange(3),
         ]
@@ -98,11 +114,14 @@ def _credential(draw: random.Random, words: list[str]) -> tuple[str, str]:
         ]
     )
     name, assignment = draw.choice(_SECRET_NAMES), draw.choice(_ASSIGNMENTS)
+    card_number = _random(draw, string.digits, 16, 16)
     return draw.choice(
         [
-            *[(draw.choice(_SECRET_PHRASES).format(token), token)] * 2,
+            *[(draw.choice(_SECRET_PHRASES + _CODE_PHRASES).format(token), token)] * 2,
             *[(assignment.format(name, value), value) for value in (token, password)],
             (_address(draw, words, password), password),
+            (f"https://{draw.choice(words)}.example/{draw.choice(words)}/{token}", token),
+            (card_number, card_number),
         ]
     )
 
@@ -117,15 +136,20 @@ def _look_alike(draw: random.Random, words: list[str]) -> tuple[str, str]:
             draw.choice("/_-.").join(parts),
             draw.choice("/_-.").join(map(str.title, parts)),
             "_".join(parts).upper(),
+            *["".join(_joined(draw, part) for part in parts).strip("/_-.")] * 4,
         ]
     )
+    link = f"{draw.choice(words)}.{draw.choice(['com', 'org', 'net', 'io'])}/{identifier}"
+    number = _random(draw, string.digits, 16, 24)
     name, assignment = draw.choice(_SECRET_NAMES), draw.choice(_ASSIGNMENTS)
     blank = draw.choice(_PLACEHOLDERS).format(draw.choice([name, name.upper()]))
     digest, unique = _random(draw, _HEX, 32, 64), str(uuid.UUID(int=draw.getrandbits(128)))
     plain = "".join(parts[:3])
     return draw.choice(
         [
-            *[(identifier, identifier)] * 2,
+            *[(draw.choice(_CODE_PHRASES).format(identifier), identifier)] * 3,
+            *[(draw.choice(["https://", "http://", "<https://www."]) + link, link)] * 2,
+            (draw.choice(_NUMBER_PHRASES).format(number), number),
             (assignment.format(name, blank), blank),
             (assignment.format(draw.choice(_PLAIN_NAMES), plain), plain),
             (_address(draw, words, blank), blank),
@@ -135,6 +159,11 @@ def _look_alike(draw: random.Random, words: list[str]) -> tuple[str, str]:
     )
 
 
+def _joined(draw: random.Random, part: str) -> str:
+    """One part of a name or path, in camel case or after a separator."""
+    return draw.choice([part.title(), draw.choice("//.._-") + draw.choice([part, part.title()])])
+
+
 def _address(draw: random.Random, words: list[str], password: str) -> str:
     scheme = draw.choice(["https", "postgres", "redis", "ftp"])
     return f"{scheme}://{draw.choice(words)}:{password}@{draw.choice(words)}.example"

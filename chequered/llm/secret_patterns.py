@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
+
 _BEFORE, _AFTER = 32, 12
 
 
@@ -73,3 +75,9 @@ def find_candidates(texts: pa.Array) -> dict[int, tuple[str, list[Candidate]]]:
     for _, candidates in found.values():
         candidates.sort(key=lambda candidate: candidate.start)
     return found
+
+
+def finding(text: str, candidate: Candidate, is_secret: bool) -> dict:
+    """A labelled candidate, as a row of `FINDINGS`."""
+    parts = zip(("before", "value", "after"), candidate.in_context(text), strict=True)
+    return {"kind": candidate.kind, **dict(parts), "is_secret": is_secret}

@@ -1,6 +1,7 @@
 """Finding credentials in documents: fixed rules, and a character network for all they miss."""
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,18 +28,22 @@ class SecretScanner:
     calibration: tuple[float, float] = (1.0, 0.0)
     thresholds: dict[str, float] = field(default_factory=dict)
 
-    def scan(self, docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-        """Every row of `docs` (`text`), with these columns added or replaced.
+    def scan(
+        self, docs: DataFrame, mask: str = "[SECRET]", always_mask: Collection[str] = tuple(RULES)
+    ) -> DataFrame:
+        """Every row of `docs` (`text`), with its other columns, and these added or replaced.
 
         - `secrets`: `kind`, `start`, `end` and `probability`, by start. All matches of the fixed
-          rules are there, and each suspect over its threshold that no such match contains.
-        - `redacted_text`: the text with `mask` in their place.
+          rules are there, and each suspect over its threshold that no masked match contains. Equal
+          starts go by kind: assign, access, hex, value, login, opaque.
+        - `redacted_text`: the text with `mask` in the place of those over their threshold, and of
+          those whose kind is in `always_mask`.
 
         Texts of any length are read whole. A null or empty one has no secrets and stays as it is.
         Repeated rows get equal results, and an empty table gives an empty result.
         """
         returns = f"secrets {_SECRETS}, redacted_text string"
-        scan = text_function(lambda texts: self._scan(texts, mask), returns)
+        scan = text_function(lambda texts: self._scan(texts, mask, always_mask), returns)
         return add_fields(docs, scan("text"))
 
     def probabilities(self, examples: list[char_cnn.Example]) -> np.ndarray:
@@ -46,24 +51,26 @@ class SecretScanner:
         slope, intercept = self.calibration
         return char_cnn.sigmoid(slope * char_cnn.logits(self.weights, examples) + intercept)
 
-    def _scan(self, texts: pa.Array, mask: str) -> list[tuple]:
+    def _scan(self, texts: pa.Array, mask: str, always_mask: Collection[str]) -> list[tuple]:
         results = [([], text) for text in texts.cast(pa.large_binary()).to_pylist()]
         for row, (text, candidates) in find_candidates(texts).items():
-            secrets = self._judge(text, candidates)
-            spans = merge_spans(secret[1:3] for secret in secrets)
-            results[row] = secrets, mask.join(outside(text, spans))
+            secrets, masked, covered = [], [], 0
+            for kind, start, end, chance in self._judged(text, candidates):
+                likely = kind in RULES if chance is None else chance >= self.thresholds[kind]
+                if kind in RULES or (likely and end > covered):
+                    secrets.append((kind, start, end, chance))
+                    if likely or kind in always_mask:
+                        masked.append((start, end))
+                        covered = max(covered, end)
+            results[row] = secrets, mask.join(outside(text, merge_spans(masked)))
         return results
 
-    def _judge(self, text: str, candidates: list[Candidate]) -> list[tuple]:
+    def _judged(self, text: str, candidates: list[Candidate]) -> list[tuple]:
+        """Each candidate's kind, start, end and probability, which is None without a network."""
         if self.weights is None:
-            return [(*candidate, None) for candidate in candidates if candidate.kind in RULES]
+            return [(*candidate, None) for candidate in candidates]
         chances = self.probabilities([candidate.in_context(text) for candidate in candidates])
-        secrets, covered = [], 0
-        for (kind, start, end), chance in zip(candidates, chances.tolist(), strict=True):
-            if kind in RULES or (end > covered and chance >= self.thresholds[kind]):
-                secrets.append((kind, start, end, chance))
-                covered = max(covered, end)
-        return secrets
+        return [(*own, chance) for own, chance in zip(candidates, chances.tolist(), strict=True)]
 
 
 def fit_secret_scanner(
@@ -92,7 +99,7 @@ def fit_secret_scanner(
     chances = char_cnn.sigmoid(slope * logits + intercept)
     thresholds = {
         kind: recall_threshold(chances[(labels == 1) & (kinds == kind)], recall)
-        for kind in SUSPECTS
+        for kind in RULES | SUSPECTS
     }
     return SecretScanner(weights, (slope, intercept), thresholds)
 
