@@ -7,12 +7,18 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from chequered.llm.chat_template import MediaCosts, Renderer, parse_turns, unescape
+from chequered.llm.chat_template import (
+    ATTACHMENT_TYPES,
+    MediaCosts,
+    Renderer,
+    parse_turns,
+    unescape,
+)
 from chequered.llm.frames import SPANS, add_fields
 from chequered.operators.joins import attach, not_matching
 from chequered.operators.ranking import number_rows
@@ -49,7 +55,8 @@ def format_conversations(
     - `segment`, from 0, and the conversation's `n_segments`;
     - `formatted`;
     - `loss_spans`: the code points of the texts of `loss_role`, with the end exclusive;
-    - `attachments`: each placeholder's `number`, `type`, `uri`, `offset` and expanded `tokens`;
+    - `attachments`: each placeholder's `number` within the whole conversation, `type`, `uri`,
+      `offset` and expanded `tokens`;
     - `n_tokens`: those, the tokens of all texts, and one for each marker.
 
     Turns go by number, null last, and ties by role and parts. Repeated rows are all kept. A null
@@ -58,19 +65,24 @@ def format_conversations(
     """
     kind = to_arrow_type(StructType.fromDDL(_RENDERED))
 
-    def render(own: pa.ListScalar) -> tuple:
-        renderer = Renderer(count_tokens, costs, loss_role)
+    def render(own: pa.ListScalar, earlier: pa.Scalar) -> tuple:
+        renderer = Renderer(count_tokens, costs, loss_role, earlier.as_py())
         for turn in own.as_py():
             renderer.visit_turn(turn["role"], turn["parts"])
         return renderer.formatted, renderer.loss_spans, renderer.attachments, renderer.n_tokens
 
-    def render_all(segments: pa.Array) -> pa.Array:
-        return pa.array(map(render, segments), kind)
+    def render_all(segments: pa.Array, earlier: pa.Array) -> pa.Array:
+        return pa.array(map(render, segments, earlier), kind)
 
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "parts")))
-    segments = _in_segments(turns.select("conv_id", "turn", "role", "parts"), segment_turns)
-    segments = segments.groupBy("conv_id", "segment", "n_segments").agg(in_order.alias("turns"))
-    return add_fields(segments, F.arrow_udf(render_all, _RENDERED)("turns")).drop("turns")
+    turns = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "parts")
+    segments = (
+        _in_segments(turns, segment_turns)
+        .groupBy("conv_id", "segment", "n_segments", "earlier")
+        .agg(in_order.alias("turns"))
+    )
+    rendered = F.arrow_udf(render_all, _RENDERED)("turns", "earlier")
+    return add_fields(segments, rendered).drop("turns", "earlier")
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -96,8 +108,11 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
 
 def _in_segments(turns: DataFrame, size: int) -> DataFrame:
-    """Add `segment` and `n_segments`. Long conversations are numbered by a sort across tasks."""
-    single = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
+    """Add `segment`, `n_segments`, and the number of attachments in `earlier` segments.
+
+    Long conversations are numbered by a sort across tasks.
+    """
+    single = {"segment": F.expr("0L"), "n_segments": F.expr("1L"), "earlier": F.expr("0L")}
     counted = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / size).alias("n_segments"))
     long = stage(counted.where("n_segments > 1"))
     if long.isEmpty():
@@ -108,9 +123,18 @@ def _in_segments(turns: DataFrame, size: int) -> DataFrame:
     firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
     segment = F.floor((F.col("number") - F.col("first")) / size).alias("segment")
     cut = attach(numbered, firsts, ["conv_id"]).select(*turns.columns, segment, "n_segments")
+    cut = attach(cut, _earlier_attachments(cut), ["conv_id", "segment"])
     return not_matching(turns, long, ["conv_id"]).withColumns(single).unionByName(cut)
 
 
+def _earlier_attachments(turns: DataFrame) -> DataFrame:
+    attachments = F.filter("parts", lambda part: part["type"].isin(*ATTACHMENT_TYPES))
+    own = F.sum(F.coalesce(F.array_size(attachments), F.lit(0))).alias("own")
+    so_far = F.sum("own").over(Window.partitionBy("conv_id").orderBy("segment"))
+    segments = turns.groupBy("conv_id", "segment").agg(own)
+    return segments.select("conv_id", "segment", (so_far - F.col("own")).alias("earlier"))
+
+
 def _digest(conv_id: object, segments: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     sums = Counter(n_turns=0, loss_chars=0)

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
+ATTACHMENT_TYPES = ("image", "audio", "document")
+
 _MARKER = r"(?=\\*/?(?:turn|role|image|audio|document))"
 _TURN = re.compile(r"<turn><role>(.*?)</role>(.*?)</turn>\n", re.DOTALL)
 
@@ -41,12 +43,21 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
 
 
 class Renderer:
-    """Visits the turns of one conversation in order, and each turn's parts by their type."""
-
-    def __init__(self, count_tokens: Callable[[str], int], costs: MediaCosts, loss_role: str):
+    """Visits the turns of one conversation in order, and each turn's parts by their type.
+
+    Attachments are numbered on from the `earlier` ones, which other renderers have visited.
+    """
+
+    def __init__(
+        self,
+        count_tokens: Callable[[str], int],
+        costs: MediaCosts,
+        loss_role: str,
+        earlier: int = 0,
+    ):
         self._count_tokens, self._costs, self._loss_role = count_tokens, costs, loss_role
         self._pieces: list[str] = []
-        self._length, self._learning = 0, False
+        self._length, self._learning, self._earlier = 0, False, earlier
         self.loss_spans: list[tuple[int, int]] = []
         self.attachments: list[tuple] = []
         self.n_tokens = 0
@@ -90,7 +101,7 @@ class Renderer:
         self._attach(part, _units(part.get("pages")) * self._costs.page_tokens)
 
     def _attach(self, part: dict, tokens: int) -> None:
-        number = len(self.attachments) + 1
+        number = self._earlier + len(self.attachments) + 1
         self.attachments.append((number, part["type"], part.get("uri"), self._length, tokens))
         self._write(f"<{part['type']} {number}/>", tokens)
 

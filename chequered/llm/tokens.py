@@ -2,43 +2,57 @@
 
 import base64
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
-import tiktoken
+from chequered.errors import InputError
 
-# How such vocabularies split text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How such vocabularies split text before merging. White space at the very end has a branch of its
+# own, which gives the same piece without backtracking.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+# That pattern always splits before the last white space of a run. It counts U+001C to U+001F as
+# no space, though Python does.
+_SPACE = r"[^\S\x1c-\x1f]"
+_SURE_SPLIT = re.compile(rf"{_SPACE}(?!{_SPACE}|\Z)")
 _DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-_STRETCH = 20_000
 
 
 class TokenCounter:
     """Reads the vocabulary where the job is submitted, and takes it along to the tasks.
 
-    Without a `path`, the multilingual vocabulary in the folder `TOKENIZER_DIR` is used.
+    Without a `path`, the multilingual vocabulary in the folder `TOKENIZER_DIR` is used. Long texts
+    are encoded about `stretch` characters at a time, which changes no count.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, stretch: int = 20_000):
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise InputError("give a vocabulary file, or set TOKENIZER_DIR to a folder with one")
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
-        self._vocabulary = Path(path).read_bytes()
-        self._encoding = None
+        try:
+            self._vocabulary = Path(path).read_bytes()
+        except OSError as error:
+            raise InputError(f"{path} is missing or unreadable") from error
+        self._stretch, self._encoding = stretch, None
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_encoding": None}
 
     def __call__(self, text: str) -> int:
-        """Long texts go in stretches that end before a space, as a huge word stalls the merging."""
         if self._encoding is None:
+            import tiktoken
+
             lines = map(bytes.split, self._vocabulary.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
             self._encoding = tiktoken.Encoding(
                 "counter", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
             )
-        total = start = 0
-        while start < len(text):
-            end = start + _STRETCH
-            if end < len(text) and (space := text.rfind(" ", start + 1, end)) > 0:
-                end = space
-            total += len(self._encoding.encode_ordinary(text[start:end]))
-            start = end
-        return total
+        return sum(len(self._encoding.encode_ordinary(own)) for own in self._stretches(text))
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        start = 0
+        while split := _SURE_SPLIT.search(text, start + self._stretch):
+            yield text[start : split.start()]
+            start = split.start()
+        yield text[start:]

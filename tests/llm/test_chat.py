@@ -1,12 +1,15 @@
 # All chat turns in this file are made up for the tests.
 
+import subprocess
+import sys
 from hashlib import sha256
 from itertools import groupby
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chequered.errors import InputError
 from chequered.llm import queries
 from chequered.llm.chat import digest_conversations, format_conversations, text_as_parts
 from chequered.llm.chat_template import MediaCosts, Renderer, parse_turns, unescape
@@ -107,6 +110,27 @@ def test_a_short_conversation_is_one_row_and_one_shuffle_whatever_its_turn_numbe
     assert "REPARTITION" not in physical_plan(digest_conversations(formatted))
 
 
+def test_attachments_are_numbered_through_and_text_is_the_same_in_any_segments(spark):
+    def parts(turn):
+        return [("image", f"{turn}.png"), ("text", None), ("audio", None)][: turn % 4] or None
+
+    rows = [(conv_id, n, "user", parts(n)) for conv_id in (1, None) for n in range(12)]
+    rows += [(1, 20, None, [("image", "b")]), (1, 20, "", [("audio", "a")])]
+    schema = "conv_id int, turn int, role string, parts array<struct<type string, uri string>>"
+
+    def rendered(size):
+        turns = spark.createDataFrame(rows, schema)
+        formatted = format_conversations(turns, len, segment_turns=size)
+        segments = formatted.sort("conv_id", "segment").collect()
+        attachments = [(one.number, one.uri) for row in segments for one in row.attachments]
+        return "".join(row.formatted for row in segments), attachments
+
+    text, attachments = rendered(1000)
+    assert rendered(3) == (text, attachments)
+    assert [number for number, _ in attachments] == [*range(1, 13), *range(1, 15)]
+    assert attachments[-2:] == [(13, "a"), (14, "b")]
+
+
 def test_no_turns_give_no_rows(spark):
     assert queries.chat_digests(small_table(spark, [], TURNS)).collect() == []
 
@@ -114,7 +138,30 @@ def test_no_turns_give_no_rows(spark):
 def test_long_texts_are_counted_whole():
     count = TokenCounter()
     assert [count(""), count(" word"), count(" word" * 30_000)] == [0, 1, 30_000]
-    assert count(" " * 100_000) > 0
+    assert count(" " * 2_000_000 + "x") > 0
+    lines = "\n".join(["somewhere"] * 8000)
+    assert count(lines) == TokenCounter(stretch=len(lines))(lines)
+
+
+@pytest.fixture(scope="module")
+def counters():
+    return TokenCounter(stretch=1), TokenCounter()
+
+
+@settings(deadline=None, max_examples=500)
+@given(text=st.text(" \n\t\x1c\xa0\u2003'sthe1.é", max_size=30))
+def test_stretches_never_change_a_count(counters, text):
+    assert len({count(text) for count in counters}) == 1
+
+
+def test_the_tokenizer_is_needed_only_when_it_is_used(monkeypatch):
+    blocked = "import sys; sys.modules.update(tiktoken=None, zstandard=None)"
+    program = f"{blocked}; sys.path[:0] = {sys.path!r}; import chequered.llm.queries"
+    subprocess.run([sys.executable, "-c", program], check=True)
+    monkeypatch.delenv("TOKENIZER_DIR")
+    for path, message in ((None, "TOKENIZER_DIR"), ("no such file", "unreadable")):
+        with pytest.raises(InputError, match=message):
+            TokenCounter(path)
 
 
 def test_the_sample_survives_the_round_trip(spark, larger_sample_dir):
