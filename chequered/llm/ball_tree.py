@@ -6,7 +6,10 @@ from itertools import count
 import numpy as np
 
 _NO_ID = np.iinfo(np.int64).max
-_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**63
+
+# An integer score of this size, of either sign, stands for one that 64 bits cannot hold.
+OVERFLOW = _NO_ID - 1
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**62
 
 # Widens each ball by more than rounding can shrink it.
 _SLACK = 1e-9
@@ -49,12 +52,6 @@ class Search:
 
     def run(self, root: Ball, skip_own_id: bool) -> None:
         """Open balls in the order of their highest upper bound."""
-        largest = self._norms.max() * root.reach
-        integers = self.queries.dtype.kind == "i"
-        if integers and largest >= _EXACT_IN_LONGS:
-            raise OverflowError("inner products of these vectors may not fit 64 bits")
-        factors = self.queries if integers and largest >= _EXACT_IN_DOUBLES else self._points
-
         everyone, tiebreak = np.arange(len(self.queries)), count()
         waiting = [(0.0, next(tiebreak), root, everyone, np.full(len(everyone), np.inf))]
         while waiting:
@@ -63,8 +60,7 @@ class Search:
             if not asking.size:
                 continue
             if not ball.children:
-                scores = (factors[asking] @ ball.vectors.T).astype(self.scores.dtype)
-                self._offer(asking, ball.ids, scores, skip_own_id)
+                self._offer(asking, ball.ids, self._products(asking, ball), skip_own_id)
             for child in ball.children:
                 bounds = self._points[asking] @ child.centre + self._norms[asking] * child.radius
                 heapq.heappush(waiting, (-bounds.max(), next(tiebreak), child, asking, bounds))
@@ -74,6 +70,15 @@ class Search:
         rows, places = np.nonzero(self.scores > lowest(self.scores.dtype))
         return self.query_ids[rows], self.ids[rows, places], self.scores[rows, places]
 
+    def _products(self, asking: np.ndarray, leaf: Ball) -> np.ndarray:
+        """In the cheapest numbers that are surely exact: doubles, longs or Python's integers."""
+        largest = self._norms[asking].max() * leaf.reach
+        if self.queries.dtype.kind != "i" or largest < _EXACT_IN_DOUBLES:
+            return (self._points[asking] @ leaf.vectors.T).astype(self.scores.dtype)
+        kind = np.int64 if largest < _EXACT_IN_LONGS else object
+        exact = self.queries[asking].astype(kind) @ leaf.vectors.T.astype(kind)
+        return exact.clip(-OVERFLOW, OVERFLOW).astype(np.int64)
+
     def _offer(
         self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray, skip_own_id: bool
     ) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from chequered.llm import arrays
-from chequered.llm.ball_tree import Ball, Search, lowest
+from chequered.llm.ball_tree import OVERFLOW, Ball, Search, lowest
 from chequered.operators.ranking import top_rows
 from chequered.sources.scratch import stage, workspace
 from chequered.sources.tables import small_table
@@ -45,7 +45,8 @@ def top_inner_products(
     Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter
     vectors are padded with zeros. Repeated rows count once, and different queries with one id share
     one ranking. A query with fewer than `k` candidates gets them all. Other columns are ignored,
-    and if either table is empty, so is the result.
+    and if either table is empty, so is the result. Integer products of any size are compared
+    exactly; it is an `OverflowError` only if a score that would be returned does not fit a long.
     """
     spark = vectors.sparkSession
     kinds = [table.schema["embedding"].dataType.elementType for table in (queries, vectors)]
@@ -78,6 +79,8 @@ def top_inner_products(
             )
             found = found.union(best.select(*matches))
             best = keep(top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
+        if number == "long" and not best.where(F.abs("score") == OVERFLOW).isEmpty():
+            raise OverflowError("one of the highest inner products does not fit 64 bits")
         return stage(best.select("query_id", "rank", "vec_id", "score"))
 
 
