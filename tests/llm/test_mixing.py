@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
@@ -113,3 +114,30 @@ def test_the_sample_comes_near_its_targets(spark, larger_sample_dir):
     assert sum(own[0].target for own in sources) == pytest.approx(sum(sizes.values()))
     for own in sources:
         assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.02)
+
+
+def test_the_sample_has_the_targets_and_rates_of_a_plain_solution(spark, sample_dir):
+    sizes = defaultdict(dict)
+    for doc_id, source, text in sample_rows(sample_dir, "documents", *DOCS):
+        sizes[source][doc_id] = len(text.encode().split())
+    weights = {source: at % 3 + 1 for at, source in enumerate(sorted(sizes))}
+    totals = {source: sum(own.values()) for source, own in sizes.items()}
+
+    def solve(words_at, wanted, low, high):
+        for _ in range(100):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(words_at(middle).values()) < wanted else (low, middle)
+        return words_at(high)
+
+    def shared_out(level):
+        return {source: min(3 * totals[source], level * weights[source]) for source in sizes}
+
+    def tilted(own, tilt):
+        return {n: size * min(3, math.exp(min(tilt * size, 2))) for n, size in own.items()}
+
+    targets = solve(shared_out, sum(totals.values()), 0, sum(totals.values()))
+    for source, rows in by_source(queries.source_mix(spark, sample_dir)).items():
+        expected = solve(partial(tilted, sizes[source]), targets[source], -9, 2)
+        assert [row.target for row in rows] == pytest.approx([targets[source]] * len(rows))
+        found = {row.doc_id: row.size * row.rate for row in rows}
+        assert found == pytest.approx(expected, abs=2e-4 * targets[source])

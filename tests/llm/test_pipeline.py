@@ -24,6 +24,8 @@ TEXTS = {
     205: f"{lettered(205, 60)} password=0a1b2c3d4e5f6g7h",
     206: None,
     207: "",
+    209: "see https://example.org/docs/HttpClientFactory/v2/overview on 3.14159265358979323846",
+    210: f"{lettered(210, 20)} commit 3f2a9c1e7b5d40869fe1c2d3a4b5968778695a4b",
     None: lettered(208, 100_000),
 }
 TOXIC, COPIES = [*range(0, 120, 4), 200], [3, 201, 202]
@@ -69,6 +71,17 @@ def test_each_stage_does_its_own_job_and_no_other(spark, folder, name, dropped,
     assert step(spark, docs.limit(0), folder).collect() == []
 
 
+def test_the_mix_gives_several_sources_their_weights(spark, folder):
+    sizes = {"a": 70, "b": 20, "c": 40, None: 10}
+    rows = [(n, lettered(n, 10), source, None) for source in sizes for n in range(sizes[source])]
+    docs = with_bystanders(small_table(spark, [*rows, (None, None, "a", None)], DOCS), *BYSTANDERS)
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    assert_bystanders_kept(mixed, *BYSTANDERS)
+    copies = Counter(tuple(row) for row in mixed.select(*DOCS).collect())
+    assert set(copies) <= set(rows) and max(copies.values()) == 2
+    assert Counter(row[2] for row in copies.elements()) == {"a": 20, "b": 40, "c": 60, None: 20}
+
+
 def test_the_whole_run_keeps_every_decision(spark, folder):
     dropped = [*TOXIC, *COPIES, 204, 206, 207]
     assert_documents(corpus_pipeline.run(spark, folder), dropped, CUT | MASKED)
