@@ -3,8 +3,9 @@ sources mixed to their weights.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the other
 tables. It returns documents with the same columns. Null and empty texts pass the first four stages
-untouched unless they are judged toxic, and have no words for the mix to take. Of repeated rows, one
-survives the second stage. An empty table stays empty. The operators say more about odd rows.
+untouched unless they are judged toxic, and have no words for the mix to take. Texts of any length
+are read whole. Other columns pass through, null or not and under any name, and an empty table stays
+empty. The operators say more about odd rows.
 """
 
 import argparse
@@ -29,31 +30,51 @@ MAX_BENCHMARK_SHARE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the `labels` table takes for toxic."""
+    """Drop the documents that a model of the `labels` table takes for toxic.
+
+    One toxic passage is enough, however long the text. Equal texts stay or go together, and a score
+    of exactly the limit goes. Without labels nothing is dropped.
+    """
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return model.score(_shielded(docs)).where(F.col("score") < MAX_TOXICITY).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    A null id counts as the largest, and a hash of the row settles ties. Texts without words are no
+    copies of each other, but of repeated rows only one stays.
+    """
     return drop_near_copies(docs)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the `benchmark` table, and drop documents that mostly consist of them."""
+    """Cut out passages of the `benchmark` table, and drop documents that mostly consist of them.
+
+    One with exactly half of its words cut stays. Repeated rows are each treated alike.
+    """
     cut = decontaminate(_shielded(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     cut = cut.where(span_total("removed_spans") <= MAX_BENCHMARK_SHARE * F.col("n_words"))
     return _with_text(cut, F.col("kept_text"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mask in the place of every secret."""
+    """Put a mask in the place of every secret. No row is dropped, and repeated ones agree.
+
+    Long hexadecimal strings are often checksums or fractions, so for them the network decides.
+    Secrets that overlap or touch share one mask.
+    """
     scanner = fit_secret_scanner(starter_findings(docs))
-    return _with_text(scanner.scan(_shielded(docs)), F.col("redacted_text"))
+    scanned = scanner.scan(_shielded(docs), always_mask=("assign", "access"))
+    return _with_text(scanned, F.col("redacted_text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources weigh 1, 2, 3 in turn."""
+    """Take each document up to three times, so that the sources weigh 1, 2, 3 in turn.
+
+    A null source comes last in that turn. Documents are taken whole, repeated rows each count, and
+    a hash of the row decides among those of one source and size.
+    """
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs)))
 
 
