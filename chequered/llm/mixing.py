@@ -50,11 +50,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     down. Reruns agree, however the rows are partitioned.
 
     A null source is a source like any other. Null and blank texts have size 0 and no copies; others
-    are counted whole. Repeated rows each count. Other columns only enter the digest, and an empty
-    table gives an empty result.
+    are counted whole. Repeated rows each count. Other columns only settle ties between rows of one
+    id and text, and an empty table gives an empty result.
     """
     with workspace(docs.sparkSession) as keep:
-        rows = docs.select("doc_id", "source", row_digest().alias("row_digest"), _size())
+        rows = docs.select("doc_id", "source", _digest(), _size())
         rows, _ = number_rows(keep(rows), [*_CELL, "row_digest"], "number")
         cells = rows.groupBy(_CELL)
         cells = keep(cells.agg(F.count("*").alias("docs"), F.min("number").alias("first")))
@@ -76,9 +76,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame, broadcast_bytes: int = 32 << 20)
     each says all that the plan does. If the cuts fit in `broadcast_bytes`, no text is shuffled.
     Otherwise the rows are joined with the plan on their digests, with the same result.
     """
-    rows = docs.select(
-        "source", _size(), row_digest().alias("row_digest"), F.struct("*").alias("row")
-    )
+    rows = docs.select("source", _size(), _digest(), F.struct("*").alias("row"))
     choice = F.struct("copies", "row_digest")
     cuts = stage(plan.groupBy(_CELL).agg(F.min(choice).alias("down"), F.max(choice).alias("up")))
     size = cuts.agg(F.sum(F.octet_length(F.concat_ws("", "source")) + _CUT_BYTES)).first()[0] or 0
@@ -109,6 +107,12 @@ def _by_cuts(rows: DataFrame, plan: DataFrame, cuts: DataFrame) -> DataFrame:
     return taken.union(_by_digest(rows.join(F.broadcast(split), "row_digest", "left_semi"), owed))
 
 
+def _digest() -> Column:
+    """Stands for the whole row, but orders by id and text, so other columns turn no choice."""
+    leading = F.unhex(F.lpad(F.hex(F.xxhash64("doc_id", "text")), 16, "0"))
+    return F.concat(leading, row_digest()).alias("row_digest")
+
+
 def _size() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")
 

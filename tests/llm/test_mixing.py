@@ -68,6 +68,11 @@ def test_reruns_agree_under_any_partitioning(skewed, with_conf):
     assert sorted(first) == sorted(second)
 
 
+def test_a_further_column_changes_no_choice(skewed):
+    weights, wider = cycling_weights(skewed), with_bystanders(skewed, "note")
+    assert planned_copies(plan_mix(wider, weights)) == planned_copies(plan_mix(skewed, weights))
+
+
 def test_odd_rows_are_planned_and_copied(spark):
     rows = [(1, "a", "x y")] * 4 + [(None, "a", None), (2, "a", " "), (3, "blank", "")]
     rows += [(4, "unweighted", "w " * 300_000), (5, None, "é é")]
