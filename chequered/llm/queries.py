@@ -26,7 +26,7 @@ from chequered.llm.tokens import TokenCounter
 from chequered.llm.toxicity import fit_toxicity
 from chequered.llm.warc import write_archive
 from chequered.operators.joins import attach
-from chequered.sources.scratch import new_folder, stage
+from chequered.sources.scratch import new_folder, stage, temporary_folder
 
 
 def chat_digests(turns: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -160,7 +160,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item, the 50 documents that match its words best by BM25."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return top_documents(LexicalIndex.build(docs, new_folder(spark, "terms")), items, k=50)
+    with temporary_folder(spark) as folder:
+        return top_documents(LexicalIndex.build(docs, folder), items, k=50)
 
 
 def _kept_words_digest() -> Column:
