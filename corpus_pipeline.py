@@ -73,7 +73,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources weigh 1, 2, 3 in turn.
 
     A null source comes last in that turn. Documents are taken whole, repeated rows each count, and
-    a hash of the row decides among those of one source and size.
+    a hash of id and text decides among those of one source and size.
     """
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs)))
 
