@@ -77,7 +77,7 @@ def grow_in_step(rows: BinnedRows, fits: Sequence[Fit]) -> list[Grown]:
     n_blocks = math.ceil(rows.n_rows / BLOCK_ROWS)
     tasks = min(n_blocks * len(teams), shuffle_partitions(spark))
     trees = [[] for _ in fits]
-    with successive_states(spark, _LARGE_ROWS) as advance:
+    with successive_states(spark, **_LARGE_ROWS) as advance:
         blocks = rows.blocks(min(n_blocks, tasks))
         state = advance(_first_state(blocks, fits, teams).repartition(tasks))
         for number in range(max(fit.settings.trees for fit in fits)):

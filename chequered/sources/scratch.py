@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cache, partial
 from itertools import count
@@ -61,22 +61,23 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Stage]:
+def workspace(spark: SparkSession, **options: object) -> Iterator[Stage]:
     """A form of `stage` for the steps of one job, which gives their disk space back.
 
     Shuffle files go as soon as the table made from them is written, and the tables when the block
-    ends. Whatever is to outlive the block must therefore be pinned or staged inside it.
+    ends. Whatever is to outlive the block must therefore be pinned or staged inside it. `options`
+    go to the Parquet writer.
 
     Spark offers the early removal of shuffle files only for a whole session. While any such block
     is open, other queries of the session lose theirs too once they have finished, and compute them
     again if they are run again. The setting is put back when the last block ends.
     """
     with temporary_folder(spark) as folder:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
 @contextmanager
-def successive_states(spark: SparkSession, options: Mapping[str, object]) -> Iterator[Stage]:
+def successive_states(spark: SparkSession, **options: object) -> Iterator[Stage]:
     """A `workspace` for a loop, in which each table is deleted once the next has been written."""
     with temporary_folder(spark) as folder:
         numbers = count()

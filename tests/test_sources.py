@@ -143,7 +143,7 @@ def test_overlapping_workspaces_put_the_setting_back_when_the_last_one_ends(spar
 
 
 def test_a_loop_keeps_only_its_latest_state(spark):
-    with successive_states(spark, {}) as advance:
+    with successive_states(spark) as advance:
         state = spark.range(3)
         for _ in range(3):
             state = advance(state.selectExpr("id + 1 AS id"))
