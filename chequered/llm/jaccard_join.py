@@ -141,14 +141,18 @@ def _sign(words: int, banding: Banding, texts: pa.Array) -> pa.Array:
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` that shares `bands`, with the `sparse` buckets among them and with its `text`."""
+    """Each `node` that shares `bands`, with the `sparse` ones, the fullest `crowd` and `text`."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     sparse = F.when(F.col("count") <= similarity.crowd_texts, F.struct("bucket", "count"))
     candidates = (
         attach(members, shared, ["bucket"], "inner")
         .groupBy("node")
-        .agg(F.collect_list("bucket").alias("bands"), F.collect_list(sparse).alias("sparse"))
+        .agg(
+            F.collect_list("bucket").alias("bands"),
+            F.collect_list(sparse).alias("sparse"),
+            F.max(F.struct("count", "bucket"))["bucket"].alias("crowd"),
+        )
         .join(nodes.drop("bands"), "node")
     )
     return attach(texts, candidates, ["doc_id", "digest"], "inner").dropDuplicates(["node"])

@@ -6,14 +6,19 @@ after it can overlap, and they must be enough for the threshold. Boilerplate com
 order, so it brings together only texts that are similar by the boilerplate alone.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chequered.llm.frames import text_function
-from chequered.llm.minhash import gram_sets
+from chequered.llm import arrays
+from chequered.llm.minhash import word_grams
 from chequered.operators.joins import attach
 from chequered.sources.scratch import Stage
 
+_LOT_GRAMS = 200_000
+_PREFIXES = "node long, bucket long, grams long, room long, lead boolean"
+
 # Loosens the bounds by more than rounding can tighten them.
 _SLACK = 1 + 1e-9
 
@@ -21,23 +26,20 @@ _SLACK = 1 + 1e-9
 def prefix_buckets(texts: DataFrame, words: int, threshold: float, keep: Stage) -> DataFrame:
     """Rows of `node`, `bucket`, its `count` of nodes, and whether the node is a `lead` in it.
 
-    Any two of `texts` (`node`, `grams`, `text`) that reach the threshold share a bucket in which at
-    least one of them leads. Two that do not lead need not be compared for that bucket's sake.
+    Any two of `texts` (`node`, `grams`, `text`, `crowd`) that reach the threshold share a bucket in
+    which at least one of them leads. Two that do not lead need not be compared for its sake.
+
+    Grams are counted in bounded *lots* of one `crowd`, so what its texts have in common is shuffled
+    once a lot rather than once a text. Any value of `crowd` gives the same buckets.
     """
-    distinct_grams = text_function(lambda column: gram_sets(column, words), "array<long>")
-    sets = keep(texts.select("node", "grams", distinct_grams("text").alias("own")))
-    held = sets.select("node", "grams", F.explode("own").alias("bucket"))
-    shared = keep(held.groupBy("bucket").count().where("count > 1"))
-
-    # Grams that no other text holds come first, so `rest` can be counted without them.
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    largest_partner = F.col("rest") * ((1 + threshold) / threshold * _SLACK) - F.col("grams")
+    parts = texts.groupBy("crowd").agg(F.ceil(F.sum("grams") / _LOT_GRAMS).alias("parts"))
+    lot = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), "parts")).alias("lot")
+    lots = keep(attach(texts, parts, ["crowd"]).select(lot, "node", "text")).groupBy("lot")
+    held = keep(lots.applyInArrow(lambda own: _held(own, words), "lot long, bucket long, n long"))
+    shared = held.groupBy("bucket").agg(F.sum("n").alias("count")).where("count > 1")
+    counted = lots.cogroup(attach(held, shared, ["bucket"], "inner").groupBy("lot"))
     prefixes = keep(
-        attach(held, shared, ["bucket"], "inner")
-        .withColumn("rest", rest)
-        .where(F.col("rest") * _SLACK >= threshold * F.col("grams"))
-        .select("node", "bucket", "grams", F.floor(largest_partner).alias("room"))
-        .withColumn("lead", F.col("room") >= F.col("grams"))
+        counted.applyInArrow(lambda own, known: _prefixes(own, known, words, threshold), _PREFIXES)
     )
     buckets = prefixes.groupBy("bucket").agg(
         F.count("*").alias("count"),
@@ -49,3 +51,31 @@ def prefix_buckets(texts: DataFrame, words: int, threshold: float, keep: Stage)
         .where("room >= smallest_lead AND grams <= most_room")
         .select("node", "bucket", "count", "lead")
     )
+
+
+def _gram_sets(lot: pa.Table, words: int) -> tuple[np.ndarray, ...]:
+    """A lot's distinct grams, sorted; and the row and gram number of each member of its sets."""
+    grams, bounds = word_grams(lot["text"], words)
+    distinct, numbers = np.unique(grams.view(np.int64), return_inverse=True)
+    return distinct, *np.divmod(np.unique(arrays.owners(bounds) << 32 | numbers), 1 << 32)
+
+
+def _held(lot: pa.Table, words: int) -> pa.Table:
+    distinct, _, numbers = _gram_sets(lot, words)
+    name = pa.repeat(lot["lot"][0], len(distinct))
+    return pa.table({"lot": name, "bucket": distinct, "n": np.bincount(numbers)})
+
+
+def _prefixes(lot: pa.Table, shared: pa.Table, words: int, threshold: float) -> pa.Table:
+    """The shared grams that can be the first in common, with the `room` for a partner's size."""
+    distinct, rows, numbers = _gram_sets(lot, words)
+    counts = np.ones(len(distinct), np.int64)
+    counts[np.searchsorted(distinct, shared["bucket"].to_numpy())] = shared["count"].to_numpy()
+    numbers = numbers[np.lexsort([numbers, counts[numbers], rows])]
+
+    sizes = np.bincount(rows)
+    size, rest = sizes[rows], (np.cumsum(sizes)[rows] - np.arange(len(rows))) * _SLACK
+    room = (rest * (1 + threshold) / threshold).astype(np.int64) - size
+    columns = [lot["node"].take(rows), distinct[numbers], size, room, room >= size]
+    prefixes = pa.table(columns, ["node", "bucket", "grams", "room", "lead"])
+    return prefixes.filter((counts[numbers] > 1) & (rest >= threshold * size))

@@ -69,6 +69,7 @@ def test_every_similar_pair_shares_a_prefix_bucket_with_a_lead(spark, threshold)
     sets = [set(draw.sample(range(11), draw.randint(1, 10))) for _ in range(250)]
     rows = [(node, len(own), " ".join(map(str, own))) for node, own in enumerate(sets)]
     texts = small_table(spark, rows, {"node": "long", "grams": "long", "text": "string"})
+    texts = texts.withColumn("crowd", texts.node % 7)
     leads = defaultdict(dict)
     for node, bucket, _, lead in prefix_buckets(texts, 1, threshold, stage).collect():
         leads[node][bucket] = lead
