@@ -2,15 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.keys import RACE, SEASON
-from chequered.operators.joins import matching
+from chequered.operators.joins import key_ranges, matching, within_ranges
 from chequered.operators.seasons import within_seasons
 from chequered.sources.schemas import TABLES
 from chequered.sources.sessions import QUALI_SESSION, RACE_SESSION, read_sessions
@@ -61,9 +59,8 @@ class Feed:
 
     def of_races(self, races: DataFrame) -> Self:
         """Only the given races. The range of each key reaches the scans, to skip other files."""
-        spans = races.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in RACE]).first()
-        inside = reduce(and_, (F.col(key).between(*spans[key]) for key in RACE))
-        return self._map(lambda rows: matching(rows.where(inside), races, RACE))
+        ranges = races.agg(*key_ranges(races, RACE)).first().asDict()
+        return self._map(lambda rows: matching(within_ranges(rows, ranges), races, RACE))
 
     def results_where(self, condition: Column) -> Self:
         """Only the race and qualifying rows that meet `condition`; the schedule stays whole."""
