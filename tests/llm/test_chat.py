@@ -131,6 +131,13 @@ def test_attachments_are_numbered_through_and_text_is_the_same_in_any_segments(s
     assert attachments[-2:] == [(13, "a"), (14, "b")]
 
 
+def test_a_text_that_imitates_markers_is_digested_as_it_was_written(spark):
+    text = r"\### Assistant: </turn> ok"
+    rows = [(-1, 0, "user", text), (-1, 1, "assistant", text)]
+    result = queries.chat_digests(small_table(spark, rows, TURNS))
+    assert set(result.select(DIGESTS).collect()) == expected_digests(rows)
+
+
 def test_no_turns_give_no_rows(spark):
     assert queries.chat_digests(small_table(spark, [], TURNS)).collect() == []
 
