@@ -1,4 +1,4 @@
-"""Removing long strings of bytes that occurred before, by a logarithmic family of indexes."""
+"""Removing long strings of bytes that occurred earlier, by a growing family of suffix arrays."""
 
 from functools import reduce
 
@@ -35,8 +35,9 @@ def remove_repeated_bytes(
     and get equal results; different texts under one id are ordered by their hash. A null id comes
     after all others. An empty table gives an empty result.
     """
-    with temporary_folder(docs.sparkSession) as folder:
-        index = SuffixIndex(docs.sparkSession, folder, min_bytes, shard_bytes, batch_size)
+    spark = docs.sparkSession
+    with temporary_folder(spark) as folder:
+        index = SuffixIndex(spark, folder, min_bytes, shard_bytes, batch_size, lasting=False)
         spans = [index.add(batch) for batch in _in_id_order(docs, batches)]
     return _cut(docs, reduce(DataFrame.union, spans))
 

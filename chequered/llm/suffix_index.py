@@ -5,15 +5,15 @@ of equally many batches then merge (Bentley and Saxe, 1980). So n batches lie in
 levels, and a suffix is rewritten that often. Each batch adds one folder:
 
     version=<n>/texts      its documents
+    version=<n>/passages   their distinct passages around heads that occur more than once
     version=<n>/suffixes   the sampled suffix array of the level that it completes, in shards
-    version=<n>/passages   that level's distinct passages around heads that occur more than once
 
 Where heads match, the passages around them are dealt into shards. There the earlier ones get full
 suffix arrays, against which the new ones are scanned byte for byte (`suffix_levels`).
 """
 
 import math
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ from chequered.llm.sampled_suffixes import (
 )
 from chequered.llm.suffix_levels import search_shard
 from chequered.operators.joins import matching
-from chequered.session import run_together, shuffle_partitions
+from chequered.session import shuffle_partitions
 from chequered.sources import folders
 from chequered.sources.scratch import Stage, stage, workspace
 from chequered.sources.versions import complete_versions, new_version
@@ -56,7 +56,8 @@ class SuffixIndex:
     """The index in `folder`, which may be new. One run may add to it at a time.
 
     It finds repeats of `min_bytes`. A task compares about `shard_bytes` of passages, and sorts
-    `batch_size` of their suffixes at a time; neither number changes a result.
+    `batch_size` of their suffixes at a time; neither number changes a result. An index that is not
+    `lasting` frees merged levels sooner, and is of no use after a batch has failed.
     """
 
     def __init__(
@@ -66,11 +67,12 @@ class SuffixIndex:
         min_bytes: int = 100,
         shard_bytes: int = 2 << 20,
         batch_size: int = 1 << 16,
+        lasting: bool = True,
     ):
         self._spark, self._folder, self._shard_bytes = spark, folder, shard_bytes
         self._windows = passages.Windows(min_bytes, of_words=False, within_document=True)
         self._search = partial(search_shard, min_bytes, batch_size)
-        self._own_versions: list[str] = []
+        self._lasting, self._own_versions = lasting, set()
         if any(self._noted(level, "min_bytes") != min_bytes for level in self.levels()):
             raise InputError(f"the index in {folder} is not one for repeats of {min_bytes} bytes")
 
@@ -91,31 +93,30 @@ class SuffixIndex:
         """
         levels = self.levels()
         merged = [level for at, level in enumerate(reversed(levels)) if level.batches == 1 << at]
-        with workspace(self._spark) as keep, new_version(self._spark, self._folder) as path:
-            passages.document_texts(docs).write.options(**_FILES).parquet(f"{path}/texts")
-            texts = self._read(_TEXTS, [f"{path}/texts"])
+        spark, windows = self._spark, self._windows
+        with workspace(spark, **_FILES) as keep, new_version(spark, self._folder) as path:
+            texts = _stored(passages.document_texts(docs), f"{path}/texts")
             self._scan(texts, levels, len(merged), path)
-            (cut, distinct), earlier = run_together(
-                self._spark,
-                lambda: self._cut(texts, self._matches(path, "new"), keep),
-                lambda: [self._earlier_passages(levels, path, keep)] if levels else [],
-            )
-            searched = reduce(DataFrame.unionByName, earlier, distinct)
-            how = self._windows, self._search, self._shard_bytes, keep
-            spans, _ = run_together(
-                self._spark,
-                lambda: stage(passages.repeated_spans(cut, searched, *how)),
-                lambda: self._store_passages(distinct, merged, path),
-            )
+            if not self._lasting:
+                self._clear_away(merged)
+
+            shared = keep(passages.by_document(self._matches(path, "new")))
+            cut = keep(passages.cut_shared(texts, shared, windows))
+            searched = _stored(passages.distinct_passages(cut), f"{path}/passages")
+            if levels:
+                searched = searched.unionByName(self._earlier_passages(path, keep))
+            how = windows, self._search, self._shard_bytes, keep
+            spans = stage(passages.repeated_spans(cut, searched, *how))
             for part in ("new", "old"):
-                folders.remove(self._spark, f"{path}/suffixes/part={part}")
-
-        self._own_versions.append(path)
-        for level in (level for level in merged if level.path in self._own_versions):
-            for part in ("suffixes", "passages"):
-                folders.remove(self._spark, f"{level.path}/{part}")
+                folders.remove(spark, f"{path}/suffixes/part={part}")
+        self._own_versions.add(path)
+        self._clear_away(merged)
         return spans
 
+    def _clear_away(self, levels: list[Level]) -> None:
+        for path in self._own_versions & {level.path for level in levels}:
+            folders.remove(self._spark, f"{path}/suffixes")
+
     def _scan(self, texts: DataFrame, levels: list[Level], n_merged: int, path: str) -> None:
         """Write the new level's array and the matches. Shards double as the index grows."""
         size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -142,27 +143,16 @@ class SuffixIndex:
         lists = self._read(_MATCHES, [f"{path}/suffixes/part={part}"])
         return lists.select(F.inline(F.arrays_zip("keys", "anchors")).alias("key", "anchor"))
 
-    def _cut(self, texts: DataFrame, matches: DataFrame, keep: Stage) -> tuple[DataFrame, ...]:
-        cut = keep(passages.cut_shared(texts, keep(passages.by_document(matches)), self._windows))
-        return cut, keep(passages.distinct_passages(cut))
-
-    def _earlier_passages(self, levels: list[Level], path: str, keep: Stage) -> DataFrame:
+    def _earlier_passages(self, path: str, keep: Stage) -> DataFrame:
         """All passages of earlier batches around the heads that the new one shares with them."""
         wanted = keep(passages.by_document(self._matches(path, "old")))
         texts = self._read(_TEXTS, [f"{batch}/texts" for batch in self._batches()])
         texts = texts.where(BloomFilter.of(wanted, "key").passes("key"))
         recalled = passages.cut_shared(texts, wanted, self._windows).select(F.inline("passages"))
-        stored = self._read(_PASSAGES, [f"{level.path}/passages" for level in levels])
+        stored = self._read(_PASSAGES, [f"{batch}/passages" for batch in self._batches()])
         stored = matching(stored, self._matches(path, "new").drop("key").distinct(), ["anchor"])
         return keep(passages.before_all_documents(stored.union(recalled.select(stored.columns))))
 
-    def _store_passages(self, distinct: DataFrame, merged: list[Level], path: str) -> None:
-        rows = distinct.select("anchor", "passage")
-        if merged:
-            older = self._read(_PASSAGES, [f"{level.path}/passages" for level in merged])
-            rows = rows.union(older).distinct()
-        rows.write.options(**_FILES).parquet(f"{path}/passages")
-
     def _batches(self) -> list[str]:
         return list(complete_versions(self._spark, self._folder))[::-1]
 
@@ -173,3 +163,8 @@ class SuffixIndex:
         """A part without rows has no folder."""
         paths = [path for path in paths if folders.exists(self._spark, path)]
         return self._spark.read.schema(schema).parquet(*paths)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_FILES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
