@@ -18,7 +18,8 @@ from chequered.ingest.archive import SeasonArchive
 from chequered.ingest.feed import Feed
 from chequered.ingest.retries import collect_with_retries
 from chequered.ingest.season_store import SeasonStore
-from chequered.model.boosting import BASELINE, Settings
+from chequered.model.boosting import BASELINE
+from chequered.model.trees import Settings
 from chequered.model.tuning import FULL_GRID, SHORT_GRID, grid
 from chequered.plans.features import CSV_READERS, load_history, run_features
 from chequered.plans.forecast import publish_forecast, read_forecast

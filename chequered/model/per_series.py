@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from chequered.functions.splits import TRAIN, VALIDATION, in_split
 from chequered.keys import SERIES
-from chequered.model.boosting import Settings
 from chequered.model.checks import MIN_TRAIN_ROWS
 from chequered.model.encoding import TrainingMatrix
 from chequered.model.metrics import DEFAULT_GATE, errors
 from chequered.model.series_trees import predict_held_out
+from chequered.model.trees import Settings
 from chequered.operators.joins import attach, matching
 from chequered.sources.scratch import pin
 

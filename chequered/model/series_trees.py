@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequered.keys import SERIES
-from chequered.model.boosting import Settings
+from chequered.model.trees import Settings
 from chequered.operators.joins import attach
 from chequered.operators.ranking import top_rows
 from chequered.sources.scratch import stage, workspace

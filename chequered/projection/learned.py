@@ -7,7 +7,8 @@ from chequered.features import standard
 from chequered.features.definitions import CIRCUIT_TYPES
 from chequered.features.upcoming import PRE_WEEKEND_FEATURES, PRE_WEEKEND_WINDOWS, upcoming_features
 from chequered.keys import RACE
-from chequered.model.boosting import QUICK, Settings, fit_trees, predict
+from chequered.model.boosting import QUICK, fit_trees, predict
+from chequered.model.trees import Settings
 from chequered.projection.championship import Championship
 from chequered.sources.scratch import pin
 

@@ -10,7 +10,7 @@ from chequered.features.sql import FEATURE_TABLE
 from chequered.features.store import FeatureStore
 from chequered.functions.splits import SplitSeasons
 from chequered.ingest.feed import Feed
-from chequered.model.boosting import Settings
+from chequered.model.trees import Settings
 from chequered.plans import queries, sql
 from chequered.plans.forecast import publish_forecast, read_forecast
 from chequered.plans.ingest import master_path, read_master

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from chequered.errors import InputError
 from chequered.features.loading import feature_rows, read_results
 from chequered.model import checks, metrics, queries, sql, studies, tuning
-from chequered.model.boosting import FinishModel, Settings, fit_trees, predict
+from chequered.model.boosting import FinishModel, fit_trees, predict
 from chequered.model.effects import fit_effects, in_bundles
 from chequered.model.encoding import INPUTS, TrainingMatrix
 from chequered.model.per_series import fit_per_series
 from chequered.model.series_trees import predict_held_out
+from chequered.model.trees import Settings
 from chequered.session import MAX_GROUP_ROWS
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table

@@ -8,8 +8,9 @@ from chequered.features.loading import feature_rows, read_results
 from chequered.ingest.cleaning_sql import CLEAN_RESULTS
 from chequered.ingest.feed import Feed
 from chequered.keys import RACE
-from chequered.model.boosting import FinishModel, Settings
+from chequered.model.boosting import FinishModel
 from chequered.model.encoding import TrainingMatrix
+from chequered.model.trees import Settings
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
 from chequered.streaming import feed_jobs, queries, result_jobs, sql
