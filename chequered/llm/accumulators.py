@@ -4,7 +4,7 @@ This is the "continue" strategy of Moffat and Zobel (1996), switched on by score
 Flood, 1995) instead of a fixed count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,22 @@ class Postings(NamedTuple):
     bound: int
 
 
+class Floors:
+    """Each query's best `k` scores in the shards ranked so far."""
+
+    def __init__(self, k: int):
+        self._k, self._best = k, {}
+
+    def of(self, query: Hashable) -> int:
+        """The score that a further document needs to be among them, or to tie with the last."""
+        best = self._best.get(query, ())
+        return int(best[0]) if len(best) == self._k else 0
+
+    def add(self, query: Hashable, scores: np.ndarray) -> None:
+        earlier = self._best.get(query, scores[:0])
+        self._best[query] = np.sort(np.concatenate([earlier, scores]))[-self._k :]
+
+
 class Accumulators:
     """Partial scores over the documents of one shard, used for one query after another."""
 
@@ -25,14 +41,17 @@ class Accumulators:
         self._scores = np.zeros(n_docs, np.int64)
         self.created = 0
 
-    def rank(self, terms: Sequence[Postings], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def rank(
+        self, terms: Sequence[Postings], k: int, floor: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The places and exact scores of the best `k` documents and of all that tie with the kth.
 
-        `terms` come rarest first, and all their gains are positive.
+        `terms` come rarest first, and all their gains are positive. `floor` is a score that `k`
+        documents are known to reach elsewhere; none below it is returned.
         """
         scores, live = self._scores, np.empty(0, np.intp)
         remaining = total = sum(term.bound for term in terms)
-        kth = 0
+        kth = floor
         for places, gains, bound in terms:
             if remaining >= kth:
                 # A document that is first seen now could still draw level with the kth.
@@ -47,7 +66,7 @@ class Accumulators:
             remaining -= bound
             # No partial score can exceed the remaining bounds until the spent ones do.
             if len(live) >= k and total - remaining > remaining:
-                kth = int(np.partition(scores[live], -k)[-k])
+                kth = max(int(np.partition(scores[live], -k)[-k]), floor)
         live = self._survivors(live, kth)
         found = scores[live]
         scores[live] = 0

@@ -2,7 +2,8 @@
 
 Only the postings of the queries' terms leave the index. Their weights come from the whole corpus.
 Queries are dealt into blocks, and a *tile* ranks one shard for one block, so that neither many
-queries nor a term that every document holds can overload a task.
+queries nor a term that every document holds can overload a task. A task carries each query's kth
+score from one shard to the next, so later shards open fewer accumulators and return fewer rows.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chequered.errors import InputError
 from chequered.llm import arrays
-from chequered.llm.accumulators import Accumulators, Postings
+from chequered.llm.accumulators import Accumulators, Floors, Postings
 from chequered.llm.lexical_index import LexicalIndex, terms_of
 from chequered.operators.joins import attach
 from chequered.operators.ranking import top_rows
@@ -70,7 +71,7 @@ def top_documents(
     """
     if k < 1:
         raise InputError("k must be at least 1")
-    spark, corpus = queries.sparkSession, (index.n_docs, index.n_terms)
+    spark, ranker = queries.sparkSession, _TileRanker(k, scoring, index.n_docs, index.n_terms)
     found = f"item_id {queries.schema['item_id'].dataType.simpleString()}, doc_id long, score long"
     with workspace(spark) as keep:
         term = F.explode(terms_of(F.col("text"))).alias("term")
@@ -80,11 +81,11 @@ def top_documents(
         wanted = _wanted_terms(asked, postings, blocks, index.n_docs)
         shards = index.shards().withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
         tiles, listings = (
-            side.repartition(shuffle_partitions(spark), "shard", "block").groupBy("shard", "block")
+            side.repartition(shuffle_partitions(spark), "block", "shard").groupBy("block", "shard")
             for side in (attach(postings, wanted, ["term"], "inner"), shards)
         )
         best = tiles.cogroup(listings).applyInArrow(
-            lambda terms, listing: _rank_tile(terms, listing, k, scoring, corpus), found
+            lambda terms, listing: ranker.rank(terms, listing), found
         )
         order = [F.desc("score"), F.asc_nulls_last("doc_id")]
         ranked = top_rows(best, ["item_id"], order, k, "rank")
@@ -100,31 +101,46 @@ def _wanted_terms(asked: DataFrame, postings: DataFrame, blocks: int, n_docs: in
     return asked.groupBy("term", block).agg(items).join(weights, "term")
 
 
-def _rank_tile(
-    terms: pa.Table, listing: pa.Table, k: int, scoring: Bm25, corpus: tuple[int, int]
-) -> pa.Table:
-    """The best `k` documents of one shard for each query of one block."""
-    doc_ids = listing["doc_ids"][0].values
-    damping = scoring.damping(listing["lengths"][0].values.to_numpy(), corpus[0], corpus[1] or 1)
-    tie_order = pc.rank(doc_ids).to_numpy()
+class _TileRanker:
+    """Ranks the tiles of a task, which come block by block. Each task works on its own copy."""
+
+    def __init__(self, k: int, scoring: Bm25, n_docs: int, n_terms: int):
+        self._k, self._scoring, self._corpus = k, scoring, (n_docs, n_terms or 1)
+        self._block, self._floors = None, Floors(k)
+
+    def rank(self, terms: pa.Table, listing: pa.Table) -> pa.Table:
+        """For each query, those of a shard's best `k` documents that may be among all the best."""
+        if (block := listing["block"][0].as_py()) != self._block:
+            self._block, self._floors = block, Floors(self._k)
+        doc_ids = listing["doc_ids"][0].values
+        damping = self._scoring.damping(listing["lengths"][0].values.to_numpy(), *self._corpus)
+        tie_order = pc.rank(doc_ids).to_numpy()
+        items, queries = _queries_of(terms, self._scoring, damping)
+
+        accumulators, found = Accumulators(len(doc_ids)), [np.empty((3, 0), np.int64)]
+        for query, item in enumerate(items.to_pylist()):
+            places, scores = accumulators.rank(queries[query], self._k, self._floors.of(item))
+            best = np.lexsort([tie_order[places], -scores])[: self._k]
+            self._floors.add(item, scores[best])
+            found.append(np.stack([np.full(len(best), query), places[best], scores[best]]))
+        query, places, scores = np.concatenate(found, axis=1)
+        columns = items.take(query), doc_ids.take(places), scores
+        return pa.table(columns, names=["item_id", "doc_id", "score"])
+
+
+def _queries_of(
+    terms: pa.Table, scoring: Bm25, damping: np.ndarray
+) -> tuple[pa.Array, list[list[Postings]]]:
+    """The items of a tile, and for each the postings of its terms, rarest first."""
     terms = terms.sort_by([("weight", "descending"), ("term", "ascending")])
     lists = _scored_postings(terms, scoring, damping)
-
     asking = pc.list_flatten(terms["items"]).combine_chunks().dictionary_encode("encode")
+    asked_for = pc.list_parent_indices(terms["items"]).to_pylist()
     queries = [[] for _ in asking.dictionary]
-    uses = zip(asking.indices.to_pylist(), pc.list_parent_indices(terms["items"]), strict=True)
-    for query, term in uses:
-        if (postings := lists[term.as_py()]).bound:
-            queries[query].append(postings)
-
-    accumulators, found = Accumulators(len(doc_ids)), [np.empty((3, 0), np.int64)]
-    for query, own in enumerate(queries):
-        places, scores = accumulators.rank(own, k)
-        best = np.lexsort([tie_order[places], -scores])[:k]
-        found.append(np.stack([np.full(len(best), query), places[best], scores[best]]))
-    query, places, scores = np.concatenate(found, axis=1)
-    items = asking.dictionary.take(query)
-    return pa.table({"item_id": items, "doc_id": doc_ids.take(places), "score": scores})
+    for query, term in zip(asking.indices.to_pylist(), asked_for, strict=True):
+        if lists[term].bound:
+            queries[query].append(lists[term])
+    return asking.dictionary, queries
 
 
 def _scored_postings(terms: pa.Table, scoring: Bm25, damping: np.ndarray) -> list[Postings]:

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chequered.errors import InputError
-from chequered.llm import queries, sql
-from chequered.llm.accumulators import Accumulators, Postings
+from chequered.llm import lexical_search, queries, sql
+from chequered.llm.accumulators import Accumulators, Floors, Postings
 from chequered.llm.lexical_index import LexicalIndex
 from chequered.llm.lexical_search import Bm25, top_documents
 from chequered.sources.tables import small_table
@@ -82,6 +82,41 @@ def test_a_common_term_updates_survivors_but_creates_no_accumulators():
     assert accumulators.created == 4
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(lists, min_size=1, max_size=4), st.integers(1, 5))
+def test_a_carried_floor_loses_none_of_the_best_nor_their_ties(shards, k):
+    floors, totals, found = Floors(k), {}, {}
+    for shard, query in enumerate(shards):
+        totals |= {(shard, at): score for at, score in sum(map(Counter, query), Counter()).items()}
+        places, scores = Accumulators(16).rank(list(map(postings, query)), k, floors.of("q"))
+        floors.add("q", scores)
+        found |= {(shard, at): score for at, score in zip(places, scores, strict=True)}
+    kth = min(sorted(totals.values())[-k:], default=0)
+    assert {entry for entry in totals.items() if entry[1] >= kth} <= found.items() <= totals.items()
+
+
+def test_a_floor_out_of_reach_creates_no_accumulators():
+    accumulators = Accumulators(16)
+    places, _ = accumulators.rank([postings({3: 5}), postings({3: 2, 4: 1})], 2, floor=8)
+    assert (len(places), accumulators.created) == (0, 0)
+
+
+def test_later_shards_of_a_task_return_fewer_rows(spark, tmp_path, with_conf, monkeypatch):
+    docs = [(number, prose(number, 5 + number * 7 % 41, 60)) for number in range(2000)]
+    index = LexicalIndex.build(documents(spark, docs), f"{tmp_path}/index", shard_bytes=4000)
+    returned, top_rows = [], lexical_search.top_rows
+
+    def counting(rows, *others):
+        returned.append(rows.count())
+        return top_rows(rows, *others)
+
+    monkeypatch.setattr(lexical_search, "top_rows", counting)
+    with with_conf({"spark.sql.shuffle.partitions": 1}):
+        found = top_documents(index, items(spark, ITEMS[:12]), 5, block_terms=20).collect()
+    assert Counter(map(tuple, found)) == brute_force(docs, ITEMS[:12], 5)
+    assert index.shards().count() > 50 and returned[0] < 8 * len(found)
+
+
 @pytest.mark.parametrize(("shard_bytes", "block_terms"), [(8 << 20, 50_000), (900, 20)])
 def test_odd_rows_equal_brute_force_in_any_tiles(spark, tmp_path, shard_bytes, block_terms):
     docs = with_bystanders(documents(spark, DOCS), "row", "term", "score")
