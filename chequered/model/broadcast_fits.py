@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from chequered.model.binning import BinnedRows
-from chequered.model.histograms import BLOCK_ROWS, SPLIT, Block, Descent, best_splits, row_type
+from chequered.model.histograms import (
+    BLOCK_ROWS,
+    SPLIT,
+    Block,
+    Descent,
+    best_splits,
+    both_sides,
+    row_type,
+)
 from chequered.model.trees import Fit, Grown
 from chequered.operators.shipping import by_value
 
@@ -55,9 +63,11 @@ def grow(rows: np.ndarray, fit: Fit) -> Grown:
     residuals, trees, errors = [block.labels for block in blocks], [], []
     for number in range(fit.settings.trees):
         starts = zip(blocks, residuals, strict=True)
-        descents, levels = [Descent(*start, fit.settings, number) for start in starts], []
+        descents = [Descent(*start, fit.settings, number) for start in starts]
+        levels, histograms = [], None
         for _ in range(fit.settings.levels):
-            histograms = reduce(iadd, (descent.histograms() for descent in descents))
+            counted = reduce(iadd, (descent.histograms() for descent in descents))
+            histograms = both_sides(histograms, levels[-1], counted) if levels else counted
             levels.append(best_splits(histograms, fit.settings, number))
             for descent in descents:
                 descent.follow(levels[-1])

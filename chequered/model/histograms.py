@@ -3,6 +3,7 @@
 A node's histogram holds, for each input and bin, the number of its rows up to that bin and the sum
 of their residuals. Residuals are counted as whole numbers (Shi et al., 2022), so histograms add up
 exactly and in any order. The trees therefore never depend on how rows are divided among tasks.
+Of two siblings only the smaller is counted; the other is what that leaves of their parent.
 Splits and leaves minimise squared error with a ridge penalty (Chen and Guestrin, 2016).
 """
 
@@ -25,8 +26,14 @@ ERROR_STEPS = 1 << 16
 
 _RIDGE = 1.0
 
-# A node sends the rows beyond `bin` of `input` right. `left` and `right` are the values as leaves.
-SPLIT = np.dtype([("input", "i4"), ("bin", "i4"), ("gain", "f8"), ("left", "f8"), ("right", "f8")])
+# A node sends the rows beyond `bin` of `input` right. `left` and `right` are the values as leaves,
+# and `smaller` is the side with fewer sampled rows: 0 for left, 1 for right.
+SPLIT = np.dtype(
+    {
+        "names": ["input", "bin", "gain", "left", "right", "smaller"],
+        "formats": ["i4", "i4", "f8", "f8", "f8", "i8"],
+    }
+)
 
 
 def row_type(n_inputs: int) -> np.dtype:
@@ -37,15 +44,14 @@ def row_type(n_inputs: int) -> np.dtype:
 
 @by_value
 class Block:
-    """Up to `BLOCK_ROWS` binned rows. `cells` says where each value counts in a histogram."""
+    """Up to `BLOCK_ROWS` binned rows. `bins` is held input by input."""
 
     def __init__(self, rows: np.ndarray):
         self.labels, self.draws = rows["label"].copy(), rows["draw"].copy()
         self.learning = np.flatnonzero(~rows["held_out"])
         self.held_out = np.flatnonzero(rows["held_out"])
-        n_inputs = rows["bins"].shape[1]
-        self.cells = rows["bins"] + np.arange(n_inputs, dtype=np.int32) * BINS
-        self.firsts = np.arange(len(rows)) * n_inputs
+        self.bins = np.ascontiguousarray(rows["bins"].T)
+        self.places = np.arange(len(rows))
 
     def error(self, residuals: np.ndarray) -> float:
         """The absolute errors of the held-out rows, summed in whole `ERROR_STEPS`."""
@@ -67,50 +73,49 @@ class Descent:
         self._sample = _sampled_rows(block, settings, number)
         whole = np.rint(residuals[self._sample]).clip(-_MAX_RESIDUAL, _MAX_RESIDUAL)
         self._weights = whole + _ONE_ROW
-        self._nodes, self._width = np.zeros(len(residuals), np.intp), 1
-        self._counted = np.empty(0)
+        self._nodes, self._above = np.zeros(len(residuals), np.intp), None
+        self._inputs = _seen_inputs(len(block.bins), settings, number)
         for splits in levels:
             self.follow(splits)
 
     def follow(self, splits: np.ndarray) -> None:
         """Move every row one level down."""
-        inputs, nodes = splits["input"].astype(np.intp), self._nodes
-        cells = self._block.cells.take(self._block.firsts + inputs[nodes])
-        nodes += nodes + (cells > (splits["input"] * BINS + splits["bin"])[nodes])
-        self._width *= 2
-        self._leaves = leaf_values(splits, self._rate)
+        block, nodes = self._block, self._nodes
+        firsts = splits["input"].astype(np.intp) * len(nodes)
+        bins = block.bins.take(firsts.take(nodes) + block.places)
+        nodes += nodes + (bins > splits["bin"].astype(np.uint8).take(nodes))
+        self._above = splits
 
     def histograms(self) -> np.ndarray:
-        """Counts and sums, each by node of the present level and by cell.
-
-        If the level above was counted too, only the smaller of two siblings is counted here.
-        """
-        nodes, pairs = self._nodes[self._sample], len(self._counted)
-        if self._width != 2 * pairs:
-            self._counted = self._count(slice(None), nodes, self._width)
-        else:
-            sizes = np.bincount(nodes, minlength=self._width).reshape(pairs, 2)
-            smaller = 2 * np.arange(pairs) + sizes.argmin(axis=1)
-            rows = np.flatnonzero(np.bincount(smaller, minlength=self._width).astype(bool)[nodes])
-            own, parents = self._count(rows, nodes[rows] >> 1, pairs), self._counted
-            self._counted = np.empty((self._width, own.shape[1]))
-            self._counted[smaller], self._counted[smaller ^ 1] = own, parents - own
-        counts, sums = both = np.empty((2, *self._counted.shape))
-        np.rint(self._counted * (1 / _ONE_ROW), out=counts)
-        np.subtract(self._counted, counts * _ONE_ROW, out=sums)
+        """Counts and sums by cell: of the root, or else of each split's smaller side."""
+        rows, weights, offsets, width = self._sample, self._weights, np.intp(0), 1
+        if self._above is not None:
+            nodes, width = self._nodes.take(rows), len(self._above)
+            counted = np.flatnonzero(self._above["smaller"].take(nodes >> 1) == nodes & 1)
+            rows, weights, offsets = rows[counted], weights[counted], (nodes[counted] >> 1) * BINS
+
+        packed = np.zeros((len(self._block.bins), width * BINS))
+        cells = self._block.bins.take(rows, axis=1) + offsets
+        # The first input is counted even if it is hidden, since it gives each node's totals.
+        for column in {0, *self._inputs.tolist()}:
+            packed[column] = np.bincount(cells[column], weights, width * BINS)
+        packed = packed.reshape(-1, width, BINS).cumsum(axis=2).swapaxes(0, 1).reshape(width, -1)
+        counts, sums = both = np.empty((2, *packed.shape))
+        np.rint(packed * (1 / _ONE_ROW), out=counts)
+        np.subtract(packed, counts * _ONE_ROW, out=sums)
         return both
 
     def residuals(self) -> np.ndarray:
         """What is left to explain if the tree ends at the present level."""
-        return self._residuals - self._leaves[self._nodes]
+        return self._residuals - leaf_values(self._above, self._rate).take(self._nodes)
 
-    def _count(self, rows: np.ndarray | slice, nodes: np.ndarray, width: int) -> np.ndarray:
-        n_inputs = self._block.cells.shape[1]
-        offsets = nodes[:, None] * (n_inputs * BINS)
-        cells = self._block.cells.take(self._sample[rows], axis=0) + offsets
-        weights = np.repeat(self._weights[rows], n_inputs)
-        totals = np.bincount(cells.ravel(), weights, width * n_inputs * BINS)
-        return totals.reshape(-1, BINS).cumsum(axis=1, dtype=float).reshape(width, -1)
+
+def both_sides(parents: np.ndarray, splits: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """The histograms of all children of some `parents`, given those of their `smaller` ones."""
+    counted = 2 * np.arange(len(splits)) + splits["smaller"]
+    children = np.empty((2, 2 * len(splits), parents.shape[2]), parents.dtype)
+    children[:, counted], children[:, counted ^ 1] = smaller, parents - smaller
+    return children
 
 
 def best_splits(histograms: np.ndarray, settings: Settings, number: int) -> np.ndarray:
@@ -120,7 +125,9 @@ def best_splits(histograms: np.ndarray, settings: Settings, number: int) -> np.n
     merit = _merit(counts, sums)
     merit += _merit(count[:, None] - counts, total[:, None] - sums)
     by_input = merit.reshape(len(merit), -1, BINS)
-    by_input[:, _hidden_inputs(by_input.shape[1], settings, number)] = 0
+    hidden = np.ones(by_input.shape[1], bool)
+    hidden[_seen_inputs(len(hidden), settings, number)] = False
+    by_input[:, hidden] = 0
 
     nodes, cells = np.arange(len(merit)), merit.argmax(axis=1)
     splits = np.empty(len(nodes), SPLIT)
@@ -130,12 +137,13 @@ def best_splits(histograms: np.ndarray, settings: Settings, number: int) -> np.n
     left_count, left_sum = counts[nodes, cells], sums[nodes, cells]
     splits["left"] = left_sum / (left_count + _RIDGE)
     splits["right"] = (total - left_sum) / (count - left_count + _RIDGE)
+    splits["smaller"] = 2 * left_count > count
     return splits
 
 
 def empty_level(depth: int) -> np.ndarray:
     """The splits of nodes that no row has reached."""
-    return np.full(1 << depth, np.array((0, BINS - 1, 0, 0, 0), SPLIT))
+    return np.full(1 << depth, np.array((0, BINS - 1, 0, 0, 0, 0), SPLIT))
 
 
 def leaf_values(last_level: np.ndarray, learning_rate: float) -> np.ndarray:
@@ -156,7 +164,7 @@ def _sampled_rows(block: Block, settings: Settings, number: int) -> np.ndarray:
     return block.learning[block.draws[block.learning] * factor < int(settings.row_share * 2**64)]
 
 
-def _hidden_inputs(n_inputs: int, settings: Settings, number: int) -> np.ndarray:
+def _seen_inputs(n_inputs: int, settings: Settings, number: int) -> np.ndarray:
     seen = max(int(settings.input_share * n_inputs), 1) if settings.max_depth else 0
     draws = np.random.SeedSequence([SEED, number, n_inputs]).generate_state(n_inputs)
-    return np.argsort(draws, kind="stable")[seen:]
+    return np.argsort(draws, kind="stable")[:seen]

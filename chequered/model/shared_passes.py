@@ -4,6 +4,9 @@ One pass over the rows counts a level of the present tree for every fit at once.
 summed in each task, shuffled by fit and node, and turned into splits there. Only the splits come
 back, so the number of passes is that of the deepest fit alone, and the driver never sees a row.
 
+Below the root, a pass counts only the smaller side of each split, so at most half of the rows. Each
+level's histograms are stored, and join the next shuffle to give the larger sides by subtraction.
+
 Fits of one fold and size form *teams*. A row of the state holds a block with the residuals of one
 team. The state is written to the shared folder after each tree, and so outlives any executor.
 """
@@ -28,21 +31,23 @@ from chequered.model.histograms import (
     Block,
     Descent,
     best_splits,
+    both_sides,
     empty_level,
     row_type,
 )
 from chequered.model.trees import Fit, Grown
 from chequered.operators.shipping import by_value
 from chequered.session import shuffle_partitions
-from chequered.sources.scratch import successive_states
+from chequered.sources.scratch import Stage, successive_states
 
 _TEAM_SIZE = 9
 _STATE = "team int, block binary, residuals binary, errors array<double>"
-_HISTOGRAMS = "fit int, node int, cells binary"
-_SPLITS = "fit int, nodes array<int>, splits binary"
+_COUNTED = "fit int, node int, counted binary"
+_LEVEL = "fit int, node int, split binary, whole binary"
 
 # A row of the state has a megabyte or two, so Parquet must look at its buffers after each.
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_PLAIN = {"parquet.enable.dictionary": False}
 
 
 @by_value
@@ -55,8 +60,8 @@ class Progress(NamedTuple):
     number: int
     levels: Mapping[int, list[np.ndarray]]
 
-    def is_growing(self, fit: int) -> bool:
-        return fit in self.levels and len(self.levels[fit]) < self.fits[fit].settings.levels
+    def levels_left(self, fit: int) -> int:
+        return self.fits[fit].settings.levels - len(self.levels[fit]) if fit in self.levels else 0
 
     def unpack(self, row: dict) -> tuple[Block, dict[int, np.ndarray]]:
         """A row of the state as its block and each fit's residuals, which start as the labels."""
@@ -77,14 +82,18 @@ def grow_in_step(rows: BinnedRows, fits: Sequence[Fit]) -> list[Grown]:
     n_blocks = math.ceil(rows.n_rows / BLOCK_ROWS)
     tasks = min(n_blocks * len(teams), shuffle_partitions(spark))
     trees = [[] for _ in fits]
-    with successive_states(spark, **_LARGE_ROWS) as advance:
+    with (
+        successive_states(spark, **_LARGE_ROWS, **_PLAIN) as advance,
+        successive_states(spark, **_PLAIN) as keep_level,
+    ):
         blocks = rows.blocks(min(n_blocks, tasks))
         state = advance(_first_state(blocks, fits, teams).repartition(tasks))
         for number in range(max(fit.settings.trees for fit in fits)):
             levels = {at: [] for at, fit in enumerate(fits) if number < fit.settings.trees}
-            progress = Progress(fits, teams, rows.n_inputs, number, levels)
-            while any(map(progress.is_growing, levels)):
-                for fit, splits in _next_level(state, progress, tasks).items():
+            progress, level = Progress(fits, teams, rows.n_inputs, number, levels), None
+            while any(map(progress.levels_left, levels)):
+                level = _next_level(state, level, progress, tasks, keep_level)
+                for fit, splits in _splits_of(level, progress).items():
                     levels[fit].append(splits)
             state = advance(state.mapInArrow(partial(_apply_trees, progress), _STATE))
             for fit in (fit for fit in levels if fits[fit].held_out is None):
@@ -112,20 +121,27 @@ def _first_state(blocks: DataFrame, fits: Sequence[Fit], teams: list[list[int]])
     )
 
 
-def _next_level(state: DataFrame, progress: Progress, tasks: int) -> dict[int, np.ndarray]:
-    """The splits of the next level for each fit whose tree has one."""
-    busy = [number for number, team in enumerate(progress.teams) if progress.is_growing(team[0])]
-    chosen = (
-        state.where(f"team IN ({', '.join(map(str, busy))})")
-        .mapInArrow(partial(_count_level, progress), _HISTOGRAMS)
-        .repartition(tasks, "fit", "node")
-        .mapInArrow(partial(_choose_splits, progress.fits, progress.number), _SPLITS)
-    )
-    growing = filter(progress.is_growing, progress.levels)
-    level = {fit: empty_level(len(progress.levels[fit])) for fit in growing}
-    for fit, nodes, splits in chosen.collect():
-        level[fit][nodes] = np.frombuffer(splits, SPLIT)
-    return level
+def _next_level(
+    state: DataFrame, above: DataFrame | None, progress: Progress, tasks: int, keep: Stage
+) -> DataFrame:
+    """Each node that rows reach, with its `split` and, if its tree goes on, `whole` histogram."""
+    busy = [number for number, team in enumerate(progress.teams) if progress.levels_left(team[0])]
+    blocks = state.where(f"team IN ({', '.join(map(str, busy))})")
+    parts = blocks.mapInArrow(partial(_count_level, progress), _COUNTED)
+    if above is not None:
+        parents = above.where("whole IS NOT NULL").drop("split")
+        parts = parts.unionByName(parents, allowMissingColumns=True)
+    by_node = parts.repartition(tasks, "fit", "node")
+    level = by_node.mapInArrow(partial(_choose_splits, progress), _LEVEL)
+    return keep(level) if max(map(progress.levels_left, progress.levels)) > 1 else level
+
+
+def _splits_of(level: DataFrame, progress: Progress) -> dict[int, np.ndarray]:
+    growing = filter(progress.levels_left, progress.levels)
+    splits = {fit: empty_level(len(progress.levels[fit])) for fit in growing}
+    for fit, node, split in level.drop("whole").collect():
+        (splits[fit][node],) = np.frombuffer(split, SPLIT)
+    return splits
 
 
 def _error_totals(state: DataFrame, teams: list[list[int]]) -> dict[int, list[float]]:
@@ -150,23 +166,46 @@ def _count_level(progress: Progress, batches: Iterator[pa.RecordBatch]) -> Itera
     for fit, histograms in totals.items():
         nodes = np.flatnonzero(histograms[0].any(axis=1)).astype(np.int32)
         cells = pa.array([histograms[:, node].tobytes() for node in nodes], pa.binary())
-        yield pa.record_batch({"fit": np.full_like(nodes, fit), "node": nodes, "cells": cells})
+        yield pa.record_batch({"fit": np.full_like(nodes, fit), "node": nodes, "counted": cells})
 
 
 def _choose_splits(
-    fits: Sequence[Fit], number: int, batches: Iterator[pa.RecordBatch]
+    progress: Progress, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    totals, chosen = defaultdict(int), []
-    for batch in batches:
-        for fit, node, cells in zip(*batch.to_pydict().values(), strict=True):
-            totals[fit, node] += np.frombuffer(cells, np.int64).reshape(2, -1)
-    for fit, keys in groupby(sorted(totals), itemgetter(0)):
-        nodes = [node for _, node in keys]
-        histograms = np.stack([totals[fit, node] for node in nodes], axis=1, dtype=float)
-        splits = best_splits(histograms, fits[fit].settings, number)
-        chosen.append({"fit": fit, "nodes": nodes, "splits": splits.tobytes()})
-    schema = pa.schema({"fit": pa.int32(), "nodes": pa.list_(pa.int32()), "splits": pa.binary()})
-    yield pa.RecordBatch.from_pylist(chosen, schema)
+    for fit, nodes, histograms in _summed(progress, batches):
+        splits = best_splits(histograms.astype(float), progress.fits[fit].settings, progress.number)
+        reached, goes_on = np.flatnonzero(histograms[0].any(axis=1)), progress.levels_left(fit) > 1
+        wholes = [histograms[:, at].tobytes() if goes_on else None for at in reached]
+        columns = {
+            "fit": np.full(len(reached), fit, np.int32),
+            "node": nodes[reached].astype(np.int32),
+            "split": pa.array([split.tobytes() for split in splits[reached]], pa.binary()),
+            "whole": pa.array(wholes, pa.binary()),
+        }
+        yield pa.record_batch(columns)
+
+
+def _summed(
+    progress: Progress, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each fit, the nodes of the new level that fall to this task, and their histograms."""
+    counted, whole = defaultdict(int), {}
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        key = row["fit"], row["node"]
+        if row["counted"] is None:
+            whole[key] = np.frombuffer(row["whole"], np.int64).reshape(2, -1)
+        else:
+            counted[key] += np.frombuffer(row["counted"], np.int64).reshape(2, -1)
+    if not whole:
+        yield from ((fit, np.array([0]), root[:, None]) for (fit, _), root in counted.items())
+    for fit, keys in groupby(sorted(whole), itemgetter(0)):
+        above = [node for _, node in keys]
+        parents = np.stack([whole[fit, node] for node in above], axis=1)
+        smaller = np.zeros_like(parents)
+        for at, node in enumerate(above):
+            smaller[:, at] = counted[fit, node]
+        nodes = (2 * np.array(above)[:, None] + [0, 1]).ravel()
+        yield fit, nodes, both_sides(parents, progress.levels[fit][-1][above], smaller)
 
 
 def _apply_trees(progress: Progress, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,15 @@ from chequered.errors import InputError
 from chequered.model import shared_passes, tuning
 from chequered.model.binning import BinnedRows
 from chequered.model.boosting import fit_trees, held_out_errors, predict
-from chequered.model.histograms import BINS, BLOCK_ROWS, Block, Descent, row_type
+from chequered.model.histograms import (
+    BINS,
+    BLOCK_ROWS,
+    Block,
+    Descent,
+    best_splits,
+    both_sides,
+    row_type,
+)
 from chequered.model.trees import Fit, Settings
 from chequered.session import BROADCAST_FIT_BYTES
 from chequered.sources.scratch import pin
@@ -113,6 +121,27 @@ def test_each_tree_samples_its_own_share_of_the_rows():
     assert list(sums) == list(counts * extreme[0])
 
 
+def test_counting_at_most_half_the_rows_gives_the_histograms_of_all():
+    rng, rows, settings = np.random.default_rng(1), np.zeros(500, row_type(3)), Settings()
+    rows["bins"], rows["label"] = rng.integers(BINS, size=(500, 3)), rng.integers(-99, 99, 500)
+    descent = Descent(Block(rows), rows["label"], settings, 0)
+    nodes, histograms = np.zeros(500, int), descent.histograms()
+    for _ in range(6):
+        splits = best_splits(histograms, settings, 0)
+        descent.follow(splits)
+        smaller = descent.histograms()
+        histograms = both_sides(histograms, splits, smaller)
+
+        own = splits[nodes]
+        nodes = 2 * nodes + (rows["bins"][np.arange(500), own["input"]] > own["bin"])
+        expected = np.zeros((2, 2 * len(splits), 3, BINS))
+        for node, row in zip(nodes, rows, strict=True):
+            for column, value in enumerate(row["bins"]):
+                expected[:, node, column, value:] += [[1], [row["label"]]]
+        assert smaller[0, :, BINS - 1].sum() <= 250
+        np.testing.assert_equal(histograms, expected.reshape(histograms.shape))
+
+
 def test_odd_values_and_a_single_row_give_finite_predictions(spark, either_way):
     odd = [None, float("nan"), float("inf"), -float("inf"), -0.0, 1e-300, 1e300]
     rows = spark.createDataFrame(list(zip(odd, range(7), strict=True)), "a double, label long")
