@@ -31,11 +31,16 @@ def mined_negatives(docs: DataFrame, mined_docs: int = 50_000, most: int = 4000)
     return bounded_sample(found, found.columns, most)
 
 
+def is_fraction(before: str, value: str) -> bool:
+    """Whether `value` is the digits after a decimal point, and no credential is spoken of."""
+    return value.isdigit() and bool(re.search(r"\d\.\Z", before)) and not _TELLING.search(before)
+
+
 def is_plainly_harmless(before: str, value: str) -> bool:
+    if value.isdigit():
+        return is_fraction(before, value)
     if _TELLING.search(before + value):
         return False
-    if value.isdigit():
-        return bool(re.search(r"\d\.$", before))
     pieces = _PIECES.findall(value)
     words = list(filter(_WORD.fullmatch, pieces))
     in_words, in_all = (sum(map(len, own)) for own in (words, pieces))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chequered.llm import char_cnn
 from chequered.llm.frames import add_fields, merge_spans, outside, text_function
+from chequered.llm.secret_negatives import is_fraction
 from chequered.llm.secret_patterns import RULES, SUSPECTS, Candidate, find_candidates
 
 _SECRETS = "array<struct<kind: string, start: int, end: int, probability: double>>"
@@ -37,7 +38,8 @@ class SecretScanner:
           rules are there, and each suspect over its threshold that no masked match contains. Equal
           starts go by kind: assign, access, hex, value, login, opaque.
         - `redacted_text`: the text with `mask` in the place of those over their threshold, and of
-          those whose kind is in `always_mask`.
+          those whose kind is in `always_mask`. The fraction of a decimal number is masked only for
+          its kind, since a network may take its digits for a card number.
 
         Texts of any length are read whole. A null or empty one has no secrets and stays as it is.
         Repeated rows get equal results, and an empty table gives an empty result.
@@ -59,7 +61,8 @@ class SecretScanner:
                 likely = kind in RULES if chance is None else chance >= self.thresholds[kind]
                 if kind in RULES or (likely and end > covered):
                     secrets.append((kind, start, end, chance))
-                    if likely or kind in always_mask:
+                    before, value, _ = Candidate(kind, start, end).in_context(text)
+                    if kind in always_mask or (likely and not is_fraction(before, value)):
                         masked.append((start, end))
                         covered = max(covered, end)
             results[row] = secrets, mask.join(outside(text, merge_spans(masked)))

@@ -61,8 +61,8 @@ def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mask in the place of every secret. No row is dropped, and repeated ones agree.
 
-    Long hexadecimal strings are often checksums or fractions, so for them the network decides.
-    Secrets that overlap or touch share one mask.
+    Long hexadecimal strings are often checksums, so for them the network decides. The fractions of
+    decimal numbers stay. Secrets that overlap or touch share one mask.
     """
     scanner = fit_secret_scanner(starter_findings(docs))
     scanned = scanner.scan(_shielded(docs), always_mask=("assign", "access"))
