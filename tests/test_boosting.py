@@ -1,5 +1,6 @@
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -169,3 +170,20 @@ def test_ties_in_the_full_grid_go_to_fewer_inputs_then_lower_rates():
         Settings(100, 3, 0.05, 0.8, 0.8),
         Settings(100, 3, 0.01, 0.8, 0.9),
     ]
+
+
+def test_a_level_is_one_job_and_a_long_fit_leaves_no_state(spark, many_rows, with_conf):
+    context, settings = spark.sparkContext, replace(SAMPLED, trees=28, max_depth=2)
+    expected = fit_trees(many_rows, INPUTS, settings)
+    checkpoints = Path(context.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.iterdir())
+    context.setLocalProperty("spark.jobGroup.id", "long fit")
+    try:
+        with with_conf({BROADCAST_FIT_BYTES: 0}):
+            found = fit_trees(many_rows, INPUTS, settings)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    np.testing.assert_equal(tuple(found), tuple(expected))
+    levels = settings.trees * settings.max_depth
+    assert levels <= len(context.statusTracker().getJobIdsForGroup("long fit")) <= levels + 15
+    assert set(checkpoints.iterdir()) <= before
