@@ -13,7 +13,7 @@ from chequered.ingest.season_store import SeasonStore
 from chequered.keys import SEASON
 from chequered.operators.dedup import keep_last
 from chequered.quality.seasons import DEFAULT_LIMITS, SeasonLimits, verify_seasons
-from chequered.sources.scratch import pin
+from chequered.sources.scratch import pin, stage
 
 # When each attempt is made, in months after the end of the season's year. None sees every row.
 ATTEMPTS = (0, 6, None)
@@ -40,7 +40,7 @@ def collect_with_retries(
         failed = scorecard.where("NOT passed").select(*SEASON)
         if failed.isEmpty():
             break
-        pending = feed.only(failed)
+        pending = feed.only(stage(failed))
     return keep_last(reduce(DataFrame.unionByName, scorecards), SEASON, "attempts")
 
 

@@ -2,7 +2,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from chequered.ingest import cleaning_sql, queries, sql
+from chequered.ingest import cleaning_sql, queries, retries, sql
 from chequered.ingest.archive import SeasonArchive
 from chequered.ingest.cleaning import CleaningRules, clean_results
 from chequered.ingest.lineage import follow_renames
@@ -13,6 +13,7 @@ from chequered.sources.tables import small_table
 from tests.builders import feed, full_race, records, table, values
 from tests.compare import assert_matches_sql, assert_same_rows, cases
 from tests.files import snapshot
+from tests.plans import physical_plan
 
 
 @cases(
@@ -169,3 +170,17 @@ def test_merging_corrections_touches_only_their_seasons_and_can_be_repeated(spar
             ("updated", 2, "AAA"),
         ]
     assert snapshot(tmp_path / "master/version=1/season=2022") == untouched
+
+
+def test_a_retry_picks_out_few_seasons_without_a_shuffle(spark, with_conf, tmp_path, monkeypatch):
+    plans = []
+
+    def watched(landed):
+        plans.append(physical_plan(landed.races))
+        return clean_results(landed)
+
+    monkeypatch.setattr(retries, "clean_results", watched)
+    races = [row for round_no in range(1, 200) for row in full_race(2, round_no=round_no)]
+    with with_conf({"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        collect_with_retries(feed(spark, races), SeasonStore(spark, str(tmp_path)), (0, None))
+    assert len(plans) == 2 and "Exchange hashpartitioning" not in plans[1]
