@@ -59,8 +59,12 @@ class Feed:
 
     def of_races(self, races: DataFrame) -> Self:
         """Only the given races. The range of each key reaches the scans, to skip other files."""
+        return self.around_races(races)._map(lambda rows: matching(rows, races, RACE))
+
+    def around_races(self, races: DataFrame) -> Self:
+        """The given races, and any others within the ranges of their keys. This needs no join."""
         ranges = races.agg(*key_ranges(races, RACE)).first().asDict()
-        return self._map(lambda rows: matching(within_ranges(rows, ranges), races, RACE))
+        return self._map(lambda rows: within_ranges(rows, ranges))
 
     def results_where(self, condition: Column) -> Self:
         """Only the race and qualifying rows that meet `condition`; the schedule stays whole."""

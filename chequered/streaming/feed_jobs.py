@@ -15,7 +15,7 @@ from chequered.keys import ENTRY, RACE
 from chequered.operators.dedup import keep_first
 from chequered.operators.joins import only_keys_of
 from chequered.quality.seasons import race_health
-from chequered.session import run_together
+from chequered.session import run_together, task_rows
 from chequered.sources.schemas import MASTER, QUALI_RESULTS, RACE_RESULTS
 from chequered.sources.scratch import pin
 from chequered.streaming.job import StreamJob, columns_of
@@ -149,6 +149,11 @@ class DailyArrivals(StreamJob):
 
 
 def _clean_batch(feed: Feed, races: DataFrame) -> DataFrame:
-    """Clean a batch of race rows, taking only its own races from the tables at rest."""
+    """Clean a batch of race rows, taking only its own races from the tables at rest.
+
+    Picking out very many races would take a shuffle of the same rows that it is meant to spare
+    one. Cleaning passes over the other races anyway, so a large batch leaves them to it.
+    """
     touched = pin(races.select(*RACE).distinct())
-    return clean_with_ordinal(replace(feed.of_races(touched), races=races))
+    narrow = feed.of_races if touched.count() <= task_rows(feed.spark) else feed.around_races
+    return clean_with_ordinal(replace(narrow(touched), races=races))

@@ -11,6 +11,7 @@ from chequered.keys import RACE
 from chequered.model.boosting import FinishModel
 from chequered.model.encoding import TrainingMatrix
 from chequered.model.trees import Settings
+from chequered.session import TASK_ROWS
 from chequered.sources.scratch import pin
 from chequered.sources.tables import small_table
 from chequered.streaming import feed_jobs, queries, result_jobs, sql
@@ -176,3 +177,13 @@ def test_every_later_result_is_scored_once_and_better_than_by_the_mean(spark, da
     assert np.isfinite(scored.prediction).all()
     train_mean = history.finish_position[history.season <= 2023].mean()
     assert (later - scored.prediction).abs().mean() < (later - train_mean).abs().mean()
+
+
+def test_a_batch_of_many_races_is_cleaned_without_picking_them_out_first(spark, with_conf):
+    entries = records("round_no abbreviation quali_position", *[(n, "A", f"{n}") for n in range(4)])
+    landed = feed(spark, entries, entries)
+    for most, picked_out in ((3, True), (2, False)):
+        with with_conf({TASK_ROWS: most}):
+            cleaned = feed_jobs._clean_batch(landed, landed.races.where("round_no != 2"))
+        assert ("LeftSemi" in physical_plan(cleaned)) == picked_out
+        assert values(cleaned, "round_no quali_position") == [(0, 0), (1, 1), (3, 3)]
