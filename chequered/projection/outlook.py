@@ -8,6 +8,7 @@ from chequered.keys import DRIVER, SERIES
 from chequered.operators.joins import attach
 from chequered.operators.ranking import top_rows
 from chequered.projection.championship import Championship
+from chequered.session import shuffle_partitions
 
 OUT_OF_POINTS = PAYING_PLACES + 1
 
@@ -84,8 +85,12 @@ def paths_to_title(championship: Championship) -> DataFrame:
     contenders = title_contention(championship).where("in_contention").drop("rival")
     rivals = contenders.selectExpr("series_id AS rival_series", "driver AS rival", "points AS held")
     fewest, most = "greatest(wins - races_left + sprints_left, 0)", "least(wins, sprints_left)"
+    # A fixed number of tasks, since adaptive execution would size them before the rows multiply.
+    spark = championship.spark
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     runs = (
         contenders.join(rivals, F.expr("series_id = rival_series AND driver != rival"), "left")
+        .repartition(tasks, *DRIVER, "rival")
         .withColumn("wins", F.explode(F.expr("sequence(0, int(races_left))")))
         .withColumn("sprint_wins", F.explode(F.expr(f"sequence(int({fewest}), int({most}))")))
         .withColumn("other_place", F.explode(places))
@@ -93,17 +98,21 @@ def paths_to_title(championship: Championship) -> DataFrame:
         .withColumn("final_points", F.col("points") + _points_of_run(one, other_place))
         .where("best_rival_points IS NULL OR final_points >= best_rival_points")
         .withColumn("rival_must_gain_under", F.expr("final_points - held"))
+        .withColumn("_others", F.expr("double(races_left - wins)"))
+        .withColumn("_other_sprints", F.expr("double(sprints_left - sprint_wins)"))
     )
     limit = F.col("rival_must_gain_under")
 
-    def steady_gain(place: Column) -> Column:
+    def steady_gain(place: int) -> Column:
         """What a rival gains by aiming at `place` throughout, one lower where it is taken."""
-        return _points_of_run(
-            F.greatest(place, F.lit(2)), place + (place == other_place).cast("int")
-        )
+        lower, free = (_points_at(at, "_others", "_other_sprints") for at in (place + 1, place))
+        elsewhere = F.when(other_place == place, lower).otherwise(free)
+        return _points_at(max(place, 2), "wins", "sprint_wins") + elsewhere
 
+    # Spelled out place by place, since Spark compiles no function that it applies over an array.
+    short = [F.when(steady_gain(place) < limit, place) for place in range(1, OUT_OF_POINTS + 1)]
     outcome = (
-        F.when(F.isnull("rival") | (steady_gain(one) < limit), "guaranteed")
+        F.when(F.isnull("rival") | (steady_gain(1) < limit), "guaranteed")
         .when(limit == 0, "tie_at_best")
         .otherwise("needs_help")
     )
@@ -115,12 +124,17 @@ def paths_to_title(championship: Championship) -> DataFrame:
         "final_points",
         "rival",
         "rival_must_gain_under",
-        F.when(F.isnotnull("rival"), steady_gain(one)).alias("rival_can_gain"),
-        F.get(F.filter(places, lambda p: steady_gain(p) < limit), 0).alias("rival_best_place"),
+        F.when(F.isnotnull("rival"), steady_gain(1)).alias("rival_can_gain"),
+        F.coalesce(*short).alias("rival_best_place"),
         outcome.alias("outcome"),
     )
 
 
+def _points_at(place: int, races: str, sprints: str) -> Column:
+    """Points for one place in as many races and sprints as two columns say."""
+    return F.col(races) * race_points(F.lit(place)) + F.col(sprints) * sprint_points(F.lit(place))
+
+
 def _points_of_run(place_in_wins: Column, place_elsewhere: Column) -> Column:
     """Points for one place in the races that the contender wins and another place in the rest."""
     sprint_wins = F.col("sprint_wins")

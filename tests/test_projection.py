@@ -264,3 +264,9 @@ def test_a_new_race_is_counted_once_for_drivers_and_teams(spark, worked, tmp_pat
     ]
     assert values(stored.teams, "list_rank team points") == [(1, "T1", 100), (2, "T2", 65)]
     assert values(stored.events, "round_no") == [6]
+
+
+def test_pairs_of_contenders_are_spread_before_their_paths_are_listed(worked):
+    plan = physical_plan(outlook.paths_to_title(worked))
+    assert re.search(r"rival#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert "lambdafunction" not in plan
