@@ -20,11 +20,12 @@ def compare_form_windows(
     """Per window length, form feature and split: its mean, and its `r` with the finish.
 
     A mean of places is itself a forecast, and also gets its `mae`. All lengths share one shuffle.
+    The drivers' windows follow each other, as do the teams', so that each kind shares one sort.
     """
     windows, cells = [], []
-    for length in dict.fromkeys(lengths):
-        for window in form_windows(length):
-            measures = []
+    for alike in zip(*map(form_windows, dict.fromkeys(lengths)), strict=True):
+        for window in alike:
+            length, measures = window.length, []
             for measure in window.measures:
                 feature = measure.name.removesuffix("_last5")
                 measures.append(replace(measure, name=f"{feature}_{length}"))
