@@ -10,7 +10,7 @@ from chequered.model.encoding import TrainingMatrix
 from chequered.model.metrics import DEFAULT_GATE, errors
 from chequered.model.series_trees import predict_held_out
 from chequered.model.trees import Settings
-from chequered.operators.joins import attach, matching
+from chequered.operators.joins import attach, hashed, matching
 from chequered.sources.scratch import pin
 
 SHALLOW = Settings(trees=4, max_depth=2, learning_rate=0.8)
@@ -30,11 +30,11 @@ def fit_per_series(
         )
         .withColumn("fitted", F.expr(f"train_rows >= {min_train_rows} AND validation_rows > 0"))
     )
-    inputs = matrix.encoding.inputs
-    rows = matching(matrix.labelled(TRAIN, VALIDATION), series.where("fitted"), SERIES).select(
+    inputs, fitted = matrix.encoding.inputs, hashed(series.where("fitted"))
+    rows = matching(matrix.labelled(TRAIN, VALIDATION), fitted, SERIES).select(
         *SERIES, "label", in_split(TRAIN).alias("is_train"), *inputs
     )
-    predicted = attach(predict_held_out(rows, inputs, settings), series, SERIES)
+    predicted = attach(predict_held_out(rows, inputs, settings), hashed(series), SERIES)
     scores = errors(predicted, SERIES, mean_mae=F.col("train_mean"))
     return series.join(scores, SERIES, "left").select(
         *SERIES,

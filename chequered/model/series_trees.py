@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chequered.keys import SERIES
 from chequered.model.trees import Settings
-from chequered.operators.joins import attach
+from chequered.operators.joins import attach, hashed
 from chequered.operators.ranking import top_rows
 from chequered.sources.scratch import stage, workspace
 
@@ -36,7 +36,7 @@ def predict_held_out(rows: DataFrame, inputs: Sequence[str], settings: Settings)
     with workspace(rows.sparkSession) as keep:
         state = keep(_binned(rows, inputs))
         for step in ([descend] * (settings.max_depth - 1) + [finish]) * settings.trees:
-            split = attach(state, _best_splits(state.where("is_train")), _NODE)
+            split = attach(state, hashed(_best_splits(state.where("is_train"))), _NODE)
             state = keep(split.withColumns(step).select(state.columns))
         return stage(state.where("NOT is_train").select(*SERIES, "label", "prediction"))
 
@@ -60,7 +60,7 @@ def _binned(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
     bins = F.transform(F.array(*inputs), bin_of).alias("bins")
     columns = [*SERIES, "is_train", "label", "prediction", F.lit(0).alias("node"), bins]
-    return attach(rows, scales, SERIES).select(*columns)
+    return attach(rows, hashed(scales), SERIES).select(*columns)
 
 
 def _best_splits(train: DataFrame) -> DataFrame:
