@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from chequered.features.definitions import DRIVER_FORM, SEASON_TO_DATE, VENUE_RECORD
 from chequered.functions.times import race_ordinal
 from chequered.keys import DRIVER, SERIES
-from chequered.operators.joins import attach
+from chequered.operators.joins import attach, hashed
 from chequered.operators.ranking import top_rows
+from chequered.operators.slicing import deal
 from chequered.operators.timeline import RESULT_ORDER
 
 PRE_WEEKEND_WINDOWS = [DRIVER_FORM, VENUE_RECORD, SEASON_TO_DATE]
 PRE_WEEKEND_FEATURES = [name for window in PRE_WEEKEND_WINDOWS for name in window.names]
 
+_STRETCH_ROUNDS = 1000
+
 
 def next_races(events: DataFrame) -> DataFrame:
     """Each series' first remaining race."""
@@ -27,9 +30,12 @@ def upcoming_features(history: DataFrame, drivers: DataFrame, events: DataFrame)
     """
     cutoffs = events.groupBy(*SERIES).agg(F.min(race_ordinal()).alias("_cutoff"))
     listed = attach(drivers.select(*DRIVER), cutoffs, SERIES, "inner")
-    past = attach(history, listed, DRIVER, "inner").where(race_ordinal() < F.col("_cutoff"))
+    past = attach(history, hashed(listed), DRIVER, "inner").where(race_ordinal() < F.col("_cutoff"))
     newest_first = RESULT_ORDER.columns(without=DRIVER, backwards=True)
-    recent = top_rows(past, DRIVER, newest_first, DRIVER_FORM.length, "_age")
+    # A task sorts its rows to thin them, so a very long career is dealt in stretches of rounds.
+    stretches = past.withColumn("_stretch", F.expr(f"round_no div {_STRETCH_ROUNDS}"))
+    dealt = deal(stretches, history.count(), *DRIVER, "_stretch")
+    recent = top_rows(dealt, DRIVER, newest_first, DRIVER_FORM.length, "_age")
 
     entries = drivers.join(events, SERIES)
     for window in PRE_WEEKEND_WINDOWS:

@@ -9,8 +9,9 @@ from chequered.features.upcoming import PRE_WEEKEND_FEATURES, PRE_WEEKEND_WINDOW
 from chequered.keys import RACE
 from chequered.model.boosting import QUICK, fit_trees, predict
 from chequered.model.trees import Settings
+from chequered.operators.joins import hashed
 from chequered.projection.championship import Championship
-from chequered.sources.scratch import pin
+from chequered.sources.scratch import pin, stage
 
 # Nothing here depends on the race weekend itself: no grid and no qualifying.
 INPUTS = [*PRE_WEEKEND_FEATURES, *CIRCUIT_TYPES]
@@ -20,7 +21,7 @@ def predicted_scores(
     championship: Championship, history: DataFrame, keywords: DataFrame, settings: Settings = QUICK
 ) -> DataFrame:
     """Every listed driver's predicted finish in each remaining race, as `score`."""
-    past = history.join(championship.events, RACE, "left_anti")
+    past = stage(history.join(hashed(championship.events), RACE, "left_anti"))
     examples = (
         standard.add_circuit_types(standard.with_windows(past, *PRE_WEEKEND_WINDOWS), keywords)
         .where(F.isnotnull("finish_position"))
