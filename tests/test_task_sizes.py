@@ -31,3 +31,13 @@ def test_a_large_series_gets_more_tasks_than_the_usual_shuffle_has(spark, with_c
     (tasks,) = re.findall(r"_slice#\w+, (\d+)\), REPARTITION", physical_plan(rows))
     assert int(tasks) >= 20
     assert rows.where("earlier = id").count() == 4000
+
+
+def test_more_windows_over_a_large_series_get_more_tasks(spark, with_conf):
+    windows = [ToDate(["series_id"], [count_of(f"earlier_{n}")]) for n in range(4)]
+    series = spark.range(2000).selectExpr("1L AS series_id", "id")
+    with with_conf({TASK_ROWS: 100, MAX_GROUP_ROWS: 400}):
+        rows = along_series(series, lambda own: own.look_back(*windows).rows, Order(["id"]))
+    (tasks,) = re.findall(r"_slice#\w+, (\d+)\), REPARTITION", physical_plan(rows))
+    assert int(tasks) >= 40
+    assert rows.where("earlier_0 = id AND earlier_3 = id").count() == 2000
