@@ -1,6 +1,7 @@
 """Checks on physical plans."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def sketch_keys(rows: DataFrame) -> set[tuple[str, ...]]:
+    """The columns by which quantile sketches are merged."""
+    merges = re.findall(r"Aggregate\(keys=\[(.*?)\], functions=.*percentile", physical_plan(rows))
+    return {tuple(re.findall(r"(\w+)#", keys)) for keys in merges}
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No all-pairs join, no row-by-row Python, and nothing but partial totals sent to one task."""
     lines = physical_plan(rows).splitlines()
