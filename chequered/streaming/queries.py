@@ -7,7 +7,6 @@ from chequered.features.loading import feature_rows, read_results
 from chequered.functions.splits import DEFAULT_SPLIT
 from chequered.ingest.feed import Feed
 from chequered.model.boosting import QUICK, FinishModel
-from chequered.model.encoding import TrainingMatrix
 from chequered.projection.championship import Championship
 from chequered.sources.scratch import new_folder, pin
 from chequered.sources.tables import read_table
@@ -62,6 +61,6 @@ def stream_projection_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model, then score the feature rows of later seasons as they land."""
     features, model_folder = pin(feature_rows(spark, data_dir)), new_folder(spark, "model")
-    FinishModel.fit(TrainingMatrix.build(features), QUICK).save(spark, model_folder)
+    FinishModel.fit_features(features, QUICK).save(spark, model_folder)
     job = result_jobs.ScoreEntries(spark, model_folder, new_folder(spark, "scores"))
     return job.backfill(features.where(F.col("season") > DEFAULT_SPLIT.last_train))
