@@ -86,7 +86,7 @@ def tune_finish_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs, ranked by how much a fitted model relies on them."""
-    return FinishModel.fit(_matrix(spark, data_dir), QUICK).importances(spark)
+    return FinishModel.fit_features(pin(feature_rows(spark, data_dir)), QUICK).importances(spark)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

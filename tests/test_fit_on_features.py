@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from chequered.model import boosting
+from chequered.model import queries as model_queries
 from chequered.model.boosting import FinishModel, fit_trees
 from chequered.model.encoding import TrainingMatrix
 from chequered.model.trees import Settings
@@ -21,7 +22,9 @@ def test_a_fit_on_features_is_that_on_their_whole_matrix(spark):
     assert scores[0] == scores[1]
 
 
-@pytest.mark.parametrize("query", [stream_queries.stream_score_entries])
+@pytest.mark.parametrize(
+    "query", [model_queries.feature_importance, stream_queries.stream_score_entries]
+)
 def test_only_the_rows_to_learn_from_are_encoded_and_just_once(
     spark, sample_dir, monkeypatch, query
 ):
